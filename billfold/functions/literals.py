@@ -1,0 +1,19 @@
+"""Constant lookups as expressions."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+
+def constant(value: list | dict, data_type: DataType | str) -> Column:
+    """A nested constant, passed in one piece. Spark folds it to a literal before running."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def position_in(col: Column | str, values: Sequence[str]) -> Column:
+    """The position of a text among `values`, from 1, or null if it is not among them."""
+    positions = {value: position for position, value in enumerate(values, start=1)}
+    return F.try_element_at(constant(positions, "map<string,int>"), col)

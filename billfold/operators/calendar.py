@@ -1,0 +1,51 @@
+"""Tables with one row per month.
+
+Years have four digits, so the calendar bounds the rows of any monthly series. Windows over such
+a series are safe however many invoices went into it.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from billfold.functions import periods
+
+
+def dated(invoices: DataFrame, *required: str) -> DataFrame:
+    """The invoices that have a readable period and the `required` columns, with time_index."""
+    # Producing the index by a generator keeps Spark from parsing once more inside the filter.
+    index = F.explode(F.array(periods.period_index("billing_month")))
+    indexed = invoices.withColumn("time_index", index)
+    for column in ("time_index", *required):
+        indexed = indexed.where(F.col(column).isNotNull())
+    return indexed
+
+
+def customer_months(invoices: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row for each month in which a customer was invoiced, with the named aggregates."""
+    known = dated(invoices, "customer_id")
+    if not aggregates:
+        return known.select("customer_id", "time_index").distinct()
+    columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return known.groupBy("customer_id", "time_index").agg(*columns)
+
+
+def customer_timeline() -> WindowSpec:
+    """The window over the rows of `customer_months`."""
+    return Window.partitionBy("customer_id").orderBy("time_index")
+
+
+def fill_months(monthly: DataFrame, *series: str, until: Column | None = None) -> DataFrame:
+    """Add rows of zeros for the months that a series skips, and for those up to `until`."""
+    month = F.col("time_index")
+    before_next = F.lead(month).over(Window.partitionBy(*series).orderBy(month)) - 1
+    last = F.coalesce(before_next, month if until is None else until)
+    figures = [name for name in monthly.columns if name not in ("time_index", *series)]
+    return (
+        monthly.withColumn("_last", last)
+        .withColumn("_month", F.explode(F.sequence(month, "_last")))
+        .withColumns(
+            {name: F.when(F.col("_month") == month, F.col(name)).otherwise(0) for name in figures}
+        )
+        .withColumn("time_index", F.col("_month"))
+        .drop("_last", "_month")
+    )
