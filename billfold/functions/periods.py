@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billfold.functions.literals import position_in
+from billfold.functions.text import first_match
 
 # Only these spellings have a month number; 'Mar' and 'march' do not.
 MONTHS = (
@@ -25,12 +26,12 @@ ALL_YEARS = "all"
 
 def billing_year(period: Column | str) -> Column:
     """The first four digits of a period, or null."""
-    return F.regexp_substr(period, F.lit("[0-9]{4}")).cast("int")
+    return first_match(period, "[0-9]{4}").cast("int")
 
 
 def month_name(period: Column | str) -> Column:
     """The first run of letters in a period, or null."""
-    return F.regexp_substr(period, F.lit("[A-Za-z]+"))
+    return first_match(period, "[A-Za-z]+")
 
 
 def month_number(period: Column | str) -> Column:
@@ -50,6 +51,11 @@ def period_index(period: Column | str) -> Column:
     return time_index(billing_year(period), month_number(period))
 
 
+def months_until(moment: Column | str, index: Column) -> Column:
+    """The calendar months from a time index to a date or timestamp."""
+    return time_index(F.year(moment), F.month(moment)) - index
+
+
 def period_order(year: Column, month: Column) -> Column:
     """One never-null number that sorts by year and then month, missing values last."""
     return F.coalesce(year, F.lit(10_000)) * 100 + F.coalesce(month, F.lit(13))

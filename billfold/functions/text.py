@@ -18,6 +18,12 @@ def strip(text: Column | str, characters: str = ASCII_SPACE) -> Column:
     return F.btrim(text, F.lit(characters))
 
 
+def first_match(text: Column | str, pattern: str) -> Column:
+    """The first match in a short text, or null."""
+    # regexp_substr says the same, but runs the pattern twice wherever it stands in a filter.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+
+
 def has_text(text: Column | str) -> Column:
     """False for null, empty and all-white-space text; never null."""
     return F.coalesce(F.regexp_like(text, F.lit(r"\S")), F.lit(False))

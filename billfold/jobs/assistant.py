@@ -13,9 +13,9 @@ from billfold.models.language import LanguageModel, quote_context
 from billfold.operators.answers import CORRECTED, Reading, analytical_answers
 from billfold.operators.context import retrieve_context
 from billfold.operators.inference import build_prompts, embed_text
-from billfold.operators.search import TOP_K, nearest_documents, nearest_documents_approx
+from billfold.operators.search import TOP_K, nearest_documents, search_documents
 from billfold.operators.skew import lookup_join
-from billfold.sources.filesystem import join
+from billfold.sources.filesystem import count, join
 from billfold.sources.requests import OK, parse_requests
 from billfold.sources.versioned import store
 from billfold.workspace import materialize
@@ -50,7 +50,7 @@ def hybrid_answers(
     model: LanguageModel = quote_context,
     embedder: Embedder | None = None,
     reading: Reading = CORRECTED,
-    search: Callable[..., DataFrame] = nearest_documents_approx,
+    search: Callable[..., DataFrame] = search_documents,
 ) -> DataFrame:
     """Store one row per question in `answers`. Only RAG questions reach the index and the model.
 
@@ -80,10 +80,12 @@ def answer_requests(
     model: LanguageModel = quote_context,
     embedder: Embedder | None = None,
     reading: Reading = CORRECTED,
+    search: Callable[..., DataFrame] = search_documents,
 ) -> DataFrame:
     """Answer a log of raw JSON requests, each request and each distinct question once.
 
-    Writes `responses` as JSON lines, and `rejected_requests` with their status.
+    Writes JSON lines to a new numbered folder in `responses`, and `rejected_requests` with their
+    status. If the model fails, the answer is null and the line holds the error.
     """
     parsed = materialize(parse_requests(requests.dropDuplicates(["request_id"])))
     is_valid = F.col("status") == OK
@@ -91,12 +93,14 @@ def answer_requests(
 
     asked = parsed.withColumn("question_id", F.sha2("question", 256))
     distinct = asked.where(is_valid).select("question_id", "question").distinct()
-    answers = hybrid_answers(distinct, events, vectors, output, model, embedder, reading)
+    answers = hybrid_answers(distinct, events, vectors, output, model, embedder, reading, search)
     answered = lookup_join(asked, answers.drop("context"), ["question_id"], spread_by="request_id")
 
-    lines = answered.where(is_valid).select("request_id", F.struct("answer").alias("response"), "error")
-    lines.write.mode("overwrite").json(join(output, "responses"))
-    response = F.when(is_valid, F.to_json(F.struct("answer"), {"ignoreNullFields": "false"}))
+    response, keep_nulls = F.struct("answer"), {"ignoreNullFields": "false"}
+    run = f"{count(requests.sparkSession, output, 'responses/*') + 1:06d}"
+    lines = answered.where(is_valid).select("request_id", response.alias("response"), "error")
+    lines.write.options(**keep_nulls).json(join(output, "responses", run))
+    as_json = F.when(is_valid, F.to_json(response, keep_nulls)).alias("response")
     return answered.select(
-        "request_id", "status", "question", "route", "analytical_answer", response.alias("response")
+        "request_id", "status", "question", "route", "analytical_answer", as_json
     )

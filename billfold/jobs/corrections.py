@@ -72,15 +72,16 @@ def merge_late_invoices(batch: DataFrame, events: VersionedTable) -> None:
     unseen = batch.join(stored, "invoice_id", "left_anti")
     fresh = materialize(lifecycle.with_period(unseen).select(*given))
     touched = fresh.select("customer_id").distinct()
-    end = lifecycle.observation_end(stored.select(*given).union(fresh))
+    everything = stored.select(*given).union(fresh)
+    end = lifecycle.observation_end(everything)
 
     def of_touched_customers(how: str) -> DataFrame:
         return lookup_join(stored, touched, ["customer_id"], spread_by="invoice_id", how=how)
 
     from_history = F.struct("prev_plan", "last_seen_time")
     earlier = of_touched_customers("left_semi").select(*given, from_history.alias("before"))
-    histories = materialize(earlier.unionByName(fresh, allowMissingColumns=True))
-    restated = lifecycle.enrich(histories, end)
+    histories = earlier.unionByName(fresh, allowMissingColumns=True)
+    restated = lifecycle.enrich(histories, end, history=lifecycle.invoice_history(everything))
     if end.first() == lifecycle.observation_end(stored).first():
         events.upsert(restated.where(~from_history.eqNullSafe(F.col("before"))))
     else:

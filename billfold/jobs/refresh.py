@@ -58,9 +58,9 @@ def _run_unfinished(spark: SparkSession, runs: str, stages: dict[str, Callable[[
     Every stage replaces its output, so one that was stopped half-way is simply run again. Once
     the last stage has finished, the next call starts a new run.
     """
-    finished_runs = filesystem.glob(spark, runs, f"*/{list(stages)[-1]}.done")
+    finished_runs = filesystem.count(spark, runs, f"*/{list(stages)[-1]}.done")
     for name, stage in stages.items():
-        marker = filesystem.join(runs, f"{len(finished_runs) + 1:06d}", f"{name}.done")
+        marker = filesystem.join(runs, f"{finished_runs + 1:06d}", f"{name}.done")
         if filesystem.exists(spark, marker):
             log.info("Stage %s finished earlier; skipping it", name)
         else:

@@ -102,7 +102,7 @@ def billing_facts(events: DataFrame, reading: Reading = CORRECTED) -> DataFrame:
         .groupBy("topic")
         .agg(*movements.move_counts())
     )
-    cities = summaries.list_cities(events).agg(
+    cities = events.select("city").distinct().agg(
         _topic(reading, F.lit("cities")),
         F.array_join(F.sort_array(F.collect_list("city")), ", ").alias("cities"),
     )

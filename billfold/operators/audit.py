@@ -1,6 +1,8 @@
 """Checks on loaded invoices: bad values, double billing, sudden jumps, and the full ledger."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold import schemas
@@ -8,7 +10,9 @@ from billfold.functions import money, periods
 from billfold.functions.tiers import TIERS
 from billfold.operators.calendar import customer_months, customer_timeline, dated
 from billfold.operators.lifecycle import INVOICE_ORDER, split_billing_period, with_period_order
-from billfold.operators.ordering import Cuts, History, running_sum, with_position
+from billfold.operators.ordering import EVERYWHERE, UP_TO_HERE, History, running_sum, with_position
+
+CENT = Decimal("0.01")
 
 
 def with_verdict(invoices: DataFrame) -> DataFrame:
@@ -69,6 +73,46 @@ def bill_spikes(
     )
 
 
+def tax_rate_audit(invoices: DataFrame, rate: Decimal = Decimal("0.18")) -> DataFrame:
+    """Per month, how many invoices carry the full tax, half of it, or just the printed rate.
+
+    Half the tax means that only one of two tax lines was read; a tax equal to the rate means
+    that '18.00%' was read as the amount. tax_shortfall is what those two mistakes lost.
+    """
+    tax, due = F.col("gst_amount"), F.round(F.col("usage_charges") * rate, 2)
+    finding = (
+        F.when(F.abs(tax - due) <= CENT, "full")
+        .when(F.abs(tax * 2 - due) <= 2 * CENT, "half")
+        .when(tax.isin(rate * 100, rate * 50), "rate_as_tax")
+        .otherwise("other")
+    )
+    findings = ("full", "half", "rate_as_tax", "other")
+    misread = F.col("finding").isin("half", "rate_as_tax")
+    return (
+        dated(invoices, "usage_charges", "gst_amount")
+        .withColumn("finding", finding)
+        .groupBy("time_index")
+        .agg(
+            *[F.count_if(F.col("finding") == name).alias(f"n_{name}") for name in findings],
+            money.total(F.when(misread, due - tax)).alias("tax_shortfall"),
+        )
+    )
+
+
+def arrival_lags(invoices: DataFrame) -> DataFrame:
+    """Invoices by the calendar months from period to arrival, with the share in by then."""
+    lags = Window.orderBy("months_late")
+    so_far, overall = (
+        F.sum("n_invoices").over(lags.rowsBetween(*frame)) for frame in (UP_TO_HERE, EVERYWHERE)
+    )
+    return (
+        dated(invoices)
+        .groupBy(periods.months_until("received_at", F.col("time_index")).alias("months_late"))
+        .agg(F.count("*").alias("n_invoices"), money.total("bill_due").alias("revenue"))
+        .withColumn("share_arrived", money.ratio(so_far, overall))
+    )
+
+
 def chronological_ledger(invoices: DataFrame) -> DataFrame:
     """All invoices numbered in order of customer and period, with each customer's running total.
 
@@ -78,10 +122,10 @@ def chronological_ledger(invoices: DataFrame) -> DataFrame:
     # The leading digit puts invoices without a customer last in an ascending order.
     account = F.coalesce(F.concat(F.lit("0"), customer), F.lit("1"))
     rows = with_period_order(split_billing_period(invoices)).withColumn("account", account)
-    order = ["account", *INVOICE_ORDER]
-    cuts = Cuts.of(rows, order)
-    ledger = History("account", INVOICE_ORDER, cuts).with_values(
-        with_position(rows, order, "position", cuts),
+    history = History.of(rows, "account", INVOICE_ORDER, ranged=True)
+    ledger = history.with_values(
+        with_position(rows, ["account", *INVOICE_ORDER], "position", history.cuts),
+        source=rows,
         so_far=running_sum(F.coalesce("bill_due", F.lit(0))),
     )
     so_far = F.when(customer.isNotNull(), F.col("so_far").cast(schemas.MONEY_TOTAL))

@@ -5,6 +5,7 @@ with the documents there. Crowded cells are split into blocks on both sides, so
 gets more than its share however unevenly vectors are spread.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 from billfold import schemas, settings, workers
 from billfold.functions.distances import matrix, nearest, rough_distances, rounding_margins
 from billfold.functions.literals import constant
-from billfold.operators.clustering import Clustering, assign_cells, lloyd_pass, seed_centres
+from billfold.operators import clustering
 from billfold.workspace import materialize
 
 # Centres are broadcast, so their number is bounded. More documents make larger cells.
@@ -39,9 +40,14 @@ class CellIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, documents: DataFrame, n_cells: int) -> "CellIndex":
-        centres, _ = lloyd_pass(documents, seed_centres(documents, min(n_cells, MAX_CELLS)))
-        filed = materialize(assign_cells(documents, Clustering(centres, centres)).drop("distance"))
+    def build(cls, documents: DataFrame, n_cells: int | None = None) -> "CellIndex":
+        """File the documents in `n_cells` cells; by default, the square root of their number."""
+        n_different = clustering.count_different(documents)
+        n_cells = min(n_cells or math.isqrt(n_different), MAX_CELLS)
+        seeds = clustering.seed_centres(documents, n_different, n_cells)
+        centres, _ = clustering.lloyd_pass(documents, seeds)
+        assigned = clustering.assign_cells(documents, clustering.Clustering(centres, centres))
+        filed = materialize(assigned.drop("distance"))
         counts = filed.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(centres), np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
@@ -52,6 +58,8 @@ class CellIndex:
     ) -> DataFrame:
         """Run `comparison` between the queries and all documents of the cells that they visit."""
         spark = queries.sparkSession
+        if not self.sizes.any():
+            return spark.createDataFrame([], schema)
         block_rows = settings.task_rows(spark)
         visitors = (
             materialize(self._with_cells(queries, visits))

@@ -22,6 +22,7 @@ from billfold.functions.distances import (
     nearest,
     rough_distances,
 )
+from billfold.operators.skew import lot
 
 # Starting centres are chosen among this many vectors; all rows then take part in refining them.
 SEED_SAMPLE = 2048
@@ -34,21 +35,18 @@ class Clustering(NamedTuple):
     means: np.ndarray
 
 
-def pick_by_hash(rows: DataFrame, column: str, size: int, n_distinct: int) -> pa.Table:
-    """Up to `size` rows with different values in `column`, the same however rows are laid out."""
-    share = min(1.0, 2 * size / max(1, n_distinct))
-    lot = F.shiftrightunsigned(F.xxhash64(column), 11)
-    candidates = rows.where(lot <= int(share * 2**53)).distinct()
-    return candidates.orderBy(lot).limit(size).toArrow()
+def count_different(points: DataFrame) -> int:
+    """About how many different vectors there are."""
+    return points.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
 
 
-def seed_centres(points: DataFrame, k: int, attempts: int = 1) -> np.ndarray:
+def seed_centres(points: DataFrame, n_different: int, k: int, attempts: int = 1) -> np.ndarray:
     """Up to `k` different, well-spread starting centres; the best of `attempts` tries."""
-    vectors = points.select("embedding")
-    n_distinct = vectors.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
-    if not n_distinct:
+    if not n_different:
         return np.zeros((0, 0))
-    sample = matrix(pick_by_hash(vectors, "embedding", max(k, SEED_SAMPLE), n_distinct))
+    size = max(k, SEED_SAMPLE)
+    drawn = points.select("embedding").where(lot("embedding") < 2 * size / n_different).distinct()
+    sample = matrix(drawn.orderBy(lot("embedding")).limit(size).toArrow())
     if 4 * k > len(sample):
         return sample[:k]
     random = np.random.default_rng(0)
@@ -60,7 +58,7 @@ def train_kmeans(
     points: DataFrame, k: int, tolerance: float = 0.03, max_passes: int = 50, attempts: int = 4
 ) -> Clustering:
     """Refine cells until at most `tolerance` of the points are nearer to another cell's mean."""
-    centres = seed_centres(points, k, attempts)
+    centres = seed_centres(points, count_different(points), k, attempts)
     if not len(centres):
         return Clustering(centres, centres)
     means, _ = lloyd_pass(points, centres)

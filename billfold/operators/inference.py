@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold import schemas, workers
@@ -14,6 +14,7 @@ from billfold.functions.text import has_text
 from billfold.models.embedders import Embedder, HashingEmbedder
 from billfold.models.language import (
     CONTEXT_HEADING,
+    NOT_IN_CONTEXT,
     QUESTION_HEADING,
     SYSTEM_MESSAGE,
     LanguageModel,
@@ -89,3 +90,20 @@ def generate_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
     workers.ship_code()
     outcome = complete.asNondeterministic()("system_message", "user_message")
     return prompts.withColumn("_outcome", outcome).select(*prompts.columns, "_outcome.*")
+
+
+def withhold_ungrounded(answers: DataFrame) -> DataFrame:
+    """Replace each `answer` that states a figure or id found in neither context nor question.
+
+    Those are listed in `unsupported`. It catches invented numbers, not wrong reasoning.
+    """
+
+    def figures(text: Column | str) -> Column:
+        ungrouped = F.regexp_replace(text, r"(?<=[0-9]),(?=[0-9])", "")
+        unpadded = F.regexp_replace(ungrouped, r"(?<=[0-9])(?:\.0+|(\.[0-9]*?)0+)(?![0-9])", "$1")
+        return F.regexp_extract_all(unpadded, F.lit(r"[0-9]+(?:\.[0-9]+)?"), 0)
+
+    given = figures(F.concat_ws("\n", "context", "question"))
+    checked = answers.withColumn("unsupported", F.array_except(figures("answer"), given))
+    invented = F.array_size("unsupported") > 0
+    return checked.withColumn("answer", F.when(invented, NOT_IN_CONTEXT).otherwise(F.col("answer")))

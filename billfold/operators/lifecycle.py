@@ -54,20 +54,27 @@ def sort_chronologically(df: DataFrame) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(column) for column in columns])
 
 
+def invoice_history(df: DataFrame) -> History:
+    """How to divide the customers' invoices over tasks. It also serves for any part of `df`."""
+    return History.of(with_period_order(df), "customer_id", INVOICE_ORDER)
+
+
 def with_previous_plan(
-    df: DataFrame, tiers: Sequence[str] = TIERS, **others: HistoryValue
+    df: DataFrame,
+    tiers: Sequence[str] = TIERS,
+    history: History | None = None,
+    **others: HistoryValue,
 ) -> DataFrame:
     """Add plan_rank, and the plan and rank of the customer's preceding invoice, however old.
 
     `others` are further values to read from the same pass over each customer's history.
     Invoices without a customer have no history.
     """
-    ordered = with_period_order(df)
+    history = history or invoice_history(df)
     values = {"prev_plan": previous("plan"), **others}
     has_customer = F.col("customer_id").isNotNull()
     return (
-        History.of(ordered, "customer_id", INVOICE_ORDER)
-        .with_values(ordered, **values)
+        history.with_values(with_period_order(df), **values)
         .withColumns({name: F.when(has_customer, F.col(name)) for name in values})
         .withColumn("plan_rank", plan_rank("plan", tiers))
         .withColumn("prev_plan_rank", plan_rank("prev_plan", tiers))
@@ -128,11 +135,15 @@ def attach_churn(invoices: DataFrame, churn: DataFrame) -> DataFrame:
 
 
 def enrich(
-    dated: DataFrame, end: DataFrame, tiers: Sequence[str] = TIERS, gap: int = CHURN_GAP
+    dated: DataFrame,
+    end: DataFrame,
+    tiers: Sequence[str] = TIERS,
+    gap: int = CHURN_GAP,
+    history: History | None = None,
 ) -> DataFrame:
     """Add the columns of billing events to whole customer histories with split periods."""
     return (
-        with_previous_plan(dated, tiers, last_seen_time=greatest("time_index"))
+        with_previous_plan(dated, tiers, history, last_seen_time=greatest("time_index"))
         .transform(with_plan_movement)
         .transform(with_transition)
         .transform(with_recency, end)

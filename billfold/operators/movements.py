@@ -10,7 +10,7 @@ from billfold.functions import money, periods
 from billfold.functions.literals import constant
 from billfold.functions.tiers import DIRECTIONS, TIERS
 from billfold.operators.calendar import customer_months, customer_timeline, dated
-from billfold.operators.lifecycle import billing_events, billing_periods
+from billfold.operators.lifecycle import billing_events, billing_periods, with_period
 from billfold.operators.ordering import History, following, running_sum
 from billfold.operators.revenue import filter_year
 from billfold.operators.skew import lookup_join
@@ -23,8 +23,10 @@ def filter_movement(
     """Keep upgrades, downgrades or both: of any size, or of exactly `steps` ranks."""
     if direction not in (None, *DIRECTIONS):
         raise ValueError(f"direction must be one of {DIRECTIONS}, not {direction!r}")
-    moves = events.where(F.col("movement_type").isin(*([direction] if direction else DIRECTIONS)))
-    return moves if steps is None else moves.where(F.abs("plan_change") == steps)
+    # Most invoices keep their plan, and comparing names spares ranking those.
+    size = F.abs("plan_change")
+    moved = (F.col("plan") != F.col("prev_plan")) & (size > 0 if steps is None else size == steps)
+    return events.where(moved if direction is None else moved & (F.col("movement_type") == direction))
 
 
 def filter_transition(
@@ -114,7 +116,7 @@ def _moves_by_period(invoices: DataFrame, tiers: Sequence[str], kinds: Column) -
 def plan_spells(invoices: DataFrame) -> DataFrame:
     """Condense each customer's invoices into unbroken spells on one plan."""
     known = dated(invoices, "customer_id", "plan")
-    history = History.of(known, "customer_id", ["time_index", "invoice_id"])
+    history = History.of(with_period(invoices), "customer_id", ["time_index", "invoice_id"])
     rows = history.with_values(
         history.sliced(known), next_plan=following("plan"), next_time=following("time_index")
     )

@@ -6,9 +6,9 @@ summary row per slice carries what is needed across the cuts.
 """
 
 import json
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,8 +35,9 @@ class Cuts:
 
     @classmethod
     def of(cls, df: DataFrame, order: Sequence[str]) -> "Cuts":
+        """Cuts for the rows of `df`, which the last column of `order` must tell apart."""
         columns = df.select(*order)
-        sample = sample_shares(columns)
+        sample = sample_shares(columns, order[-1])
         if sample is None:
             return cls(columns.schema, [])
         in_order = F.sort_array(F.collect_list(F.struct(*order)))
@@ -44,19 +45,19 @@ class Cuts:
         as_json = F.to_json(points, {"ignoreNullFields": "false"})
         return cls(columns.schema, json.loads(sample.agg(as_json).first()[0]))
 
-    def slice_number(self) -> Column:
-        """How many points lie at or before a row, found by binary search."""
-        if not self.points:
-            return F.lit(0)
-        points = F.sort_array(constant(self.points, ArrayType(self.order)))
-        strides = [2**power for power in reversed(range(len(self.points).bit_length()))]
-        row = F.struct(*self.order.names)
+    def sliced(self, df: DataFrame, where: Column | None = None) -> DataFrame:
+        """Add the slice column: the number of points at or before a row, or 0 outside `where`.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(points, passed + stride - 1) <= row
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
+        It is a binary search with one projection per step, which stays in generated code.
+        """
+        row = F.struct(*self.order.names).cast(self.order.toNullable())
+        row = row if where is None else F.when(where, row)
+        df = df.withColumns({"_row": row, SLICE: F.lit(0)})
+        for power in reversed(range(len(self.points).bit_length())):
+            midpoints = constant(self.points[2**power - 1 :: 2 * 2**power], ArrayType(self.order))
+            beyond = F.when(F.get(midpoints, SLICE) <= F.col("_row"), 1).otherwise(0)
+            df = df.withColumn(SLICE, F.col(SLICE) * 2 + beyond)
+        return df.drop("_row")
 
 
 @dataclass(frozen=True)
@@ -113,69 +114,87 @@ def greatest(column: str) -> HistoryValue:
 
 @dataclass(frozen=True)
 class History:
-    """The rows of each `key` in ascending `order`, with long histories cut into slices."""
+    """The rows of each `key` in ascending `order`, with those of `long_keys` cut into slices."""
 
     key: str
     order: Sequence[str]
     cuts: Cuts
+    long_keys: tuple
 
     @classmethod
-    def of(cls, df: DataFrame, key: str, order: Sequence[str]) -> "History":
-        """Cut the keys of `df` that fill at least one whole slice; the others stay in one piece."""
-        cuts = Cuts.of(df, [key, *order])
-        cuts_per_key = Counter(point[key] for point in cuts.points)
-        points = [point for point in cuts.points if cuts_per_key[point[key]] > 1]
-        return cls(key, order, Cuts(cuts.order, points))
+    def of(cls, df: DataFrame, key: str, order: Sequence[str], ranged: bool = False) -> "History":
+        """Cut the keys of `df` that fill at least one whole slice; the others stay in one piece.
+
+        With `ranged` the cuts also run between the short keys, as `with_position` needs.
+        """
+        sampled = Cuts.of(df, [key, *order])
+        points, long_keys = [], []
+        for value, group in groupby(sampled.points, lambda point: point[key]):
+            # A point without the other columns lies before all rows of its key.
+            start, inside = {key: value}, list(group)
+            if len(inside) > 1:
+                long_keys.append(value)
+                points += [start, *inside]
+            elif ranged:
+                points.append(start)
+        return cls(key, order, Cuts(sampled.order, points), tuple(long_keys))
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add the slice column. Successive calls of `with_values` then share one shuffle."""
-        # For an uncut key any number will do, and its hash makes rows cheap to compare.
-        uncut = F.hash(self.key)
-        if not self.cuts.points:
-            return df.withColumn(SLICE, uncut)
-        number = F.when(self._is_cut(), self.cuts.slice_number()).otherwise(uncut)
+        # For a short key any number will do, and its hash makes rows cheap to compare.
+        number = F.hash(self.key)
+        if self.long_keys:
+            df = self.cuts.sliced(df, where=self._is_long())
+            number = F.when(self._is_long(), F.col(SLICE)).otherwise(number)
         return df.withColumn(SLICE, number)
 
-    def with_values(self, df: DataFrame, **values: HistoryValue) -> DataFrame:
-        """Add one column for each of `values`."""
+    def with_values(
+        self, df: DataFrame, source: DataFrame | None = None, **values: HistoryValue
+    ) -> DataFrame:
+        """Add one column for each of `values`.
+
+        The rows of long keys are read a second time, from `source` if that has them cheaper.
+        """
         if SLICE not in df.columns:
-            return self.with_values(self.sliced(df), **values).drop(SLICE)
+            return self.with_values(self.sliced(df), source, **values).drop(SLICE)
         rows = Window.partitionBy(SLICE, self.key).orderBy(*self.order)
-        if not self.cuts.points:
+        if not self.long_keys:
             return df.withColumns({name: v.finish(rows, F.lit(None)) for name, v in values.items()})
 
-        place = F.struct(SLICE, self.key).alias("_place")
-        slices = Window.partitionBy(self.key).orderBy(SLICE)
+        position, slices = F.struct(*self.order), Window.partitionBy(self.key).orderBy("_place")
+        summaries = [value.summarize(position).alias(name) for name, value in values.items()]
+        carries = [v.carry(F.col(name), slices).alias(f"_{name}") for name, v in values.items()]
         carried = (
-            df.where(self._is_cut())
-            .groupBy(SLICE, self.key)
-            .agg(*[v.summarize(F.struct(*self.order)).alias(name) for name, v in values.items()])
-            .select(place, *[v.carry(F.col(n), slices).alias(f"_{n}") for n, v in values.items()])
+            (df if source is None else self.sliced(source))
+            .where(self._is_long())
+            .groupBy(F.col(SLICE).alias("_place"))
+            .agg(F.first(self.key).alias(self.key), *summaries)
+            .select("_place", *carries)
         )
-        # `carried` has at most two rows per cut point, and the number of those is bounded.
+        # `carried` has at most one row per cut point, and the number of those is bounded.
         return (
-            df.select("*", place)
+            df.withColumn("_place", F.when(self._is_long(), F.col(SLICE)))
             .join(F.broadcast(carried), "_place", "left")
             .withColumns({name: v.finish(rows, F.col(f"_{name}")) for name, v in values.items()})
             .drop(*carried.columns)
         )
 
-    def _is_cut(self) -> Column:
-        keys = {point[self.key] for point in self.cuts.points}
-        named = F.col(self.key).isin(sorted(keys - {None}))
-        return named | F.col(self.key).isNull() if None in keys else named
+    def _is_long(self) -> Column:
+        key = F.col(self.key)
+        named = key.isin([value for value in self.long_keys if value is not None])
+        return named | key.isNull() if None in self.long_keys else named
 
 
 def with_position(
     df: DataFrame, order: Sequence[str], name: str, cuts: Cuts | None = None
 ) -> DataFrame:
-    """Number all rows from 0 in ascending `order`, which must not have ties.
+    """Number all rows from 0 in ascending `order`.
 
     Partition i of the result holds slice i in that order, so written files follow it too.
-    The slice column is kept for a `History` over the same `cuts`.
+    The slice column is kept for a `History` with the same `cuts`.
     """
     cuts = cuts or Cuts.of(df, order)
-    sliced = df.withColumn(SLICE, cuts.slice_number())
+    sliced = cuts.sliced(df)
     within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)).cast("long") - 1
     if not cuts.points:
         return sliced.withColumn(name, within)

@@ -5,7 +5,6 @@ first. Rows without a usable `embedding` take no part. Each question_id must occ
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,12 +24,14 @@ from billfold.functions.distances import (
 )
 from billfold.functions.vectors import DIMENSIONS, is_usable
 from billfold.operators.cells import CellIndex, Comparison, cells_in_reach, nearest_cells
-from billfold.operators.clustering import pick_by_hash
+from billfold.operators.skew import lot
 from billfold.workspace import materialize
 
 TOP_K = 5
 # Questions that are searched exactly to learn how many cells an approximate search must visit.
 TRIAL_QUESTIONS = 256
+# Hashed texts form no clusters, so aiming at a recall would visit a large share of all cells.
+HASHED_TEXT_PROBES = 16
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ def nearest_documents(
     if few is not None:
         return _ranked(_compare_with_all(few, documents, comparison, schema), k)
 
-    index = _index(_without_surplus_copies(documents, k))
+    index = CellIndex.build(_without_surplus_copies(documents, k))
     reach = (
         _ranked(index.compare(queries, nearest_cells(1, k), comparison, schema), k)
         .groupBy("question_id")
@@ -81,7 +82,7 @@ def nearest_documents_approx(
     which a trial finds the share `recall` of the true neighbours.
     """
     queries, documents = _usable(questions, vectors, carry, dimensions)
-    index = _index(_without_surplus_copies(documents, k), cells)
+    index = CellIndex.build(_without_surplus_copies(documents, k), cells)
     if probes is None:
         probes = _probes_for_recall(queries, index, k, recall)
         log.info("Searching %d of %d cells for each question", probes, len(index.centres))
@@ -89,6 +90,22 @@ def nearest_documents_approx(
     return _ranked(candidates, k)
 
 
+def search_documents(
+    questions: DataFrame,
+    vectors: DataFrame,
+    k: int = TOP_K,
+    carry: Sequence[str] = (),
+    dimensions: int = DIMENSIONS,
+    **approximation,
+) -> DataFrame:
+    """The cheapest good search: exact for a few questions, `nearest_documents_approx` for more."""
+    queries, documents = _usable(questions, vectors, carry, dimensions)
+    few = _collect_if_few(queries)
+    if few is None:
+        return nearest_documents_approx(questions, vectors, k, carry, dimensions, **approximation)
+    return _ranked(_compare_with_all(few, documents, *_top_k(queries, documents, k)), k)
+
+
 def similar_documents(vectors: DataFrame, k: int = TOP_K, **options) -> DataFrame:
     """About the `k` nearest other documents for every document; see `nearest_documents_approx`."""
     as_questions = vectors.select(F.col("doc_id").alias("question_id"), "embedding")
@@ -111,7 +128,7 @@ def rank_of_wanted(
     if few is not None:
         counts = _compare_with_all(few, documents, _count_ahead, schema)
     else:
-        counts = _index(documents).compare(queries, cells_in_reach, _count_ahead, schema)
+        counts = CellIndex.build(documents).compare(queries, cells_in_reach, _count_ahead, schema)
     return counts.groupBy("question_id").agg((F.sum("n_ahead") + 1).alias("wanted_rank"))
 
 
@@ -153,10 +170,6 @@ def _without_surplus_copies(documents: DataFrame, k: int) -> DataFrame:
     return materialize(numbered.where(F.col("_copy") <= k).drop("_copy"))
 
 
-def _index(documents: DataFrame, cells: int | None = None) -> CellIndex:
-    return CellIndex.build(documents, cells or math.isqrt(documents.count()))
-
-
 def _top_k(queries: DataFrame, documents: DataFrame, k: int) -> tuple[Comparison, StructType]:
     """The comparison that keeps each query's `k` best of a block, and the schema of its rows."""
     if k < 1:
@@ -203,7 +216,7 @@ def _ranked(candidates: DataFrame, k: int) -> DataFrame:
 
 def _probes_for_recall(queries: DataFrame, index: CellIndex, k: int, recall: float) -> int:
     """How many of its nearest cells hold the share `recall` of a question's true neighbours."""
-    trial = pick_by_hash(queries, "question_id", TRIAL_QUESTIONS, queries.count())
+    trial = queries.orderBy(lot("question_id")).limit(TRIAL_QUESTIONS).toArrow()
     documents = index.documents.select("doc_id", "cell", "embedding")
     truth = _ranked(_compare_with_all(trial, documents, *_top_k(queries, documents, k)), k).toArrow()
     if not len(truth):

@@ -6,7 +6,7 @@ which rows there are: the result is the same whatever the sample holds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold import settings
@@ -17,11 +17,17 @@ MAX_SHARES = 50_000
 PREFERRED_MAX_SHARE_ROWS = 4_000_000
 
 
-def sample_shares(df: DataFrame) -> DataFrame | None:
+def lot(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the values in `columns`."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
+def sample_shares(df: DataFrame, *row_id: str) -> DataFrame | None:
     """About SAMPLES_PER_SHARE rows for each task's share of `df`; None if it needs no dividing.
 
     There are never more than MAX_SHARES shares, which bounds the sample and all that is
-    collected or broadcast from it.
+    collected or broadcast from it. Rows are drawn by their `row_id` columns, so Spark computes
+    the other columns for the drawn rows only.
     """
     spark = df.sparkSession
     rows, least = df.count(), settings.task_rows(spark)
@@ -29,7 +35,7 @@ def sample_shares(df: DataFrame) -> DataFrame | None:
         return None
     even = rows / (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     share_rows = max(least, min(even, PREFERRED_MAX_SHARE_ROWS), rows / MAX_SHARES)
-    return df.sample(min(1.0, SAMPLES_PER_SHARE / share_rows), seed=0)
+    return df.where(lot(*row_id) < SAMPLES_PER_SHARE / share_rows)
 
 
 def lookup_join(
@@ -42,7 +48,7 @@ def lookup_join(
     those keys, so materialize it first if it is dear to compute.
     """
     keys = list(keys)
-    salts_by_hash = _salts_of_hot_keys(facts.select(*keys))
+    salts_by_hash = _salts_of_hot_keys(facts, keys, spread_by)
     if not salts_by_hash:
         return facts.join(table, keys, how)
 
@@ -57,11 +63,11 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
+def _salts_of_hot_keys(facts: DataFrame, keys: list[str], spread_by: str) -> dict[int, int]:
     """The number of shares filled by each key that fills more than one, hottest first."""
-    sample = sample_shares(keys)
+    sample = sample_shares(facts, *keys, spread_by)
     if sample is None:
         return {}
     shares = F.ceil(F.count("*") / SAMPLES_PER_SHARE).alias("shares")
-    hot = sample.groupBy(F.xxhash64(*keys.columns)).agg(shares).where("shares > 1").collect()
+    hot = sample.groupBy(F.xxhash64(*keys)).agg(shares).where("shares > 1").collect()
     return dict(sorted(hot, key=lambda row: -row.shares))

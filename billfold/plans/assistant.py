@@ -1,18 +1,22 @@
 """Queries that route, parse and answer questions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.functions.questions import EARLIER_ROUTING_PHRASES, tag_intent
+from billfold.functions.questions import EARLIER_ROUTING_PHRASES, RAG, tag_intent
 from billfold.functions.text import normalize_text
 from billfold.jobs import assistant
+from billfold.models.language import LanguageModel, quote_context
 from billfold.operators import answers
 from billfold.operators.answers import CLASSIC, CORRECTED
 from billfold.operators.corpus import summary_documents
-from billfold.operators.inference import embed_text
+from billfold.operators.inference import embed_text, withhold_ungrounded
 from billfold.operators.lifecycle import billing_events
+from billfold.operators.search import HASHED_TEXT_PROBES, search_documents
 from billfold.sources.tables import read_invoices, read_questions, read_table
 from billfold.sources.vector_store import read_index
-from billfold.workspace import new_folder
+from billfold.workspace import materialize, new_folder
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +80,21 @@ def retrieval_answers(spark: SparkSession, data_dir: str, output: str = "") -> D
     return answered.select("question_id", "system_message", "user_message", "answer", "error")
 
 
+def checked_answers(
+    spark: SparkSession, data_dir: str, output: str = "", model: LanguageModel = quote_context
+) -> DataFrame:
+    """The model's answer to every retrieval question, withheld if it invents a figure."""
+    questions = read_questions(spark, data_dir).select("question_id", "question", "embedding")
+    answered = assistant.retrieval_answers(
+        materialize(questions.where(tag_intent("question") == RAG)),
+        read_index(spark, data_dir),
+        output or new_folder(spark, "answers"),
+        model,
+        search=search_documents,
+    )
+    return withhold_ungrounded(answered).select("question_id", "answer", "unsupported", "error")
+
+
 def hybrid_answers(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """One stored answer per question, from the aggregates or from retrieval and the model."""
     return assistant.hybrid_answers(
@@ -96,4 +115,5 @@ def answer_ask_requests(spark: SparkSession, data_dir: str, output: str = "") ->
         embed_text(summary_documents(invoices)),
         output or new_folder(spark, "requests"),
         reading=CLASSIC,
+        search=partial(search_documents, probes=HASHED_TEXT_PROBES),
     )

@@ -157,6 +157,16 @@ def bill_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.bill_spikes(read_invoices(spark, data_dir))
 
 
+def tax_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much tax each month lost to split tax lines and to rates read as amounts."""
+    return audit.tax_rate_audit(read_invoices(spark, data_dir))
+
+
+def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late invoices arrive, which says how long a month's figures keep changing."""
+    return audit.arrival_lags(read_invoices(spark, data_dir))
+
+
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customer ids that share a name and city, such as reopened accounts."""
     return accounts.linked_accounts(read_invoices(spark, data_dir))

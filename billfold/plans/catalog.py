@@ -7,7 +7,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from billfold.plans import assistant, billing, documents, predictions, retrieval, streams
+from billfold.plans import assistant, billing, documents, lookups, predictions, retrieval, streams
 
 _SQL_FOLDER = resources.files("billfold.plans") / "sql"
 
@@ -16,7 +16,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query of this package by name."""
     return {
         name: function
-        for module in (documents, billing, retrieval, assistant, streams, predictions)
+        for module in (documents, billing, lookups, retrieval, assistant, streams, predictions)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
     }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.jobs import analytics, ingest, refresh
+from billfold.models.pdf import Decoder
 from billfold.operators import extraction
 from billfold.sources.csv_files import parse_invoice_lines
 from billfold.sources.filesystem import join
@@ -16,9 +17,11 @@ def scan_invoice_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.file_inventory(read_table(spark, data_dir, "invoice_files"))
 
 
-def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_pdf_text(
+    spark: SparkSession, data_dir: str, decoder: Decoder | str | None = None
+) -> DataFrame:
     """The text of every file; a broken one is marked instead of failing the job."""
-    return extraction.extract_document_text(read_table(spark, data_dir, "invoice_files"))
+    return extraction.extract_document_text(read_table(spark, data_dir, "invoice_files"), decoder)
 
 
 def extract_invoice_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions.text import has_text
 from billfold.jobs import index as index_jobs
+from billfold.models.embedders import Embedder
 from billfold.operators import context, corpus, inference, search
 from billfold.sources.filesystem import join
 from billfold.sources.tables import read_invoices, read_questions, read_table, split_by_arrival
 from billfold.sources.vector_store import create_if_absent, read_index, read_vectors
-from billfold.workspace import new_folder
+from billfold.workspace import materialize, new_folder
 
 
 def summary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +21,11 @@ def summary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.summary_documents(read_invoices(spark, data_dir))
 
 
-def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_questions(
+    spark: SparkSession, data_dir: str, embedder: Embedder | None = None
+) -> DataFrame:
     """A vector for the text of every non-blank question."""
-    embedded = inference.embed_text(read_questions(spark, data_dir), column="question")
+    embedded = inference.embed_text(read_questions(spark, data_dir), embedder, "question")
     return embedded.select("question_id", has_text("question").alias("embedded"), "embedding")
 
 
@@ -85,6 +88,16 @@ def similar_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.similar_documents(customers)
 
 
+def search_summaries(
+    spark: SparkSession, data_dir: str, embedder: Embedder | None = None
+) -> DataFrame:
+    """Embed the current summaries and the questions with one model, and find five hits for each."""
+    summaries = materialize(inference.embed_text(summary_documents(spark, data_dir), embedder))
+    questions = materialize(embed_questions(spark, data_dir, embedder))
+    probes = None if embedder else search.HASHED_TEXT_PROBES
+    return search.search_documents(questions, summaries, carry=["text"], probes=probes)
+
+
 def retrieve_context(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> DataFrame:
     """The texts of the nearest documents as the context of each saved question."""
     saved = read_table(spark, data_dir, "saved_questions")

@@ -15,6 +15,7 @@ SUMMARY_SCHEMAS = {"city": schemas.CITY_TOTALS, "customer": schemas.CUSTOMER_SUM
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -26,8 +27,12 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
     """Replace `folder` with CSV files that each have a header.
 
     `single_file` is for small hand-overs: all work before the write stays parallel, but one
-    task writes every row.
+    task writes every row. A folder that holds anything but an earlier export is refused.
     """
+    spark = df.sparkSession
+    visible, exported = (filesystem.count(spark, folder, glob) for glob in ("[!_.]*", PART_FILES))
+    if visible > exported or filesystem.is_file(spark, folder):
+        raise FileExistsError(f"{folder} is not an earlier CSV export, so it is not overwritten")
     rows = df.repartition(1) if single_file else df
     rows.write.mode("overwrite").options(**_DIALECT).csv(str(folder))
 
@@ -43,7 +48,9 @@ def read_summary_csv(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """A stored 'city' or 'customer' summary."""
     if kind not in SUMMARY_SCHEMAS:
         raise ValueError(f"kind must be one of {sorted(SUMMARY_SCHEMAS)}, not {kind!r}")
-    return read_csv(spark, folder, SUMMARY_SCHEMAS[kind])
+    summary = read_csv(spark, folder, SUMMARY_SCHEMAS[kind])
+    # A summary has no null key, so a key that reads as null was written as ''.
+    return summary.fillna("", subset=summary.columns[0])
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

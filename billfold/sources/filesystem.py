@@ -40,8 +40,8 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
 
 
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    return len(_matches(spark, folder, pattern)) > 0
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    return len(_matches(spark, folder, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -15,7 +15,7 @@ def vector_store(spark: SparkSession, path: str) -> VersionedTable:
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     """The documents at `path`: a store, or plain Parquet. A missing index is empty."""
-    if filesystem.is_file(spark, path) or filesystem.has_match(spark, path, "*.parquet"):
+    if filesystem.is_file(spark, path) or filesystem.count(spark, path, "*.parquet"):
         return spark.read.schema(schemas.STORED_VECTORS).parquet(filesystem.escape_glob(path))
     return vector_store(spark, path).read()
 

@@ -62,25 +62,22 @@ class VersionedTable:
     def obsolete_folders(self) -> list[str]:
         """Folders that only earlier readers still need. Removing them is up to the owner."""
         versions = self.versions()
-        return [version.path for version in versions[: _last_full(versions)]]
+        return [version.path for version in versions[: -len(_live(versions))]]
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
-        versions = self.versions()
-        live = versions[_last_full(versions) :]
+        live = _live(self.versions())
         settled = next((i for i, version in enumerate(live) if version.kind == CHANGED), len(live))
-        rows, layers = self._scan(live[:settled], self.schema), live[settled:]
+        rows, layers = self._scan(live[:settled], self.schema).drop("_file"), live[settled:]
         if not layers:
             return rows
-        changes = self._scan(
-            layers, schemas.schema(self.schema, _version=schemas.INT, _deleted=schemas.BOOLEAN)
-        )
+        changes = self._scan(layers, schemas.schema(self.schema, _deleted=schemas.BOOLEAN))
         untouched = rows.join(changes, list(self.key), "left_anti")
         if len(layers) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
             changes = changes.withColumn("_age", F.row_number().over(newest_first))
             changes = changes.where("_age = 1")
-        current = changes.where(~F.col("_deleted")).select(*self.schema.names)
+        current = changes.where("_deleted IS NULL").select(*self.schema.names)
         return current.unionByName(untouched)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -98,23 +95,29 @@ class VersionedTable:
             tombstones = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._write(CHANGED, changes, label)
-        versions = self.versions()
-        if len(versions) - _last_full(versions) > COMPACT_AFTER:
-            self._commit(versions[-1].number + 1, FULL, self._conform(self.read()), label)
+        if len(_live(self.versions())) > COMPACT_AFTER:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one version, which keeps the label of the last write."""
+        for last in self.versions()[-1:]:
+            self._commit(last.number + 1, FULL, self.read(), last.label)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         schemas.require_schema(rows, self.schema)
-        return rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
+        return rows.select(*self.schema.names)
 
     def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
+        """The rows of `versions`, each with the path of its `_file`. Paths sort by version."""
         if not versions:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         paths = [filesystem.escape_glob(version.path) for version in versions]
-        reader = self.spark.read.schema(schema)
-        if not self.partition_by:
-            return reader.parquet(*paths)
-        return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
+        # Spark finds partition folders under only one root at a time.
+        roots = [[path] for path in paths] if self.partition_by else [paths]
+        columns = [*schema.names, F.col("_metadata.file_path").alias("_file")]
+        scans = (self.spark.read.schema(schema).parquet(*root).select(*columns) for root in roots)
+        return reduce(lambda scan, another: scan.union(another), scans)
 
     def _write(self, kind: str, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(r"[\w-]*", label):
@@ -125,7 +128,7 @@ class VersionedTable:
 
     def _commit(self, number: int, kind: str, rows: DataFrame, label: str) -> None:
         name = f"v{number:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
-        writer = rows.withColumn("_version", F.lit(number)).write.partitionBy(*self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(filesystem.join(self.path, name))
 
@@ -137,5 +140,7 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return table.read()
 
 
-def _last_full(versions: list[Version]) -> int:
-    return max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
+def _live(versions: list[Version]) -> list[Version]:
+    """The last full version and all after it."""
+    start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
+    return versions[start:]

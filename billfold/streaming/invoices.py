@@ -135,11 +135,10 @@ def start_city_month_revenue(
     """
     keys = ["city", "time_index"]
     placed = dated(invoices, "city")
-    arrived = periods.time_index(F.year("received_at"), F.month("received_at"))
-    is_late = (arrived - F.col("time_index") >= LATE_AFTER_MONTHS).alias("is_late")
+    is_late = periods.months_until("received_at", F.col("time_index")) >= LATE_AFTER_MONTHS
     visits = placed.select(*keys, "customer_id").dropna()
     totals = (
-        placed.select(*keys, "invoice_id", "bill_due", is_late)
+        placed.select(*keys, "invoice_id", "bill_due", is_late.alias("is_late"))
         .unionByName(running.first_sightings(visits, visits.columns), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
@@ -174,19 +173,25 @@ def start_plan_movements(
     moves = _plan_moves_table(spark, output)
     predecessor = F.struct("prev_plan")
 
+    def changed_steps(batch: DataFrame) -> DataFrame:
+        """The new invoices, and the stored ones whose previous plan they change."""
+        stored, touched = history.read(), batch.select("customer_id").distinct()
+        earlier = lookup_join(stored, touched, ["customer_id"], "invoice_id", how="left_semi")
+        earlier = earlier.withColumn("before", predecessor).drop("prev_plan")
+        steps = lifecycle.with_previous_plan(
+            earlier.unionByName(batch, allowMissingColumns=True),
+            history=lifecycle.invoice_history(stored.drop("prev_plan").unionByName(batch)),
+        )
+        return lifecycle.with_plan_movement(steps.where(~predecessor.eqNullSafe(F.col("before"))))
+
     def apply(batch: DataFrame, label: str) -> None:
         if history.has(label):
             return
-        touched = batch.select("customer_id").distinct()
-        earlier = lookup_join(history.read(), touched, ["customer_id"], "invoice_id", "left_semi")
-        earlier = earlier.withColumn("before", predecessor).drop("prev_plan")
-        with cached(earlier.unionByName(batch, allowMissingColumns=True)) as histories:
-            events = lifecycle.with_plan_movement(lifecycle.with_previous_plan(histories))
-            with cached(events.where(~predecessor.eqNullSafe(F.col("before")))) as changed:
-                withdrawn = changed.where("before IS NOT NULL AND coalesce(plan_change, 0) = 0")
-                # The history goes last: until it is written, a replay finds the same changes.
-                moves.upsert(filter_movement(changed), deletes=withdrawn, label=label)
-                history.upsert(changed, label=label)
+        with cached(batch), cached(changed_steps(batch)) as changed:
+            withdrawn = changed.where("before IS NOT NULL AND coalesce(plan_change, 0) = 0")
+            # The history goes last: until it is written, a replay finds the same changes.
+            moves.upsert(filter_movement(changed), deletes=withdrawn, label=label)
+            history.upsert(changed, label=label)
 
     known = lifecycle.split_billing_period(invoices.where(F.col("customer_id").isNotNull()))
     steps = known.select("invoice_id", "customer_id", "plan", "billing_year", "month_num")

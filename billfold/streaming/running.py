@@ -1,9 +1,10 @@
 """What all streaming jobs share: starting, recognizing repeats and writing exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from billfold.sources.filesystem import join
@@ -15,6 +16,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -72,8 +74,15 @@ def start_upserting(
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row for each key, however much later its repeats arrive.
 
-    Repeats are dropped within each input partition first, so a flood of copies of one key is
-    spread over many tasks before the survivors meet.
+    A streaming dropDuplicates shuffles every row. Repeats within an Arrow batch are dropped
+    before it, so a flood of copies of one key is thinned out where it is read.
     """
-    spread = stream.withColumn("_origin", F.spark_partition_id())
-    return spread.dropDuplicates([*keys, "_origin"]).drop("_origin").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)

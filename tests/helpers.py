@@ -1,19 +1,25 @@
 """Building small tables and comparing results."""
 
+import ast
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from billfold.plans.catalog import duckdb_sql
 from billfold.sources.tables import TABLES
+from billfold.sources.versioned import VersionedTable
 
 
 def invoice(invoice_id, customer_id="CUST1", period="March 2024", plan="Gold", **others) -> dict:
@@ -111,3 +117,88 @@ def configured(spark, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def write_file_tree(folder: Path, data_dir: str) -> str:
+    """Write the rows of invoice_files as real files."""
+    for file in table_rows(data_dir, "invoice_files"):
+        (folder / file["path"]).parent.mkdir(parents=True, exist_ok=True)
+        (folder / file["path"]).write_bytes(file["content"])
+    return str(folder)
+
+
+def write_csv_folder(folder: Path, data_dir: str) -> str:
+    """Write the rows of invoice_csv_lines as real files."""
+    folder.mkdir(exist_ok=True)
+    for line in table_rows(data_dir, "invoice_csv_lines"):
+        with open(folder / line["file_name"], "a", encoding="utf-8") as file:
+            file.write(line["line"] + "\n")
+    return str(folder)
+
+
+def usable_vectors(table: list[dict], key: str) -> dict:
+    """The embeddings of 64 finite numbers, in order of their key."""
+    arrays = {row[key]: np.array(row["embedding"] or [], float) for row in table}
+    return {k: v for k, v in sorted(arrays.items()) if len(v) == 64 and np.isfinite(v).all()}
+
+
+def counting(function, log: Path):
+    """Wrap a model so that each call, in whichever process, adds its argument as a line to `log`."""
+    log.write_text("")
+
+    def counted(argument):
+        with open(log, "a", encoding="utf-8") as file:
+            file.write(repr(argument) + "\n")
+        return function(argument)
+
+    return counted
+
+
+def calls(log: Path) -> list:
+    """The arguments recorded by `counting`."""
+    return [ast.literal_eval(line) for line in log.read_text("utf-8").split("\n") if line]
+
+
+def assert_good_clusters(points, clusters, n_clusters: int, max_spread: float) -> np.ndarray:
+    """Check that all clusters are used, settled and compact, and return their means."""
+    assert set(clusters) == set(range(n_clusters))
+    means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(n_clusters)])
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
+    own = distances[np.arange(len(points)), clusters]
+    assert (own <= distances.min(axis=1)).mean() >= 0.95
+    assert own.sum() <= max_spread * ((points - points.mean(axis=0)) ** 2).sum()
+    return means
+
+
+@contextmanager
+def stopped_at(table_name: str, after: bool = False):
+    """Expect the enclosed job to be stopped when it comes to write a table, or just `after`."""
+    commit = VersionedTable._commit
+
+    def interrupted(table, *arguments):
+        is_target = table.path.endswith(table_name)
+        if after or not is_target:
+            commit(table, *arguments)
+        if is_target:
+            raise InterruptedError("stopped for the test")
+
+    with patch.object(VersionedTable, "_commit", interrupted):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
+def judge_request(body: str | None) -> tuple[str, str | None]:
+    """The status and question of a request body, by Python's own JSON parser."""
+
+    def reject(constant):
+        raise ValueError(constant)
+
+    try:
+        request = json.loads(body, parse_constant=reject)
+    except (TypeError, ValueError):
+        request = None
+    if not isinstance(request, dict):
+        return "bad_json", None
+    question = request.get("question")
+    question = question.strip(" \t\n\v\f\r") if isinstance(question, str) else None
+    return ("ok", question) if question else ("no_question", None)
