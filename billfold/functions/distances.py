@@ -53,9 +53,7 @@ def exact_distances(
     return distances
 
 
-def nearest(
-    left: np.ndarray, right: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
+def nearest(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row of `left`, its `k` nearest rows of `right` and their exact distances.
 
     Both results have one column per rank. Of two equally near rows the earlier comes first.
@@ -73,6 +71,11 @@ def nearest(
     return rows, distances
 
 
+def nearest_row(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each row of `left`, the number of the nearest row of `right`."""
+    return nearest(left, right, 1)[0][:, 0]
+
+
 def group_sums(vectors: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum of the vectors in each group."""
     return np.stack([np.bincount(groups, axis, n_groups) for axis in vectors.T], axis=1)

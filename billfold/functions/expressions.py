@@ -1,9 +1,9 @@
-"""Constant lookups as expressions."""
+"""General helpers for building expressions."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -17,3 +17,14 @@ def position_in(col: Column | str, values: Sequence[str]) -> Column:
     """The position of a text among `values`, from 1, or null if it is not among them."""
     positions = {value: position for position, value in enumerate(values, start=1)}
     return F.try_element_at(constant(positions, "map<string,int>"), col)
+
+
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Like `withColumns`, for expressions that are dear to evaluate.
+
+    Spark copies a column's expression into every filter that uses it. It does not look into a
+    generator, so the columns are produced by one that yields a single row.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    kept = [name for name in df.columns if name not in columns]
+    return df.select(*kept, F.inline(F.array(values)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billfold.functions.literals import position_in
+from billfold.functions.expressions import position_in
 from billfold.functions.text import first_match
 
 # Only these spellings have a month number; 'Mar' and 'march' do not.

@@ -1,5 +1,7 @@
 """White space and wording of free text."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,19 @@ def first_match(text: Column | str, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
 
 
+def fill(template: str, **values: Column) -> Column:
+    """A template with each {name} replaced by the given value, or else by the column of that name.
+
+    The result is null if any value is.
+    """
+    parts = []
+    for literal, name, _, _ in Formatter().parse(template):
+        parts.append(F.lit(literal))
+        if name:
+            parts.append(values.get(name, F.col(name)).cast("string"))
+    return F.concat(*parts)
+
+
 def has_text(text: Column | str) -> Column:
     """False for null, empty and all-white-space text; never null."""
     return F.coalesce(F.regexp_like(text, F.lit(r"\S")), F.lit(False))

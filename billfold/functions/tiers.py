@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billfold.functions.literals import position_in
+from billfold.functions.expressions import position_in
 
 # The plans, from the lowest to the highest.
 TIERS = ("Silver", "Gold", "Platinum")

@@ -68,13 +68,14 @@ def customer_overview(tables: BillingTables) -> DataFrame:
 
 def city_overview(tables: BillingTables) -> DataFrame:
     """Each city's stored summary beside its plan moves and churned customers."""
+    churned_customer = F.when(F.col("is_churned"), F.col("customer_id"))
     activity = (
         tables.events.read()
         .groupBy("city")
         .agg(
             F.count_if(F.col("movement_type") == UPGRADE).alias("n_upgrades"),
             F.count_if(F.col("movement_type") == DOWNGRADE).alias("n_downgrades"),
-            F.count_distinct(F.when(F.col("is_churned"), F.col("customer_id"))).alias("churned_users"),
+            F.count_distinct(churned_customer).alias("churned_users"),
         )
     )
     return tables.cities.read().join(activity, "city")

@@ -1,6 +1,7 @@
 """Answering whole tables of questions, from aggregates or from retrieval and a language model."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from billfold.models.embedders import Embedder
 from billfold.models.language import LanguageModel, quote_context
 from billfold.operators.answers import CORRECTED, Reading, analytical_answers
 from billfold.operators.context import retrieve_context
-from billfold.operators.inference import build_prompts, embed_text
+from billfold.operators.inference import build_prompts, embed_text, embedding_size
 from billfold.operators.search import TOP_K, nearest_documents, search_documents
 from billfold.operators.skew import lookup_join
 from billfold.sources.filesystem import count, join
@@ -38,6 +39,7 @@ def retrieval_answers(
     asked = questions.where(has_text("question"))
     if embedder or "embedding" not in asked.columns:
         asked = materialize(embed_text(asked, embedder, "question"))
+        search = partial(search, dimensions=embedding_size(asked))
     prompts = build_prompts(retrieve_context(asked, vectors, k, search))
     return complete_prompts(prompts, model, join(output, "completions"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billfold import schemas
 from billfold.models.language import LanguageModel
+from billfold.operators.increments import unseen
 from billfold.operators.inference import generate_answers
 from billfold.operators.skew import lookup_join
 from billfold.sources.versioned import VersionedTable
@@ -36,11 +37,8 @@ def complete_prompts(
     keyed = materialize(prompts.withColumn("prompt_key", F.sha2(identity, 256)))
 
     n_instalments = min(math.ceil(keyed.count() / per_instalment), MAX_INSTALMENTS)
-    pending = (
-        keyed.select("prompt_key", *messages)
-        .dropDuplicates(["prompt_key"])
-        .join(table.read().where("answer IS NOT NULL"), "prompt_key", "left_anti")
-    )
+    distinct = keyed.select("prompt_key", *messages).dropDuplicates(["prompt_key"])
+    pending = unseen(distinct, table.read().where("answer IS NOT NULL"), "prompt_key")
     instalments = [pending]
     if n_instalments > 1:
         number = F.pmod(F.xxhash64("prompt_key"), n_instalments)

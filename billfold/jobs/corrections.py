@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions import periods
 from billfold.operators import lifecycle
-from billfold.operators.calendar import dated
+from billfold.operators.calendar import customer_months, dated
+from billfold.operators.increments import unseen
 from billfold.operators.skew import lookup_join
 from billfold.sources.filesystem import join
 from billfold.sources.versioned import VersionedTable
@@ -41,11 +42,10 @@ def merge_corrections(batch: DataFrame, output: str) -> None:
     """
     spark = batch.sparkSession
     log = VersionedTable(spark, join(output, "invoice_versions"), INVOICE_VERSIONS)
-    latest = latest_invoices_table(spark, output)
-    keyed = dated(batch, "customer_id")
+    latest, unkeyed = latest_invoices_table(spark, output), unkeyed_invoices_table(spark, output)
+    log.append(dated(unseen(batch, log.read(), "invoice_id"), "customer_id"))
     lacks_key = F.col("customer_id").isNull() | periods.period_index("billing_month").isNull()
-    for table, rows in (log, keyed), (unkeyed_invoices_table(spark, output), batch.where(lacks_key)):
-        table.append(rows.join(table.read(), "invoice_id", "left_anti"))
+    unkeyed.append(unseen(batch, unkeyed.read(), "invoice_id").where(lacks_key))
 
     last = F.max(F.struct("received_at", "invoice_id", "plan", "bill_due"))
     winners = (
@@ -55,8 +55,7 @@ def merge_corrections(batch: DataFrame, output: str) -> None:
         .select(*CUSTOMER_MONTH, "last.*", "n_versions")
     )
     if latest.exists():
-        touched = keyed.select(*CUSTOMER_MONTH).distinct()
-        latest.upsert(winners.join(touched, CUSTOMER_MONTH, "left_semi"))
+        latest.upsert(winners.join(customer_months(batch), CUSTOMER_MONTH, "left_semi"))
     else:
         latest.replace(winners)
 
@@ -69,11 +68,10 @@ def merge_late_invoices(batch: DataFrame, events: VersionedTable) -> None:
     """
     stored = events.read()
     given = ["invoice_id", *schemas.INVOICE_FIELDS.names, "billing_year", "month_num", "time_index"]
-    unseen = batch.join(stored, "invoice_id", "left_anti")
-    fresh = materialize(lifecycle.with_period(unseen).select(*given))
+    fresh = materialize(lifecycle.with_period(unseen(batch, stored, "invoice_id")).select(*given))
     touched = fresh.select("customer_id").distinct()
     everything = stored.select(*given).union(fresh)
-    end = lifecycle.observation_end(everything)
+    old_end, end = (lifecycle.last_month(rows) for rows in (stored, everything))
 
     def of_touched_customers(how: str) -> DataFrame:
         return lookup_join(stored, touched, ["customer_id"], spread_by="invoice_id", how=how)
@@ -82,7 +80,7 @@ def merge_late_invoices(batch: DataFrame, events: VersionedTable) -> None:
     earlier = of_touched_customers("left_semi").select(*given, from_history.alias("before"))
     histories = earlier.unionByName(fresh, allowMissingColumns=True)
     restated = lifecycle.enrich(histories, end, history=lifecycle.invoice_history(everything))
-    if end.first() == lifecycle.observation_end(stored).first():
+    if end == old_end:
         events.upsert(restated.where(~from_history.eqNullSafe(F.col("before"))))
     else:
         others = lifecycle.with_recency(of_touched_customers("left_anti"), end)
@@ -94,5 +92,6 @@ def restated_events(before: DataFrame, after: DataFrame) -> DataFrame:
     watched = ("prev_plan", "movement_type", "is_churned")
     old = before.select("invoice_id", "customer_id", F.struct(*watched).alias("old"))
     new = after.select("invoice_id", F.struct(*watched).alias("new"))
-    sides = [F.col(side)[name].alias(f"{side}_{name}") for name in watched for side in ("old", "new")]
-    return old.join(new, "invoice_id").where("old != new").select("invoice_id", "customer_id", *sides)
+    pairs = [f"{side}.{name} AS {side}_{name}" for name in watched for side in ("old", "new")]
+    changed = old.join(new, "invoice_id").where("old != new")
+    return changed.selectExpr("invoice_id", "customer_id", *pairs)

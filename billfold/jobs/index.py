@@ -13,6 +13,7 @@ from billfold.functions.vectors import is_usable
 from billfold.models.embedders import Embedder
 from billfold.operators.clustering import assign_cells, train_kmeans
 from billfold.operators.corpus import build_corpus, number_documents, summary_documents
+from billfold.operators.increments import unseen
 from billfold.operators.inference import embed_text
 from billfold.operators.summaries import city_totals, customer_revenue
 from billfold.sources import vector_store as stored
@@ -82,7 +83,7 @@ def quarantine_offers(offers: DataFrame, path: str) -> None:
     """Add the offers without an id or a usable vector to the table at `path`, each once."""
     table = rejected_offers_table(offers.sparkSession, path)
     invalid = offers.where(~is_valid_offer()).dropDuplicates(["offer_id"])
-    table.append(invalid.join(table.read(), "offer_id", "left_anti"))
+    table.append(unseen(invalid, table.read(), "offer_id"))
 
 
 def one_offer_per_document(offers: DataFrame, newest: bool) -> DataFrame:

@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from billfold.functions import money
 from billfold.functions.tiers import plan_rank
-from billfold.learning.linear import learn_value
-from billfold.learning.propensity import clip, last_month
+from billfold.learning.linear import clip, learn_value
 from billfold.operators.calendar import customer_months, customer_timeline
+from billfold.operators.lifecycle import billing_periods, last_month
 from billfold.workspace import materialize
 
 # On a log scale. Larger swings are one-off spikes or double billing, which must not steer the fit.
 ORDINARY_SWING = 0.2
 
 
-def next_bill_forecast(invoices: DataFrame) -> DataFrame:
+def next_bill_forecast(invoices: DataFrame, training_months: int = 24) -> DataFrame:
     """Forecast the last month of the data from the months before it, beside the actual bill.
 
     The starting point is the median of the last three months, which shrugs off one odd month.
-    A regression over all earlier months learns how much of the recent drift to add to it.
+    A regression over earlier months learns how much of the recent drift to add to it.
     """
-    month, end, timeline = F.col("time_index"), last_month(invoices), customer_timeline()
+    month, timeline = F.col("time_index"), customer_timeline()
+    end = F.lit(last_month(billing_periods(invoices))).cast("int")
     months = customer_months(
         invoices.where(F.col("bill_due").isNotNull()),
         last_bill=F.sum("bill_due"),
@@ -43,13 +44,16 @@ def next_bill_forecast(invoices: DataFrame) -> DataFrame:
         .withColumn("base", _median(*sizes) + F.log(_median(*counts)))
         .withColumn("actual_bill", F.when(billed_next, F.lead("last_bill").over(timeline)))
         .select("customer_id", month, "last_bill", "actual_bill", "base", *drifts)
+        .where(month.between(end - 1 - training_months, end - 1))
     )
     training = examples.where((month < end - 1) & (F.col("actual_bill") > 0)).withColumn(
         "surprise", clip(F.log1p("actual_bill") - F.col("base"), ORDINARY_SWING)
     )
     forecast = F.expm1(F.col("base") + learn_value(training, list(drifts), "surprise"))
-    return examples.where(month == end - 1).select(
-        "customer_id", "last_bill", "actual_bill", F.greatest(forecast, F.lit(0.0)).alias("forecast")
+    return (
+        examples.where(month == end - 1)
+        .withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
+        .select("customer_id", "last_bill", "actual_bill", "forecast")
     )
 
 

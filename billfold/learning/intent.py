@@ -1,15 +1,18 @@
 """Learning from labelled questions what a question asks for."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.literals import constant, position_in
+from billfold.functions.expressions import constant, position_in
 from billfold.functions.text import has_text
 
 FALLBACK_INTENT = "other"
 N_FEATURES = 1 << 15
+# Small, because it is also added to the many hash slots that no word uses.
+SMOOTHING = 0.02
 # The model holds N_FEATURES weights per intent and is sent to every task.
 MAX_INTENTS = 100
 
@@ -30,12 +33,13 @@ def predict_intents(questions: DataFrame, may_train_on: Column) -> DataFrame:
     if len(intents) > MAX_INTENTS:
         raise ValueError(f"intent_label has more than {MAX_INTENTS} different values")
 
-    predicted = F.lit(intents[0])
-    if len(intents) > 1:
-        hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="words", outputCol="features")
-        asked = hashing.transform(asked)
+    if len(intents) == 1:
+        classified = asked.withColumn("prediction", F.lit(0))
+    else:
+        hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="words", outputCol="bag")
+        classifier = NaiveBayes(featuresCol="bag", smoothing=SMOOTHING)
         label = position_in("intent_label", intents) - 1
-        model = NaiveBayes(smoothing=0.02).fit(asked.where("in_training").withColumn("label", label))
-        asked = model.transform(asked)
-        predicted = constant(intents, "array<string>")[F.col("prediction").cast("int")]
-    return asked.select("question_id", "in_training", predicted.alias("predicted_intent"))
+        training = asked.where("in_training").withColumn("label", label)
+        classified = Pipeline(stages=[hashing, classifier]).fit(training).transform(asked)
+    predicted = constant(intents, "array<string>")[F.col("prediction").cast("int")]
+    return classified.select("question_id", "in_training", predicted.alias("predicted_intent"))

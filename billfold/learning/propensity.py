@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from billfold.functions import money
 from billfold.functions.tiers import TIERS, plan_rank
-from billfold.learning.linear import learn_chance
+from billfold.learning.linear import clip, learn_chance
 from billfold.operators.calendar import customer_months, customer_timeline
-from billfold.operators.lifecycle import CHURN_GAP, billing_periods, observation_end
+from billfold.operators.lifecycle import CHURN_GAP, billing_periods, last_month
 from billfold.operators.ordering import UP_TO_HERE
 from billfold.workspace import materialize
 
@@ -26,16 +26,6 @@ HISTORY_FEATURES = (
 )
 
 
-def last_month(invoices: DataFrame) -> Column:
-    """The end of the data as a constant; null if no invoice has a period."""
-    return F.lit(observation_end(billing_periods(invoices)).first()[0]).cast("int")
-
-
-def clip(value: Column, bound: float) -> Column:
-    """`value` held within plus and minus `bound`, with null read as 0."""
-    return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(bound)), F.lit(-bound))
-
-
 def history_features(invoices: DataFrame) -> DataFrame:
     """One row per customer and billed month, with the HISTORY_FEATURES as known in that month."""
     rank = plan_rank("plan")
@@ -71,7 +61,7 @@ def history_features(invoices: DataFrame) -> DataFrame:
 
 def churn_prediction(invoices: DataFrame, horizon: int = CHURN_GAP) -> DataFrame:
     """Score the customers who were active at the cut-off by their chance of never returning."""
-    month, cutoff = F.col("time_index"), last_month(invoices) - horizon
+    month, cutoff = F.col("time_index"), _cutoff(invoices, horizon)
     # Cut-offs lie one horizon apart, so each billed month leads up to exactly one of them.
     silent = F.pmod(cutoff - month, horizon)
     wait = F.lead(month).over(customer_timeline()) - (month + silent)
@@ -96,7 +86,7 @@ def churn_prediction(invoices: DataFrame, horizon: int = CHURN_GAP) -> DataFrame
 
 def upgrade_propensity(invoices: DataFrame, horizon: int = 6) -> DataFrame:
     """Score the customers below the top plan at the cut-off by their chance of moving up."""
-    month, cutoff = F.col("time_index"), last_month(invoices) - horizon
+    month, cutoff = F.col("time_index"), _cutoff(invoices, horizon)
     best_ahead = F.max("top_rank").over(customer_timeline().rangeBetween(1, horizon))
     # Cut-offs lie one horizon apart, so that no upgrade is learned from twice.
     is_cutoff = (month <= cutoff) & (F.pmod(cutoff - month, horizon) == 0)
@@ -115,3 +105,7 @@ def upgrade_propensity(invoices: DataFrame, horizon: int = 6) -> DataFrame:
     score = learn_chance(examples.where("NOT is_current"), HISTORY_FEATURES, "upgraded")
     current = examples.where("is_current")
     return current.select("customer_id", "plan", "upgraded", score.alias("upgrade_score"))
+
+
+def _cutoff(invoices: DataFrame, horizon: int) -> Column:
+    return F.lit(last_month(billing_periods(invoices))).cast("int") - horizon

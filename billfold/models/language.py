@@ -10,12 +10,12 @@ SYSTEM_MESSAGE = (
     "You are a telecom analytics assistant. Answer using ONLY the given context. "
     "If the answer is not in the context, say so."
 )
-CONTEXT_HEADING = "Context:\n"
-QUESTION_HEADING = "\n\nQuestion:\n"
+USER_MESSAGE = "Context:\n{context}\n\nQuestion:\n{question}"
 NO_CONTEXT = "No relevant context found."
 
 NOT_IN_CONTEXT = "The answer is not in the context."
 
+_USER_PARTS = re.compile(USER_MESSAGE.format(context="(.*?)", question="(.*)"), re.DOTALL)
 _WORD = re.compile(r"\w+")
 
 
@@ -24,8 +24,7 @@ def quote_context(messages: list[dict[str, str]]) -> str:
 
     It is repeatable and invents nothing, but it does not understand the question.
     """
-    prompt = messages[-1]["content"].removeprefix(CONTEXT_HEADING)
-    context, _, question = prompt.partition(QUESTION_HEADING)
+    context, question = _USER_PARTS.fullmatch(messages[-1]["content"]).groups()
     asked = set(_WORD.findall(question.lower()))
 
     def shared_letters(line: str) -> int:

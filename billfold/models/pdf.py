@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 
 Decoder = Callable[[bytes], list[str]]
 
-_REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
+_LINK = re.compile(rb"(\d+)\s+\d+\s+R")
+_ENDING = re.compile(rb"startxref\s+(\d+)\s+%%EOF")
 _XREF_LINE = re.compile(rb"(\d+) (\d+)(?: ([fn]))?")
 _STREAM_START = re.compile(rb"stream\r?\n")
 _CONTENT_TOKEN = re.compile(rb"\(|<[0-9A-Fa-f\s]*>|%[^\r\n]*|(?<![\w/])T[jJ]\b")
@@ -19,20 +20,21 @@ _NAMED_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f
 def decode_plain(content: bytes) -> list[str]:
     """Read the simple PDFs that billing systems print, without any library.
 
-    It covers files with one cross-reference table, plain or Flate streams and WinAnsi text
+    It covers files with one xref table, plain or Flate streams and WinAnsi text
     drawn one line at a time. Use the 'pymupdf' decoder for anything else.
     """
     if not content:
         raise ValueError("the file is empty")
     if not content.startswith(b"%PDF-"):
         raise ValueError("the file is not a PDF")
-    if not content.rstrip(b"\0\t\n\f\r ").endswith(b"%%EOF"):
+    ending = _ENDING.match(content, content.rfind(b"startxref"))
+    if not ending:
         raise ValueError("the file is cut off")
-    objects, trailer = _objects(content)
-    catalog = objects[_references(trailer, b"Root")[0]]
+    objects, trailer = _objects(content, int(ending[1]))
+    catalog = objects[_linked(trailer, b"Root")[0]]
     return [
-        _drawn_text(b"\n".join(_stream(objects, n) for n in _references(page, b"Contents")))
-        for page in _pages(objects, _references(catalog, b"Pages")[0])
+        _drawn_text(b"\n".join(_stream(objects, n) for n in _linked(page, b"Contents")))
+        for page in _pages(objects, _linked(catalog, b"Pages")[0])
     ]
 
 
@@ -57,8 +59,8 @@ def resolve_decoder(decoder: Decoder | str | None) -> Decoder:
     raise ValueError(f"Unknown PDF decoder {decoder!r}: use 'plain', 'pymupdf' or a function")
 
 
-def _objects(content: bytes) -> tuple[dict[int, bytes], bytes]:
-    table_start = int(content[content.rindex(b"startxref") :].split()[1])
+def _objects(content: bytes, table_start: int) -> tuple[dict[int, bytes], bytes]:
+    """The bytes of each object by its number, and the trailer."""
     table, _, trailer = content[table_start:].partition(b"trailer")
     numbers, number = {}, 0
     for first, _, state in _XREF_LINE.findall(table):
@@ -70,15 +72,16 @@ def _objects(content: bytes) -> tuple[dict[int, bytes], bytes]:
     return {numbers[start]: content[start:end] for start, end in spans}, trailer
 
 
-def _references(dictionary: bytes, key: bytes) -> list[int]:
+def _linked(dictionary: bytes, key: bytes) -> list[int]:
+    """The numbers of the objects that an entry points to."""
     entry = re.search(rb"/%s\s*(\[[^\]]*\]|\d+\s+\d+\s+R)" % key, dictionary)
-    return [int(number) for number in _REFERENCE.findall(entry[1])] if entry else []
+    return [int(number) for number in _LINK.findall(entry[1])] if entry else []
 
 
 def _pages(objects: dict[int, bytes], node: int) -> Iterator[bytes]:
     if b"/Kids" not in objects[node]:
         yield objects[node]
-    for kid in _references(objects[node], b"Kids"):
+    for kid in _linked(objects[node], b"Kids"):
         yield from _pages(objects, kid)
 
 

@@ -82,8 +82,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node with a parent has just that one link."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    degrees = ends.groupBy("node").agg(F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("n"))
-    return degrees.where("has_parent AND n > 1").isEmpty()
+    nodes = ends.groupBy("node").agg((F.bool_or("has_parent") & (F.count("*") > 1)).alias("inner"))
+    return nodes.where(F.col("inner")).isEmpty()
 
 
 def _comparable(column: str) -> Column:

@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions import money
 from billfold.functions import questions as rules
-from billfold.functions.text import has_text, wording
+from billfold.functions.text import fill, has_text, wording
 from billfold.functions.tiers import TIERS
 from billfold.operators import movements, revenue, summaries
 
 # The sentences in which results are reported.
-MOVEMENT_SENTENCE = "%s customers %sd%s%s."
-PLANS_CLAUSE = " from %s to %s"
-YEAR_CLAUSE = " in %s"
-CITIES_SENTENCE = "The cities are: %s"
-YEAR_REVENUE_SENTENCE = "Total revenue in %s is %s"
-BEST_YEAR_SENTENCE = "The highest revenue was in %s with %s"
-TOP_CUSTOMER_SENTENCE = "Customer ID %s is the highest contributor with total payment of %s"
+SENTENCES = {
+    "movement": "{n_events} customers {direction}d{plans_clause}{year_clause}.",
+    "cities": "The cities are: {cities}",
+    "year_revenue": "Total revenue in {asked_year} is {amount}",
+    "best_year": "The highest revenue was in {result_year} with {amount}",
+    "top_customer": (
+        "Customer ID {customer_id} is the highest contributor with total payment of {amount}"
+    ),
+}
+CLAUSES = {"plans_clause": " from {from_plan} to {to_plan}", "year_clause": " in {asked_year}"}
 UNSUPPORTED_SENTENCE = "This analytical question is not supported yet."
 
 PARSED = ("rule", "asked_year", "direction", "from_plan", "to_plan")
@@ -156,21 +159,11 @@ def look_up_results(
 
 def format_answers(results: DataFrame) -> DataFrame:
     """Add `answer`, the sentence for each typed result."""
-
-    def fill(template: str, *columns: str) -> Column:
-        values = [F.col(column).cast("string") for column in columns]
-        return F.when(values[0].isNotNull(), F.format_string(template, *values))
-
-    clauses = fill(PLANS_CLAUSE, "from_plan", "to_plan"), fill(YEAR_CLAUSE, "asked_year")
-    optional = [F.coalesce(clause, F.lit("")) for clause in clauses]
-    sentences = {
-        "movement": F.format_string(MOVEMENT_SENTENCE, "n_events", "direction", *optional),
-        "cities": fill(CITIES_SENTENCE, "cities"),
-        "year_revenue": fill(YEAR_REVENUE_SENTENCE, "asked_year", "amount"),
-        "best_year": fill(BEST_YEAR_SENTENCE, "result_year", "amount"),
-        "top_customer": fill(TOP_CUSTOMER_SENTENCE, "customer_id", "amount"),
-    }
-    chosen = [F.when(F.col("rule") == rule, sentence) for rule, sentence in sentences.items()]
+    clauses = {name: F.coalesce(fill(clause), F.lit("")) for name, clause in CLAUSES.items()}
+    chosen = [
+        F.when(F.col("rule") == rule, fill(sentence, **clauses))
+        for rule, sentence in SENTENCES.items()
+    ]
     return results.withColumn("answer", F.coalesce(*chosen, F.lit(UNSUPPORTED_SENTENCE)))
 
 

@@ -128,7 +128,5 @@ def chronological_ledger(invoices: DataFrame) -> DataFrame:
         source=rows,
         so_far=running_sum(F.coalesce("bill_due", F.lit(0))),
     )
-    so_far = F.when(customer.isNotNull(), F.col("so_far").cast(schemas.MONEY_TOTAL))
-    return ledger.select(
-        "invoice_id", "position", customer, "billing_year", "month_num", so_far.alias("billed_so_far")
-    )
+    billed = F.when(customer.isNotNull(), money.or_zero("so_far")).alias("billed_so_far")
+    return ledger.select("invoice_id", "position", customer, "billing_year", "month_num", billed)

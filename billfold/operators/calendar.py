@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billfold.functions import periods
+from billfold.functions.expressions import compute_once
 
 
 def dated(invoices: DataFrame, *required: str) -> DataFrame:
     """The invoices that have a readable period and the `required` columns, with time_index."""
-    # Producing the index by a generator keeps Spark from parsing once more inside the filter.
-    index = F.explode(F.array(periods.period_index("billing_month")))
-    indexed = invoices.withColumn("time_index", index)
+    indexed = compute_once(invoices, time_index=periods.period_index("billing_month"))
     for column in ("time_index", *required):
         indexed = indexed.where(F.col(column).isNotNull())
     return indexed

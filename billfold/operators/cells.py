@@ -18,12 +18,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 from billfold import schemas, settings, workers
 from billfold.functions.distances import matrix, nearest, rough_distances, rounding_margins
-from billfold.functions.literals import constant
+from billfold.functions.expressions import constant
 from billfold.operators import clustering
+from billfold.operators.skew import lot
 from billfold.workspace import materialize
 
 # Centres are broadcast, so their number is bounded. More documents make larger cells.
 MAX_CELLS = 65_536
+# This many vectors place a centre well enough. All documents are filed afterwards.
+TRAINING_PER_CELL = 256
 
 # Compares a block of queries with a block of documents.
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
@@ -43,9 +46,13 @@ class CellIndex:
     def build(cls, documents: DataFrame, n_cells: int | None = None) -> "CellIndex":
         """File the documents in `n_cells` cells; by default, the square root of their number."""
         n_different = clustering.count_different(documents)
+        if not n_different:
+            return cls(documents.withColumn("cell", F.lit(0)), clustering.NO_CENTRES, np.zeros(0))
         n_cells = min(n_cells or math.isqrt(n_different), MAX_CELLS)
-        seeds = clustering.seed_centres(documents, n_different, n_cells)
-        centres, _ = clustering.lloyd_pass(documents, seeds)
+        sample = clustering.draw_vectors(documents, n_different, n_cells)
+        training = documents.where(lot("embedding") < TRAINING_PER_CELL * n_cells / n_different)
+        centres = clustering.lloyd_pass(training, clustering.seed_centres(sample, n_cells)).means
+
         assigned = clustering.assign_cells(documents, clustering.Clustering(centres, centres))
         filed = materialize(assigned.drop("distance"))
         counts = filed.groupBy("cell").count().toArrow()

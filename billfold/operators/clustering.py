@@ -20,12 +20,14 @@ from billfold.functions.distances import (
     list_array,
     matrix,
     nearest,
+    nearest_row,
     rough_distances,
 )
 from billfold.operators.skew import lot
 
 # Starting centres are chosen among this many vectors; all rows then take part in refining them.
 SEED_SAMPLE = 2048
+NO_CENTRES = np.zeros((0, 0))
 
 
 class Clustering(NamedTuple):
@@ -35,18 +37,28 @@ class Clustering(NamedTuple):
     means: np.ndarray
 
 
+class Pass(NamedTuple):
+    """What one pass over the points found out about each cell."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    share_moved: float
+
+
 def count_different(points: DataFrame) -> int:
     """About how many different vectors there are."""
     return points.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
 
 
-def seed_centres(points: DataFrame, n_different: int, k: int, attempts: int = 1) -> np.ndarray:
-    """Up to `k` different, well-spread starting centres; the best of `attempts` tries."""
-    if not n_different:
-        return np.zeros((0, 0))
+def draw_vectors(points: DataFrame, n_different: int, k: int) -> np.ndarray:
+    """Different vectors among which to choose `k` centres, the same however rows are laid out."""
     size = max(k, SEED_SAMPLE)
     drawn = points.select("embedding").where(lot("embedding") < 2 * size / n_different).distinct()
-    sample = matrix(drawn.orderBy(lot("embedding")).limit(size).toArrow())
+    return matrix(drawn.orderBy(lot("embedding")).limit(size).toArrow())
+
+
+def seed_centres(sample: np.ndarray, k: int, attempts: int = 1) -> np.ndarray:
+    """Up to `k` well-spread starting centres; the best of `attempts` tries."""
     if 4 * k > len(sample):
         return sample[:k]
     random = np.random.default_rng(0)
@@ -58,51 +70,51 @@ def train_kmeans(
     points: DataFrame, k: int, tolerance: float = 0.03, max_passes: int = 50, attempts: int = 4
 ) -> Clustering:
     """Refine cells until at most `tolerance` of the points are nearer to another cell's mean."""
-    centres = seed_centres(points, count_different(points), k, attempts)
-    if not len(centres):
-        return Clustering(centres, centres)
-    means, _ = lloyd_pass(points, centres)
+    n_different = count_different(points)
+    if not n_different:
+        return Clustering(NO_CENTRES, NO_CENTRES)
+    sample = draw_vectors(points, n_different, k)
+    centres = seed_centres(sample, k, attempts)
+    current = lloyd_pass(points, centres)
     for _ in range(max_passes):
-        next_means, moved = lloyd_pass(points, means, earlier=centres)
-        if moved <= tolerance:
+        # A cell that has lost all its points starts again at the most remote vector.
+        moved_centres, empty = current.means.copy(), current.sizes == 0
+        most_remote = np.argsort(-nearest(sample, current.means, 1)[1][:, 0])
+        moved_centres[empty] = sample[most_remote[: empty.sum()]]
+        following = lloyd_pass(points, moved_centres, earlier=centres)
+        if following.share_moved <= tolerance and not empty.any():
             break
-        centres, means = means, next_means
-    return Clustering(centres, means)
+        centres, current = moved_centres, following
+    return Clustering(centres, current.means)
 
 
-def lloyd_pass(
-    points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
-) -> tuple[np.ndarray, float]:
-    """The mean of each centre's cell, and the share of points that `earlier` put elsewhere.
+def lloyd_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> Pass:
+    """Give every point to its nearest centre, and count those that `earlier` put elsewhere.
 
-    Tasks add up their own points, so the shuffle holds one row per cell and task.
+    Tasks add up their own points, so the shuffle holds at most one row per cell and task.
     """
     shared = points.sparkSession.sparkContext.broadcast((centres, earlier))
+    shape = len(centres), centres.shape[1] + 2
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
-        sums = np.zeros((len(now), now.shape[1] + 2))
+        sums = np.zeros(shape)
         for vectors in map(matrix, filter(len, batches)):
-            cells = nearest(vectors, now, 1)[0]
-            moved = cells != (cells if before is None else nearest(vectors, before, 1)[0])
-            sums += group_sums(np.hstack([vectors, np.ones_like(cells), moved]), cells[:, 0], len(now))
-        used = np.flatnonzero(sums[:, -2])
+            cells = nearest_row(vectors, now)
+            moved = cells != (cells if before is None else nearest_row(vectors, before))
+            sums += group_sums(np.c_[np.ones(len(cells)), moved, vectors], cells, len(now))
+        used = np.flatnonzero(sums[:, 0])
         yield pa.record_batch({"cell": used, "sums": list_array(sums[used])})
 
     workers.ship_code()
-    totals = (
-        points.select("embedding")
-        .mapInArrow(add_up, "cell long, sums array<double>")
-        .select("cell", F.posexplode("sums"))
-        .groupBy("cell", "pos")
-        .agg(F.sum("col").alias("total"))
-        .toArrow()
-    )
-    sums = np.zeros((len(centres), centres.shape[1] + 2))
-    sums[totals["cell"].to_numpy(), totals["pos"].to_numpy()] = totals["total"].to_numpy()
-    sizes, moved = sums[:, -2:-1], sums[:, -1]
-    means = np.where(sizes > 0, sums[:, :-2] / np.maximum(sizes, 1), centres)
-    return means, moved.sum() / max(1, sizes.sum())
+    elementwise = F.array(*[F.expr(f"sum(sums[{position}])") for position in range(shape[1])])
+    partial_sums = points.select("embedding").mapInArrow(add_up, "cell long, sums array<double>")
+    totals = partial_sums.groupBy("cell").agg(elementwise.alias("sums")).toArrow()
+    sums = np.zeros(shape)
+    sums[totals["cell"].to_numpy()] = matrix(totals, "sums")
+    sizes, moved, vector_sums = np.hsplit(sums, [1, 2])
+    means = np.where(sizes > 0, vector_sums / np.maximum(sizes, 1), centres)
+    return Pass(means, sizes[:, 0], moved.sum() / sizes.sum())
 
 
 def assign_cells(points: DataFrame, clustering: Clustering) -> DataFrame:
@@ -113,7 +125,7 @@ def assign_cells(points: DataFrame, clustering: Clustering) -> DataFrame:
         centres, means = shared.value
         for batch in filter(len, batches):
             vectors = matrix(batch)
-            cells = nearest(vectors, centres, 1)[0][:, 0]
+            cells = nearest_row(vectors, centres)
             # Rounding hides the last bits of the means, which depend on the order of addition.
             distances = exact_distances(vectors, means, np.arange(len(cells)), cells).round(9)
             with_cell = batch.append_column("cell", pa.array(cells, pa.int32()))
@@ -139,12 +151,12 @@ def _spread_out(sample: np.ndarray, k: int, random: np.random.Generator) -> np.n
 
 
 def _settle(sample: np.ndarray, centres: np.ndarray, max_steps: int = 15) -> np.ndarray:
-    """Move the centres to their means in the sample, for as long as none is left without points."""
-    cells = nearest(sample, centres, 1)[0][:, 0]
+    """Move the centres to their means in the sample, as long as none is left without points."""
+    cells = nearest_row(sample, centres)
     for _ in range(max_steps):
         sizes = np.bincount(cells, minlength=len(centres))[:, None]
         means = group_sums(sample, cells, len(centres)) / np.maximum(sizes, 1)
-        cells = nearest(sample, means, 1)[0][:, 0]
+        cells = nearest_row(sample, means)
         if np.array_equal(means, centres) or len(np.unique(cells)) < len(centres):
             break
         centres = means

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.fields import extract_identifier, extract_identifiers
@@ -57,7 +57,8 @@ def retrieval_hit_report(
 ) -> DataFrame:
     """For questions that name a customer, the rank at which search finds that customer."""
     named = (
-        questions.select("question_id", "embedding", extract_identifier("question").alias("customer_id"))
+        questions.withColumn("customer_id", extract_identifier("question"))
+        .select("question_id", "embedding", "customer_id")
         .dropna(subset="customer_id")
         .withColumn("wanted_id", document_id(CUSTOMER, "customer_id"))
     )
@@ -82,7 +83,7 @@ def retrieval_hit_report(
     )
 
 
-def _joined_texts():
+def _joined_texts() -> Column:
     """Aggregate over one question's hits, whose number is bounded by k or by its own text."""
     with_text = F.when(F.col("text").isNotNull(), F.struct("rank", "text"))
     lines = F.array_join(F.sort_array(F.collect_list(with_text))["text"], "\n")

@@ -4,16 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.money import rounded_mean
+from billfold.functions.text import fill
 from billfold.operators.ordering import with_position
 from billfold.operators.summaries import city_totals, customer_revenue
 
 CITY, CUSTOMER = "city", "customer"
 
 # The wording of the documents, and what stands for a figure that does not exist.
-CITY_SENTENCE = "City %s has %s users, generated total revenue %s, with an average bill of %s."
+CITY_SENTENCE = (
+    "City {city} has {total_users} users, generated total revenue {total_revenue}, "
+    "with an average bill of {mean}."
+)
 CUSTOMER_SENTENCE = (
-    "Customer with ID %s paid a total of %s, had an average monthly bill of %s, "
-    "was active for %s months, with a max bill of %s and min bill of %s."
+    "Customer with ID {customer_id} paid a total of {total_paid}, had an average monthly bill of "
+    "{mean}, was active for {active_months} months, with a max bill of {largest} and min bill of "
+    "{smallest}."
 )
 NO_FIGURE = "nan"
 
@@ -25,14 +30,17 @@ def document_id(kind: str, entity_key: Column | str) -> Column:
 
 def city_documents(totals: DataFrame) -> DataFrame:
     mean = rounded_mean(F.col("total_revenue"), F.col("n_bills"))
-    figures = F.col("total_users"), F.col("total_revenue"), mean
-    return _documents(totals, CITY, "city", CITY_SENTENCE, *figures)
+    return _documents(totals, CITY, "city", fill(CITY_SENTENCE, mean=_figure(mean)))
 
 
 def customer_documents(summary: DataFrame) -> DataFrame:
-    paid, months = F.col("total_paid"), F.col("active_months")
-    figures = paid, rounded_mean(paid, months), months, F.col("max_bill"), F.col("min_bill")
-    return _documents(summary, CUSTOMER, "customer_id", CUSTOMER_SENTENCE, *figures)
+    text = fill(
+        CUSTOMER_SENTENCE,
+        mean=_figure(rounded_mean(F.col("total_paid"), F.col("active_months"))),
+        largest=_figure(F.col("max_bill")),
+        smallest=_figure(F.col("min_bill")),
+    )
+    return _documents(summary, CUSTOMER, "customer_id", text)
 
 
 def build_corpus(cities: DataFrame, customers: DataFrame) -> DataFrame:
@@ -51,11 +59,14 @@ def number_documents(documents: DataFrame) -> DataFrame:
     return numbered.withColumn("doc_id", positional_id).select(*documents.columns)
 
 
-def _documents(summary: DataFrame, kind: str, key: str, sentence: str, *figures: Column):
-    printed = [F.coalesce(figure.cast("string"), F.lit(NO_FIGURE)) for figure in figures]
+def _figure(amount: Column) -> Column:
+    return F.coalesce(amount.cast("string"), F.lit(NO_FIGURE))
+
+
+def _documents(summary: DataFrame, kind: str, key: str, text: Column) -> DataFrame:
     return summary.select(
         document_id(kind, key).alias("doc_id"),
         F.lit(kind).alias("kind"),
         F.col(key).alias("entity_key"),
-        F.format_string(sentence, key, *printed).alias("text"),
+        text.alias("text"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from billfold import schemas, workers
 from billfold.functions import fields, money
+from billfold.functions.expressions import compute_once
 from billfold.functions.fields import STANDARD_LAYOUT, Layout
 from billfold.models.pdf import Decoder, resolve_decoder
 from billfold.operators.skew import lookup_join
@@ -77,18 +78,17 @@ def with_bill_due(df: DataFrame) -> DataFrame:
 
 def with_invoice_fields(texts: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add the FIELDS found in `text`. stated_bill_due is the total as printed."""
-    found = F.struct(
-        fields.extract_identifier("text", layout.id_prefix).alias("customer_id"),
-        fields.extract_labelled_text("text", layout.customer_name).alias("customer_name"),
-        fields.extract_labelled_text("text", layout.city).alias("city"),
-        fields.extract_labelled_text("text", layout.plan, fields.WORD).alias("plan"),
-        fields.extract_billing_period("text", layout.period).alias("billing_month"),
-        fields.extract_amount("text", layout.usage, layout.max_gap).alias("usage_charges"),
-        fields.extract_amount("text", layout.tax, layout.max_gap).alias("gst_amount"),
-        fields.extract_amount("text", layout.total, layout.max_gap).alias("stated_bill_due"),
-    )
-    # The generator keeps Spark from searching the text again for every filter on a field.
-    return with_bill_due(texts.select("*", F.inline(F.array(found))))
+    return compute_once(
+        texts,
+        customer_id=fields.extract_identifier("text", layout.id_prefix),
+        customer_name=fields.extract_labelled_text("text", layout.customer_name),
+        city=fields.extract_labelled_text("text", layout.city),
+        plan=fields.extract_labelled_text("text", layout.plan, fields.WORD),
+        billing_month=fields.extract_billing_period("text", layout.period),
+        usage_charges=fields.extract_amount("text", layout.usage, layout.max_gap),
+        gst_amount=fields.extract_amount("text", layout.tax, layout.max_gap),
+        stated_bill_due=fields.extract_amount("text", layout.total, layout.max_gap),
+    ).transform(with_bill_due)
 
 
 def extract_invoice_fields(texts: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:

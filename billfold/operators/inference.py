@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 
 from billfold import schemas, workers
 from billfold.functions.distances import list_array
-from billfold.functions.text import has_text
+from billfold.functions.text import fill, has_text
+from billfold.functions.vectors import DIMENSIONS
 from billfold.models.embedders import Embedder, HashingEmbedder
-from billfold.models.language import (
-    CONTEXT_HEADING,
-    NOT_IN_CONTEXT,
-    QUESTION_HEADING,
-    SYSTEM_MESSAGE,
-    LanguageModel,
-)
+from billfold.models.language import NOT_IN_CONTEXT, SYSTEM_MESSAGE, USER_MESSAGE, LanguageModel
 
 
 def embed_text(
@@ -55,10 +50,14 @@ def embed_text(
     return df.withColumn("embedding", embed(F.when(has_text(column), F.col(column))))
 
 
+def embedding_size(embedded: DataFrame) -> int:
+    """The length of the vectors that one model has given to a table."""
+    return embedded.agg(F.max(F.array_size("embedding"))).first()[0] or DIMENSIONS
+
+
 def build_prompts(df: DataFrame, system: str = SYSTEM_MESSAGE) -> DataFrame:
     """Add system_message, and user_message made of each row's `context` and `question`."""
-    user = F.concat(F.lit(CONTEXT_HEADING), "context", F.lit(QUESTION_HEADING), "question")
-    return df.withColumns({"system_message": F.lit(system), "user_message": user})
+    return df.withColumns({"system_message": F.lit(system), "user_message": fill(USER_MESSAGE)})
 
 
 def generate_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -70,9 +69,11 @@ def generate_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
     threads = getattr(model, "concurrency", 1)
 
     def attempt(system: str, user: str) -> dict[str, str]:
+        messages = [{"role": "system", "content": system}, {"role": "user", "content": user}]
         try:
-            reply = model([{"role": "system", "content": system}, {"role": "user", "content": user}])
+            reply = model(messages)
         except ImportError:
+            # An executor without the model's library is a fault of the cluster, not the prompt.
             raise
         except Exception as failure:
             return {"error": f"{type(failure).__name__}: {failure}"}

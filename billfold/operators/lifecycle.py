@@ -102,9 +102,15 @@ def observation_end(events: DataFrame) -> DataFrame:
     return events.agg(F.max("time_index").alias("end_time"))
 
 
-def with_recency(activity: DataFrame, end: DataFrame) -> DataFrame:
-    """Add the months from last_seen_time to the single value in `end`."""
-    return activity.withColumn("months_since_last_seen", end.scalar() - F.col("last_seen_time"))
+def last_month(events: DataFrame) -> int | None:
+    """The value of `observation_end`, computed now."""
+    return observation_end(events).first().end_time
+
+
+def with_recency(activity: DataFrame, end: DataFrame | int | None) -> DataFrame:
+    """Add the months from last_seen_time to `end`: a time index, or a DataFrame of just one."""
+    end_time = end.scalar() if isinstance(end, DataFrame) else F.lit(end).cast("int")
+    return activity.withColumn("months_since_last_seen", end_time - F.col("last_seen_time"))
 
 
 def label_churn(df: DataFrame, gap: int = CHURN_GAP) -> DataFrame:
@@ -136,7 +142,7 @@ def attach_churn(invoices: DataFrame, churn: DataFrame) -> DataFrame:
 
 def enrich(
     dated: DataFrame,
-    end: DataFrame,
+    end: DataFrame | int | None,
     tiers: Sequence[str] = TIERS,
     gap: int = CHURN_GAP,
     history: History | None = None,

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions import money, periods
-from billfold.functions.literals import constant
+from billfold.functions.expressions import constant
 from billfold.functions.tiers import DIRECTIONS, TIERS
 from billfold.operators.calendar import customer_months, customer_timeline, dated
 from billfold.operators.lifecycle import billing_events, billing_periods, with_period
@@ -26,7 +26,8 @@ def filter_movement(
     # Most invoices keep their plan, and comparing names spares ranking those.
     size = F.abs("plan_change")
     moved = (F.col("plan") != F.col("prev_plan")) & (size > 0 if steps is None else size == steps)
-    return events.where(moved if direction is None else moved & (F.col("movement_type") == direction))
+    moves = events.where(moved)
+    return moves if direction is None else moves.where(F.col("movement_type") == direction)
 
 
 def filter_transition(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from billfold.functions.literals import constant
+from billfold.functions.expressions import constant
 from billfold.operators.skew import SAMPLES_PER_SHARE, sample_shares
 
 SLICE = "_slice"
@@ -108,7 +108,7 @@ def greatest(column: str) -> HistoryValue:
     return HistoryValue(
         lambda _: F.max(column),
         lambda top, slices: F.max(top).over(slices.rowsBetween(*EVERYWHERE)),
-        lambda rows, carried: F.greatest(F.max(column).over(rows.rowsBetween(*EVERYWHERE)), carried),
+        lambda rows, top: F.greatest(F.max(column).over(rows.rowsBetween(*EVERYWHERE)), top),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions import money
-from billfold.functions.literals import constant
+from billfold.functions.expressions import constant
 from billfold.functions.tiers import TIERS, plan_rank
 from billfold.operators.calendar import customer_months, customer_timeline, dated, fill_months
 from billfold.operators.lifecycle import CHURN_GAP, billing_periods, observation_end, with_recency

@@ -119,7 +119,8 @@ def monthly_revenue_trend(invoices: DataFrame) -> DataFrame:
         )
     )
     revenue, months = F.col("revenue"), Window.orderBy("time_index")
-    same_year = months.partitionBy(F.floor((F.col("time_index") - 1) / 12))
+    year = F.floor((F.col("time_index") - 1) / 12)
+    year_to_date = months.partitionBy(year).rowsBetween(*UP_TO_HERE)
 
     def growth(months_back: int) -> Column:
         earlier = F.lag(revenue, months_back).over(months)
@@ -130,7 +131,7 @@ def monthly_revenue_trend(invoices: DataFrame) -> DataFrame:
             "revenue_per_customer": money.ratio(revenue, F.col("n_customers")),
             "month_growth": growth(1),
             "year_growth": growth(12),
-            "revenue_to_date": money.or_zero(F.sum(revenue).over(same_year.rowsBetween(*UP_TO_HERE))),
+            "revenue_to_date": money.or_zero(F.sum(revenue).over(year_to_date)),
         }
     )
 

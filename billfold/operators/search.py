@@ -218,7 +218,8 @@ def _probes_for_recall(queries: DataFrame, index: CellIndex, k: int, recall: flo
     """How many of its nearest cells hold the share `recall` of a question's true neighbours."""
     trial = queries.orderBy(lot("question_id")).limit(TRIAL_QUESTIONS).toArrow()
     documents = index.documents.select("doc_id", "cell", "embedding")
-    truth = _ranked(_compare_with_all(trial, documents, *_top_k(queries, documents, k)), k).toArrow()
+    candidates = _compare_with_all(trial, documents, *_top_k(queries, documents, k))
+    truth = _ranked(candidates, k).toArrow()
     if not len(truth):
         return 1
     askers = matrix(trial)[pc.index_in(truth["question_id"], trial["question_id"]).to_numpy()]

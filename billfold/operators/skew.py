@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold import settings
-from billfold.functions.literals import constant
+from billfold.functions.expressions import constant
 
 SAMPLES_PER_SHARE = 16
 MAX_SHARES = 50_000

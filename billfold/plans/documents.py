@@ -76,8 +76,8 @@ def validate_invoices(spark: SparkSession, data_dir: str, output: str = "") -> D
     # Read with the files' own schema, since that is one of the things being checked.
     invoices = spark.read.parquet(table_path(data_dir, "invoices"))
     accepted, rejected = ingest.validate_invoices(invoices, output or new_folder(spark, "validate"))
-    passed = accepted.select("invoice_id", F.lit(True).alias("accepted"), F.lit("").alias("reasons"))
-    return passed.union(rejected.select("invoice_id", F.lit(False), "reasons"))
+    verdicts = accepted.withColumn("reasons", F.lit("")).unionByName(rejected)
+    return verdicts.select("invoice_id", (F.col("reasons") == "").alias("accepted"), "reasons")
 
 
 def export_invoices_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:

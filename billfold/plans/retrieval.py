@@ -66,7 +66,8 @@ def refresh_vector_index(
 
 def train_index_cells(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Divide the stored vectors into 16 compact cells that can be read one at a time."""
-    filed = index_jobs.store_cells(read_index(spark, data_dir), output or new_folder(spark, "cells"))
+    output = output or new_folder(spark, "cells")
+    filed = index_jobs.store_cells(read_index(spark, data_dir), output)
     return filed.select("doc_id", "cell", "distance")
 
 
@@ -94,8 +95,13 @@ def search_summaries(
     """Embed the current summaries and the questions with one model, and find five hits for each."""
     summaries = materialize(inference.embed_text(summary_documents(spark, data_dir), embedder))
     questions = materialize(embed_questions(spark, data_dir, embedder))
-    probes = None if embedder else search.HASHED_TEXT_PROBES
-    return search.search_documents(questions, summaries, carry=["text"], probes=probes)
+    return search.search_documents(
+        questions,
+        summaries,
+        carry=["text"],
+        dimensions=inference.embedding_size(questions),
+        probes=None if embedder else search.HASHED_TEXT_PROBES,
+    )
 
 
 def retrieve_context(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> DataFrame:

@@ -4,8 +4,8 @@ SELECT question_id, rule, coalesce(CASE rule
     WHEN 'movement' THEN concat(
         (SELECT count(*) FROM moves
          WHERE movement_type = direction AND (asked_year IS NULL OR billing_year = asked_year)
-             AND (from_plan IS NULL
-                  OR contains(lower(transition), from_plan) AND contains(lower(transition), to_plan))),
+             AND (from_plan IS NULL OR contains(lower(transition), from_plan)
+                                       AND contains(lower(transition), to_plan))),
         ' customers ', direction, 'd', ' from ' || from_plan || ' to ' || to_plan,
         ' in ' || asked_year, '.')
     WHEN 'cities' THEN concat(

@@ -17,5 +17,6 @@ SELECT question_id, rule, n_events, n_customers,
     coalesce(revenue, total_paid, CASE WHEN rule = 'year_revenue' THEN 0 END) AS amount
 FROM parsed
 LEFT JOIN moves USING (question_id)
-LEFT JOIN years ON rule = 'year_revenue' AND billing_year = asked_year OR rule = 'best_year' AND is_best
+LEFT JOIN years
+    ON rule = 'year_revenue' AND billing_year = asked_year OR rule = 'best_year' AND is_best
 LEFT JOIN best_customer ON rule = 'top_customer'

@@ -7,7 +7,8 @@ WITH history AS (
         max(time_index) OVER () AS end_time
     FROM @dated_invoices
     WINDOW in_order AS (
-        PARTITION BY customer_id ORDER BY billing_year NULLS LAST, month_num NULLS LAST, invoice_id))
+        PARTITION BY customer_id
+        ORDER BY billing_year NULLS LAST, month_num NULLS LAST, invoice_id))
 SELECT invoice_id, customer_id, customer_name, city, plan, usage_charges, gst_amount, bill_due,
     nullif(regexp_extract(billing_month, '[A-Za-z]+'), '') AS billing_month,
     billing_year, month_num, plan_rank, prev_plan, prev_plan_rank,

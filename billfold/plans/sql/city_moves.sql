@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT customer_id, arg_max(city, invoice_id) AS to_city,
-        lag(arg_max(city, invoice_id)) OVER (PARTITION BY customer_id ORDER BY time_index) AS from_city
+        lag(arg_max(city, invoice_id)) OVER (PARTITION BY customer_id ORDER BY time_index)
+            AS from_city
     FROM @dated_invoices
     WHERE customer_id IS NOT NULL AND city IS NOT NULL AND time_index IS NOT NULL
     GROUP BY customer_id, time_index),

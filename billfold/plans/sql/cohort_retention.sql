@@ -10,5 +10,6 @@ totals AS (
     FROM ages LEFT JOIN present ON first_time = cohort AND time_index = cohort + age
     GROUP BY cohort, age, cohort_size)
 SELECT *,
-    (sum(revenue) OVER (PARTITION BY cohort ORDER BY age))::DOUBLE / cohort_size AS value_per_customer
+    (sum(revenue) OVER (PARTITION BY cohort ORDER BY age))::DOUBLE / cohort_size
+        AS value_per_customer
 FROM totals

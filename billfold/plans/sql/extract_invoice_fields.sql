@@ -5,10 +5,12 @@ WITH printed AS (
         regexp_extract(text, 'City\s*[:-]?\s*([A-Za-z ]+)', 1) AS city,
         regexp_extract(text, 'Plan\s*[:-]?\s*([A-Za-z]+)', 1) AS plan,
         regexp_extract(text, 'Billing\s*Month\s*[:-]?\s*([A-Za-z]+\s+\d{4})', 1) AS period,
-        regexp_extract(text, '(?s)(?:Usage\s*Charges|Total\s*Usage).{0,50}?([0-9,]+\.\d{2})', 1) AS used,
+        regexp_extract(text, '(?s)(?:Usage\s*Charges|Total\s*Usage).{0,50}?([0-9,]+\.\d{2})', 1)
+            AS used,
         regexp_extract(text, '(?s)GST.{0,50}?([0-9,]+\.\d{2})', 1) AS tax,
         regexp_extract(text,
-            '(?s)(?:Total\s*Amount\s*Due|Bill\s*Due|Net\s*Payable).{0,50}?([0-9,]+\.\d{2})', 1) AS total
+            '(?s)(?:Total\s*Amount\s*Due|Bill\s*Due|Net\s*Payable).{0,50}?([0-9,]+\.\d{2})', 1)
+                AS total
     FROM invoice_texts)
 SELECT path, nullif(customer_id, '') AS customer_id,
     nullif(trim(customer_name), '') AS customer_name, nullif(trim(city), '') AS city,

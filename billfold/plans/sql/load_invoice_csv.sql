@@ -1,6 +1,7 @@
 WITH split AS (
     SELECT file_name, line,
-        regexp_full_match(line || ',', '(("([^"]|"")*"|[^,"]+("[^,"]*"[^,"]*)*|),){8}') AS has_eight,
+        regexp_full_match(line || ',', '(("([^"]|"")*"|[^,"]+("[^,"]*"[^,"]*)*|),){8}')
+            AS has_eight,
         list_transform(
             regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
             lambda f: nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '')) AS fields

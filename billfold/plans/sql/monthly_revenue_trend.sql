@@ -1,5 +1,6 @@
 WITH dated AS @dated_invoices,
-months AS (SELECT unnest(range(min(time_index), max(time_index) + 1))::INT AS time_index FROM dated),
+months AS (
+    SELECT unnest(range(min(time_index), max(time_index) + 1))::INT AS time_index FROM dated),
 totals AS (
     SELECT time_index, coalesce(sum(bill_due), 0)::DECIMAL(28, 2) AS revenue,
         coalesce(sum(gst_amount), 0)::DECIMAL(28, 2) AS tax,

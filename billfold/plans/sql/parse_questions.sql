@@ -12,8 +12,8 @@ SELECT question_id,
          WHEN regexp_matches(lowered, 'top customer|highest contributor') THEN 'top_customer'
          ELSE 'unsupported' END AS rule,
     asked_year,
-    CASE WHEN contains(lowered, 'upgrade') THEN 'upgrade' WHEN rule = 'movement' THEN 'downgrade' END
-        AS direction,
+    CASE WHEN contains(lowered, 'upgrade') THEN 'upgrade'
+         WHEN rule = 'movement' THEN 'downgrade' END AS direction,
     CASE WHEN rule = 'movement' AND len(plans) > 1 THEN plans[1] END AS from_plan,
     CASE WHEN rule = 'movement' AND len(plans) > 1 THEN plans[-1] END AS to_plan
 FROM clues

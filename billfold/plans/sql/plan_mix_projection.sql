@@ -10,7 +10,8 @@ months AS (
     GROUP BY customer_id),
 steps AS (
     SELECT coalesce(plan, 'Unbilled') AS state,
-        lead(coalesce(plan, 'Unbilled')) OVER (PARTITION BY customer_id ORDER BY time_index) AS target
+        lead(coalesce(plan, 'Unbilled')) OVER (PARTITION BY customer_id ORDER BY time_index)
+            AS target
     FROM months LEFT JOIN billed USING (customer_id, time_index)),
 states AS (SELECT unnest(['Silver', 'Gold', 'Platinum', 'Unbilled']) AS state),
 observed AS (

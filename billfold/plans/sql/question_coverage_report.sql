@@ -6,6 +6,7 @@ WITH wordings AS (
     WHERE NOT is_blank
     GROUP BY route, rule, lowered)
 SELECT route, rule, sum(n)::BIGINT AS n_questions, sum(n) / sum(sum(n)) OVER () AS share,
-    count(*) AS n_wordings, first(lowered ORDER BY n DESC, lowered) AS top_wording, max(n) AS top_count
+    count(*) AS n_wordings, first(lowered ORDER BY n DESC, lowered) AS top_wording,
+    max(n) AS top_count
 FROM wordings
 GROUP BY route, rule

@@ -1,5 +1,6 @@
 WITH present AS (SELECT *, coalesce(billed, 0) AS amount FROM @customer_month_totals),
-months AS (SELECT unnest(range(min(time_index), max(time_index) + 1))::INT AS time_index FROM present),
+months AS (
+    SELECT unnest(range(min(time_index), max(time_index) + 1))::INT AS time_index FROM present),
 pairs AS (
     SELECT coalesce(b.time_index, a.time_index + 1) AS time_index,
         a.amount AS earlier, b.amount AS later, b.first_time

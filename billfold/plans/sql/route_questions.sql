@@ -4,7 +4,8 @@ SELECT question_id,
              || '|how many|top customer|highest contributor') THEN 'ANALYTICAL'
          ELSE 'RAG' END AS route,
     CASE WHEN is_blank THEN NULL
-         WHEN regexp_matches(lowered, 'total revenue|highest revenue|which year|how many|top customer'
+         WHEN regexp_matches(lowered,
+             'total revenue|highest revenue|which year|how many|top customer'
              || '|highest contributor|list|what all|all cities|show cities') THEN 'ANALYTICAL'
          ELSE 'RAG' END AS earlier_route
 FROM @asked_questions

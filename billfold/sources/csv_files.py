@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billfold import schemas
+from billfold.functions.expressions import compute_once
 from billfold.functions.money import parse_decimal
 from billfold.sources import filesystem
 
@@ -66,31 +67,28 @@ def read_invoices_csv(spark: SparkSession, folder: str) -> DataFrame:
     return parse_invoice_lines(read_csv_lines(spark, folder))
 
 
-def parse_invoice_lines(
-    lines: DataFrame, schema: StructType = schemas.INVOICE_FIELDS
-) -> DataFrame:
+def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     """One typed row per record of the part files, with its file_name.
 
     Headers and empty lines give no row. A record with an open quote, the wrong number of fields
     or an unreadable amount has only its whole line, in bad_line. Spark's CSV reader accepts
     some of these silently, which is why the fields are split here.
     """
-    name, line = F.col("file_name"), F.col("line")
+    schema, name, line = schemas.INVOICE_FIELDS, F.col("file_name"), F.col("line")
     is_record = (
         name.startswith("part-") & name.endswith(".csv") & ~line.isin("", ",".join(schema.names))
     )
-    # Generators keep Spark from repeating the parse in filters and in each output column.
-    split = lines.where(is_record).withColumn("fields", F.explode(F.array(_split_record(line))))
+    split = compute_once(lines.where(is_record), fields=_split_record(line))
 
-    values, well_formed = [], F.size("fields") == len(schema)
+    values, well_formed = {}, F.size("fields") == len(schema)
     for position, field in enumerate(schema):
         text = F.nullif(F.get("fields", position), F.lit(""))
         if field.dataType == schemas.MONEY:
+            values[field.name] = parse_decimal(text)
             well_formed &= text.isNull() | F.col(field.name).isNotNull()
-            text = parse_decimal(text)
-        values.append(text.alias(field.name))
-    typed = split.select("*", F.inline(F.array(F.struct(*values))))
-    return typed.select(
+        else:
+            values[field.name] = text
+    return compute_once(split, **values).select(
         name,
         *[F.when(well_formed, F.col(column)).alias(column) for column in schema.names],
         F.when(well_formed, None).otherwise(line).alias("bad_line"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from billfold import schemas
 from billfold.sources import filesystem
-from billfold.sources.tables import ANY_FILE_AGE
+from billfold.sources.tables import stream_reader
 
 ANY_CASE_PDF = "*.[pP][dD][fF]"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,15 +27,15 @@ def stream_documents(
     spark: SparkSession, folder: str, glob: str = "*.pdf", **options: str
 ) -> DataFrame:
     """`scan_documents` as a stream that delivers each file once, however old its date."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader.options(pathGlobFilter=glob, maxFileAge=ANY_FILE_AGE, **options)
+    reader = stream_reader(spark, pathGlobFilter=glob, **options)
+    reader.format("binaryFile").schema(_BINARY_FILE)
     return _relative_to(reader.load(filesystem.escape_glob(folder)), folder)
 
 
 def is_pdf_file() -> Column:
     """A non-empty, unhidden file at any depth whose name ends in '.pdf' in any case."""
     path = F.col("path")
-    return (F.col("length") > 0) & path.rlike(r"(?i)\.pdf\z") & ~path.rlike(r"(\A|/)[_.]")
+    return (F.length("content") > 0) & path.rlike(r"(?i)\.pdf\z") & ~path.rlike(r"(\A|/)[_.]")
 
 
 def in_default_scan() -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billfold.functions.expressions import compute_once
 from billfold.functions.text import has_text, strip
 
 OK, BAD_JSON, NO_QUESTION = "ok", "bad_json", "no_question"
@@ -15,9 +16,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     body = F.col("body")
     # As a variant the member keeps its JSON type, so the number 2024 is not taken for text.
     member = F.from_json(body, "question variant", _STRICT)["question"]
-    parsed = requests.select(
-        "*", F.inline(F.array(F.struct(_is_one_object(body).alias("_json"), member.alias("_member"))))
-    )
+    parsed = compute_once(requests, _json=_is_one_object(body), _member=member)
     is_string = F.schema_of_variant("_member") == "STRING"
     text = F.when(F.col("_json") & is_string, F.col("_member").cast("string"))
     status = F.when(~F.col("_json"), BAD_JSON).when(has_text(text), OK).otherwise(NO_QUESTION)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from billfold import schemas
 from billfold.sources import filesystem
@@ -20,8 +21,8 @@ TABLES = {
     "ask_requests": schemas.ASK_REQUESTS,
 }
 
-# A file stream otherwise ignores files dated more than a week before the newest one it has seen.
-ANY_FILE_AGE = "36500d"
+# Tables whose rows cost far more to decode than to move, and a column that spreads them evenly.
+COSTLY_ROWS = {"invoice_files": "path", "invoice_texts": "path", "invoice_csv_lines": "line_no"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,7 +30,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    table = spark.read.schema(TABLES[name]).parquet(filesystem.escape_glob(path))
+    if name in COSTLY_ROWS and filesystem.is_file(spark, path):
+        # A lone file is often a single row group, which one core would have to decode alone.
+        return table.repartition(spark.sparkContext.defaultParallelism, COSTLY_ROWS[name])
+    return table
 
 
 def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +59,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     if filesystem.is_file(spark, path):
         # A stream watches folders and patterns, so a lone file is named by a pattern.
         path = filesystem.join(filesystem.escape_glob(data_dir), f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(TABLES[name]).options(maxFileAge=ANY_FILE_AGE, **options)
-    return reader.parquet(path)
+    return stream_reader(spark, **options).schema(TABLES[name]).parquet(path)
+
+
+def stream_reader(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader of files that takes a backlog in bounded batches and skips no file for its age."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if "maxFilesPerTrigger" not in options:
+        reader.option("maxBytesPerTrigger", 256 * 2**30)
+    return reader.options(**options)

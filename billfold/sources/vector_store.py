@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold import schemas
+from billfold.operators.increments import unseen
 from billfold.sources import filesystem
 from billfold.sources.tables import table_path
 from billfold.sources.versioned import VersionedTable
@@ -41,7 +42,7 @@ def create_if_absent(vectors: DataFrame, path: str) -> None:
 
 def unknown_documents(documents: DataFrame, path: str) -> DataFrame:
     """The documents whose id is not stored yet."""
-    return documents.join(vector_store(documents.sparkSession, path).read(), "doc_id", "left_anti")
+    return unseen(documents, vector_store(documents.sparkSession, path).read(), "doc_id")
 
 
 def append_vectors(vectors: DataFrame, path: str) -> None:

@@ -51,7 +51,7 @@ def start_question_answers(
 
     def apply(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            # Counting computes the batch, and so saves its state, even if a replay skips the writes.
+            # A replay may skip both writes, yet only computing the batch saves its state.
             batch.count()
             answered = answers.format_answers(answers.look_up_results(batch, facts, reading))
             answered = answered.withColumn("answer", F.when(route == ANALYTICAL, F.col("answer")))
@@ -59,11 +59,14 @@ def start_question_answers(
             answers_table(spark, output).append(answered, label)
 
     asked = questions.where(has_text("question")).select(*schemas.SAVED_QUESTIONS.names)
-    routed = running.first_sightings(asked, ["question_id"]).withColumn("route", tag_intent("question"))
+    once = running.first_sightings(asked, ["question_id"])
+    routed = once.withColumn("route", tag_intent("question"))
     return running.start_batches(routed, apply, output, every)
 
 
-def start_daily_routes(questions: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_daily_routes(
+    questions: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the number and total length of each day's questions up to date, by route."""
     measured = questions.select(
         "question_id",

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from billfold.sources.filesystem import join
 from billfold.sources.versioned import VersionedTable
+from billfold.workspace import is_local
 
 # No input is ever too late, so state only grows. RocksDB keeps it off the executors' heaps.
 STATE_DEFAULTS = {
@@ -30,10 +31,14 @@ def start(
     """
     writer.option("checkpointLocation", join(output, "checkpoint"))
     writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Every partition opens its own store, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         return writer.start()
     finally:
         # The stream has taken its own copy of the settings by now.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billfold.jobs.index import one_offer_per_document, quarantine_offers
+from billfold.operators.increments import stored_for
 from billfold.sources.filesystem import join
 from billfold.sources.vector_store import vector_store
 from billfold.streaming import running
@@ -23,8 +24,9 @@ def start_vector_upserts(
 
     def apply(batch: DataFrame, _: str) -> None:
         quarantine_offers(batch, join(output, "rejected_offers"))
-        stored = table.read().select("doc_id", age.alias("stored_age"))
-        offered = one_offer_per_document(batch, newest=True).join(stored, "doc_id", "left")
-        table.upsert(offered.where(F.coalesce(age > F.col("stored_age"), F.lit(True))))
+        offered = one_offer_per_document(batch, newest=True)
+        ages = stored_for(offered, table.read().select("doc_id", age.alias("stored_age")), "doc_id")
+        is_newer = F.coalesce(age > F.col("stored_age"), F.lit(True))
+        table.upsert(offered.join(ages, "doc_id", "left").where(is_newer))
 
     return running.start_batches(offers, apply, output, every)

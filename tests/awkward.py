@@ -77,7 +77,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             random,
             [
                 _question(random, i)
-                | {"asked_at": _time(random, 4), "intent_label": random.choice([None, "other", "cities"])}
+                | {
+                    "asked_at": _time(random, 4),
+                    "intent_label": random.choice([None, "other", "cities"]),
+                }
                 for i in range(400)
             ],
         ),
@@ -88,7 +91,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
                 {
                     "request_id": i,
                     "received_at": _time(random, 4),
-                    "body": json.dumps({"question": _wording(random)})[: random.choice([20, 999, 999])],
+                    "body": _body(random),
                 }
                 for i in range(120)
             ],
@@ -121,10 +124,16 @@ def _invoices(random: Random) -> list[dict]:
         odd_names = [None, "", " ", f" PERSON {number + 1} ", f'Rao, "A{number}" c\\o\nDesk é']
         invoices.append(
             {
-                "customer_id": _mostly(random, f"CUST{number}", [None, None, "", "cust1", "CUST1\n", "Ünï"]),
+                "customer_id": _mostly(
+                    random, f"CUST{number}", [None, None, "", "cust1", "CUST1\n", "Ünï"]
+                ),
                 "customer_name": _mostly(random, f"Person {number}", odd_names),
-                "city": _mostly(random, ["Pune", "Agra"][number % 2], [None, "", "Pune ", "agra", "Åre"]),
-                "plan": _mostly(random, random.choice(["Silver", "Gold", "Platinum"]), [None, "gold", ""]),
+                "city": _mostly(
+                    random, ["Pune", "Agra"][number % 2], [None, "", "Pune ", "agra", "Åre"]
+                ),
+                "plan": _mostly(
+                    random, random.choice(["Silver", "Gold", "Platinum"]), [None, "gold", ""]
+                ),
                 "billing_month": _mostly(random, period, ODD_PERIODS),
                 "usage_charges": amount("100.00"),
                 "gst_amount": amount("18.00"),
@@ -158,7 +167,14 @@ def _files(random: Random) -> list[dict]:
         )
         whole = pdf(draw(INVOICE_TEXT if i % 3 == 0 else text))
         content = _mostly(random, whole, [b"", b"<html>", whole[:-30], pdf(b"")])
-        odd_paths = [f"{i}.PDF", f"_{i}.pdf", f".{i}.pdf", f"old/{i}.pdf", f"_x/{i}.pdf", f"{i}.pdf.tmp"]
+        odd_paths = [
+            f"{i}.PDF",
+            f"_{i}.pdf",
+            f".{i}.pdf",
+            f"old/{i}.pdf",
+            f"_x/{i}.pdf",
+            f"{i}.pdf.tmp",
+        ]
         files.append(
             {
                 "path": _mostly(random, f"bill [{i}] 100%+.pdf", odd_paths),
@@ -172,7 +188,17 @@ def _files(random: Random) -> list[dict]:
 
 def _csv_lines(random: Random) -> list[dict]:
     odd_texts = ["", '""', '"Rao, A"', '"say ""hi"""', " padded ", '"open', 'Sam "Bo" Lee', "c\\o"]
-    odd_amounts = ["", '"12.5"', "2.35E7", "-1.005", "+.5", "969.4499999999999", "n/a", "1E16", " 1"]
+    odd_amounts = [
+        "",
+        '"12.5"',
+        "2.35E7",
+        "-1.005",
+        "+.5",
+        "969.4499999999999",
+        "n/a",
+        "1E16",
+        " 1",
+    ]
     lines = []
     for _ in range(250):
         period = f"{random.choice(MONTHS)} 2024"
@@ -210,5 +236,9 @@ def _wording(random: Random) -> str | None:
     return _mostly(random, usual, [None, "", " \t\n", "\xa0", *["Tell me about CUST7"] * 9])
 
 
+def _body(random: Random) -> str:
+    return json.dumps({"question": _wording(random)})[: random.choice([20, 999, 999])]
+
+
 def _question(random: Random, question_id: int) -> dict:
     return {"question_id": question_id, "question": _wording(random), "embedding": _vector(random)}

@@ -143,7 +143,7 @@ def usable_vectors(table: list[dict], key: str) -> dict:
 
 
 def counting(function, log: Path):
-    """Wrap a model so that each call, in whichever process, adds its argument as a line to `log`."""
+    """Wrap a model so that each call, in any process, adds its argument as a line to `log`."""
     log.write_text("")
 
     def counted(argument):

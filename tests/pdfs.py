@@ -31,9 +31,10 @@ def pdf(*streams: bytes, compress: bool = False, backwards: bool = False) -> byt
         2: b"<< /Type /Pages /Kids [%s] /Count %d >>" % (kids, len(streams)),
     }
     for number, stream in zip(page_numbers, streams):
-        data, flate = (zlib.compress(stream), b"/Filter /FlateDecode") if compress else (stream, b"")
+        data = zlib.compress(stream) if compress else stream
+        header = b"/Length %d %s" % (len(data), b"/Filter /FlateDecode" if compress else b"")
         objects[number] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (number + 1)
-        objects[number + 1] = b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(data), flate, data)
+        objects[number + 1] = b"<< %s >>\nstream\n%s\nendstream" % (header, data)
 
     body, entries = b"%PDF-1.4\n", [b"0000000000 65535 f \n"]
     for number in sorted(objects):

@@ -31,23 +31,32 @@ SYSTEM = (
 
 def prompts(spark, questions, context="Pune has 2 users.\nAgra has 3 users."):
     asked = [(number, question, context) for number, question in enumerate(questions)]
-    return build_prompts(spark.createDataFrame(asked, "question_id long, question string, context string"))
+    return build_prompts(
+        spark.createDataFrame(asked, "question_id long, question string, context string")
+    )
 
 
 def test_the_stand_in_quotes_the_context_or_admits_a_gap(spark):
     answered = generate_answers(prompts(spark, ["And agra?", "Weather?"]), quote_context)
-    assert rows(answered, "question_id", "answer") == [(0, "Agra has 3 users."), (1, NOT_IN_CONTEXT)]
+    assert rows(answered, "question_id", "answer") == [
+        (0, "Agra has 3 users."),
+        (1, NOT_IN_CONTEXT),
+    ]
 
 
 def test_a_hosted_model_gets_both_messages_and_gives_its_first_choice(spark):
     def create(model, messages):
         replies = [json.dumps([model, messages]), "second"]
-        return SimpleNamespace(choices=[SimpleNamespace(message=SimpleNamespace(content=r)) for r in replies])
+        choices = [SimpleNamespace(message=SimpleNamespace(content=reply)) for reply in replies]
+        return SimpleNamespace(choices=choices)
 
     client = SimpleNamespace(chat=SimpleNamespace(completions=SimpleNamespace(create=create)))
     answered = generate_answers(prompts(spark, ["Q"], "C"), HostedChat("small", lambda: client))
     user = {"role": "user", "content": "Context:\nC\n\nQuestion:\nQ"}
-    assert json.loads(answered.first().answer) == ["small", [{"role": "system", "content": SYSTEM}, user]]
+    assert json.loads(answered.first().answer) == [
+        "small",
+        [{"role": "system", "content": SYSTEM}, user],
+    ]
 
 
 def test_a_missing_client_library_fails_before_any_work(monkeypatch):
@@ -103,14 +112,18 @@ def test_answers_with_invented_figures_are_withheld(spark):
 def test_every_retrieval_question_is_checked(spark, awkward_dir):
     routes = rows(expected_rows(awkward_dir, "route_questions"), "question_id", "route")
     checked = assistant.checked_answers(spark, awkward_dir, model=lambda _: "It is 31337.")
-    assert rows(checked) == [(i, NOT_IN_CONTEXT, ["31337"], None) for i, route in routes if route == "RAG"]
+    assert rows(checked) == [
+        (i, NOT_IN_CONTEXT, ["31337"], None) for i, route in routes if route == "RAG"
+    ]
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_prompts_of_the_saved_questions(spark, request, data):
     data_dir = request.getfixturevalue(data)
     contexts = dict(rows(expected_rows(data_dir, "retrieve_context"), "question_id", "context"))
-    saved = {row["question_id"]: row["question"] or "" for row in table_rows(data_dir, "saved_questions")}
+    saved = {
+        row["question_id"]: row["question"] or "" for row in table_rows(data_dir, "saved_questions")
+    }
     answered = assistant.retrieval_answers(spark, data_dir)
     assert rows(answered.where("answer != ''").drop("answer")) == [
         (i, SYSTEM, f"Context:\n{contexts[i]}\n\nQuestion:\n{question}", None)
@@ -135,7 +148,7 @@ def test_every_question_gets_one_answer_by_its_route(spark, request, tmp_path, d
     answers, found = keyed(assistant.hybrid_answers(spark, data_dir)), []
 
     assert answers.keys() == questions.keys()
-    for i, (_, route, analytical_answer, context, answer) in zip(answers, map(dict.values, answers.values())):
+    for i, route, analytical_answer, context, answer in map(dict.values, answers.values()):
         if i not in expected:
             assert (route, analytical_answer, context, answer) == (None,) * 4
             continue
@@ -153,13 +166,17 @@ def test_every_valid_request_gets_one_response(spark, request, tmp_path, data, a
     data_dir = request.getfixturevalue(data)
     if approximate:
         request.getfixturevalue("tiny_tasks")
-    judged = {r["request_id"]: judge_request(r["body"]) for r in table_rows(data_dir, "ask_requests")}
+    judged = {
+        r["request_id"]: judge_request(r["body"]) for r in table_rows(data_dir, "ask_requests")
+    }
     as_questions = write_tables(
         tmp_path / "expected",
         questions=[{"question_id": i, "question": text} for i, (_, text) in judged.items()],
         invoices=table_rows(data_dir, "invoices"),
     )
-    expected = {i: rest for i, *rest in rows(expected_rows(as_questions, "stream_question_answers"))}
+    expected = {
+        i: rest for i, *rest in rows(expected_rows(as_questions, "stream_question_answers"))
+    }
     answered = rows(assistant.answer_ask_requests(spark, data_dir, str(tmp_path)))
 
     assert [row[:-1] for row in answered] == [
@@ -168,9 +185,11 @@ def test_every_valid_request_gets_one_response(spark, request, tmp_path, data, a
     responses = {row[0]: json.loads(row[-1]) for row in answered if row[-1] is not None}
     assert responses.keys() == expected.keys()
     for i, (_, sentence) in expected.items():
-        assert responses[i]["answer"] and responses[i] == {"answer": sentence or responses[i]["answer"]}
+        reply = responses[i]["answer"]
+        assert reply and responses[i] == {"answer": sentence or reply}
     text = "".join(file.read_text("utf-8") for file in tmp_path.glob("responses/000001/*.json"))
     lines = [json.loads(line) for line in text.split("\n") if line]
-    assert sorted((line["request_id"], line["response"]) for line in lines) == sorted(responses.items())
+    written = [(line["request_id"], line["response"]) for line in lines]
+    assert sorted(written) == sorted(responses.items())
     rejected = rows(spark.read.parquet(f"{tmp_path}/rejected_requests/v*"), "request_id", "status")
     assert rejected == [row[:2] for row in answered if row[0] not in expected]

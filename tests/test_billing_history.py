@@ -71,7 +71,9 @@ def events(invoices):
 
 
 def ask(spark, *texts):
-    return frame(spark, "questions", [{"question_id": i, "question": t} for i, t in enumerate(texts)])
+    return frame(
+        spark, "questions", [{"question_id": i, "question": t} for i, t in enumerate(texts)]
+    )
 
 
 def test_movements(events):
@@ -157,7 +159,9 @@ def test_answers_in_both_readings(spark, events, reading, column):
 
 def test_routes_under_both_phrase_lists(spark):
     questions = ask(spark, "HOW MANY", "how  many", "a specialist", "max revenue", " \n", None)
-    routes = questions.select(tag_intent("question"), tag_intent("question", EARLIER_ROUTING_PHRASES))
+    routes = questions.select(
+        tag_intent("question"), tag_intent("question", EARLIER_ROUTING_PHRASES)
+    )
     assert routes.collect() == [
         ("ANALYTICAL", "ANALYTICAL"),
         ("RAG", "RAG"),
@@ -177,4 +181,5 @@ def test_normalizing(spark):
         "to": "",
         None: None,
     }
-    assert dict(ask(spark, *expected).select("question", normalize_text("question")).collect()) == expected
+    normalized = ask(spark, *expected).select("question", normalize_text("question"))
+    assert dict(normalized.collect()) == expected

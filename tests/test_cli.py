@@ -20,7 +20,9 @@ def test_from_pdfs_to_answers(spark, tmp_path, capsys):
     (pdfs / "1.pdf").write_bytes(invoice_pdf(March="February", Gold="Silver"))
     (pdfs / "2.pdf").write_bytes(invoice_pdf())
     texts = ["How many upgraded in 2024?", "Tell me about New Delhi"]
-    write_tables(tmp_path, ask_requests=[{"request_id": 1, "body": json.dumps({"question": texts[0]})}])
+    write_tables(
+        tmp_path, ask_requests=[{"request_id": 1, "body": json.dumps({"question": texts[0]})}]
+    )
     questions = spark.createDataFrame(list(enumerate(texts)), "question_id long, question string")
     questions.write.parquet(f"{tmp_path}/asked")
 
@@ -29,7 +31,11 @@ def test_from_pdfs_to_answers(spark, tmp_path, capsys):
     run("answer", tmp_path / "asked", store, store / "index", store)
     assert rows(spark.read.parquet(f"{store}/answers/v*"), "question_id", "answer") == [
         (0, "1 customers upgraded in 2024."),
-        (1, "City New Delhi has 1 users, generated total revenue 2832.00, with an average bill of 1416.00."),
+        (
+            1,
+            "City New Delhi has 1 users, generated total revenue 2832.00, "
+            "with an average bill of 1416.00.",
+        ),
     ]
     run("respond", tmp_path / "ask_requests.parquet", store, store / "index", tmp_path / "box")
     response = spark.read.json(f"{tmp_path}/box/responses/000001").first().response
@@ -42,7 +48,9 @@ def test_ingested_csv_can_be_loaded(spark, tmp_path):
     (pdfs / "1.pdf").write_bytes(invoice_pdf())
     run("ingest", pdfs, tmp_path / "out", "--single-file")
     run("load", tmp_path / "out/csv", tmp_path / "out")
-    assert rows(spark.read.parquet(f"{tmp_path}/out/city_summary/v*")) == [("New Delhi", 1, 1416, 1416)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out/city_summary/v*")) == [
+        ("New Delhi", 1, 1416, 1416)
+    ]
     run("watch", pdfs, tmp_path / "watched")
     assert spark.read.parquet(f"{tmp_path}/watched/invoices").count() == 1
 
@@ -53,12 +61,16 @@ def test_merge_reindex_and_query(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/out/latest_invoices/v*").count() == 2
     run("reindex", tmp_path / "invoices.parquet", tmp_path / "index")
     assert "insert" in capsys.readouterr().out
-    run("query", "total_revenue", tmp_path, "year=2023", "measure=auto", "--to", tmp_path / "result")
+    run(
+        "query", "total_revenue", tmp_path, "year=2023", "measure=auto", "--to", tmp_path / "result"
+    )
     assert rows(spark.read.parquet(f"{tmp_path}/result")) == [(18,)]
 
 
 def test_queries_are_listed_and_unknown_ones_refused(capsys):
     run("list")
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(
+        named_queries()
+    )
     with pytest.raises(SystemExit):
         run("query", "nonsense", "anywhere")

@@ -13,7 +13,6 @@ from tests.helpers import (
     assert_good_clusters,
     assert_same,
     invoice,
-    keyed,
     rows,
     run_sql,
     table_rows,
@@ -33,7 +32,8 @@ BILLS = f"""
     WHERE city IS NOT NULL AND plan_rank IS NOT NULL AND bill_due IS NOT NULL GROUP BY ALL"""
 OUTCOMES = {
     predictions.churn_prediction: f"""
-        SELECT customer_id, min(age) FILTER (age >= 6) - 6 AS months_silent, min(age) >= 6 AS churned
+        SELECT customer_id, min(age) FILTER (age >= 6) - 6 AS months_silent,
+            min(age) >= 6 AS churned
         FROM {DATED} WHERE customer_id IS NOT NULL GROUP BY 1 HAVING months_silent <= 5""",
     predictions.upgrade_propensity: f"""
         SELECT customer_id, last(plan ORDER BY invoice_id) FILTER (age = 6) AS plan,
@@ -51,7 +51,8 @@ OUTCOMES = {
         FROM {DATED} WHERE customer_id IS NOT NULL GROUP BY 1
         HAVING avg_monthly_bill > 0 AND months_since_last_seen IS NOT NULL""",
     predictions.learned_question_intent: r"""
-        SELECT DISTINCT question_id, intent_label IS NOT NULL AND asked_at < '2025-02-12' AS in_training
+        SELECT DISTINCT question_id,
+            intent_label IS NOT NULL AND asked_at < '2025-02-12' AS in_training
         FROM questions WHERE regexp_matches(question, '[^ \t-\r]')""",
 }
 
@@ -64,7 +65,8 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 @pytest.mark.parametrize("data", ["awkward_dir", "large_dir"])
 def test_city_users_are_close(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    estimates, exact = rows(billing.approx_city_users(spark, data_dir)), rows(run_sql(data_dir, CITY_USERS))
+    estimates = rows(billing.approx_city_users(spark, data_dir))
+    exact = rows(run_sql(data_dir, CITY_USERS))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     for estimate, truth in zip(estimates, exact):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
@@ -82,8 +84,11 @@ def test_repeats_and_order_change_no_estimate_of_a_large_city(spark, tmp_path):
 @pytest.mark.parametrize("data", ["awkward_dir", "large_dir"])
 def test_quantiles_are_real_bills_at_about_the_right_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    estimates, exact = rows(billing.approx_bill_quantiles(spark, data_dir)), rows(run_sql(data_dir, BILLS))
-    assert [row[:3] for row in estimates] == [(city, plan, len(bills)) for city, plan, bills in exact]
+    estimates = rows(billing.approx_bill_quantiles(spark, data_dir))
+    exact = rows(run_sql(data_dir, BILLS))
+    assert [row[:3] for row in estimates] == [
+        (city, plan, len(bills)) for city, plan, bills in exact
+    ]
     for (_, _, n, *quantiles), (_, _, bills) in zip(estimates, exact):
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             places = [place for place, bill in enumerate(bills, start=1) if bill == value]
@@ -111,7 +116,8 @@ def test_upgrade_scores_rank_upgraders_higher(spark, large_dir):
 
 
 def test_forecasts_beat_the_last_bill(spark, large_dir):
-    bills = predictions.next_bill_forecast(spark, large_dir).drop("customer_id").toPandas().astype(float)
+    forecasts = predictions.next_bill_forecast(spark, large_dir)
+    bills = forecasts.drop("customer_id").toPandas().astype(float)
     assert np.isfinite(bills.forecast).all() and (bills.forecast >= 0).all()
     bills = bills[bills.actual_bill > 0]
 
@@ -145,7 +151,9 @@ def test_segments_are_compact(spark, request, data):
     customers = predictions.customer_segments(spark, request.getfixturevalue(data)).toPandas()
     sizes = np.log(customers[["avg_monthly_bill", "active_months"]])
     points = np.column_stack([sizes, customers.months_since_last_seen])
-    assert_good_clusters(points / points.std(axis=0), customers.segment.to_numpy(), 5, max_spread=0.45)
+    assert_good_clusters(
+        points / points.std(axis=0), customers.segment.to_numpy(), 5, max_spread=0.45
+    )
 
 
 @pytest.mark.parametrize(("data", "accuracy"), [("sample_dir", 0.85), ("large_dir", 0.93)])
@@ -166,12 +174,16 @@ def test_models_manage_with_almost_no_history(spark, tmp_path):
     )
     assert rows(predictions.churn_prediction(spark, data_dir)) == [("CUST1", 0, False, 0.5)]
     assert rows(predictions.upgrade_propensity(spark, data_dir)) == [("CUST1", "Gold", False, 0.5)]
-    assert keyed(predictions.next_bill_forecast(spark, data_dir))["CUST1"]["forecast"] == pytest.approx(118)
+    assert predictions.next_bill_forecast(spark, data_dir).first().forecast == pytest.approx(118)
     assert rows(predictions.customer_segments(spark, data_dir), "segment") == [(0,)]
     assert rows(predictions.learned_question_intent(spark, data_dir)) == [(1, False, "other")]
 
 
 def test_bills_that_never_vary_are_forecast_unchanged(spark, tmp_path):
     periods = [datetime(2024, month, 1).strftime("%B %Y") for month in range(1, 13)]
-    data_dir = write_tables(tmp_path, invoices=[invoice(i, period=p) for i, p in enumerate(periods)])
-    assert rows(predictions.next_bill_forecast(spark, data_dir), "forecast") == [(pytest.approx(118),)]
+    data_dir = write_tables(
+        tmp_path, invoices=[invoice(i, period=p) for i, p in enumerate(periods)]
+    )
+    assert rows(predictions.next_bill_forecast(spark, data_dir), "forecast") == [
+        (pytest.approx(118),)
+    ]

@@ -74,7 +74,9 @@ def test_labels_can_be_replaced(spark):
 
 def test_split_tax_skips_rates(spark):
     text = "CGST 9.00% 45.00 SGST 9.00% 45.00"
-    result = extraction.extract_split_tax(frame(spark, "invoice_texts", [{"path": "a", "text": text}]))
+    result = extraction.extract_split_tax(
+        frame(spark, "invoice_texts", [{"path": "a", "text": text}])
+    )
     assert rows(result) == [("a", 2, 90, 9, 81)]
 
 

@@ -71,7 +71,9 @@ def test_ingesting_a_real_folder_twice_leaves_one_csv_record_per_file(spark, awk
     ingested = ingest.ingest_invoices(spark, folder, output, decoder, single_file=True)
 
     assert_same(ingested.drop("error"), documents.ingest_invoice_pdfs(spark, awkward_dir))
-    assert all(bool(error) == unreadable for unreadable, error in rows(ingested, "unreadable", "error"))
+    assert all(
+        bool(error) == unreadable for unreadable, error in rows(ingested, "unreadable", "error")
+    )
     [file] = Path(output, "csv").glob("*.csv")
     header, *records = csv.reader(file.read_text().splitlines())
     assert header == schemas.INVOICE_FIELDS.names
@@ -92,7 +94,9 @@ def test_the_csv_load_stores_all_tables_whatever_the_line_order(spark, sample_di
     backwards = write_tables(tmp_path / "backwards", invoice_csv_lines=lines[::-1])
     documents.billing_tables_from_csv(spark, sample_dir, str(tmp_path / "a"))
     documents.billing_tables_from_csv(spark, backwards, str(tmp_path / "b"))
-    assert_same(*[stored(spark, tmp_path / run / "billing_events").drop("invoice_id") for run in "ab"])
+    assert_same(
+        *[stored(spark, tmp_path / run / "billing_events").drop("invoice_id") for run in "ab"]
+    )
 
     records = expected_rows(sample_dir, "load_invoice_csv").to_pylist()
     loaded = write_tables(tmp_path / "loaded", invoices=[r for r in records if not r["bad_line"]])
@@ -110,7 +114,9 @@ def test_a_stopped_refresh_resumes_without_decoding_again(spark, awkward_dir, tm
     tables = refresh.full_refresh(files, output, decoder)
     assert calls(tmp_path / "calls") == []
 
-    ingested = documents.ingest_invoice_pdfs(spark, awkward_dir).toArrow().sort_by("path").to_pylist()
+    ingested = documents.ingest_invoice_pdfs(spark, awkward_dir).toArrow().sort_by(
+        "path"
+    ).to_pylist()
     numbered = [row | {"invoice_id": number} for number, row in enumerate(ingested)]
     data_dir = write_tables(tmp_path / "expected", invoices=numbered)
     assert_same(city_overview(tables), run_sql(data_dir, CITY_OVERVIEW))
@@ -127,7 +133,9 @@ def test_ledger_files_in_name_order_give_the_ledger(spark, request, sample_dir,
         request.getfixturevalue("tiny_tasks")
     ledger = billing.chronological_ledger(spark, sample_dir, str(tmp_path))
     files = sorted(tmp_path.rglob("part-*.parquet"))
-    positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
+    positions = [
+        position for file in files for position in pq.read_table(file)["position"].to_pylist()
+    ]
     assert positions == list(range(ledger.count()))
     assert (len(files) > 1) == split
 
@@ -142,7 +150,9 @@ def test_a_stopped_or_repeated_merge_counts_each_invoice_once(spark, tmp_path):
     output = str(tmp_path)
     latest = corrections.latest_invoices_table(spark, output)
     corrections.merge_corrections(frame(spark, "invoices", [invoice(2)]), output)
-    batch = frame(spark, "invoices", [invoice(1), invoice(3, plan=None), invoice(4, period="Mar 2024")])
+    batch = frame(
+        spark, "invoices", [invoice(1), invoice(3, plan=None), invoice(4, period="Mar 2024")]
+    )
     with stopped_at("latest_invoices"):
         corrections.merge_corrections(batch, output)
     assert rows(latest.read(), "invoice_id", "plan", "n_versions") == [(2, "Gold", 1)]
@@ -161,7 +171,12 @@ def test_restated_events_equal_a_full_rebuild(spark, awkward_dir, tmp_path, tiny
 
 
 def test_a_late_invoice_rewrites_only_itself_and_its_successor(spark, tmp_path):
-    loaded = [invoice(1, period="January 2024"), invoice(2), invoice(3, period="May 2024"), invoice(4, "CUST2")]
+    loaded = [
+        invoice(1, period="January 2024"),
+        invoice(2),
+        invoice(3, period="May 2024"),
+        invoice(4, "CUST2"),
+    ]
     late = [invoice(5, period="February 2024", plan="Silver"), invoice(6, None)]
     new_month = [invoice(7, "CUST3", "September 2024")]
     events, written = BillingTables.at(spark, str(tmp_path)).events, []

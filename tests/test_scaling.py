@@ -29,7 +29,8 @@ def physical_plan(df) -> str:
 @given(st.lists(st.tuples(KEYS, SMALL, SMALL), min_size=120), st.integers(1, 4))
 def test_sliced_windows_equal_plain_ones(spark, values, partitions):
     data = [(key, period, i, value) for i, (key, period, value) in enumerate(values)]
-    df = spark.createDataFrame(data, "key string, period int, id long, value int").coalesce(partitions)
+    schema = "key string, period int, id long, value int"
+    df = spark.createDataFrame(data, schema).coalesce(partitions)
     amount, plain = F.coalesce("value", F.lit(0)), Window.partitionBy("key").orderBy("period", "id")
     expected = df.withColumns(
         {
@@ -73,14 +74,17 @@ def test_no_join_task_gets_a_whole_hot_key(spark, lopsided):
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with configured(spark, shuffled | {"spark.sql.shuffle.partitions": "32"}):
         joined = lookup_join(lopsided, totals, ["key"], spread_by="id")
-        assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 12_000
+        task_sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in task_sizes) < 12_000
     assert_same(joined, lopsided.join(totals, "key", "left"))
 
 
 def test_long_chains_and_wide_stars_become_components(spark):
     # Multiplying modulo a prime visits the numbers 1 to 210 in a scattered order.
     chain = [step * 89 % 211 for step in range(1, 211)]
-    links = [*zip(chain, chain[1:]), *[(2000, leaf) for leaf in range(1000, 1300)], (7, 7), (500, 500)]
+    links = [
+        *zip(chain, chain[1:]), *[(2000, leaf) for leaf in range(1000, 1300)], (7, 7), (500, 500)
+    ]
     roots = connected_components(spark.createDataFrame(links, "node int, parent int"))
     expected = [(node, 1) for node in range(2, 211)]
     assert rows(roots) == expected + [(node, 1000) for node in [*range(1001, 1300), 2000]]

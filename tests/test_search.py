@@ -28,8 +28,9 @@ from tests.helpers import (
 
 
 def share_correct(hits: list[tuple], queries: dict, documents: dict) -> float:
-    """Check ranks and distances of (query, rank, doc_id, distance) rows, and return their recall."""
-    ids, vectors = {doc_id: i for i, doc_id in enumerate(documents)}, np.array([*documents.values()])
+    """Check the order and distances of (query, rank, doc_id, distance) rows; return the recall."""
+    ids = {doc_id: i for i, doc_id in enumerate(documents)}
+    vectors = np.array([*documents.values()])
     assert [hit[:2] for hit in hits] == [(query, rank) for query in queries for rank in range(1, 6)]
     correct = 0
     for start in range(0, len(hits), 5):
@@ -48,7 +49,9 @@ def share_correct(hits: list[tuple], queries: dict, documents: dict) -> float:
 @pytest.mark.parametrize("find", [search.nearest_documents, search.nearest_documents_approx])
 def test_ties_go_to_the_smaller_id_and_a_small_store_is_returned_whole(spark, find):
     compass = {"d": [-1, 0], "c": [0, -1], "b": [0, 1], "a": [1, 0]}
-    store = frame(spark, "index_vectors", [{"doc_id": d, "embedding": e} for d, e in compass.items()])
+    store = frame(
+        spark, "index_vectors", [{"doc_id": d, "embedding": e} for d, e in compass.items()]
+    )
     east = frame(spark, "saved_questions", [{"question_id": 1, "embedding": [1, 0]}])
     hits = [(1, 1, "a", 0), (1, 2, "b", 2), (1, 3, "c", 2), (1, 4, "d", 4)]
     assert rows(find(east, store, k=2, dimensions=2)) == hits[:2]
@@ -93,7 +96,9 @@ def test_recall_for_similar_customers(spark, request, data):
 @pytest.mark.parametrize("query", [retrieval.nearest_documents_approx, retrieval.train_index_cells])
 def test_row_order_and_task_size_change_nothing(spark, request, sample_dir, tmp_path, query):
     expected = rows(query(spark, sample_dir))
-    backwards = {name: table_rows(sample_dir, name)[::-1] for name in ("questions", "index_vectors")}
+    backwards = {
+        name: table_rows(sample_dir, name)[::-1] for name in ("questions", "index_vectors")
+    }
     request.getfixturevalue("tiny_tasks")
     assert rows(query(spark, write_tables(tmp_path, **backwards))) == expected
 
@@ -147,12 +152,16 @@ def test_questions_with_one_intent_lie_near_each_other(spark, sample_dir):
 
 
 def test_the_end_of_a_long_text_counts(spark):
-    texts = spark.createDataFrame([("bill " * 9000 + end,) for end in ("Pune", "Agra")], "text string")
+    texts = spark.createDataFrame(
+        [("bill " * 9000 + end,) for end in ("Pune", "Agra")], "text string"
+    )
     assert embed_text(texts).select("embedding").distinct().count() == 2
 
 
 def test_a_supplied_model_gets_bounded_batches_without_repeats(spark, tmp_path):
-    texts = spark.createDataFrame([(t,) for t in [*"abcdeab", " ", None]], "text string").coalesce(1)
+    texts = spark.createDataFrame([(t,) for t in [*"abcdeab", " ", None]], "text string").coalesce(
+        1
+    )
     model = counting(lambda batch: [[3, 4]] * len(batch), tmp_path / "calls")
     vectors = [vector for (vector,) in rows(embed_text(texts, model, batch_size=2), "embedding")]
     assert vectors == [None] * 2 + [pytest.approx([0.6, 0.8])] * 7
@@ -169,7 +178,9 @@ def test_summaries_are_searched_by_the_meaning_a_hosted_model_gives(spark, awkwa
         items = [SimpleNamespace(index=i, embedding=vector) for i, vector in enumerate(vectors)]
         return SimpleNamespace(data=items[::-1])
 
-    embedder = HostedEmbedder("any", lambda: SimpleNamespace(embeddings=SimpleNamespace(create=create)))
+    embedder = HostedEmbedder(
+        "any", lambda: SimpleNamespace(embeddings=SimpleNamespace(create=create))
+    )
     data_dir = write_tables(
         tmp_path,
         invoices=table_rows(awkward_dir, "invoices"),

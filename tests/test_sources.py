@@ -48,7 +48,18 @@ def test_a_real_csv_folder_loads_like_its_table(spark, awkward_dir, tmp_path):
 def test_amounts_and_quotes_in_csv_records(spark):
     amounts = {"1.005": "1.01", "-1.005": "-1.01", "1.5E7": "15000000", "5.": "5", "0E99": "0"}
     amounts |= {"1e-999999999": "0", '"7"': "7", "9999999999999999.994": "9999999999999999.99"}
-    bad = ["9999999999999999.995", "1e999999999", "NaN", "1d", "0x1", "1 ", '"1', '"1"2', "1,2", "."]
+    bad = [
+        "9999999999999999.995",
+        "1e999999999",
+        "NaN",
+        "1d",
+        "0x1",
+        "1 ",
+        '"1',
+        '"1"2',
+        "1,2",
+        ".",
+    ]
     lines = [{"file_name": "part-0.csv", "line": f",,,,,,,{text}"} for text in [*amounts, *bad]]
     records = csv_files.parse_invoice_lines(frame(spark, "invoice_csv_lines", lines))
     expected = [(None, f",,,,,,,{text}") for text in sorted(bad)]
@@ -101,7 +112,16 @@ def test_export_leaves_other_files_alone(spark, tmp_path):
 
 
 def test_requests_are_judged_like_a_strict_json_parser(spark):
-    members = ['"hi"', '" \\u00e9\\n"', '"\\ud83d\\ude42"', '"2024"', '"null"', '"\xa0"', '""', '" "']
+    members = [
+        '"hi"',
+        '" \\u00e9\\n"',
+        '"\\ud83d\\ude42"',
+        '"2024"',
+        '"null"',
+        '"\xa0"',
+        '""',
+        '" "',
+    ]
     members += ["2024", "null", "true", '["a"]', '{"a":"b"}', '{"a":1,"a":2}', "1e999", "NaN", "01"]
     members += ["'a'", '"\\x"', '"a\nb"', '"open', '"a",', '"a" /* c */', '"a","question":"b"']
     members += ['"a","question":null', '1,"question":"b"', '{"a":1,"a":2},"question":"b"']
@@ -109,8 +129,20 @@ def test_requests_are_judged_like_a_strict_json_parser(spark):
     bodies = [f'{{"question":{member}}}' for member in members]
     good = bodies[0]
     bodies += [None, "", "{}", "null", "7", '"hi"', f"[{good}]", f" {good}\n", f"\v{good}"]
-    bodies += [f"\ufeff{good}", f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}]", f"{good}}}"]
-    bodies += ['{"Question":"a"}', '{"qu\\u0065stion":"a"}', '{"x":{"question":"a"}}', '{question:"a"}']
+    bodies += [
+        f"\ufeff{good}",
+        f"{good} x",
+        f"{good}{good}",
+        f"{good},{good}",
+        f"{good}]",
+        f"{good}}}",
+    ]
+    bodies += [
+        '{"Question":"a"}',
+        '{"qu\\u0065stion":"a"}',
+        '{"x":{"question":"a"}}',
+        '{question:"a"}',
+    ]
     requests = [{"request_id": i, "body": body} for i, body in enumerate(bodies)]
     parsed = keyed(parse_requests(frame(spark, "ask_requests", requests)))
     found = {row["body"]: (row["status"], row["question"]) for row in parsed.values()}

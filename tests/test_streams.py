@@ -72,14 +72,19 @@ def test_stops_before_and_after_a_write_lose_and_repeat_nothing(
         with stopped_at(sink, after):
             query(spark, feed.data_dir, feed.output)
     feed.deliver(everything[2::3])
-    assert_same(query(spark, feed.data_dir, feed.output), expected_rows(awkward_dir, query.__name__))
+    assert_same(
+        query(spark, feed.data_dir, feed.output), expected_rows(awkward_dir, query.__name__)
+    )
 
 
 def test_retrieval_questions_are_queued_once(spark, awkward_dir, tmp_path):
-    feed, everything = Feed(tmp_path, "questions", awkward_dir), table_rows(awkward_dir, "questions")
+    feed = Feed(tmp_path, "questions", awkward_dir)
+    everything = table_rows(awkward_dir, "questions")
     feed.deliver(everything[:300])
     feed.deliver(everything)
-    answers = streams.stream_question_answers(spark, feed.data_dir, feed.output, maxFilesPerTrigger="1")
+    answers = streams.stream_question_answers(
+        spark, feed.data_dir, feed.output, maxFilesPerTrigger="1"
+    )
     queue = questions.retrieval_queue(spark, feed.output)
     assert len(queue.versions()) == 2
     assert rows(queue.read(), "question_id") == rows(answers.where("route = 'RAG'"), "question_id")
@@ -88,7 +93,10 @@ def test_retrieval_questions_are_queued_once(spark, awkward_dir, tmp_path):
 def test_a_late_invoice_changes_or_withdraws_a_move(spark, empty_dir, tmp_path):
     feed = Feed(tmp_path, "invoices", empty_dir)
     arrivals = [
-        ([invoice(1, period="January 2024", plan="Silver"), invoice(2, period="May 2024")], [(2, 1)]),
+        (
+            [invoice(1, period="January 2024", plan="Silver"), invoice(2, period="May 2024")],
+            [(2, 1)],
+        ),
         ([invoice(3, period="February 2024", plan="Platinum")], [(2, -1), (3, 2)]),
         ([invoice(4, period="April 2024", plan=None)], [(3, 2)]),
     ]
