@@ -1,5 +1,7 @@
 """Text embedders: functions from a list of texts to one vector per text."""
 
+import hashlib
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,33 +12,27 @@ from billfold.functions.vectors import DIMENSIONS
 
 Embedder = Callable[[list[str]], ArrayLike]
 
-# The multipliers of the SplitMix64 bit mixer.
-_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# A letter and then letters or digits: customer ids are words, amounts and years are not.
+_WORD = re.compile(r"[^\W\d_][^\W_]*")
+MAX_WORD_WEIGHT = 9
 
 
 @dataclass(frozen=True)
 class HashingEmbedder:
-    """Signed feature hashing of byte trigrams (Weinberger et al., 2009).
+    """Random indexing: a text is the sum of one pseudo-random vector for each of its words.
 
-    It needs no model files or network and works in any script, but it matches spelling, not
-    meaning.
+    Longer words tend to be rarer and so weigh more, which lets a customer id or a city name
+    outweigh the words around it. It needs no model files or network and works in any script,
+    but it matches words, not meaning.
     """
 
     dimensions: int = DIMENSIONS
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        padded = [f" {' '.join(text.lower().split())} ".encode() for text in texts]
-        data = np.frombuffer(b"".join(padded), np.uint8).astype(np.uint64)
-        owner = np.repeat(np.arange(len(texts)), [len(text) for text in padded])
-        hashes = _mix(data[:-2] << 16 | data[1:-1] << 8 | data[2:])
-        slots = owner[2:] * self.dimensions + (hashes >> 1) % self.dimensions
-        signs = np.where(owner[2:] == owner[:-2], (hashes & 1) * 2.0 - 1, 0)
-        vectors = np.bincount(slots, signs, len(texts) * self.dimensions).reshape(len(texts), -1)
-        vectors[~vectors.any(axis=1), 0] = 1
-        return vectors
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    for multiplier in _MIXERS:
-        values = (values ^ values >> np.uint64(29)) * multiplier
-    return (values >> np.uint64(33)).astype(np.int32)
+        words_by_text = [set(_WORD.findall(text.lower())) or {text} for text in texts]
+        vectors = {word: self._word_vector(word) for word in set().union(*words_by_text)}
+        return np.array([np.sum([vectors[w] for w in words], axis=0) for words in words_by_text])
+
+    def _word_vector(self, word: str) -> np.ndarray:
+        noise = np.frombuffer(hashlib.shake_128(word.encode()).digest(self.dimensions), np.int8)
+        return np.copysign(min(len(word), MAX_WORD_WEIGHT), noise, dtype=np.float64)

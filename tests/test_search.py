@@ -1,5 +1,6 @@
 """Embedding, clustering and nearest-neighbour search, against brute force."""
 
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -151,6 +152,17 @@ def test_questions_with_one_intent_lie_near_each_other(spark, sample_dir):
     assert (labels[likeness.argmax(axis=1)] == labels).mean() >= 0.85
 
 
+def test_the_offline_embedder_finds_the_customer_that_a_question_names(spark, sample_dir):
+    billed = {row["customer_id"] for row in table_rows(sample_dir, "invoices")}
+    wanted = {
+        (row["question_id"], f"customer:{customer}")
+        for row in table_rows(sample_dir, "questions")
+        for customer in billed.intersection(re.findall(r"CUST\d+", row["question"] or ""))
+    }
+    hits = rows(retrieval.search_summaries(spark, sample_dir), "question_id", "doc_id")
+    assert len(wanted.intersection(hits)) >= 0.9 * len(wanted) > 0
+
+
 def test_the_end_of_a_long_text_counts(spark):
     texts = spark.createDataFrame(
         [("bill " * 9000 + end,) for end in ("Pune", "Agra")], "text string"
