@@ -1,6 +1,8 @@
 """What all streaming jobs share: starting, recognizing repeats and writing exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def start(
@@ -31,6 +34,13 @@ def start(
     """
     writer.option("checkpointLocation", join(output, "checkpoint"))
     writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    with _STARTING, _state_defaults(spark):
+        return writer.start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the user has not made, just until the stream has copied them."""
     defaults = dict(STATE_DEFAULTS)
     if is_local(spark):
         # Every partition opens its own store, and Spark's default of 200 swamps one machine.
@@ -39,9 +49,8 @@ def start(
     try:
         for key in unset:
             spark.conf.set(key, defaults[key])
-        return writer.start()
+        yield
     finally:
-        # The stream has taken its own copy of the settings by now.
         for key in unset:
             spark.conf.unset(key)
 

@@ -99,6 +99,24 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def blank_tables() -> dict[str, list[dict]]:
+    """One row per table, in which everything that may be null is."""
+    now = datetime(2024, 1, 1)
+    return {
+        "invoices": [{"invoice_id": 1, "received_at": now}],
+        "invoice_texts": [{"path": ""}],
+        "invoice_files": [
+            {"path": "a.pdf", "modification_time": now, "length": 1, "content": b" "}
+        ],
+        "invoice_csv_lines": [{"file_name": "part-.csv", "line_no": 1, "line": ",,,,,,,"}],
+        "index_vectors": [{"doc_id": "", "embedding": []}],
+        "incoming_vectors": [{"offer_id": 1, "embedded_at": now}],
+        "questions": [{"question_id": 1, "asked_at": now}],
+        "saved_questions": [{"question_id": 1}],
+        "ask_requests": [{"request_id": 1, "received_at": now}],
+    }
+
+
 def _mostly(random: Random, usual, odd: list):
     return usual if random.random() < 0.8 else random.choice(odd)
 

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from billfold import settings
 from billfold.session import build_session
-from tests.awkward import awkward_tables
-from tests.helpers import configured, write_tables
+from tests.awkward import awkward_tables, blank_tables
+from tests.helpers import TINY_TASKS, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Tests run many small plans once each, so compiling costs more than running.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "10000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,13 +51,13 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("blank"), **blank_tables())
+
+
 @pytest.fixture
 def tiny_tasks(spark):
     """Make small tables take the paths meant for huge ones: slices, salts and cell joins."""
-    limits = {
-        settings.TASK_ROWS: "20",
-        settings.BROADCAST_QUERIES: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(spark, limits):
+    with configured(spark, TINY_TASKS):
         yield

@@ -17,10 +17,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from billfold import settings
 from billfold.plans.catalog import duckdb_sql
 from billfold.sources.tables import TABLES
 from billfold.sources.versioned import VersionedTable
 
+TINY_TASKS = {
+    settings.TASK_ROWS: "20",
+    settings.BROADCAST_QUERIES: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def invoice(invoice_id, customer_id="CUST1", period="March 2024", plan="Gold", **others) -> dict:
     """An ordinary invoice of 118.00 with the given fields changed."""
@@ -70,25 +77,28 @@ def expected_rows(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, duckdb_sql(name))
 
 
+def collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = collected(result)
     values = zip(*(table[name].to_pylist() for name in columns or table.column_names))
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
 def keyed(result: DataFrame | pa.Table) -> dict:
     """The rows as dicts by their first column, which must be unique."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = collected(result)
     by_key = dict(zip(table.column(0).to_pylist(), table.to_pylist()))
     assert len(by_key) == len(table), "a key occurs twice"
     return by_key
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ in their last digits."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = collected(actual), collected(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"

@@ -1,30 +1,81 @@
-"""Every query that plain SQL can restate must return what DuckDB computes."""
+"""Every query runs on four kinds of input, and returns what its SQL gives in DuckDB."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from billfold.plans.catalog import has_sql, named_queries
-from tests.helpers import assert_same, expected_rows
+from tests.helpers import TINY_TASKS, assert_same, configured, expected_rows
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
 
+class Run(NamedTuple):
+    data_dir: str
+    results: dict[str, Future]
+
+
+def run_selected(spark, request, data_dir: str) -> Run:
+    """Run the queries of the selected tests side by side, as one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def compute(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return Run(data_dir, {name: pool.submit(compute, name) for name in names})
+
+
+@pytest.fixture(scope="module")
+def sample_run(spark, request, sample_dir):
+    return run_selected(spark, request, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_run(spark, request, awkward_dir):
+    with configured(spark, TINY_TASKS):
+        return run_selected(spark, request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_run(spark, request, empty_dir):
+    return run_selected(spark, request, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def blank_run(spark, request, blank_dir):
+    return run_selected(spark, request, blank_dir)
+
+
+def assert_matches_sql(run: Run, name: str) -> None:
+    assert_same(run.results[name].result(), expected_rows(run.data_dir, name))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), expected_rows(sample_dir, name))
+def test_on_the_sample_tables(sample_run, name):
+    assert_matches_sql(sample_run, name)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_split_over_many_tasks(spark, awkward_dir, tiny_tasks, name):
-    expected = expected_rows(awkward_dir, name)
-    assert len(expected) > 0
-    assert_same(QUERIES[name](spark, awkward_dir), expected)
+def test_on_awkward_rows_split_over_many_tasks(awkward_run, name):
+    assert_matches_sql(awkward_run, name)
+    assert len(awkward_run.results[name].result()) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(empty_run, name):
+    if has_sql(name):
+        assert_matches_sql(empty_run, name)
+    else:
+        assert len(empty_run.results[name].result()) == 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_rows_of_nulls(blank_run, name):
     if has_sql(name):
-        assert_same(result, expected_rows(empty_dir, name))
+        assert_matches_sql(blank_run, name)
     else:
-        assert result.collect() == []
+        assert len(blank_run.results[name].result()) <= 1
