@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold import schemas
-from billfold.functions.distances import list_array
+from billfold.functions.distances import list_array, matrix
 from billfold.functions.vectors import is_usable
 from billfold.models.embedders import Embedder
-from billfold.operators.clustering import assign_cells, train_kmeans
+from billfold.operators.cells import CellIndex, cell_sizes
+from billfold.operators.clustering import NO_CENTRES, assign_cells, train_kmeans
 from billfold.operators.corpus import build_corpus, number_documents, summary_documents
 from billfold.operators.increments import unseen
 from billfold.operators.inference import embed_text
@@ -19,7 +20,7 @@ from billfold.operators.summaries import city_totals, customer_revenue
 from billfold.sources import vector_store as stored
 from billfold.sources.csv_files import read_summary_csv, write_csv
 from billfold.sources.filesystem import join
-from billfold.sources.versioned import VersionedTable, store
+from billfold.sources.versioned import VersionedTable
 from billfold.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -103,12 +104,31 @@ def append_offers(offers: DataFrame, index: str, quarantine: str) -> int:
 def store_cells(vectors: DataFrame, output: str, n_cells: int = 16) -> DataFrame:
     """Cluster the usable vectors into `cell_centres`, and `cell_vectors` with a folder per cell."""
     spark = vectors.sparkSession
-    usable = vectors.where(is_usable())
+    centres_table, vectors_table = _cell_tables(spark, output)
+    usable = vectors.where(is_usable()).select(*schemas.VECTORS.names)
     clustering = train_kmeans(usable, n_cells)
     cells = np.arange(len(clustering.means), dtype=np.int32)
     centres = pa.table({"cell": cells, "centre": list_array(clustering.means)})
-    store(spark.createDataFrame(centres), join(output, "cell_centres"))
-    return store(assign_cells(usable, clustering), join(output, "cell_vectors"), ["cell"])
+    vectors_table.replace(assign_cells(usable, clustering))
+    centres_table.replace(spark.createDataFrame(centres))
+    return vectors_table.read()
+
+
+def open_cells(spark: SparkSession, output: str) -> CellIndex:
+    """What `store_cells` wrote, for approximate searches with `search_cells`."""
+    centres_table, vectors_table = _cell_tables(spark, output)
+    stored_centres, filed = centres_table.read().toArrow().sort_by("cell"), vectors_table.read()
+    centres = matrix(stored_centres, "centre") if len(stored_centres) else NO_CENTRES
+    return CellIndex(filed, centres, cell_sizes(filed, len(centres)))
+
+
+def _cell_tables(spark: SparkSession, output: str) -> tuple[VersionedTable, VersionedTable]:
+    return (
+        VersionedTable(spark, join(output, "cell_centres"), schemas.CELL_CENTRES),
+        VersionedTable(
+            spark, join(output, "cell_vectors"), schemas.CELL_VECTORS, partition_by=["cell"]
+        ),
+    )
 
 
 def _report_size(spark: SparkSession, index: str) -> int:

@@ -11,13 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from billfold import schemas, settings, workers
-from billfold.functions.distances import matrix, nearest, rough_distances, rounding_margins
+from billfold.functions.distances import (
+    matrix,
+    nearest,
+    nearest_row,
+    rough_distances,
+    rounding_margins,
+)
 from billfold.functions.expressions import constant
 from billfold.operators import clustering
 from billfold.operators.skew import lot
@@ -27,6 +33,8 @@ from billfold.workspace import materialize
 MAX_CELLS = 65_536
 # This many vectors place a centre well enough. All documents are filed afterwards.
 TRAINING_PER_CELL = 256
+# A cell is split when it is clearly more than this many times the usual size.
+OVERFULL = 3
 
 # Compares a block of queries with a block of documents.
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
@@ -49,16 +57,10 @@ class CellIndex:
         if not n_different:
             return cls(documents.withColumn("cell", F.lit(0)), clustering.NO_CENTRES, np.zeros(0))
         n_cells = min(n_cells or math.isqrt(n_different), MAX_CELLS)
-        sample = clustering.draw_vectors(documents, n_different, n_cells)
-        training = documents.where(lot("embedding") < TRAINING_PER_CELL * n_cells / n_different)
-        centres = clustering.lloyd_pass(training, clustering.seed_centres(sample, n_cells)).means
-
+        centres = _place_centres(documents, n_different, n_cells)
         assigned = clustering.assign_cells(documents, clustering.Clustering(centres, centres))
         filed = materialize(assigned.drop("distance"))
-        counts = filed.groupBy("cell").count().toArrow()
-        sizes = np.zeros(len(centres), np.int64)
-        sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-        return cls(filed, centres, sizes)
+        return cls(filed, centres, cell_sizes(filed, len(centres)))
 
     def compare(
         self, queries: DataFrame, visits: Visits, comparison: Comparison, schema: StructType
@@ -67,29 +69,36 @@ class CellIndex:
         spark = queries.sparkSession
         if not self.sizes.any():
             return spark.createDataFrame([], schema)
-        block_rows = settings.task_rows(spark)
         visitors = (
             materialize(self._with_cells(queries, visits))
             .withColumn("cell", F.explode("cells"))
             .drop("cells")
         )
-        size = constant(self.sizes.tolist(), "array<bigint>")[F.col("cell")]
-        # One row per cell, so at most MAX_CELLS.
-        splits = F.broadcast(
-            visitors.groupBy("cell").agg(
-                F.ceil(F.count("*") / block_rows).alias("query_blocks"),
-                F.ceil(size / block_rows).alias("document_blocks"),
-            )
-        )
+        n_visitors = cell_sizes(visitors, len(self.centres))
+        visited = ", ".join(map(str, np.flatnonzero(n_visitors))) or "NULL"
+        documents = self.documents.where(f"cell IN ({visited})")
+
+        def n_blocks(n_rows: np.ndarray) -> Column:
+            by_cell = np.ceil(n_rows / settings.task_rows(spark)).astype(int)
+            return constant(by_cell.tolist(), "array<int>")[F.col("cell")]
+
+        def own_block(n_rows: np.ndarray, id_column: str) -> Column:
+            return F.pmod(F.hash(id_column), n_blocks(n_rows))
 
-        def in_blocks(rows: DataFrame, id_column: str, own: str, other: str):
-            return (
-                rows.join(splits, "cell")
-                .withColumn(own, F.pmod(F.xxhash64(id_column), F.col(own)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                .groupBy(*splits.columns)
-            )
+        def every_block(n_rows: np.ndarray) -> Column:
+            return F.explode(F.sequence(F.lit(0), n_blocks(n_rows) - 1))
 
+        block = ["cell", "query_block", "document_block"]
+        query_blocks = (
+            visitors.withColumn("query_block", own_block(n_visitors, "question_id"))
+            .withColumn("document_block", every_block(self.sizes))
+            .groupBy(*block)
+        )
+        document_blocks = (
+            documents.withColumn("query_block", every_block(n_visitors))
+            .withColumn("document_block", own_block(self.sizes, "doc_id"))
+            .groupBy(*block)
+        )
         arrow_schema = to_arrow_schema(schema)
 
         def compare_blocks(query_block: pa.Table, document_block: pa.Table) -> pa.Table:
@@ -98,11 +107,7 @@ class CellIndex:
             return comparison(query_block, document_block)
 
         workers.ship_code()
-        return (
-            in_blocks(visitors, "question_id", "query_blocks", "document_blocks")
-            .cogroup(in_blocks(self.documents, "doc_id", "document_blocks", "query_blocks"))
-            .applyInArrow(compare_blocks, schema)
-        )
+        return query_blocks.cogroup(document_blocks).applyInArrow(compare_blocks, schema)
 
     def _with_cells(self, queries: DataFrame, visits: Visits) -> DataFrame:
         shared = queries.sparkSession.sparkContext.broadcast((self.centres, self.sizes))
@@ -120,6 +125,14 @@ class CellIndex:
         return queries.mapInArrow(choose, schema)
 
 
+def cell_sizes(rows: DataFrame, n_cells: int) -> np.ndarray:
+    """The number of rows in each `cell`."""
+    counts = rows.groupBy("cell").count().toArrow()
+    sizes = np.zeros(n_cells, np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
 def nearest_cells(probes: int, min_documents: int) -> Visits:
     """Visit the `probes` nearest cells, and further ones until they hold `min_documents`."""
 
@@ -132,7 +145,9 @@ def nearest_cells(probes: int, min_documents: int) -> Visits:
     return visits
 
 
-def cells_in_reach(queries: pa.RecordBatch, centres: np.ndarray, _: np.ndarray):
+def cells_in_reach(
+    queries: pa.RecordBatch, centres: np.ndarray, _: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Visit every cell that could hold a document within the squared distance `reach`.
 
     A cell lies beyond the plane halfway between its centre and the query's nearest centre. If
@@ -149,3 +164,28 @@ def cells_in_reach(queries: pa.RecordBatch, centres: np.ndarray, _: np.ndarray):
         rows.append(run_rows + run.start)
         cells.append(run_cells)
     return np.concatenate(rows), np.concatenate(cells)
+
+
+def _place_centres(documents: DataFrame, n_different: int, n_cells: int) -> np.ndarray:
+    """About `n_cells` centres, refined from random seeds, which follow the documents' density."""
+    sample = clustering.draw_vectors(documents, n_different, n_cells)
+    seeds = sample[:n_cells]
+    if len(sample) > n_cells:
+        seeds = clustering.settle(sample, seeds, max_steps=5)
+    training = documents.where(lot("embedding") < TRAINING_PER_CELL * n_cells / n_different)
+    return _split_overfull(clustering.lloyd_pass(training, seeds).means, sample)
+
+
+def _split_overfull(centres: np.ndarray, sample: np.ndarray, attempts: int = 3) -> np.ndarray:
+    """Replace the centre of each overfull cell by several of its vectors.
+
+    Refining can leave a tight crowd with one centre, and a search would compare all its pairs.
+    """
+    usual_size = len(sample) // len(centres)
+    for _ in range(attempts):
+        cells = nearest_row(sample, centres)
+        overfull = np.bincount(cells, minlength=len(centres)) > OVERFULL * (usual_size + 2)
+        if not overfull.any():
+            break
+        centres = np.vstack([centres[~overfull], sample[overfull[cells]][::usual_size]])
+    return centres

@@ -57,12 +57,12 @@ def draw_vectors(points: DataFrame, n_different: int, k: int) -> np.ndarray:
     return matrix(drawn.orderBy(lot("embedding")).limit(size).toArrow())
 
 
-def seed_centres(sample: np.ndarray, k: int, attempts: int = 1) -> np.ndarray:
+def seed_centres(sample: np.ndarray, k: int, attempts: int) -> np.ndarray:
     """Up to `k` well-spread starting centres; the best of `attempts` tries."""
-    if 4 * k > len(sample):
-        return sample[:k]
+    if k >= len(sample):
+        return sample
     random = np.random.default_rng(0)
-    tries = [_settle(sample, _spread_out(sample, k, random)) for _ in range(attempts)]
+    tries = [settle(sample, _spread_out(sample, k, random)) for _ in range(attempts)]
     return min(tries, key=lambda centres: nearest(sample, centres, 1)[1].sum())
 
 
@@ -136,6 +136,19 @@ def assign_cells(points: DataFrame, clustering: Clustering) -> DataFrame:
     return points.mapInArrow(assign, schema)
 
 
+def settle(sample: np.ndarray, centres: np.ndarray, max_steps: int = 15) -> np.ndarray:
+    """Move the centres to their means in the sample, as long as none is left without points."""
+    cells = nearest_row(sample, centres)
+    for _ in range(max_steps):
+        sizes = np.bincount(cells, minlength=len(centres))[:, None]
+        means = group_sums(sample, cells, len(centres)) / np.maximum(sizes, 1)
+        cells = nearest_row(sample, means)
+        if np.array_equal(means, centres) or len(np.unique(cells)) < len(centres):
+            break
+        centres = means
+    return centres
+
+
 def _spread_out(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     chosen, gaps = [], np.full(len(sample), np.inf)
@@ -148,16 +161,3 @@ def _spread_out(sample: np.ndarray, k: int, random: np.random.Generator) -> np.n
         chosen.append(options[best])
         gaps = outcomes[best]
     return np.array(chosen)
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray, max_steps: int = 15) -> np.ndarray:
-    """Move the centres to their means in the sample, as long as none is left without points."""
-    cells = nearest_row(sample, centres)
-    for _ in range(max_steps):
-        sizes = np.bincount(cells, minlength=len(centres))[:, None]
-        means = group_sums(sample, cells, len(centres)) / np.maximum(sizes, 1)
-        cells = nearest_row(sample, means)
-        if np.array_equal(means, centres) or len(np.unique(cells)) < len(centres):
-            break
-        centres = means
-    return centres

@@ -8,6 +8,7 @@ summary row per slice carries what is needed across the cuts.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -144,8 +145,8 @@ class History:
         # For a short key any number will do, and its hash makes rows cheap to compare.
         number = F.hash(self.key)
         if self.long_keys:
-            df = self.cuts.sliced(df, where=self._is_long())
-            number = F.when(self._is_long(), F.col(SLICE)).otherwise(number)
+            df = self.cuts.sliced(df, where=self._is_long)
+            number = F.when(self._is_long, F.col(SLICE)).otherwise(number)
         return df.withColumn(SLICE, number)
 
     def with_values(
@@ -166,19 +167,20 @@ class History:
         carries = [v.carry(F.col(name), slices).alias(f"_{name}") for name, v in values.items()]
         carried = (
             (df if source is None else self.sliced(source))
-            .where(self._is_long())
+            .where(self._is_long)
             .groupBy(F.col(SLICE).alias("_place"))
             .agg(F.first(self.key).alias(self.key), *summaries)
             .select("_place", *carries)
         )
         # `carried` has at most one row per cut point, and the number of those is bounded.
         return (
-            df.withColumn("_place", F.when(self._is_long(), F.col(SLICE)))
+            df.withColumn("_place", F.when(self._is_long, F.col(SLICE)))
             .join(F.broadcast(carried), "_place", "left")
             .withColumns({name: v.finish(rows, F.col(f"_{name}")) for name, v in values.items()})
             .drop(*carried.columns)
         )
 
+    @cached_property
     def _is_long(self) -> Column:
         key = F.col(self.key)
         named = key.isin([value for value in self.long_keys if value is not None])

@@ -28,6 +28,7 @@ from billfold.operators.skew import lot
 from billfold.workspace import materialize
 
 TOP_K = 5
+RECALL = 0.97
 # Questions that are searched exactly to learn how many cells an approximate search must visit.
 TRIAL_QUESTIONS = 256
 # Hashed texts form no clusters, so aiming at a recall would visit a large share of all cells.
@@ -73,16 +74,33 @@ def nearest_documents_approx(
     dimensions: int = DIMENSIONS,
     cells: int | None = None,
     probes: int | None = None,
-    recall: float = 0.97,
+    recall: float = RECALL,
 ) -> DataFrame:
     """About the `k` nearest documents, in the columns of `nearest_documents`, for large tables.
 
-    Each question visits its `probes` nearest of `cells` cells. By default there are as many
-    cells as the square root of the number of documents, and `probes` is the least number with
-    which a trial finds the share `recall` of the true neighbours.
+    The documents are divided into `cells` cells for `search_cells`.
     """
-    queries, documents = _usable(questions, vectors, carry, dimensions)
+    _, documents = _usable(questions, vectors, carry, dimensions)
     index = CellIndex.build(_without_surplus_copies(documents, k), cells)
+    return search_cells(questions, index, k, carry, dimensions, probes, recall)
+
+
+def search_cells(
+    questions: DataFrame,
+    index: CellIndex,
+    k: int = TOP_K,
+    carry: Sequence[str] = (),
+    dimensions: int = DIMENSIONS,
+    probes: int | None = None,
+    recall: float = RECALL,
+) -> DataFrame:
+    """The `k` nearest documents in each question's `probes` nearest cells; no others are read.
+
+    By default `probes` is the least number with which a trial, which does read all documents,
+    finds the share `recall` of the true neighbours.
+    """
+    queries, _ = _usable(questions, index.documents, carry, dimensions)
+    documents = index.documents.select("doc_id", *carry, "embedding")
     if probes is None:
         probes = _probes_for_recall(queries, index, k, recall)
         log.info("Searching %d of %d cells for each question", probes, len(index.centres))

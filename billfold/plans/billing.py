@@ -11,6 +11,7 @@ from billfold.operators import (
     audit,
     lifecycle,
     movements,
+    plan_mix,
     retention,
     revenue,
     sketches,
@@ -144,7 +145,7 @@ def city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected mix of plans among today's customers over the next 24 months."""
-    return retention.plan_mix_projection(read_invoices(spark, data_dir))
+    return plan_mix.plan_mix_projection(read_invoices(spark, data_dir))
 
 
 def repeated_billing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,8 @@ CITY_TOTALS = schema(CITY_SUMMARY, n_bills=LONG)
 VECTORS = schema(doc_id=TEXT, kind=TEXT, entity_key=TEXT, text=TEXT, embedding=VECTOR)
 VECTOR_OFFERS = schema(schema(offer_id=LONG), VECTORS, embedded_at=TIME)
 STORED_VECTORS = schema(VECTORS, offer_id=LONG, embedded_at=TIME)
+CELL_CENTRES = schema(cell=INT, centre=ArrayType(DOUBLE))
+CELL_VECTORS = schema(VECTORS, cell=INT, distance=DOUBLE)
 
 QUESTIONS = schema(
     question_id=LONG, question=TEXT, asked_at=TIME, embedding=VECTOR, intent_label=TEXT

@@ -133,9 +133,9 @@ class VersionedTable:
         writer.parquet(filesystem.join(self.path, name))
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows`, and return them as stored."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by=partition_by)
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
 

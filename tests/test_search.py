@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from billfold.jobs.index import open_cells
 from billfold.models.hosted import HostedEmbedder
 from billfold.operators import context, search
+from billfold.operators.cells import CellIndex
 from billfold.operators.inference import embed_text
 from billfold.plans import retrieval
 from billfold.sources.tables import read_table
@@ -117,6 +119,29 @@ def test_cells_are_compact_and_stored_apart(spark, large_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/cell_vectors/*/cell=3").count() == cells.count(3)
 
 
+def test_a_search_of_stored_cells_reads_only_the_cells_it_visits(spark, sample_dir, tmp_path):
+    cells = dict(
+        rows(retrieval.train_index_cells(spark, sample_dir, str(tmp_path)), "doc_id", "cell")
+    )
+    index = open_cells(spark, str(tmp_path))
+    document = table_rows(sample_dir, "index_vectors")[0]
+    question = frame(spark, "saved_questions", [document | {"question_id": 1}])
+    # The other cells' files are deliberately ruined, so reading any of them would fail.
+    for file in tmp_path.rglob("cell=*/*.parquet"):
+        if file.parent.name != f"cell={cells[document['doc_id']]}":
+            file.write_bytes(b"ruined")
+    hits = rows(search.search_cells(question, index, probes=1), "doc_id", "distance")
+    assert len(hits) == 5 and (document["doc_id"], 0) in hits
+
+
+def test_a_tight_crowd_of_documents_is_divided_over_many_cells(spark):
+    vectors = np.random.default_rng(0).normal(size=(3000, 64))
+    vectors[:1000] = 1 + vectors[:1000] / 1000
+    documents = [{"doc_id": str(i), "embedding": v} for i, v in enumerate(vectors.tolist())]
+    index = CellIndex.build(frame(spark, "index_vectors", documents))
+    assert index.sizes.sum() == 3000 and index.sizes.max() < 300
+
+
 def test_equal_vectors_share_a_cell(spark, awkward_dir):
     documents = usable_vectors(table_rows(awkward_dir, "index_vectors"), "doc_id")
     cells = dict(rows(retrieval.train_index_cells(spark, awkward_dir), "doc_id", "cell"))
