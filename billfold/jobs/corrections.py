@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions import periods
 from billfold.operators import lifecycle
-from billfold.operators.calendar import customer_months, dated
 from billfold.operators.increments import unseen
+from billfold.operators.months import customer_months, dated
 from billfold.operators.skew import lookup_join
 from billfold.sources.filesystem import join
 from billfold.sources.versioned import VersionedTable

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from billfold.functions import money
 from billfold.functions.tiers import plan_rank
 from billfold.learning.linear import clip, learn_value
-from billfold.operators.calendar import customer_months, customer_timeline
 from billfold.operators.lifecycle import billing_periods, last_month
+from billfold.operators.months import customer_months, customer_timeline
 from billfold.workspace import materialize
 
 # On a log scale. Larger swings are one-off spikes or double billing, which must not steer the fit.

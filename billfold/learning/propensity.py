@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from billfold.functions import money
 from billfold.functions.tiers import TIERS, plan_rank
 from billfold.learning.linear import clip, learn_chance
-from billfold.operators.calendar import customer_months, customer_timeline
 from billfold.operators.lifecycle import CHURN_GAP, billing_periods, last_month
+from billfold.operators.months import customer_months, customer_timeline
 from billfold.operators.ordering import UP_TO_HERE
 from billfold.workspace import materialize
 

@@ -17,18 +17,20 @@ NOT_IN_CONTEXT = "The answer is not in the context."
 
 _USER_PARTS = re.compile(USER_MESSAGE.format(context="(.*?)", question="(.*)"), re.DOTALL)
 _WORD = re.compile(r"\w+")
+_KINDS = {"account", "city", "customer", "id"}
 
 
 def quote_context(messages: list[dict[str, str]]) -> str:
-    """An offline stand-in that quotes the line of context sharing most with the question.
+    """An offline stand-in that quotes the line of context about whatever the question names.
 
     It is repeatable and invents nothing, but it does not understand the question.
     """
     context, question = _USER_PARTS.fullmatch(messages[-1]["content"]).groups()
-    asked = set(_WORD.findall(question.lower()))
+    asked = set(_WORD.findall(question.lower())) - _KINDS
 
-    def shared_letters(line: str) -> int:
-        return sum(map(len, asked.intersection(_WORD.findall(line.lower()))))
+    def letters_of_shared_names(line: str) -> int:
+        names = {word.lower() for word in _WORD.findall(line) if word[0].isupper()}
+        return sum(map(len, names & asked))
 
-    best = max(context.split("\n"), key=shared_letters)
-    return best if context != NO_CONTEXT and shared_letters(best) else NOT_IN_CONTEXT
+    best = max(context.split("\n"), key=letters_of_shared_names)
+    return best if context != NO_CONTEXT and letters_of_shared_names(best) else NOT_IN_CONTEXT

@@ -109,27 +109,19 @@ def billing_facts(events: DataFrame, reading: Reading = CORRECTED) -> DataFrame:
         _topic(reading, F.lit("cities")),
         F.array_join(F.sort_array(F.collect_list("city")), ", ").alias("cities"),
     )
-    yearly = (
-        revenue.revenue_by_year(events, reading.measure)
-        .withColumn("is_best", revenue.is_best_year("revenue"))
-        .select(
-            F.explode(
-                F.array(
-                    _topic(reading, F.lit("year_revenue"), year),
-                    F.when(F.col("is_best"), _topic(reading, F.lit("best_year"))),
-                )
-            ).alias("topic"),
-            year.alias("result_year"),
-            F.col("revenue").alias("amount"),
-        )
-        .dropna()
+    year_figures = year.alias("result_year"), F.col("revenue").alias("amount")
+    yearly = revenue.revenue_by_year(events, reading.measure).select(
+        _topic(reading, F.lit("year_revenue"), year), *year_figures
+    )
+    best_year = revenue.highest_revenue_year(events, reading.measure).select(
+        _topic(reading, F.lit("best_year")), *year_figures
     )
     top_customer = summaries.top_customers(summaries.customer_revenue(events)).select(
         _topic(reading, F.lit("top_customer")), "customer_id", F.col("total_paid").alias("amount")
     )
     return reduce(
         lambda facts, more: facts.unionByName(more, allowMissingColumns=True),
-        [moves, cities, yearly, top_customer],
+        [moves, cities, yearly, best_year, top_customer],
     ).select(*FACTS.names)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions import money, periods
 from billfold.functions.tiers import TIERS
-from billfold.operators.calendar import customer_months, customer_timeline, dated
 from billfold.operators.lifecycle import INVOICE_ORDER, split_billing_period, with_period_order
+from billfold.operators.months import customer_months, customer_timeline, dated
 from billfold.operators.ordering import EVERYWHERE, UP_TO_HERE, History, running_sum, with_position
 
 CENT = Decimal("0.01")

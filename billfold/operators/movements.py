@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from billfold.functions import money, periods
 from billfold.functions.expressions import constant
 from billfold.functions.tiers import DIRECTIONS, TIERS
-from billfold.operators.calendar import customer_months, customer_timeline, dated
 from billfold.operators.lifecycle import billing_events, billing_periods, with_period
+from billfold.operators.months import customer_months, customer_timeline, dated
 from billfold.operators.ordering import History, following, running_sum
 from billfold.operators.revenue import filter_year
 from billfold.operators.skew import lookup_join
@@ -33,7 +33,7 @@ def filter_movement(
 def filter_transition(
     events: DataFrame, from_plan: str, to_plan: str, directed: bool = True
 ) -> DataFrame:
-    """Keep moves between two plans, ignoring case; either way round unless `directed`."""
+    """Keep moves between two plans, ignoring case; in both directions unless `directed`."""
 
     def goes(source: str, target: str) -> Column:
         return (F.lower("prev_plan") == source.lower()) & (F.lower("plan") == target.lower())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from billfold.functions import money
 from billfold.functions.expressions import constant
 from billfold.functions.tiers import TIERS, plan_rank
-from billfold.operators.calendar import customer_months, customer_timeline
+from billfold.operators.months import customer_months, customer_timeline
 
 UNBILLED = "Unbilled"
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions import money
-from billfold.operators.calendar import customer_months, customer_timeline, dated, fill_months
 from billfold.operators.lifecycle import CHURN_GAP, billing_periods, observation_end, with_recency
+from billfold.operators.months import customer_months, customer_timeline, dated, fill_months
 from billfold.operators.ordering import UP_TO_HERE
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions import money, periods
-from billfold.operators.calendar import customer_months, customer_timeline, dated, fill_months
+from billfold.operators.months import customer_months, customer_timeline, dated, fill_months
 from billfold.operators.ordering import UP_TO_HERE
 
 AUTO = "auto"

@@ -7,8 +7,18 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from billfold.plans import assistant, billing, documents, lookups, predictions, retrieval, streams
-
+from billfold.plans import (
+    assistant,
+    billing,
+    documents,
+    lookups,
+    predictions,
+    retrieval,
+    steps,
+    streams,
+)
+
+_MODULES = (documents, billing, lookups, retrieval, assistant, streams, predictions, steps)
 _SQL_FOLDER = resources.files("billfold.plans") / "sql"
 
 
@@ -16,9 +26,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query of this package by name."""
     return {
         name: function
-        for module in (documents, billing, lookups, retrieval, assistant, streams, predictions)
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
     }
 
 

@@ -7,7 +7,7 @@ from billfold.jobs import analytics, ingest, refresh
 from billfold.models.pdf import Decoder
 from billfold.operators import extraction
 from billfold.sources.csv_files import parse_invoice_lines
-from billfold.sources.filesystem import join
+from billfold.sources.filesystem import escape_glob, join
 from billfold.sources.tables import read_table, table_path
 from billfold.workspace import new_folder
 
@@ -74,7 +74,7 @@ def billing_tables_from_csv(spark: SparkSession, data_dir: str, output: str = ""
 def validate_invoices(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Accept or quarantine each invoice, with the checks that it fails."""
     # Read with the files' own schema, since that is one of the things being checked.
-    invoices = spark.read.parquet(table_path(data_dir, "invoices"))
+    invoices = spark.read.parquet(escape_glob(table_path(data_dir, "invoices")))
     accepted, rejected = ingest.validate_invoices(invoices, output or new_folder(spark, "validate"))
     verdicts = accepted.withColumn("reasons", F.lit("")).unionByName(rejected)
     return verdicts.select("invoice_id", (F.col("reasons") == "").alias("accepted"), "reasons")

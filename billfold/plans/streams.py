@@ -11,7 +11,7 @@ from billfold.operators.lifecycle import billing_events
 from billfold.sources.filesystem import join
 from billfold.sources.tables import read_invoices, stream_table
 from billfold.sources.vector_store import create_if_absent, read_index, read_vectors
-from billfold.streaming import invoices, questions, vectors
+from billfold.streaming import invoices, movements, questions, vectors
 from billfold.workspace import new_folder
 
 
@@ -61,8 +61,8 @@ def stream_plan_movements(
     """Detect plan moves as invoices arrive, and correct them when late ones change the history."""
     output = output or new_folder(spark, "stream")
     stream = stream_table(spark, data_dir, "invoices", **options)
-    invoices.start_plan_movements(stream, output).awaitTermination()
-    return invoices.read_plan_movements(spark, output)
+    movements.start_plan_movements(stream, output).awaitTermination()
+    return movements.plan_moves_table(spark, output).read()
 
 
 def stream_question_answers(

@@ -32,10 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLES[name]).parquet(filesystem.escape_glob(path))
-    if name in COSTLY_ROWS and filesystem.is_file(spark, path):
-        # A lone file is often a single row group, which one core would have to decode alone.
-        return table.repartition(spark.sparkContext.defaultParallelism, COSTLY_ROWS[name])
-    return table
+    return _spread_lone_file(table, data_dir, name)
 
 
 def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +52,10 @@ def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """A table as a stream of its files. `options` such as maxFilesPerTrigger size the batches."""
-    path = table_path(data_dir, name)
-    if filesystem.is_file(spark, path):
-        # A stream watches folders and patterns, so a lone file is named by a pattern.
-        path = filesystem.join(filesystem.escape_glob(data_dir), f"{{{name}.parquet}}")
-    return stream_reader(spark, **options).schema(TABLES[name]).parquet(path)
+    # A stream watches folders and patterns, so a lone file has to be named by a pattern.
+    pattern = filesystem.join(filesystem.escape_glob(data_dir), f"{{{name}.parquet}}")
+    stream = stream_reader(spark, **options).schema(TABLES[name]).parquet(pattern)
+    return _spread_lone_file(stream, data_dir, name)
 
 
 def stream_reader(spark: SparkSession, **options: str) -> DataStreamReader:
@@ -68,3 +64,11 @@ def stream_reader(spark: SparkSession, **options: str) -> DataStreamReader:
     if "maxFilesPerTrigger" not in options:
         reader.option("maxBytesPerTrigger", 256 * 2**30)
     return reader.options(**options)
+
+
+def _spread_lone_file(table: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """A lone file is often a single row group, which one core would have to decode alone."""
+    spark = table.sparkSession
+    if name in COSTLY_ROWS and filesystem.is_file(spark, table_path(data_dir, name)):
+        return table.repartition(spark.sparkContext.defaultParallelism, COSTLY_ROWS[name])
+    return table

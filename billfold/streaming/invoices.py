@@ -12,14 +12,11 @@ from billfold import schemas
 from billfold.functions import money, periods
 from billfold.models.pdf import Decoder
 from billfold.operators import lifecycle
-from billfold.operators.calendar import dated
 from billfold.operators.extraction import invoices_from_files
-from billfold.operators.movements import filter_movement
-from billfold.operators.skew import lookup_join
+from billfold.operators.months import dated
 from billfold.sources.filesystem import join
 from billfold.sources.versioned import VersionedTable
 from billfold.streaming import running
-from billfold.workspace import cached
 
 CUSTOMER_TOTALS = schemas.schema(
     has_customer=schemas.BOOLEAN,
@@ -39,11 +36,6 @@ CITY_MONTHS = schemas.schema(
     total_revenue=schemas.MONEY_TOTAL,
     n_late=schemas.LONG,
 )
-_PLAN_STEP = schemas.schema(
-    invoice_id=schemas.LONG, customer_id=schemas.TEXT, prev_plan=schemas.TEXT, plan=schemas.TEXT
-)
-PLAN_HISTORY = schemas.schema(_PLAN_STEP, billing_year=schemas.INT, month_num=schemas.INT)
-PLAN_MOVES = schemas.schema(_PLAN_STEP, plan_change=schemas.INT, movement_type=schemas.TEXT)
 
 # An invoice is late if it arrives this many calendar months after its billing month, or more.
 LATE_AFTER_MONTHS = 2
@@ -158,49 +150,3 @@ def read_city_month_revenue(spark: SparkSession, output: str) -> DataFrame:
 
 def _city_months_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, join(output, "city_months"), CITY_MONTHS, ["city", "time_index"])
-
-
-def start_plan_movements(
-    invoices: DataFrame, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep the table of upgrades and downgrades right as invoices arrive in any order.
-
-    Histories are kept in a table, not in per-customer state, which a bulk account would outgrow.
-    Each batch sorts only the histories that it touches and writes only what changed.
-    """
-    spark = invoices.sparkSession
-    history = VersionedTable(spark, join(output, "plan_history"), PLAN_HISTORY, ["invoice_id"])
-    moves = _plan_moves_table(spark, output)
-    predecessor = F.struct("prev_plan")
-
-    def changed_steps(batch: DataFrame) -> DataFrame:
-        """The new invoices, and the stored ones whose previous plan they change."""
-        stored, touched = history.read(), batch.select("customer_id").distinct()
-        earlier = lookup_join(stored, touched, ["customer_id"], "invoice_id", how="left_semi")
-        earlier = earlier.withColumn("before", predecessor).drop("prev_plan")
-        steps = lifecycle.with_previous_plan(
-            earlier.unionByName(batch, allowMissingColumns=True),
-            history=lifecycle.invoice_history(stored.drop("prev_plan").unionByName(batch)),
-        )
-        return lifecycle.with_plan_movement(steps.where(~predecessor.eqNullSafe(F.col("before"))))
-
-    def apply(batch: DataFrame, label: str) -> None:
-        if history.has(label):
-            return
-        with cached(batch), cached(changed_steps(batch)) as changed:
-            withdrawn = changed.where("before IS NOT NULL AND coalesce(plan_change, 0) = 0")
-            # The history goes last: until it is written, a replay finds the same changes.
-            moves.upsert(filter_movement(changed), deletes=withdrawn, label=label)
-            history.upsert(changed, label=label)
-
-    known = lifecycle.split_billing_period(invoices.where(F.col("customer_id").isNotNull()))
-    steps = known.select("invoice_id", "customer_id", "plan", "billing_year", "month_num")
-    return running.start_batches(steps, apply, output, every)
-
-
-def read_plan_movements(spark: SparkSession, output: str) -> DataFrame:
-    return _plan_moves_table(spark, output).read()
-
-
-def _plan_moves_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, join(output, "plan_moves"), PLAN_MOVES, ["invoice_id"])

@@ -37,7 +37,7 @@ def prompts(spark, questions, context="Pune has 2 users.\nAgra has 3 users."):
 
 
 def test_the_stand_in_quotes_the_context_or_admits_a_gap(spark):
-    answered = generate_answers(prompts(spark, ["And agra?", "Weather?"]), quote_context)
+    answered = generate_answers(prompts(spark, ["And agra?", "Has Goa any users?"]), quote_context)
     assert rows(answered, "question_id", "answer") == [
         (0, "Agra has 3 users."),
         (1, NOT_IN_CONTEXT),
