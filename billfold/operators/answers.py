@@ -92,7 +92,11 @@ def parse_questions(questions: DataFrame, reading: Reading = CORRECTED) -> DataF
 
 
 def billing_facts(events: DataFrame, reading: Reading = CORRECTED) -> DataFrame:
-    """The answer to every topic that has one. Its size is bounded by years times plan pairs."""
+    """The answer to every topic that has one.
+
+    Its rows are bounded by years times plan pairs. One of them lists the cities, as every answer
+    about cities has to.
+    """
     year, source, target = F.col("billing_year"), F.lower("prev_plan"), F.lower("plan")
     move_topics = [
         _topic(reading, F.lit("movement"), in_year, F.col("movement_type"), *plans)
@@ -105,10 +109,8 @@ def billing_facts(events: DataFrame, reading: Reading = CORRECTED) -> DataFrame:
         .groupBy("topic")
         .agg(*movements.move_counts())
     )
-    cities = events.select("city").distinct().agg(
-        _topic(reading, F.lit("cities")),
-        F.array_join(F.sort_array(F.collect_list("city")), ", ").alias("cities"),
-    )
+    city_list = F.array_join(F.sort_array(F.collect_list("city")), ", ").alias("cities")
+    cities = events.select("city").distinct().agg(_topic(reading, F.lit("cities")), city_list)
     year_figures = year.alias("result_year"), F.col("revenue").alias("amount")
     yearly = revenue.revenue_by_year(events, reading.measure).select(
         _topic(reading, F.lit("year_revenue"), year), *year_figures

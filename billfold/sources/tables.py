@@ -52,8 +52,11 @@ def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """A table as a stream of its files. `options` such as maxFilesPerTrigger size the batches."""
-    # A stream watches folders and patterns, so a lone file has to be named by a pattern.
-    pattern = filesystem.join(filesystem.escape_glob(data_dir), f"{{{name}.parquet}}")
+    path = table_path(data_dir, name)
+    pattern = filesystem.escape_glob(path)
+    if filesystem.is_file(spark, path):
+        # A stream watches folders and patterns, so a lone file has to be named by a pattern.
+        pattern = filesystem.join(filesystem.escape_glob(data_dir), f"{{{name}.parquet}}")
     stream = stream_reader(spark, **options).schema(TABLES[name]).parquet(pattern)
     return _spread_lone_file(stream, data_dir, name)
 

@@ -69,8 +69,7 @@ def test_merge_reindex_and_query(spark, tmp_path, capsys):
 
 def test_queries_are_listed_and_unknown_ones_refused(capsys):
     run("list")
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(
-        named_queries()
-    )
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(named_queries())
     with pytest.raises(SystemExit):
         run("query", "nonsense", "anywhere")

@@ -114,10 +114,8 @@ def test_a_stopped_refresh_resumes_without_decoding_again(spark, awkward_dir, tm
     tables = refresh.full_refresh(files, output, decoder)
     assert calls(tmp_path / "calls") == []
 
-    ingested = documents.ingest_invoice_pdfs(spark, awkward_dir).toArrow().sort_by(
-        "path"
-    ).to_pylist()
-    numbered = [row | {"invoice_id": number} for number, row in enumerate(ingested)]
+    ingested = documents.ingest_invoice_pdfs(spark, awkward_dir).toArrow().sort_by("path")
+    numbered = [row | {"invoice_id": number} for number, row in enumerate(ingested.to_pylist())]
     data_dir = write_tables(tmp_path / "expected", invoices=numbered)
     assert_same(city_overview(tables), run_sql(data_dir, CITY_OVERVIEW))
     indexed = read_vectors(spark, f"{output}/index").select("doc_id", "kind", "entity_key", "text")

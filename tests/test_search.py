@@ -196,9 +196,7 @@ def test_the_end_of_a_long_text_counts(spark):
 
 
 def test_a_supplied_model_gets_bounded_batches_without_repeats(spark, tmp_path):
-    texts = spark.createDataFrame([(t,) for t in [*"abcdeab", " ", None]], "text string").coalesce(
-        1
-    )
+    texts = spark.createDataFrame(zip([*"abcdeab", " ", None]), "text string").coalesce(1)
     model = counting(lambda batch: [[3, 4]] * len(batch), tmp_path / "calls")
     vectors = [vector for (vector,) in rows(embed_text(texts, model, batch_size=2), "embedding")]
     assert vectors == [None] * 2 + [pytest.approx([0.6, 0.8])] * 7

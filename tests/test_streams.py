@@ -10,6 +10,7 @@ from billfold import schemas
 from billfold.models.pdf import decode_plain
 from billfold.plans import documents, streams
 from billfold.sources.documents import stream_documents
+from billfold.sources.tables import stream_table
 from billfold.streaming import invoices, questions
 from tests.helpers import (
     arrow_table,
@@ -55,9 +56,10 @@ class Feed:
 
     def deliver(self, batch: list[dict]) -> None:
         number = len(list(self.inbox.iterdir()))
-        file = self.inbox / f"{number}.parquet"
-        pq.write_table(arrow_table(self.table, batch), file)
-        os.utime(file, (1.7e9 - number * 1e7,) * 2)
+        hidden = self.inbox / f"_{number}.parquet"
+        pq.write_table(arrow_table(self.table, batch), hidden)
+        os.utime(hidden, (1.7e9 - number * 1e7,) * 2)
+        hidden.rename(self.inbox / f"{number}.parquet")
 
 
 @pytest.mark.parametrize(("query", "source", "sink"), UPSERTING)
@@ -77,6 +79,26 @@ def test_stops_before_and_after_a_write_lose_and_repeat_nothing(
     )
 
 
+def test_a_running_stream_churns_a_customer_who_gets_no_new_invoice(spark, empty_dir, tmp_path):
+    feed = Feed(tmp_path, "invoices", empty_dir)
+    arriving = stream_table(spark, feed.data_dir, "invoices")
+    query = invoices.start_customer_status(arriving, feed.output, every="200 milliseconds")
+    arrivals = [
+        (invoice(1), [("CUST1", False)]),
+        (invoice(2, None, "September 2024"), [("CUST1", True)]),
+    ]
+    try:
+        for arrival, expected in arrivals:
+            feed.deliver([arrival])
+            # The first wait may end on a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            status = invoices.read_customer_status(spark, feed.output)
+            assert rows(status, "customer_id", "is_churned") == expected
+    finally:
+        query.stop()
+
+
 def test_retrieval_questions_are_queued_once(spark, awkward_dir, tmp_path):
     feed = Feed(tmp_path, "questions", awkward_dir)
     everything = table_rows(awkward_dir, "questions")
