@@ -75,7 +75,7 @@ class Forest:
 def sketch_documents(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     """Each document's set size, set digest and minwise tokens.
 
-    The `roots`, one for each tree, are whole tokens. The `sketch` keeps one byte of each of its own.
+    The `roots`, one for each tree, are whole tokens. The `sketch` has one byte of each other token.
     """
     return docs.mapInArrow(
         partial(_sketch, shingle_words, forest.trees),
@@ -118,8 +118,8 @@ def _children(threshold: float) -> Column:
         selected = F.pmod(F.hash("node", F.lit(branch)), F.lit(SKETCH_TOKENS))
         return F.xxhash64("node", F.lit(branch), F.substring("sketch", selected + 1, 1))
 
-    draw = F.pmod(F.xxhash64("node"), F.lit(2**20)) / 2**20
-    return F.when(draw < 1 / threshold - 1, F.array(child(0), child(1))).otherwise(F.array(child(0)))
+    forks = F.pmod(F.xxhash64("node"), F.lit(2**20)) / 2**20 < 1 / threshold - 1
+    return F.when(forks, F.array(child(0), child(1))).otherwise(F.array(child(0)))
 
 
 def _sketch(shingle_words: int, trees: int, batches: Iterable[pa.RecordBatch]):
@@ -145,7 +145,9 @@ def _sketch(shingle_words: int, trees: int, batches: Iterable[pa.RecordBatch]):
         )
 
 
-def _compare_sketches(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sketches(
+    forest: Forest, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Compare all pairs in each node. A group's id sums its members, so trees agree on it."""
     for batch in batches:
         members, nodes = flat_lists(batch["members"])

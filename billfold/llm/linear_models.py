@@ -12,11 +12,11 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: np.ndarray, targets: np.ndarray, counts: np.ndarray, ridge: float
 ) -> np.ndarray:
-    """Ridge logistic regression on soft targets, by Newton steps that are halved until they help."""
+    """Ridge logistic regression on soft targets, by Newton steps, each halved until it helps."""
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + ridge * weights @ weights / 2
+        margins, penalty = features @ weights, ridge * weights @ weights / 2
+        return counts @ (np.logaddexp(0, margins) - targets * margins) + penalty
 
     weights = np.zeros(features.shape[1])
     while True:
@@ -41,8 +41,8 @@ def fit_hinge(
 ) -> tuple[np.ndarray, float]:
     """A linear support vector machine's weights and bias, by dual coordinate descent.
 
-    After Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM", 2008. Each row
-    lists its features; their values are those of `scale`, shrunk to a length of at most 1.
+    After Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM", 2008. Each
+    row lists its features; their values are those of `scale`, shrunk to a length of at most 1.
     """
     weights, bias, duals = np.zeros(len(scale)), 0.0, np.zeros(len(rows))
     shuffler = np.random.default_rng(0)

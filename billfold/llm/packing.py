@@ -22,7 +22,9 @@ from billfold.workspace import materialize
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048
+) -> DataFrame:
     """Tokenize every whole text, end it with `end_id`, and cut it into pieces that fit.
 
     Only the first piece of a document may be shorter than `capacity`. Returns `doc_id`, `piece`,
@@ -71,7 +73,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -44,7 +44,8 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
             host = by_gap[gap].pop() if gap < capacity else Pattern(Counter(), left)
             each = min(gap // length, left)
             filled = min(host.repeats, left // each)
-            by_gap[gap - each * length].append(Pattern(host.lengths + Counter({length: each}), filled))
+            fuller = Pattern(host.lengths + Counter({length: each}), filled)
+            by_gap[gap - each * length].append(fuller)
             if host.lengths and filled < host.repeats:
                 by_gap[gap].append(Pattern(host.lengths, host.repeats - filled))
             left -= each * filled

@@ -31,13 +31,13 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, TEXT_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder().encode(batch["text"])})
+            yield batch.select(["doc_id"]).append_column("ids", encoder().encode(batch["text"]))
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """All rows and columns, with the `text` that each row's `ids` spell in place of any earlier one.
+    """All rows and columns, with `text` set to what each row's `ids` spell.
 
     A null list is empty. A null or foreign id reads as the unknown piece, and a byte that is not
     part of a character as U+FFFD.
@@ -104,7 +104,7 @@ def _as_text(data: bytes) -> str:
         return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
 
 
-def _with_runs_fused(ids: np.ndarray, offsets: np.ndarray, id_: int) -> tuple[np.ndarray, np.ndarray]:
+def _with_runs_fused(ids: np.ndarray, offsets: np.ndarray, id_: int):
     """Keep one of each run of `id_` within a text."""
     is_kept = np.ones(len(ids) + 1, bool)
     is_kept[1:-1] = (ids[1:] != id_) | (ids[:-1] != id_)

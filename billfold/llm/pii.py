@@ -112,7 +112,7 @@ def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
         plain = (text.as_py() for text in texts)
-        return pa.array((text and model.masked(text) for text in plain), pa.string(), size=len(texts))
+        return pa.array([text and model.masked(text) for text in plain], pa.string())
 
     return docs.withColumn("text", masked("text"))
 

@@ -72,7 +72,7 @@ def _passes_luhn(numerals: str) -> bool:
 
 
 def _mail_addresses(kind: str, domain: re.Pattern, text: str, gap: str = "") -> Iterator[Span]:
-    """Find each domain and then the mailbox before it, so that no long word is tried at each letter."""
+    """Find each domain and then the mailbox before it, so that no word is tried at every letter."""
     floor = 0
     for match in domain.finditer(text):
         before = text[floor : match.start()].removesuffix(gap)

@@ -22,13 +22,13 @@ USUAL_FORMS = {
 GIVEN_NAMES = frozenset(
     "Ahmed Alice Ana Andrew Anna Barbara Carlos Carmen Charles Daniel David Elizabeth Emily Emma"
     " Fatima Hans James Jane Jean Jennifer John Jose Joseph Juan Julia Laura Linda Maria Marie Mary"
-    " Michael Mohammed Olivia Paul Peter Pierre Priya Rahul Richard Robert Sarah Sophie Susan Thomas"
-    " Wei William".split()
+    " Michael Mohammed Olivia Paul Peter Pierre Priya Rahul Richard Robert Sarah Sophie Susan"
+    " Thomas Wei William".split()
 )
 FAMILY_NAMES = frozenset(
     "Ali Anderson Bernard Brown Chen Davis Dubois Fischer Garcia Gonzalez Hernandez Johnson Jones"
-    " Khan Kim Kumar Lee Lopez Martin Martinez Miller Moore Nguyen Patel Rodriguez Schmidt Schneider"
-    " Sharma Singh Smith Taylor Wang Weber Williams Wilson".split()
+    " Khan Kim Kumar Lee Lopez Martin Martinez Miller Moore Nguyen Patel Rodriguez Schmidt"
+    " Schneider Sharma Singh Smith Taylor Wang Weber Williams Wilson".split()
 )
 NOT_PEOPLE = frozenset(
     "Airport Avenue Bank City College Commons Company County Foundation Inc Institute License Park"
@@ -62,7 +62,9 @@ CUES = {
     "address": "address|deliver|lives|resides|ship",
     "name": "dear|dr|herr|madame|miss|mr|mrs|ms|name|named|prof|regards|signed|sincerely",
 }
-COUNTER_CUES = "build|checksum|commit|digest|hash|invoice|isbn|md5|order|part|serial|sha[0-9]*|version"
+COUNTER_CUES = (
+    "build|checksum|commit|digest|hash|invoice|isbn|md5|order|part|serial|sha[0-9]*|version"
+)
 
 
 class Mention(NamedTuple):

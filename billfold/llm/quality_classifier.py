@@ -67,12 +67,13 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn to tell the documents labelled 1 from those labelled 0, by their texts alone.
 
-    The log-count ratios come from all labelled documents. The hinge-loss model is fitted in one task
-    on a pseudo-random sample of them: at most `max_sample_rows` whole texts, with at most
+    The log-count ratios come from all labelled documents. The hinge-loss model is fitted in one
+    task on a pseudo-random sample of them: at most `max_sample_rows` whole texts, with at most
     `max_sample_features` n-grams in all.
 
-    Null and contradictory labels, rows without an id, and other columns are ignored. Rows that share
-    an id count once. With one class or none, all texts score as the smoothed share of label 1.
+    Null and contradictory labels, rows without an id, and other columns are ignored. Rows that
+    share an id count once. With one class or none, as from an empty table, all texts score as the
+    smoothed share of label 1.
     """
     ship_code()
     labelled = with_texts(materialize(agreed_labels(labels, label)), distinct_documents(docs))
@@ -110,7 +111,9 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows that the model accepts, with all their columns."""
     return docs.where(quality_score("text", model) >= min_score)
 
@@ -129,7 +132,8 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for tokens, lengths in ((words, WORD_NGRAMS), (~shapes, SHAPE_NGRAMS)):
         for n in lengths:
             hashes, bounds = ngram_hashes(tokens, word_offsets, n)
-            keys.append(owners(bounds) << FEATURE_BITS | (hashes >> 64 - FEATURE_BITS).view(np.int64))
+            features = (hashes >> (64 - FEATURE_BITS)).view(np.int64)
+            keys.append(owners(bounds) << FEATURE_BITS | features)
     found = distinct(np.concatenate(keys))
     bounds = np.searchsorted(found, np.arange(len(offsets)) << FEATURE_BITS)
     return (found & N_FEATURES - 1).astype(np.int32), bounds
@@ -200,7 +204,9 @@ def _fit_sample(
     yield pa.record_batch({"weights": pa.array([model.weights]), "bias": [model.bias]})
 
 
-def _fit_calibrated(rows: list, labels: np.ndarray, ratios: np.ndarray, cost: float) -> QualityModel:
+def _fit_calibrated(
+    rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost: float
+) -> QualityModel:
     """The mean of one model per fold, scaled to chances by Platt's method on the unseen folds."""
     n_bad, n_good = np.bincount(labels, minlength=2)
     if not (n_bad and n_good):

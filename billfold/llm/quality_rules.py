@@ -164,7 +164,7 @@ def _grow(
 
 
 def _assured_precision(labels: Counter) -> float:
-    """The share of label 0 less two standard errors, so that a narrower rule must earn its place."""
+    """The share of label 0 less two standard errors, so that a narrow rule must earn its place."""
     n = labels.total() + 4
     share = (labels[0] + 2) / n
     return share - 2 * math.sqrt(share * (1 - share) / n)

@@ -59,7 +59,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and the learned rule that rejects it, if any does."""
-    judged = judge_by_rules(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    judged = judge_by_rules(_documents(spark, data_dir), labels)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
@@ -74,7 +75,9 @@ def stored_tokens(
     return _with_ids_checksummed(read_token_files(spark, output))
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and a digest of the text that they decode to."""
     model = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
     return decode_pieces(encode_pieces(_documents(spark, data_dir), model), model).select(
@@ -92,7 +95,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     return list_archived_pages(spark, output)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     pieces = training_pieces(_documents(spark, data_dir), tokenizer_dir)
     return pack_pieces(_with_ids_checksummed(pieces), SEQUENCE_TOKENS)

@@ -63,7 +63,9 @@ def front_decode(runs: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndar
     return rows, lcp, offsets_of([len(run) for run in lcps])
 
 
-def merge_runs(rows: np.ndarray, lcp: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def merge_runs(
+    rows: np.ndarray, lcp: np.ndarray, runs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Merge the sorted runs with the offsets `runs` into one, and return its rows and `lcp`."""
     while len(runs) > 2:
         runs = np.pad(runs, (0, -(len(runs) - 1) % FAN_IN), "edge")
@@ -92,7 +94,7 @@ def _cut(rows: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """Cut some runs at common splitters. Element [t, r] is where tree t starts in run r."""
     strings = _as_strings(rows)
     splitters = np.sort(strings[runs[0] + ROWS_PER_TREE : runs[-1] : ROWS_PER_TREE])
-    inner = [start + np.searchsorted(strings[start:end], splitters) for start, end in pairwise(runs)]
+    inner = [start + strings[start:end].searchsorted(splitters) for start, end in pairwise(runs)]
     return np.vstack([runs[:-1], np.transpose(inner), runs[1:]])
 
 

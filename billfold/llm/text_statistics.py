@@ -74,7 +74,8 @@ def _n_distinct(values: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS))
+    last = F.size(words) - WINDOW_WORDS
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
     return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, WINDOW_WORDS)))
 
 
@@ -82,12 +83,13 @@ def _repeated_starts(ordered: Column) -> Column:
     """In ascending order, the starts of the sorted windows that equal a neighbour."""
 
     def has_twin(window: Column, rank: Column) -> Column:
-        return window["hash"].isin(F.get(ordered, rank - 1)["hash"], F.get(ordered, rank + 1)["hash"])
+        return window["hash"].isin([F.get(ordered, rank + step)["hash"] for step in (-1, 1)])
 
     return F.sort_array(F.filter(ordered, has_twin)["at"])
 
 
 def _covered_words(starts: Column) -> Column:
     """Each window adds the words up to the start of the next, and at most its own."""
-    added = F.transform(starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(WINDOW_WORDS)))
+    whole = F.lit(WINDOW_WORDS)
+    added = F.transform(starts, lambda at, rank: F.least(F.get(starts, rank + 1) - at, whole))
     return F.aggregate(added, F.lit(0), lambda total, words: total + words)

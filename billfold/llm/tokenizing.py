@@ -85,7 +85,7 @@ class WordCache:
         is_start: np.ndarray,
         encode_words: Callable[[list[str]], pa.ListArray],
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of concatenated texts that are cut into words at `is_start`, and their offsets."""
+        """The ids of concatenated texts, cut into words at `is_start`, and each text's offset."""
         is_bound = np.append(is_start, True)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
@@ -105,7 +105,7 @@ class WordCache:
 
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self.words) + np.arange(len(new))
-        spelled = (new[part].cast(pa.string()).to_pylist() for part in portions(new, NEW_WORD_BYTES))
+        spelled = (new[at].cast(pa.string()).to_pylist() for at in portions(new, NEW_WORD_BYTES))
         self.ids = pa.concat_arrays([self.ids, *map(encode_words, spelled)])
         self.words = pa.concat_arrays([self.words, new])
         return self.ids.take(slots)

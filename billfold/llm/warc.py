@@ -8,6 +8,7 @@ reader puts on every row.
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -29,6 +30,7 @@ CHUNK_BYTES = 2**16
 BATCH_BYTES = 2**22
 MAX_HEADER_BYTES = 2**24
 GZIP_MAGIC = b"\x1f\x8b"
+_ACRONYM = re.compile(r"\b(Warc|Id|Ip|Uri)\b")
 
 CHUNKS = pa.schema(
     {
@@ -142,7 +144,7 @@ def _read_archives(chunk_bytes: int, with_payloads: bool, batches: Iterable[pa.R
         rows = []
         with open_file(uri) as stream:
             for row in archive_rows(stream, chunk_bytes):
-                rows.append({**row, "file": uri, "chunk": row.get("chunk") if with_payloads else None})
+                rows.append(row | {"file": uri} | ({} if with_payloads else {"chunk": None}))
                 if len(rows) == rows_per_batch:
                     yield pa.RecordBatch.from_pylist(rows, CHUNKS)
                     rows = []
@@ -209,11 +211,8 @@ def _parse_headers(head: bytes) -> dict[str, str]:
     for line in text.replace("\n ", " ").replace("\n\t", " ").split("\n"):
         name, colon, value = line.partition(":")
         if colon:
-            name = name.title().replace("Warc-", "WARC-").replace("-Ip-", "-IP-")
-            if name.endswith(("-Id", "-Uri")):
-                stem, _, last = name.rpartition("-")
-                name = f"{stem}-{last.upper()}"
-            headers[name] = f"{headers[name]}, {value.strip()}" if name in headers else value.strip()
+            name = _ACRONYM.sub(lambda word: word[0].upper(), name.title())
+            headers[name] = ", ".join(filter(None, [headers.get(name), value.strip()]))
     return headers
 
 

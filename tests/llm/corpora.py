@@ -55,7 +55,8 @@ ODD_ROWS = [
 
 def documents(spark, rows, partitions: int = 3) -> DataFrame:
     doc_ids, texts = zip(*rows) if rows else ((), ())
-    table = pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())})
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    table = pa.table([doc_ids, texts], schema=schema)
     return spark.createDataFrame(table).repartition(partitions)
 
 

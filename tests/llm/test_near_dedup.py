@@ -70,5 +70,6 @@ def test_a_larger_corpus_gets_deeper_and_more_trees_for_the_same_recall():
 
 def test_long_chains_are_connected(spark):
     chain = random.Random(0).sample(range(10, 70), 60)
-    links = spark.createDataFrame([*pairwise(chain), (2, 1), (1, 2), (3, 3)], "doc_id long, other long")
+    pairs = [*pairwise(chain), (2, 1), (1, 2), (3, 3)]
+    links = spark.createDataFrame(pairs, "doc_id long, other long")
     assert rows(connected_components(links)) == [(2, 1), *((n, 10) for n in range(11, 70))]

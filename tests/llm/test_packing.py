@@ -101,6 +101,6 @@ def test_odd_rows_are_packed_and_assembled(odd_docs):
 
 def test_an_empty_table_and_pieces_that_cannot_fit(spark, no_docs):
     assert pack_pieces(cut_pieces(no_docs, vocabulary(BYTE_BPE), 0)).count() == 0
-    pieces = spark.createDataFrame([(1, 0, 65), (2, 0, None)], "doc_id long, piece int, length long")
+    pieces = spark.createDataFrame([(1, 0, 65), (2, 0, None)], "doc_id long, piece int, length int")
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(pieces, 64)

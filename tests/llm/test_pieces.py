@@ -90,6 +90,6 @@ def test_odd_rows_odd_ids_and_an_empty_table(spark, odd_docs, no_docs, library):
     found = rows(decode_pieces(encode_pieces(odd_docs, model), model))
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
-    odd_ids = spark.createDataFrame([("x", None), ("y", [None, 99_999])], "text string, ids array<int>")
+    odd_ids = spark.createDataFrame([("x", None), ("y", [None, 99_999])], ["text", "ids"])
     assert rows(decode_pieces(odd_ids, model), "text") == [("",), (" ⁇  ⁇ ",)]
     assert decode_pieces(encode_pieces(no_docs, model), model).count() == 0

@@ -63,7 +63,8 @@ def model(request, spark, large_dir):
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.sampled_from(SCRAPS), max_size=25).map("".join))
 def test_the_base_spans_are_those_of_the_plain_patterns(model, text):
-    assert [span for span in model.spans_in(text) if span.kind in PLAIN_PATTERNS] == base_spans(text)
+    found = [span for span in model.spans_in(text) if span.kind in PLAIN_PATTERNS]
+    assert found == base_spans(text)
 
 
 @pytest.mark.parametrize(
@@ -117,7 +118,7 @@ def test_the_sample_corpus_has_its_base_spans_and_its_secrets_and_no_others(spar
 
 
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
-    assert [spans for (spans,) in rows(find_personal_data(odd_docs), "spans")] == [[]] * len(ODD_ROWS)
+    assert rows(find_personal_data(odd_docs), "spans") == [([],)] * len(ODD_ROWS)
     masked = mask_personal_data(odd_docs)
     assert masked.columns == odd_docs.columns
     assert Counter(rows(masked, "doc_id", "text")) == Counter(ODD_ROWS)

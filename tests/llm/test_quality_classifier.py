@@ -26,7 +26,8 @@ def accepted_shares(scored, labels) -> dict[int, float]:
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = queries.quality_scores(spark, large_dir).cache()
-    shares = accepted_shares(scored.where("held_out"), read_corpus_table(spark, large_dir, "labels"))
+    labels = read_corpus_table(spark, large_dir, "labels")
+    shares = accepted_shares(scored.where("held_out"), labels)
     assert shares[0] < 0.05 and shares[1] > 0.99
     for doc_id, held_out, score, predicted in rows(scored):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)

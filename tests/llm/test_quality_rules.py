@@ -63,7 +63,8 @@ def test_a_conjunction_is_recovered_from_noisy_labels(spark):
     is_bad = F.expr("x0 >= 64 AND x1 < 32 OR x2 < 8")
     labels = points.select("doc_id", (is_bad == (F.col("x3") < 3)).cast("int").alias("quality"))
     learned = learn_rules(points, labels, features=["x0", "x1", "x2"])
-    assert sorted(sorted(map(str, rule)) for rule in learned) == [["x0 >= 64", "x1 < 32"], ["x2 < 8"]]
+    wordings = sorted(sorted(map(str, rule)) for rule in learned)
+    assert wordings == [["x0 >= 64", "x1 < 32"], ["x2 < 8"]]
     assert points.where(first_matching_rule(learned).isNotNull() != is_bad).count() == 0
 
 

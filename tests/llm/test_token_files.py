@@ -92,7 +92,8 @@ def test_odd_rows_ranges_and_damage(spark, odd_docs, tmp_path):
     write_token_files(odd_docs, str(folder), vocabulary(WORD_BPE), end_id=1)
     expected = expected_rows(standing(ODD_ROWS))
     assert rows(read_token_files(spark, str(folder))) == expected
-    assert rows(read_token_files(spark, str(folder), 6, 9)) == [r for r in expected if 6 <= r[0] <= 9]
+    some = rows(read_token_files(spark, str(folder), first_id=6, last_id=9))
+    assert some == [row for row in expected if 6 <= row[0] <= 9]
     with pytest.raises(FileExistsError):
         write_token_files(odd_docs, str(folder), vocabulary(WORD_BPE), end_id=1)
 

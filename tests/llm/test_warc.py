@@ -20,11 +20,12 @@ LISTED = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to
 def brute_force(pages: dict[int, str | None]) -> list[tuple]:
     payloads = {page_id: (html or "").encode() for page_id, html in sorted(pages.items())}
     last = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
-    return [
-        (page_id, len(payload), hashlib.sha1(payload).hexdigest())
-        + (("response", None) if last.get(payload, page_id) == page_id else ("revisit", last[payload]))
-        for page_id, payload in payloads.items()
-    ]
+    listed = []
+    for page_id, payload in payloads.items():
+        stored = last.get(payload, page_id)
+        role = ("response", None) if stored == page_id else ("revisit", stored)
+        listed.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *role))
+    return listed
 
 
 def record(name: str, block: bytes, *fields: str) -> bytes:
