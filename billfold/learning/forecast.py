@@ -14,11 +14,11 @@ from billfold.workspace import materialize
 ORDINARY_SWING = 0.2
 
 
-def next_bill_forecast(invoices: DataFrame, training_months: int = 24) -> DataFrame:
+def next_bill_forecast(invoices: DataFrame) -> DataFrame:
     """Forecast the last month of the data from the months before it, beside the actual bill.
 
     The starting point is the median of the last three months, which shrugs off one odd month.
-    A regression over earlier months learns how much of the recent drift to add to it.
+    A regression over all earlier months learns how much of the recent drift to add to it.
     """
     month, timeline = F.col("time_index"), customer_timeline()
     end = F.lit(last_month(billing_periods(invoices))).cast("int")
@@ -44,7 +44,7 @@ def next_bill_forecast(invoices: DataFrame, training_months: int = 24) -> DataFr
         .withColumn("base", _median(*sizes) + F.log(_median(*counts)))
         .withColumn("actual_bill", F.when(billed_next, F.lead("last_bill").over(timeline)))
         .select("customer_id", month, "last_bill", "actual_bill", "base", *drifts)
-        .where(month.between(end - 1 - training_months, end - 1))
+        .where(month < end)
     )
     training = examples.where((month < end - 1) & (F.col("actual_bill") > 0)).withColumn(
         "surprise", clip(F.log1p("actual_bill") - F.col("base"), ORDINARY_SWING)

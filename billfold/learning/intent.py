@@ -1,45 +1,54 @@
 """Learning from labelled questions what a question asks for."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.expressions import constant, position_in
 from billfold.functions.text import has_text
+from billfold.operators.skew import lookup_join
+from billfold.workspace import materialize
 
 FALLBACK_INTENT = "other"
-N_FEATURES = 1 << 15
-# Small, because it is also added to the many hash slots that no word uses.
-SMOOTHING = 0.02
-# The model holds N_FEATURES weights per intent and is sent to every task.
-MAX_INTENTS = 100
+SMOOTHING = 0.1
+# Evidence is added up in whole units of this size, so that the order of addition does not matter.
+UNIT = 1e-9
 
 
 def predict_intents(questions: DataFrame, may_train_on: Column) -> DataFrame:
     """Label every non-blank question by naive Bayes over its words.
 
-    The model learns from the questions that have an intent_label and satisfy `may_train_on`.
+    The model learns from the questions that have an intent_label and satisfy `may_train_on`. It is
+    a table, so there may be any number of words and labels. A question gets the likeliest of the
+    labels that it shares a word with, or else the commonest label.
     """
     # Which year or customer is named says nothing about the intent, so all numbers look alike.
     plain = F.regexp_replace(F.lower("question"), "[0-9]+", "0")
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    asked = questions.where(has_text("question")).withColumns(
-        {"in_training": F.col("intent_label").isNotNull() & may_train_on, "words": words}
-    )
-    labels = asked.where("in_training").select("intent_label").distinct().take(MAX_INTENTS + 1)
-    intents = sorted(row.intent_label for row in labels) or [FALLBACK_INTENT]
-    if len(intents) > MAX_INTENTS:
-        raise ValueError(f"intent_label has more than {MAX_INTENTS} different values")
+    words = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    label = F.when(may_train_on, F.col("intent_label")).alias("label")
+    non_blank = questions.where(has_text("question"))
+    asked = materialize(non_blank.select("question_id", words.alias("words"), label))
+    training, word = asked.dropna(subset="label"), F.explode("words").alias("word")
+    counts = materialize(training.select("label", word).groupBy("label", "word").count())
+    sizes = F.count("*").alias("n"), F.sum(F.size("words")).alias("n_words")
+    labels = materialize(training.groupBy("label").agg(*sizes))
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    commonest = labels.agg(F.min_by("label", F.struct(-F.col("n"), "label"))).scalar()
 
-    if len(intents) == 1:
-        classified = asked.withColumn("prediction", F.lit(0))
-    else:
-        hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="words", outputCol="bag")
-        classifier = NaiveBayes(featuresCol="bag", smoothing=SMOOTHING)
-        label = position_in("intent_label", intents) - 1
-        training = asked.where("in_training").withColumn("label", label)
-        classified = Pipeline(stages=[hashing, classifier]).fit(training).transform(asked)
-    predicted = constant(intents, "array<string>")[F.col("prediction").cast("int")]
-    return classified.select("question_id", "in_training", predicted.alias("predicted_intent"))
+    # Every word costs a label what an unseen one does, and each seen one gives some of that back.
+    occurrences = asked.select("question_id", F.size("words").alias("length"), word)
+    unseen = F.log(SMOOTHING / (F.col("n_words") + SMOOTHING * vocabulary))
+    seen = F.sum((F.log1p(F.col("count") / SMOOTHING) / UNIT).cast("long")) * UNIT
+    likeliest = (
+        lookup_join(occurrences, counts, ["word"], spread_by="question_id", how="inner")
+        .groupBy("question_id", "length", "label")
+        .agg(seen.alias("seen"))
+        .transform(materialize)
+        .transform(lookup_join, labels, ["label"], spread_by="question_id")
+        .withColumn("cost", -(F.log("n") + F.col("length") * unseen + F.col("seen")))
+        .groupBy("question_id")
+        .agg(F.min_by("label", F.struct("cost", "label")).alias("likeliest"))
+    )
+    return asked.join(likeliest, "question_id", "left").select(
+        "question_id",
+        F.col("label").isNotNull().alias("in_training"),
+        F.coalesce("likeliest", commonest, F.lit(FALLBACK_INTENT)).alias("predicted_intent"),
+    )

@@ -165,6 +165,19 @@ def test_intents_of_later_questions(spark, request, data, accuracy):
     assert np.mean(judged) >= accuracy
 
 
+def test_any_number_of_intents_is_learned(spark, tmp_path):
+    labels = [first + second for first in "abcdefghijkl" for second in "abcdefghijkl"]
+    asked = [
+        {"question": f"about {label}", "intent_label": label, "asked_at": datetime(2025, month, 1)}
+        for month in (1, 3)
+        for label in labels
+    ]
+    questions = [question | {"question_id": n} for n, question in enumerate(asked)]
+    data_dir = write_tables(tmp_path, questions=questions)
+    learned = predictions.learned_question_intent(spark, data_dir)
+    assert [intent for _, _, intent in rows(learned)] == labels * 2
+
+
 def test_models_manage_with_almost_no_history(spark, tmp_path):
     periods = ["June 2024", "November 2024", "December 2024"]
     data_dir = write_tables(
