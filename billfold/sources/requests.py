@@ -9,21 +9,27 @@ from billfold.functions.text import has_text, strip
 OK, BAD_JSON, NO_QUESTION = "ok", "bad_json", "no_question"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add `status` and the trimmed `question` of each body such as {"question": "..."}."""
     body = F.col("body")
-    # As a variant the member keeps its JSON type, so the number 2024 is not taken for text.
-    member = F.from_json(body, "question variant", _STRICT)["question"]
+    # Any value reads as text. With all string values emptied, only a string reads as empty text.
+    emptied = F.regexp_replace(body, rf'("{_IN_QUOTES}"\s*+:)|("){_IN_QUOTES}(")', "$1$2$3")
+    member = F.when(_question(emptied) == "", _question(body))
     parsed = compute_once(requests, _json=_is_one_object(body), _member=member)
-    is_string = F.schema_of_variant("_member") == "STRING"
-    text = F.when(F.col("_json") & is_string, F.col("_member").cast("string"))
+    text = F.when(F.col("_json"), F.col("_member"))
     status = F.when(~F.col("_json"), BAD_JSON).when(has_text(text), OK).otherwise(NO_QUESTION)
     columns = {"status": status, "question": F.when(has_text(text), strip(text))}
     return parsed.withColumns(columns).drop("_json", "_member")
 
 
+def _question(body: Column) -> Column:
+    """The last member named 'question', of whatever type, as text."""
+    return F.from_json(body, "question string", _STRICT)["question"]
+
+
 def _is_one_object(body: Column) -> Column:
     """Whether a text is one complete JSON object and nothing more.
 

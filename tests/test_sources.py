@@ -126,6 +126,7 @@ def test_requests_are_judged_like_a_strict_json_parser(spark):
     members += ["'a'", '"\\x"', '"a\nb"', '"open', '"a",', '"a" /* c */', '"a","question":"b"']
     members += ['"a","question":null', '1,"question":"b"', '{"a":1,"a":2},"question":"b"']
     members += ['"a","x":{"k":1,"k":[2]}', '"a","x":"\\q"', '"a","x":[1,]', '"a","seal":{}']
+    members += ['"a","question":{"a":1,"a":2}', '"{}","question":{}', '"\\":" , "x" : ":"']
     bodies = [f'{{"question":{member}}}' for member in members]
     good = bodies[0]
     bodies += [None, "", "{}", "null", "7", '"hi"', f"[{good}]", f" {good}\n", f"\v{good}"]
