@@ -6,7 +6,6 @@ reduced to the topic it asks about and joined to that table.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from billfold.functions import money
 from billfold.functions import questions as rules
 from billfold.functions.text import fill, has_text, wording
 from billfold.functions.tiers import TIERS
-from billfold.operators import movements, revenue, summaries
+from billfold.operators import movements, revenue
 
 # The sentences in which results are reported.
 SENTENCES = {
@@ -109,22 +108,36 @@ def billing_facts(events: DataFrame, reading: Reading = CORRECTED) -> DataFrame:
         .groupBy("topic")
         .agg(*movements.move_counts())
     )
-    city_list = F.array_join(F.sort_array(F.collect_list("city")), ", ").alias("cities")
-    cities = events.select("city").distinct().agg(_topic(reading, F.lit("cities")), city_list)
-    year_figures = year.alias("result_year"), F.col("revenue").alias("amount")
-    yearly = revenue.revenue_by_year(events, reading.measure).select(
-        _topic(reading, F.lit("year_revenue"), year), *year_figures
+    return moves.unionByName(_money_facts(events, reading), allowMissingColumns=True)[FACTS.names]
+
+
+def _money_facts(events: DataFrame, reading: Reading) -> DataFrame:
+    """The cities, each year's revenue, the best year and the top customer, from one scan."""
+    city, year, customer = keys = [F.col(name) for name in ("city", "billing_year", "customer_id")]
+    totals = (
+        revenue.select_measure(events, reading.measure)
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(money.total("measure").alias("revenue"), money.total("bill_due").alias("paid"))
     )
-    best_year = revenue.highest_revenue_year(events, reading.measure).select(
-        _topic(reading, F.lit("best_year")), *year_figures
+
+    def about(rule: str, *detail: Column) -> Column:
+        return _topic(reading, F.lit(rule), *detail)
+
+    topics = (
+        F.when(city.isNotNull(), F.array(about("cities")))
+        .when(year.isNotNull(), F.array(about("year_revenue", year), about("best_year")))
+        .when(customer.isNotNull(), F.array(about("top_customer")))
     )
-    top_customer = summaries.top_customers(summaries.customer_revenue(events)).select(
-        _topic(reading, F.lit("top_customer")), "customer_id", F.col("total_paid").alias("amount")
+    amount = F.when(year.isNotNull(), F.col("revenue")).when(customer.isNotNull(), F.col("paid"))
+    figures = F.struct(year.alias("result_year"), customer, amount.alias("amount"))
+    city_list = F.when(F.count(city) > 0, F.array_join(F.sort_array(F.collect_list(city)), ", "))
+    best = F.min_by(figures, F.struct(-amount, year, customer))
+    return (
+        totals.withColumn("topic", F.explode(topics))
+        .groupBy("topic")
+        .agg(best.alias("best"), city_list.alias("cities"))
+        .select("topic", "cities", "best.*")
     )
-    return reduce(
-        lambda facts, more: facts.unionByName(more, allowMissingColumns=True),
-        [moves, cities, yearly, best_year, top_customer],
-    ).select(*FACTS.names)
 
 
 def look_up_results(
@@ -138,11 +151,12 @@ def look_up_results(
     return (
         parse_questions(questions, reading)
         .select("*", topic)
-        .join(F.broadcast(facts), "topic", "left")
+        .join(facts, "topic", "left")
         .withColumns(
             {
                 "n_events": F.coalesce("n_events", no_moves),
                 "n_customers": F.coalesce("n_customers", no_moves),
+                "cities": F.coalesce("cities", F.when(rule == "cities", "")),
                 "result_year": F.coalesce("result_year", F.when(of_year, year.try_cast("int"))),
                 "amount": F.coalesce("amount", F.when(of_year, 0)),
             }

@@ -115,6 +115,12 @@ def test_scans_read_only_the_columns_they_need(spark, sample_dir):
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
 
 
+def test_analytical_answers_scan_the_invoices_at_most_three_times(spark, sample_dir, tiny_tasks):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(assistant.analytical_answers(spark, sample_dir))
+    assert 0 < plan.count("invoices.parquet") <= 3
+
+
 def test_history_is_not_computed_for_reports_that_ignore_it(spark, sample_dir, tiny_tasks):
     events = lifecycle.billing_events(read_invoices(spark, sample_dir))
     assert "BroadcastHashJoin" in physical_plan(events)
