@@ -14,10 +14,11 @@ from billfold.models.hosted import HostedChat, HostedEmbedder
 from billfold.models.language import quote_context
 from billfold.operators.answers import CLASSIC, CORRECTED
 from billfold.operators.lifecycle import billing_events
+from billfold.operators.search import nearest_documents
 from billfold.plans.catalog import named_queries
 from billfold.session import build_session
 from billfold.sources.documents import stream_documents
-from billfold.sources.vector_store import read_vectors
+from billfold.sources.vector_store import edition, read_vectors
 from billfold.streaming.invoices import start_pdf_ingest
 
 ARGUMENTS = {
@@ -25,7 +26,9 @@ ARGUMENTS = {
     "invoices": {"help": "a Parquet table of invoices"},
     "questions": {"help": "a Parquet table with question_id, question and perhaps embedding"},
     "requests": {"help": "a Parquet table with request_id and a JSON body"},
-    "index": {"help": "the stored index, or a Parquet table of vectors"},
+    "cities": {"help": "the city summary as a CSV file or folder"},
+    "customers": {"help": "the customer summary as a CSV file or folder"},
+    "index": {"help": "the stored index; for answering, a Parquet table of vectors will do"},
     "output": {"help": "the folder in which the job keeps its tables"},
     "name": {"help": "a name that `list` shows"},
     "data": {"help": "the folder of input tables"},
@@ -34,6 +37,12 @@ ARGUMENTS = {
     "--single-file": {"action": "store_true", "help": "write one CSV file"},
     "--decoder": {"choices": ["plain", "pymupdf"], "default": "plain"},
     "--embedder": {"type": HostedEmbedder, "help": "a hosted embedding model; default: hashing"},
+    "--refresh": {"action": "store_true", "help": "replace the whole index"},
+    "--search": {
+        "choices": ["cells", "exact"],
+        "default": "cells",
+        "help": "search the nearest of the cells kept in the output folder, or all documents",
+    },
     "--model": {
         "type": HostedChat,
         "default": quote_context,
@@ -81,6 +90,13 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.merge_corrections(batch, args.output)
 
 
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the cities and customers of two summary files to the index."""
+    index.index_summary_files(
+        spark, args.cities, args.customers, args.index, args.embedder, args.refresh
+    )
+
+
 def _reindex(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the index in step with the invoices, embedding only what changed."""
     actions = index.refresh_index(spark.read.parquet(args.invoices), args.index, args.embedder)
@@ -115,9 +131,10 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "load": (_load, "folder output"),
     "refresh": (_refresh, "folder output --decoder --embedder"),
     "merge": (_merge, "invoices output"),
+    "index": (_index, "cities customers index --embedder --refresh"),
     "reindex": (_reindex, "invoices index --embedder"),
-    "answer": (_answer, "questions invoices index output --model --embedder --classic"),
-    "respond": (_respond, "requests invoices index output --model --embedder --classic"),
+    "answer": (_answer, "questions invoices index output --model --embedder --classic --search"),
+    "respond": (_respond, "requests invoices index output --model --embedder --classic --search"),
     "query": (_query, "name data options --to"),
 }
 
@@ -148,9 +165,12 @@ def _assistant_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
     """`invoices` may also be the output of load, refresh or merge, whose events are reused."""
     stored = analytics.BillingTables.at(spark, args.invoices).events
     events = stored.read() if stored.exists() else billing_events(spark.read.parquet(args.invoices))
+    vectors = read_vectors(spark, args.index)
+    cells = assistant.cell_search(vectors, args.output, edition(spark, args.index))
     return {
         "events": events.drop("invoice_id"),
-        "vectors": read_vectors(spark, args.index),
+        "vectors": vectors,
+        "search": cells if args.search == "cells" else nearest_documents,
         "output": args.output,
         "model": args.model,
         "embedder": args.embedder,

@@ -1,6 +1,9 @@
-"""Expressions on embeddings."""
+"""Expressions on embeddings, and the name of the model that they come from.
 
-from pyspark.sql import Column
+That name is metadata of the `embedding` column, so it follows the column into Parquet files.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 64
@@ -22,3 +25,27 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
     """The squared Euclidean distance, added up from left to right in double precision."""
     gaps = F.zip_with(left, right, lambda a, b: a.cast("double") - b.cast("double"))
     return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+
+
+def model_of(table: DataFrame) -> str | None:
+    """The model that embedded a table, or None if its vectors came from outside."""
+    return table.schema["embedding"].metadata.get("model")
+
+
+def with_model(table: DataFrame, model: str | None) -> DataFrame:
+    return table.withMetadata("embedding", {"model": model}) if model else table
+
+
+def require_same_model(given: str | None, indexed: str | None) -> None:
+    """Raise ValueError rather than let vectors of two models be compared or stored together."""
+    if given != indexed:
+        given, indexed = (model or "an outside model" for model in (given, indexed))
+        raise ValueError(f"The index holds vectors of {indexed}, but these come from {given}")
+
+
+def require_dimensions(index: DataFrame, dimensions: int) -> None:
+    """Raise ValueError if an index has vectors, but none of the size that is searched."""
+    size = F.array_size("embedding")
+    if index.where(size == dimensions).isEmpty():
+        for (other,) in index.where(size > 0).select(size).take(1):
+            raise ValueError(f"The index holds vectors of {other} numbers, not of {dimensions}")

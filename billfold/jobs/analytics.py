@@ -11,13 +11,14 @@ from billfold.functions.tiers import DOWNGRADE, UPGRADE
 from billfold.jobs.ingest import load_records
 from billfold.operators.lifecycle import billing_events
 from billfold.operators.summaries import city_summary, customer_revenue
+from billfold.sources.buckets import BucketedTable
 from billfold.sources.csv_files import read_invoices_csv
 from billfold.sources.filesystem import join
 from billfold.sources.versioned import VersionedTable
 
 
 class BillingTables(NamedTuple):
-    events: VersionedTable
+    events: BucketedTable
     cities: VersionedTable
     customers: VersionedTable
 
@@ -26,7 +27,14 @@ class BillingTables(NamedTuple):
         """The tables under `output`. Invoices from PDFs and CSV have text ids."""
         events = schemas.schema(schemas.schema(invoice_id=id_type), schemas.EVENT_FIELDS)
         return cls(
-            VersionedTable(spark, join(output, "billing_events"), events, key=["invoice_id"]),
+            BucketedTable(
+                spark,
+                join(output, "billing_events"),
+                events,
+                key=["invoice_id"],
+                partition_by=["billing_year"],
+                bucket_by="customer_id",
+            ),
             VersionedTable(spark, join(output, "city_summary"), schemas.CITY_SUMMARY),
             VersionedTable(spark, join(output, "customer_summary"), schemas.CUSTOMER_SUMMARY),
         )

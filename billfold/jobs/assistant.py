@@ -1,6 +1,5 @@
 """Answering whole tables of questions, from aggregates or from retrieval and a language model."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,22 @@ from pyspark.sql import functions as F
 
 from billfold.functions.questions import ANALYTICAL, RAG, tag_intent
 from billfold.functions.text import has_text
+from billfold.functions.vectors import (
+    DIMENSIONS,
+    model_of,
+    require_dimensions,
+    require_same_model,
+    with_model,
+)
+from billfold.jobs.cell_search import CellSearch
 from billfold.jobs.completions import complete_prompts
-from billfold.models.embedders import Embedder
+from billfold.models.embedders import Embedder, HashingEmbedder, model_name, offline_embedder
 from billfold.models.language import LanguageModel, quote_context
 from billfold.operators.answers import CORRECTED, Reading, analytical_answers
 from billfold.operators.context import retrieve_context
 from billfold.operators.inference import build_prompts, embed_text, embedding_size
-from billfold.operators.search import TOP_K, nearest_documents, search_documents
+from billfold.operators.name_search import HASHED_TEXT_RECALL, with_named_documents
+from billfold.operators.search import TOP_K, Search, nearest_documents
 from billfold.operators.skew import lookup_join
 from billfold.sources.filesystem import count, join
 from billfold.sources.requests import OK, parse_requests
@@ -22,6 +30,14 @@ from billfold.sources.versioned import store
 from billfold.workspace import materialize
 
 
+def cell_search(vectors: DataFrame, output: str, edition: str = "") -> Search:
+    """The approximate search that suits the model of `vectors`. It keeps `cells` in `output`."""
+    path = join(output, "cells")
+    if offline_embedder(model_of(vectors)):
+        return with_named_documents(CellSearch(path, edition, HASHED_TEXT_RECALL))
+    return CellSearch(path, edition)
+
+
 def retrieval_answers(
     questions: DataFrame,
     vectors: DataFrame,
@@ -29,17 +45,28 @@ def retrieval_answers(
     model: LanguageModel = quote_context,
     embedder: Embedder | None = None,
     k: int = TOP_K,
-    search: Callable[..., DataFrame] = nearest_documents,
+    search: Search = nearest_documents,
 ) -> DataFrame:
     """Context, prompt and answer for each non-blank question. Writes `completions`.
 
-    Questions are searched by their own `embedding`, unless they have none or an `embedder` is
-    given. That has to be the model that embedded the documents.
+    Questions are embedded by the model that the index names; pass that as `embedder` unless it is
+    the built-in one. An index of outside vectors is searched by the questions' own `embedding`, or
+    by an `embedder` that the caller vouches for. Another model or vector size raises ValueError.
     """
-    asked = questions.where(has_text("question"))
-    if embedder or "embedding" not in asked.columns:
+    asked, dimensions = questions.where(has_text("question")), DIMENSIONS
+    embedder = embedder or offline_embedder(model_of(vectors))
+    if not embedder and "embedding" not in asked.columns:
+        if not vectors.isEmpty():
+            raise ValueError("The questions have no embedding, so the index's embedder is needed")
+        embedder = HashingEmbedder()
+    if embedder:
+        vectors = with_model(vectors, model_of(vectors) or model_name(embedder))
+        require_same_model(model_name(embedder), model_of(vectors))
         asked = materialize(embed_text(asked, embedder, "question"))
-        search = partial(search, dimensions=embedding_size(asked))
+        dimensions = embedding_size(asked)
+    if not asked.isEmpty():
+        require_dimensions(vectors, dimensions)
+    search = partial(search, dimensions=dimensions)
     prompts = build_prompts(retrieve_context(asked, vectors, k, search))
     return complete_prompts(prompts, model, join(output, "completions"))
 
@@ -52,12 +79,14 @@ def hybrid_answers(
     model: LanguageModel = quote_context,
     embedder: Embedder | None = None,
     reading: Reading = CORRECTED,
-    search: Callable[..., DataFrame] = search_documents,
+    search: Search | None = None,
 ) -> DataFrame:
     """Store one row per question in `answers`. Only RAG questions reach the index and the model.
 
-    Blank questions have no route and no answer.
+    Blank questions have no route and no answer. `search` is by default `cell_search`, however few
+    the questions are.
     """
+    search = search or cell_search(vectors, output)
     given = [name for name in ("question_id", "question", "embedding") if name in questions.columns]
     route = F.col("route")
     routed = materialize(questions.select(*given, tag_intent("question").alias("route")))
@@ -82,7 +111,7 @@ def answer_requests(
     model: LanguageModel = quote_context,
     embedder: Embedder | None = None,
     reading: Reading = CORRECTED,
-    search: Callable[..., DataFrame] = search_documents,
+    search: Search | None = None,
 ) -> DataFrame:
     """Answer a log of raw JSON requests, each request and each distinct question once.
 

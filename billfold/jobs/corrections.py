@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions import periods
 from billfold.operators import lifecycle
-from billfold.operators.increments import unseen
+from billfold.operators.increments import partitions_of, unseen
 from billfold.operators.months import customer_months, dated
 from billfold.operators.skew import lookup_join
+from billfold.sources.buckets import BucketedTable
 from billfold.sources.filesystem import join
 from billfold.sources.versioned import VersionedTable
 from billfold.workspace import materialize
@@ -26,11 +27,13 @@ INVOICE_VERSIONS = schemas.schema(
 
 def latest_invoices_table(spark: SparkSession, output: str) -> VersionedTable:
     schema = schemas.schema(INVOICE_VERSIONS, n_versions=schemas.LONG)
-    return VersionedTable(spark, join(output, "latest_invoices"), schema, CUSTOMER_MONTH)
+    path = join(output, "latest_invoices")
+    return VersionedTable(spark, path, schema, CUSTOMER_MONTH, partition_by=["time_index"])
 
 
-def unkeyed_invoices_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, join(output, "unkeyed_invoices"), schemas.INVOICES)
+def unkeyed_invoices_table(spark: SparkSession, output: str) -> BucketedTable:
+    path = join(output, "unkeyed_invoices")
+    return BucketedTable(spark, path, schemas.INVOICES, bucket_by="invoice_id")
 
 
 def merge_corrections(batch: DataFrame, output: str) -> None:
@@ -38,52 +41,58 @@ def merge_corrections(batch: DataFrame, output: str) -> None:
 
     Unseen invoices are first added to the log `invoice_versions`, or to `unkeyed_invoices` if
     they lack a customer or period. The months in the batch are then worked out again from that
-    log, so merging a batch twice, or again after a stop, gives the same table.
+    log, so merging a batch twice, or again after a stop, gives the same table. No other month
+    is read or written.
     """
-    spark = batch.sparkSession
-    log = VersionedTable(spark, join(output, "invoice_versions"), INVOICE_VERSIONS)
+    spark, path = batch.sparkSession, join(output, "invoice_versions")
+    log = VersionedTable(spark, path, INVOICE_VERSIONS, partition_by=["time_index"])
     latest, unkeyed = latest_invoices_table(spark, output), unkeyed_invoices_table(spark, output)
-    log.append(dated(unseen(batch, log.read(), "invoice_id"), "customer_id"))
+    months = partitions_of(lifecycle.billing_periods(batch), "time_index")
+    fresh = unseen(dated(batch, "customer_id"), log.read(months), "invoice_id")
+    log.append(fresh.hint("rebalance", "time_index"))
     lacks_key = F.col("customer_id").isNull() | periods.period_index("billing_month").isNull()
-    unkeyed.append(unseen(batch, unkeyed.read(), "invoice_id").where(lacks_key))
+    strays = batch.where(lacks_key)
+    unkeyed.append(unseen(strays, unkeyed.read_near(strays), "invoice_id"))
 
     last = F.max(F.struct("received_at", "invoice_id", "plan", "bill_due"))
     winners = (
-        log.read()
+        log.read(months)
         .groupBy(*CUSTOMER_MONTH)
         .agg(last.alias("last"), F.count("*").alias("n_versions"))
         .select(*CUSTOMER_MONTH, "last.*", "n_versions")
+        .join(customer_months(batch), CUSTOMER_MONTH, "left_semi")
     )
-    if latest.exists():
-        latest.upsert(winners.join(customer_months(batch), CUSTOMER_MONTH, "left_semi"))
-    else:
-        latest.replace(winners)
+    latest.upsert(winners.hint("rebalance", "time_index"))
 
 
-def merge_late_invoices(batch: DataFrame, events: VersionedTable) -> None:
+def merge_late_invoices(batch: DataFrame, events: BucketedTable) -> None:
     """Bring stored billing events up to date with the invoices of `batch` that they lack.
 
-    Only the histories of customers with a new invoice are sorted again, and only events that
-    changed are written. A new last month moves everyone's recency, so then all are written.
+    Only the buckets of the batch's customers are read, only those customers' histories are sorted
+    again, and only events that changed are written. A new last month moves everyone's recency, so
+    then all are read and written.
     """
-    stored = events.read()
+    stored = events.read_near(batch)
     given = ["invoice_id", *schemas.INVOICE_FIELDS.names, "billing_year", "month_num", "time_index"]
     fresh = materialize(lifecycle.with_period(unseen(batch, stored, "invoice_id")).select(*given))
     touched = fresh.select("customer_id").distinct()
     everything = stored.select(*given).union(fresh)
-    old_end, end = (lifecycle.last_month(rows) for rows in (stored, everything))
+    # Any event of a dated customer tells against which month all of them were measured.
+    measured_until = F.max(F.col("last_seen_time") + F.col("months_since_last_seen"))
+    old_end = stored.agg(measured_until).first()[0] or lifecycle.last_month(events.read())
+    end = max(filter(None, [old_end, lifecycle.last_month(fresh)]), default=None)
 
-    def of_touched_customers(how: str) -> DataFrame:
-        return lookup_join(stored, touched, ["customer_id"], spread_by="invoice_id", how=how)
+    def of_touched_customers(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, touched, ["customer_id"], spread_by="invoice_id", how=how)
 
     from_history = F.struct("prev_plan", "last_seen_time")
-    earlier = of_touched_customers("left_semi").select(*given, from_history.alias("before"))
+    earlier = of_touched_customers(stored, "left_semi").select(*given, from_history.alias("before"))
     histories = earlier.unionByName(fresh, allowMissingColumns=True)
     restated = lifecycle.enrich(histories, end, history=lifecycle.invoice_history(everything))
     if end == old_end:
         events.upsert(restated.where(~from_history.eqNullSafe(F.col("before"))))
     else:
-        others = lifecycle.with_recency(of_touched_customers("left_anti"), end)
+        others = lifecycle.with_recency(of_touched_customers(events.read(), "left_anti"), end)
         events.replace(restated.drop("before").unionByName(lifecycle.label_churn(others)))
 
 

@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions.distances import list_array, matrix
 from billfold.functions.vectors import is_usable
-from billfold.models.embedders import Embedder
+from billfold.models.embedders import Embedder, offline_embedder
 from billfold.operators.cells import CellIndex, cell_sizes
 from billfold.operators.clustering import NO_CENTRES, assign_cells, train_kmeans
-from billfold.operators.corpus import build_corpus, number_documents, summary_documents
+from billfold.operators.corpus import (
+    CITY,
+    CUSTOMER,
+    build_corpus,
+    number_documents,
+    summary_documents,
+)
 from billfold.operators.increments import unseen
 from billfold.operators.inference import embed_text
-from billfold.operators.summaries import city_totals, customer_revenue
+from billfold.operators.summaries import both_summaries
 from billfold.sources import vector_store as stored
+from billfold.sources.buckets import BucketedTable
 from billfold.sources.csv_files import read_summary_csv, write_csv
 from billfold.sources.filesystem import join
 from billfold.sources.versioned import VersionedTable
@@ -27,37 +34,68 @@ log = logging.getLogger(__name__)
 
 
 def build_index(
-    invoices: DataFrame, index: str, summaries: str, embedder: Embedder | None = None
+    invoices: DataFrame, index: str, embedder: Embedder | None = None, refresh: bool = False
 ) -> int:
-    """Publish both summaries as CSV under `summaries` and index them as doc_0, doc_1, ...
+    """Index the summaries of `invoices` under ids such as 'city:Pune'; see `index_documents`."""
+    return index_documents(build_corpus(*both_summaries(invoices)), index, embedder, refresh)
+
+
+def publish_summaries(invoices: DataFrame, folder: str) -> tuple[str, str]:
+    """Write the city and the customer summary as CSV under `folder`, and return their paths."""
+    paths = join(folder, CITY), join(folder, CUSTOMER)
+    for summary, path in zip(both_summaries(invoices), paths):
+        write_csv(summary, path)
+    return paths
+
+
+def index_summary_files(
+    spark: SparkSession,
+    cities: str,
+    customers: str,
+    index: str,
+    embedder: Embedder | None = None,
+    refresh: bool = False,
+    positional: bool = False,
+) -> int:
+    """Index two summaries that are CSV files or folders; see `index_documents`.
 
-    Known ids are neither embedded nor stored again. Because the ids are positions, this suits a
-    first build; use `refresh_index` to follow changing invoices. Returns the number stored.
+    With `positional` the ids are doc_0, doc_1, ..., which suits only summaries that stay the same.
     """
-    spark = invoices.sparkSession
-    for kind, summarize in ("city", city_totals), ("customer", customer_revenue):
-        write_csv(summarize(invoices), join(summaries, kind))
     corpus = build_corpus(
-        read_summary_csv(spark, join(summaries, "city"), "city"),
-        read_summary_csv(spark, join(summaries, "customer"), "customer"),
+        read_summary_csv(spark, cities, CITY), read_summary_csv(spark, customers, CUSTOMER)
     )
-    documents = stored.unknown_documents(number_documents(corpus), index)
-    stored.vector_store(spark, index).append(stored.as_stored(embed_text(documents, embedder)))
-    return _report_size(spark, index)
+    if positional:
+        corpus = number_documents(materialize(corpus))
+    return index_documents(corpus, index, embedder, refresh)
+
 
+def index_documents(
+    documents: DataFrame, index: str, embedder: Embedder | None = None, refresh: bool = False
+) -> int:
+    """Embed and add the documents whose ids are unknown, and return the number now stored.
 
-def replace_index(invoices: DataFrame, index: str, embedder: Embedder | None = None) -> None:
-    """Embed every summary anew and make those the whole index, as a change of model requires."""
-    vectors = embed_text(summary_documents(invoices), embedder)
-    stored.vector_store(invoices.sparkSession, index).replace(stored.as_stored(vectors))
+    With `refresh` all are embedded and become the whole index, as a change of model requires.
+    Otherwise ValueError is raised if the index gives the same ids to other cities or customers.
+    """
+    table = stored.vector_store(documents.sparkSession, index)
+    if refresh or not table.exists():
+        table.replace(stored.as_stored(embed_text(documents, embedder)))
+    else:
+        documents, known = materialize(documents), table.read()
+        _require_same_ids(documents, known)
+        table.append(stored.as_stored(embed_text(unseen(documents, known, "doc_id"), embedder)))
+    return _report_size(documents.sparkSession, index)
 
 
 def refresh_index(invoices: DataFrame, index: str, embedder: Embedder | None = None) -> DataFrame:
     """Make the index hold exactly the summaries of `invoices`, embedding only what changed.
 
-    Returns the `action` on each doc_id: insert, update, delete or keep.
+    Returns the `action` on each doc_id: insert, update, delete or keep. The embedder must be the
+    index's own. Vectors from outside cannot be matched, so such an index is embedded anew, once.
     """
     table = stored.vector_store(invoices.sparkSession, index)
+    model = table.model()
+    embedder = embedder or offline_embedder(model)
     current = table.read().select("doc_id", F.struct("text").alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "insert")
@@ -67,8 +105,11 @@ def refresh_index(invoices: DataFrame, index: str, embedder: Embedder | None = N
     )
     compared = summary_documents(invoices).join(current, "doc_id", "full")
     actions = materialize(compared.withColumn("action", action).drop("stored"))
-    changed = embed_text(actions.where("action IN ('insert', 'update')"), embedder)
-    table.upsert(stored.as_stored(changed), deletes=actions.where("action = 'delete'"))
+    if model:
+        changed = embed_text(actions.where("action IN ('insert', 'update')"), embedder)
+        table.upsert(stored.as_stored(changed), deletes=actions.where("action = 'delete'"))
+    else:
+        table.replace(stored.as_stored(embed_text(actions.where("action != 'delete'"), embedder)))
     return actions.select("doc_id", "action")
 
 
@@ -76,15 +117,15 @@ def is_valid_offer() -> Column:
     return F.col("doc_id").isNotNull() & is_usable()
 
 
-def rejected_offers_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, schemas.VECTOR_OFFERS)
+def rejected_offers_table(spark: SparkSession, path: str) -> BucketedTable:
+    return BucketedTable(spark, path, schemas.VECTOR_OFFERS, bucket_by="offer_id")
 
 
 def quarantine_offers(offers: DataFrame, path: str) -> None:
     """Add the offers without an id or a usable vector to the table at `path`, each once."""
     table = rejected_offers_table(offers.sparkSession, path)
     invalid = offers.where(~is_valid_offer()).dropDuplicates(["offer_id"])
-    table.append(unseen(invalid, table.read(), "offer_id"))
+    table.append(unseen(invalid, table.read_near(invalid), "offer_id"))
 
 
 def one_offer_per_document(offers: DataFrame, newest: bool) -> DataFrame:
@@ -131,6 +172,21 @@ def _cell_tables(spark: SparkSession, output: str) -> tuple[VersionedTable, Vers
     )
 
 
+def _require_same_ids(documents: DataFrame, known: DataFrame) -> None:
+    """Each id must name one city or customer, and each of those must have one id."""
+    new, old = (
+        rows.select("doc_id", F.struct("kind", "entity_key").alias("entity"))
+        for rows in (documents, known)
+    )
+    fresh = new.subtract(old)
+    for clash in fresh.join(old, "doc_id", "left_semi"), fresh.join(old, "entity", "left_semi"):
+        for row in clash.take(1):
+            raise ValueError(
+                f"{row.doc_id} for {row.entity.entity_key} does not fit the ids in the index; "
+                "build it anew with refresh"
+            )
+
+
 def _report_size(spark: SparkSession, index: str) -> int:
     size = stored.count_vectors(stored.read_vectors(spark, index)).first().n_indexed
     log.info("The index at %s holds %d documents", index, size)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billfold import schemas
 from billfold.jobs.analytics import BillingTables
-from billfold.jobs.index import replace_index
+from billfold.jobs.index import build_index
 from billfold.jobs.ingest import ingested_table, publish_csv
 from billfold.models.embedders import Embedder
 from billfold.models.pdf import Decoder
@@ -35,7 +35,7 @@ def full_refresh(
             ingested.read().withColumnRenamed("path", "invoice_id")
         ),
         "summaries": tables.store_summaries,
-        "index": lambda: replace_index(ingested.read(), index, embedder),
+        "index": lambda: build_index(ingested.read(), index, embedder, refresh=True),
     }
     _run_unfinished(spark, filesystem.join(output, "runs"), stages)
     return tables

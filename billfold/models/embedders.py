@@ -15,6 +15,19 @@ Embedder = Callable[[list[str]], ArrayLike]
 # A letter and then letters or digits: customer ids are words, amounts and years are not.
 _WORD = re.compile(r"[^\W\d_][^\W_]*")
 MAX_WORD_WEIGHT = 9
+HASHED_WORDS = "hashed-words"
+
+
+def model_name(embedder: Embedder) -> str:
+    """What an embedder's vectors are known by: its `name`, and its `dimensions` if it has any."""
+    name = getattr(embedder, "name", None) or getattr(embedder, "__name__", type(embedder).__name__)
+    return f"{name}/{embedder.dimensions}" if hasattr(embedder, "dimensions") else name
+
+
+def offline_embedder(model: str | None) -> "HashingEmbedder | None":
+    """The built-in embedder that `model` names, if it names one."""
+    name, _, dimensions = (model or "").partition("/")
+    return HashingEmbedder(int(dimensions)) if name == HASHED_WORDS else None
 
 
 @dataclass(frozen=True)
@@ -27,6 +40,7 @@ class HashingEmbedder:
     """
 
     dimensions: int = DIMENSIONS
+    name = HASHED_WORDS
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         words_by_text = [set(_WORD.findall(text.lower())) or {text} for text in texts]

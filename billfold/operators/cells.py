@@ -26,13 +26,10 @@ from billfold.functions.distances import (
 )
 from billfold.functions.expressions import constant
 from billfold.operators import clustering
-from billfold.operators.skew import lot
 from billfold.workspace import materialize
 
 # Centres are broadcast, so their number is bounded. More documents make larger cells.
 MAX_CELLS = 65_536
-# This many vectors place a centre well enough. All documents are filed afterwards.
-TRAINING_PER_CELL = 256
 # A cell is split when it is clearly more than this many times the usual size.
 OVERFULL = 3
 
@@ -52,14 +49,9 @@ class CellIndex:
 
     @classmethod
     def build(cls, documents: DataFrame, n_cells: int | None = None) -> "CellIndex":
-        """File the documents in `n_cells` cells; by default, the square root of their number."""
-        n_different = clustering.count_different(documents)
-        if not n_different:
-            return cls(documents.withColumn("cell", F.lit(0)), clustering.NO_CENTRES, np.zeros(0))
-        n_cells = min(n_cells or math.isqrt(n_different), MAX_CELLS)
-        centres = _place_centres(documents, n_different, n_cells)
-        assigned = clustering.assign_cells(documents, clustering.Clustering(centres, centres))
-        filed = materialize(assigned.drop("distance"))
+        """File the documents in the cells that `place_centres` chooses."""
+        centres = place_centres(documents, n_cells)
+        filed = materialize(file_documents(documents, centres))
         return cls(filed, centres, cell_sizes(filed, len(centres)))
 
     def compare(
@@ -166,14 +158,31 @@ def cells_in_reach(
     return np.concatenate(rows), np.concatenate(cells)
 
 
-def _place_centres(documents: DataFrame, n_different: int, n_cells: int) -> np.ndarray:
-    """About `n_cells` centres, refined from random seeds, which follow the documents' density."""
-    sample = clustering.draw_vectors(documents, n_different, n_cells)
+def place_centres(
+    documents: DataFrame, n_cells: int | None = None, seed_sample: int = clustering.SEED_SAMPLE
+) -> np.ndarray:
+    """About `n_cells` centres; by default, the square root of the number of documents.
+
+    They start among `seed_sample` random vectors, which follow the documents' density, and are
+    then refined on all documents. Asking for more than MAX_CELLS is an error.
+    """
+    if n_cells is not None and not 0 < n_cells <= MAX_CELLS:
+        raise ValueError(f"The number of cells must be from 1 to {MAX_CELLS}, not {n_cells}")
+    n_different = clustering.count_different(documents)
+    if not n_different:
+        return clustering.NO_CENTRES
+    n_cells = n_cells or min(math.isqrt(n_different), MAX_CELLS)
+    sample = clustering.draw_vectors(documents, n_different, max(n_cells, seed_sample))
     seeds = sample[:n_cells]
     if len(sample) > n_cells:
         seeds = clustering.settle(sample, seeds, max_steps=5)
-    training = documents.where(lot("embedding") < TRAINING_PER_CELL * n_cells / n_different)
-    return _split_overfull(clustering.lloyd_pass(training, seeds).means, sample)
+    return _split_overfull(clustering.lloyd_pass(documents, seeds).means, sample)
+
+
+def file_documents(documents: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the `cell` whose centre is nearest."""
+    assigned = clustering.assign_cells(documents, clustering.Clustering(centres, centres))
+    return assigned.drop("distance")
 
 
 def _split_overfull(centres: np.ndarray, sample: np.ndarray, attempts: int = 3) -> np.ndarray:

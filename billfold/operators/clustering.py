@@ -5,6 +5,7 @@ depends only on the vectors themselves, so the same rows give the same cells, an
 on the share of points that still change cell, which is what a search index cares about.
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -50,9 +51,8 @@ def count_different(points: DataFrame) -> int:
     return points.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
 
 
-def draw_vectors(points: DataFrame, n_different: int, k: int) -> np.ndarray:
-    """Different vectors among which to choose `k` centres, the same however rows are laid out."""
-    size = max(k, SEED_SAMPLE)
+def draw_vectors(points: DataFrame, n_different: int, size: int) -> np.ndarray:
+    """Up to `size` different vectors, the same however rows are laid out."""
     drawn = points.select("embedding").where(lot("embedding") < 2 * size / n_different).distinct()
     return matrix(drawn.orderBy(lot("embedding")).limit(size).toArrow())
 
@@ -67,13 +67,13 @@ def seed_centres(sample: np.ndarray, k: int, attempts: int) -> np.ndarray:
 
 
 def train_kmeans(
-    points: DataFrame, k: int, tolerance: float = 0.03, max_passes: int = 50, attempts: int = 4
+    points: DataFrame, k: int, tolerance=0.03, max_passes=50, attempts=4, seed_sample=SEED_SAMPLE
 ) -> Clustering:
-    """Refine cells until at most `tolerance` of the points are nearer to another cell's mean."""
+    """Start among `seed_sample` vectors, and refine until at most `tolerance` of all would move."""
     n_different = count_different(points)
     if not n_different:
         return Clustering(NO_CENTRES, NO_CENTRES)
-    sample = draw_vectors(points, n_different, k)
+    sample = draw_vectors(points, n_different, max(k, seed_sample))
     centres = seed_centres(sample, k, attempts)
     current = lloyd_pass(points, centres)
     for _ in range(max_passes):
@@ -83,8 +83,9 @@ def train_kmeans(
         moved_centres[empty] = sample[most_remote[: empty.sum()]]
         following = lloyd_pass(points, moved_centres, earlier=centres)
         if following.share_moved <= tolerance and not empty.any():
-            break
+            return Clustering(centres, current.means)
         centres, current = moved_centres, following
+    logging.getLogger(__name__).warning("The cells have not settled in %d passes", max_passes)
     return Clustering(centres, current.means)
 
 

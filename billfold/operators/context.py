@@ -1,7 +1,5 @@
 """Turning retrieved documents into the context for a question."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from billfold.functions.fields import extract_identifier, extract_identifiers
 from billfold.functions.vectors import DIMENSIONS, is_usable, squared_distance
 from billfold.models.language import NO_CONTEXT
 from billfold.operators.corpus import CUSTOMER, document_id
-from billfold.operators.search import TOP_K, nearest_documents, rank_of_wanted
+from billfold.operators.search import TOP_K, Search, nearest_documents, rank_of_wanted
 from billfold.operators.skew import lookup_join
 from billfold.workspace import materialize
 
@@ -27,7 +25,7 @@ def retrieve_context(
     questions: DataFrame,
     vectors: DataFrame,
     k: int = TOP_K,
-    search: Callable[..., DataFrame] = nearest_documents,
+    search: Search = nearest_documents,
 ) -> DataFrame:
     """The questions with the texts of their `k` nearest documents as context."""
     hits = search(questions, vectors, k, carry=["text"])

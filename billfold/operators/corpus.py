@@ -7,6 +7,7 @@ from billfold.functions.money import rounded_mean
 from billfold.functions.text import fill
 from billfold.operators.ordering import with_position
 from billfold.operators.summaries import city_totals, customer_revenue
+from billfold.schemas import MONEY
 
 CITY, CUSTOMER = "city", "customer"
 
@@ -28,9 +29,11 @@ def document_id(kind: str, entity_key: Column | str) -> Column:
     return F.concat(F.lit(f"{kind}:"), entity_key)
 
 
-def city_documents(totals: DataFrame) -> DataFrame:
-    mean = rounded_mean(F.col("total_revenue"), F.col("n_bills"))
-    return _documents(totals, CITY, "city", fill(CITY_SENTENCE, mean=_figure(mean)))
+def city_documents(summary: DataFrame) -> DataFrame:
+    """The mean bill is rounded from the exact quotient if there is n_bills, else from avg_bill."""
+    exact = rounded_mean(F.col("total_revenue"), F.col("n_bills"))
+    mean = exact if "n_bills" in summary.columns else F.col("avg_bill").cast(MONEY)
+    return _documents(summary, CITY, "city", fill(CITY_SENTENCE, mean=_figure(mean)))
 
 
 def customer_documents(summary: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def customer_documents(summary: DataFrame) -> DataFrame:
 
 
 def build_corpus(cities: DataFrame, customers: DataFrame) -> DataFrame:
-    """The documents for the rows of `city_totals` and `customer_revenue`."""
+    """The documents for the rows of a city summary and a customer summary."""
     return city_documents(cities).unionByName(customer_documents(customers))
 
 

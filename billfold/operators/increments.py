@@ -5,7 +5,14 @@ the stored table would shuffle that whole table. It is first cut down to the bat
 needs no shuffle whenever Spark finds the batch small enough to broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def partitions_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the values of an integer partition column that occur in the batch."""
+    values = batch.select(column).dropna().distinct().toArrow()[column].to_pylist()
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(values))) or 'NULL'})")
 
 
 def stored_for(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

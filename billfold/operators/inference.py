@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from billfold import schemas, workers
 from billfold.functions.distances import list_array
 from billfold.functions.text import fill, has_text
-from billfold.functions.vectors import DIMENSIONS
-from billfold.models.embedders import Embedder, HashingEmbedder
+from billfold.functions.vectors import DIMENSIONS, with_model
+from billfold.models.embedders import Embedder, HashingEmbedder, model_name
 from billfold.models.language import NOT_IN_CONTEXT, SYSTEM_MESSAGE, USER_MESSAGE, LanguageModel
 
+# A hyphen after a letter or digit, as in 2023-2024, is not a sign.
+_ID_OR_SIGNED_NUMBER = r"CUST[0-9]+|(?:(?<![\p{L}0-9])-)?[0-9]+(?:\.[0-9]+)?"
+
 
 def embed_text(
     df: DataFrame, embedder: Embedder | None = None, column: str = "text", batch_size: int = 256
@@ -47,7 +50,8 @@ def embed_text(
                 yield pa.nulls(len(batch), pa.list_(pa.float32()))
 
     workers.ship_code()
-    return df.withColumn("embedding", embed(F.when(has_text(column), F.col(column))))
+    embedded = df.withColumn("embedding", embed(F.when(has_text(column), F.col(column))))
+    return with_model(embedded, model_name(embedder))
 
 
 def embedding_size(embedded: DataFrame) -> int:
@@ -96,13 +100,15 @@ def generate_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
 def withhold_ungrounded(answers: DataFrame) -> DataFrame:
     """Replace each `answer` that states a figure or id found in neither context nor question.
 
-    Those are listed in `unsupported`. It catches invented numbers, not wrong reasoning.
+    Those are listed in `unsupported`. Signs count, and the digits of an id support no amount. It
+    catches invented numbers, not wrong reasoning.
     """
 
     def figures(text: Column | str) -> Column:
-        ungrouped = F.regexp_replace(text, r"(?<=[0-9]),(?=[0-9])", "")
+        plain = F.translate(F.upper(text), "\N{MINUS SIGN}", "-")
+        ungrouped = F.regexp_replace(plain, r"(?<=[0-9]),(?=[0-9])", "")
         unpadded = F.regexp_replace(ungrouped, r"(?<=[0-9])(?:\.0+|(\.[0-9]*?)0+)(?![0-9])", "$1")
-        return F.regexp_extract_all(unpadded, F.lit(r"[0-9]+(?:\.[0-9]+)?"), 0)
+        return F.regexp_extract_all(unpadded, F.lit(_ID_OR_SIGNED_NUMBER), 0)
 
     given = figures(F.concat_ws("\n", "context", "question"))
     checked = answers.withColumn("unsupported", F.array_except(figures("answer"), given))

@@ -5,7 +5,8 @@ first. Rows without a usable `embedding` take no part. Each question_id must occ
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from billfold.functions.distances import (
     rough_distances,
     rounding_margins,
 )
-from billfold.functions.vectors import DIMENSIONS, is_usable
+from billfold.functions.vectors import DIMENSIONS, is_usable, model_of, require_same_model
 from billfold.operators.cells import CellIndex, Comparison, cells_in_reach, nearest_cells
 from billfold.operators.skew import lot
 from billfold.workspace import materialize
@@ -31,8 +32,9 @@ TOP_K = 5
 RECALL = 0.97
 # Questions that are searched exactly to learn how many cells an approximate search must visit.
 TRIAL_QUESTIONS = 256
-# Hashed texts form no clusters, so aiming at a recall would visit a large share of all cells.
-HASHED_TEXT_PROBES = 16
+
+# A way to search: a function of (questions, vectors, k, carry, dimensions) that returns the hits.
+Search = Callable[..., DataFrame]
 
 log = logging.getLogger(__name__)
 
@@ -50,20 +52,21 @@ def nearest_documents(
     For more, the nearest cell gives each question a distance to beat, and only the cells within
     that reach are searched.
     """
-    queries, documents = _usable(questions, vectors, carry, dimensions)
+    queries, documents = usable_rows(questions, vectors, carry, dimensions)
     comparison, schema = _top_k(queries, documents, k)
     few = _collect_if_few(queries)
     if few is not None:
-        return _ranked(_compare_with_all(few, documents, comparison, schema), k)
+        hits = _compare_with_all(few, documents, comparison, schema, partial(_best_of, k))
+        return ranked(hits, k)
 
-    index = CellIndex.build(_without_surplus_copies(documents, k))
+    index = CellIndex.build(without_surplus_copies(documents, k))
     reach = (
-        _ranked(index.compare(queries, nearest_cells(1, k), comparison, schema), k)
+        ranked(index.compare(queries, nearest_cells(1, k), comparison, schema), k)
         .groupBy("question_id")
         .agg(F.max("distance").alias("reach"))
     )
     bounded = queries.join(reach, "question_id")
-    return _ranked(index.compare(bounded, cells_in_reach, comparison, schema), k)
+    return ranked(index.compare(bounded, cells_in_reach, comparison, schema), k)
 
 
 def nearest_documents_approx(
@@ -80,8 +83,8 @@ def nearest_documents_approx(
 
     The documents are divided into `cells` cells for `search_cells`.
     """
-    _, documents = _usable(questions, vectors, carry, dimensions)
-    index = CellIndex.build(_without_surplus_copies(documents, k), cells)
+    _, documents = usable_rows(questions, vectors, carry, dimensions)
+    index = CellIndex.build(without_surplus_copies(documents, k), cells)
     return search_cells(questions, index, k, carry, dimensions, probes, recall)
 
 
@@ -93,35 +96,18 @@ def search_cells(
     dimensions: int = DIMENSIONS,
     probes: int | None = None,
     recall: float = RECALL,
+    trial_questions: int = TRIAL_QUESTIONS,
 ) -> DataFrame:
     """The `k` nearest documents in each question's `probes` nearest cells; no others are read.
 
-    By default `probes` is the least number with which a trial, which does read all documents,
-    finds the share `recall` of the true neighbours.
+    By default `probes` is the least number that finds the share `recall` of the true neighbours
+    of `trial_questions` of the questions. That trial does read all documents.
     """
-    queries, _ = _usable(questions, index.documents, carry, dimensions)
+    queries, _ = usable_rows(questions, index.documents, carry, dimensions)
     documents = index.documents.select("doc_id", *carry, "embedding")
-    if probes is None:
-        probes = _probes_for_recall(queries, index, k, recall)
-        log.info("Searching %d of %d cells for each question", probes, len(index.centres))
+    probes = probes or probes_for_recall(queries, index, k, recall, trial_questions) or 1
     candidates = index.compare(queries, nearest_cells(probes, k), *_top_k(queries, documents, k))
-    return _ranked(candidates, k)
-
-
-def search_documents(
-    questions: DataFrame,
-    vectors: DataFrame,
-    k: int = TOP_K,
-    carry: Sequence[str] = (),
-    dimensions: int = DIMENSIONS,
-    **approximation,
-) -> DataFrame:
-    """The cheapest good search: exact for a few questions, `nearest_documents_approx` for more."""
-    queries, documents = _usable(questions, vectors, carry, dimensions)
-    few = _collect_if_few(queries)
-    if few is None:
-        return nearest_documents_approx(questions, vectors, k, carry, dimensions, **approximation)
-    return _ranked(_compare_with_all(few, documents, *_top_k(queries, documents, k)), k)
+    return ranked(candidates, k)
 
 
 def similar_documents(vectors: DataFrame, k: int = TOP_K, **options) -> DataFrame:
@@ -129,7 +115,7 @@ def similar_documents(vectors: DataFrame, k: int = TOP_K, **options) -> DataFram
     as_questions = vectors.select(F.col("doc_id").alias("question_id"), "embedding")
     hits = nearest_documents_approx(as_questions, vectors, k + 1, **options)
     others = hits.where(F.col("question_id") != F.col("doc_id")).drop("rank")
-    return _ranked(others, k).toDF("doc_id", "rank", "neighbour_id", "distance")
+    return ranked(others, k).toDF("doc_id", "rank", "neighbour_id", "distance")
 
 
 def rank_of_wanted(
@@ -144,15 +130,17 @@ def rank_of_wanted(
     schema = schemas.schema(queries.select("question_id").schema, n_ahead=schemas.LONG)
     few = _collect_if_few(queries)
     if few is not None:
-        counts = _compare_with_all(few, documents, _count_ahead, schema)
+        counts = _compare_with_all(few, documents, _count_ahead, schema, _summed)
     else:
         counts = CellIndex.build(documents).compare(queries, cells_in_reach, _count_ahead, schema)
     return counts.groupBy("question_id").agg((F.sum("n_ahead") + 1).alias("wanted_rank"))
 
 
-def _usable(
+def usable_rows(
     questions: DataFrame, vectors: DataFrame, carry: Sequence[str], dimensions: int
 ) -> tuple[DataFrame, DataFrame]:
+    """The questions and documents that take part, which must come from one model."""
+    require_same_model(model_of(questions), model_of(vectors))
     usable = is_usable(dimensions=dimensions)
     return (
         questions.where(usable).select("question_id", "embedding"),
@@ -168,20 +156,40 @@ def _collect_if_few(queries: DataFrame) -> pa.Table | None:
 
 
 def _compare_with_all(
-    queries: pa.Table, documents: DataFrame, comparison: Comparison, schema: StructType
+    queries: pa.Table,
+    documents: DataFrame,
+    comparison: Comparison,
+    schema: StructType,
+    condense: Callable[[pa.Table], pa.Table],
 ) -> DataFrame:
+    """Compare in one scan. Each task keeps one running result, which `condense` holds small."""
     shared = documents.sparkSession.sparkContext.broadcast(queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = []
         for batch in batches:
             if len(batch) and len(shared.value):
-                yield from comparison(shared.value, pa.table(batch)).to_batches()
+                found = comparison(shared.value, pa.table(batch))
+                so_far = [condense(pa.concat_tables([*so_far, found])) if so_far else found]
+        for result in so_far:
+            yield from result.to_batches()
 
     workers.ship_code()
     return documents.mapInArrow(scan, schema)
 
 
-def _without_surplus_copies(documents: DataFrame, k: int) -> DataFrame:
+def _best_of(k: int, hits: pa.Table) -> pa.Table:
+    hits = hits.sort_by([(name, "ascending") for name in ("question_id", "distance", "doc_id")])
+    asker = hits["question_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return hits.filter(np.arange(len(hits)) - np.searchsorted(asker, asker) < k)
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    totals = counts.group_by("question_id", use_threads=False).aggregate([("n_ahead", "sum")])
+    return totals.rename_columns(counts.column_names)
+
+
+def without_surplus_copies(documents: DataFrame, k: int) -> DataFrame:
     """Of documents with one and the same vector only the first `k` can ever be among the hits."""
     copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("doc_id")
     numbered = documents.withColumn("_copy", F.row_number().over(copies))
@@ -221,7 +229,8 @@ def _count_ahead(queries: pa.Table, documents: pa.Table) -> pa.Table:
     return pa.table({"question_id": queries["question_id"], "n_ahead": n_ahead})
 
 
-def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+def ranked(candidates: DataFrame, k: int) -> DataFrame:
+    """Each question's `k` nearest candidates, with their `rank`."""
     # Spark keeps each task's best `k` per question before the shuffle.
     nearest_first = Window.partitionBy("question_id").orderBy("distance", "doc_id")
     leading = ["question_id", "rank", "doc_id", "distance"]
@@ -232,18 +241,26 @@ def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _probes_for_recall(queries: DataFrame, index: CellIndex, k: int, recall: float) -> int:
-    """How many of its nearest cells hold the share `recall` of a question's true neighbours."""
-    trial = queries.orderBy(lot("question_id")).limit(TRIAL_QUESTIONS).toArrow()
+def probes_for_recall(
+    queries: DataFrame, index: CellIndex, k: int, recall: float, trial_questions=TRIAL_QUESTIONS
+) -> int | None:
+    """How many of its nearest cells hold the share `recall` of a question's true neighbours.
+
+    It is measured on `trial_questions` of the queries, and is None if they find nothing.
+    """
+    trial = queries.orderBy(lot("question_id")).limit(trial_questions).toArrow()
     documents = index.documents.select("doc_id", "cell", "embedding")
-    candidates = _compare_with_all(trial, documents, *_top_k(queries, documents, k))
-    truth = _ranked(candidates, k).toArrow()
+    comparison, schema = _top_k(queries, documents, k)
+    candidates = _compare_with_all(trial, documents, comparison, schema, partial(_best_of, k))
+    truth = ranked(candidates, k).toArrow()
     if not len(truth):
-        return 1
+        return None
     askers = matrix(trial)[pc.index_in(truth["question_id"], trial["question_id"]).to_numpy()]
     cells = truth["cell"].to_numpy()[:, None]
     needed = [
         (distances <= np.take_along_axis(distances, cells[run], axis=1)).sum(axis=1)
         for run, distances in rough_distances(askers, index.centres)
     ]
-    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+    probes = int(np.quantile(np.concatenate(needed), recall, method="higher"))
+    log.info("Each question is to visit %d of %d cells", probes, len(index.centres))
+    return probes

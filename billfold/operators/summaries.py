@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from billfold import schemas
 from billfold.functions import money, periods
+from billfold.workspace import materialize
 
 
 def customer_revenue(invoices: DataFrame) -> DataFrame:
@@ -41,6 +42,23 @@ def city_summary(invoices: DataFrame) -> DataFrame:
     return city_totals(invoices).select(*schemas.CITY_SUMMARY.names)
 
 
+def both_summaries(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`city_totals` and `customer_revenue` from one pass over the invoices."""
+    parts = materialize(
+        invoices.groupBy("city", "customer_id").agg(
+            F.sum("bill_due").alias("billed"),
+            F.count("bill_due").alias("n"),
+            F.max("bill_due").alias("largest"),
+            F.min("bill_due").alias("smallest"),
+        )
+    )
+    n, extremes = F.sum("n"), (F.max("largest"), F.min("smallest"))
+    amounts = money.total("billed"), money.ratio(F.sum("billed"), n), n
+    cities = parts.dropna(subset="city").groupBy("city").agg(F.count("customer_id"), *amounts)
+    customers = parts.dropna(subset="customer_id").groupBy("customer_id").agg(*amounts, *extremes)
+    return cities.toDF(*schemas.CITY_TOTALS.names), customers.toDF(*schemas.CUSTOMER_SUMMARY.names)
+
+
 def list_cities(df: DataFrame) -> DataFrame:
     return df.select("city").dropna().distinct().orderBy("city")
 

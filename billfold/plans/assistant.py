@@ -1,7 +1,5 @@
 """Queries that route, parse and answer questions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from billfold.functions.questions import EARLIER_ROUTING_PHRASES, RAG, tag_intent
@@ -13,9 +11,8 @@ from billfold.operators.answers import CLASSIC, CORRECTED
 from billfold.operators.corpus import summary_documents
 from billfold.operators.inference import embed_text, withhold_ungrounded
 from billfold.operators.lifecycle import billing_events
-from billfold.operators.search import HASHED_TEXT_PROBES, search_documents
-from billfold.sources.tables import read_invoices, read_questions, read_table
-from billfold.sources.vector_store import read_index
+from billfold.sources.tables import read_invoices, read_questions, read_table, table_path
+from billfold.sources.vector_store import edition, read_index, read_vectors
 from billfold.workspace import materialize, new_folder
 
 
@@ -87,10 +84,8 @@ def checked_answers(
     questions = read_questions(spark, data_dir).select("question_id", "question", "embedding")
     answered = assistant.retrieval_answers(
         materialize(questions.where(tag_intent("question") == RAG)),
-        read_index(spark, data_dir),
-        output or new_folder(spark, "answers"),
-        model,
-        search=search_documents,
+        model=model,
+        **_searched_by_cells(spark, data_dir, output),
     )
     return withhold_ungrounded(answered).select("question_id", "answer", "unsupported", "error")
 
@@ -100,9 +95,8 @@ def hybrid_answers(spark: SparkSession, data_dir: str, output: str = "") -> Data
     return assistant.hybrid_answers(
         read_questions(spark, data_dir),
         billing_events(read_invoices(spark, data_dir)),
-        read_index(spark, data_dir),
-        output or new_folder(spark, "answers"),
         reading=CLASSIC,
+        **_searched_by_cells(spark, data_dir, output),
     ).drop("error")
 
 
@@ -112,8 +106,15 @@ def answer_ask_requests(spark: SparkSession, data_dir: str, output: str = "") ->
     return assistant.answer_requests(
         read_table(spark, data_dir, "ask_requests"),
         billing_events(invoices),
-        embed_text(summary_documents(invoices)),
+        materialize(embed_text(summary_documents(invoices))),
         output or new_folder(spark, "requests"),
         reading=CLASSIC,
-        search=partial(search_documents, probes=HASHED_TEXT_PROBES),
     )
+
+
+def _searched_by_cells(spark: SparkSession, data_dir: str, output: str) -> dict:
+    """A data folder's index, and a search whose cells are reused by later runs into `output`."""
+    index, output = table_path(data_dir, "index_vectors"), output or new_folder(spark, "answers")
+    vectors = read_vectors(spark, index)
+    search = assistant.cell_search(vectors, output, edition(spark, index))
+    return {"vectors": vectors, "output": output, "search": search}

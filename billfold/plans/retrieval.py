@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions.text import has_text
 from billfold.jobs import index as index_jobs
+from billfold.jobs.assistant import cell_search
 from billfold.models.embedders import Embedder
 from billfold.operators import context, corpus, inference, search
 from billfold.sources.filesystem import join
@@ -33,7 +34,8 @@ def build_vector_index(spark: SparkSession, data_dir: str, output: str = "") ->
     """Store the summaries as numbered, embedded documents."""
     output = output or new_folder(spark, "index")
     index = join(output, "index")
-    size = index_jobs.build_index(read_invoices(spark, data_dir), index, join(output, "summaries"))
+    files = index_jobs.publish_summaries(read_invoices(spark, data_dir), join(output, "summaries"))
+    size = index_jobs.index_summary_files(spark, *files, index, positional=True)
     n_indexed = F.lit(size).cast("long").alias("n_indexed")
     return read_vectors(spark, index).select(*schemas.VECTORS.names, n_indexed)
 
@@ -90,18 +92,15 @@ def similar_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_summaries(
-    spark: SparkSession, data_dir: str, embedder: Embedder | None = None
+    spark: SparkSession, data_dir: str, embedder: Embedder | None = None, output: str = ""
 ) -> DataFrame:
     """Embed the current summaries and the questions with one model, and find five hits for each."""
     summaries = materialize(inference.embed_text(summary_documents(spark, data_dir), embedder))
-    questions = materialize(embed_questions(spark, data_dir, embedder))
-    return search.search_documents(
-        questions,
-        summaries,
-        carry=["text"],
-        dimensions=inference.embedding_size(questions),
-        probes=None if embedder else search.HASHED_TEXT_PROBES,
-    )
+    asked = read_questions(spark, data_dir).select("question_id", "question")
+    questions = materialize(inference.embed_text(asked, embedder, "question"))
+    find = cell_search(summaries, output or new_folder(spark, "search"))
+    dimensions = inference.embedding_size(questions)
+    return find(questions, summaries, carry=["text"], dimensions=dimensions)
 
 
 def retrieve_context(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billfold import schemas
 from billfold.functions import fields, money, periods, questions, text, tiers
 from billfold.functions.fields import STANDARD_LAYOUT
-from billfold.jobs.index import replace_index
+from billfold.jobs import index as index_jobs
 from billfold.models.language import LanguageModel, quote_context
 from billfold.operators import (
     answers,
@@ -138,7 +138,8 @@ def filter_transition(
 
 def select_measure(spark: SparkSession, data_dir: str, measure: str = revenue.AUTO) -> DataFrame:
     """What each invoice adds to revenue under a measure."""
-    return revenue.select_measure(_events(spark, data_dir), measure).select("invoice_id", "measure")
+    amounts = read_invoices(spark, data_dir).drop("billing_month")
+    return revenue.select_measure(amounts, measure).select("invoice_id", "measure")
 
 
 def last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_index(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The documents of an index that is built anew, with ids that name their city or customer."""
     index = join(output or new_folder(spark, "index"), "index")
-    replace_index(read_invoices(spark, data_dir), index)
+    index_jobs.build_index(read_invoices(spark, data_dir), index, refresh=True)
     return vector_store.read_vectors(spark, index).select("doc_id", "kind", "entity_key", "text")
 
 

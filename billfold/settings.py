@@ -1,9 +1,10 @@
-"""Session settings that decide how work is divided. They never change an exact result."""
+"""Session settings that decide how work is divided. They never change a result."""
 
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.billfold.taskRows"
 BROADCAST_QUERIES = "spark.billfold.broadcastQueries"
+BUCKETS = "spark.billfold.buckets"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -14,3 +15,9 @@ def task_rows(spark: SparkSession) -> int:
 def broadcast_queries(spark: SparkSession) -> int:
     """The most query vectors that a search sends to every task."""
     return int(spark.conf.get(BROADCAST_QUERIES, "4096"))
+
+
+def buckets(spark: SparkSession) -> int:
+    """The buckets of a new stored table; by default, one for every 16 shuffle partitions."""
+    by_size = int(spark.conf.get("spark.sql.shuffle.partitions")) // 16
+    return max(int(spark.conf.get(BUCKETS, str(by_size))), 1)

@@ -10,7 +10,7 @@ from billfold.functions.money import parse_decimal
 from billfold.sources import filesystem
 
 PART_FILES = "part-*.csv"
-SUMMARY_SCHEMAS = {"city": schemas.CITY_TOTALS, "customer": schemas.CUSTOMER_SUMMARY}
+SUMMARY_SCHEMAS = {"city": schemas.CITY_SUMMARY, "customer": schemas.CUSTOMER_SUMMARY}
 
 # RFC 4180 quoting, with nothing trimmed.
 _DIALECT = {
@@ -38,18 +38,25 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(str(folder))
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back what `write_csv` wrote. Every value survives, except that '' becomes null."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter=PART_FILES)
-    return reader.csv(filesystem.escape_glob(folder))
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read one CSV file, or a folder that `write_csv` wrote. Without a schema all is text.
+
+    Every value survives, except that '' becomes null.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if not filesystem.is_file(spark, path):
+        if not filesystem.count(spark, path, PART_FILES):
+            raise FileNotFoundError(f"{path} is neither a file nor a folder of {PART_FILES} files")
+        reader.option("pathGlobFilter", PART_FILES)
+    return reader.csv(filesystem.escape_glob(path), schema)
 
 
-def read_summary_csv(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """A stored 'city' or 'customer' summary."""
+def read_summary_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A 'city' or 'customer' summary, from a file or a folder. The former may have n_bills."""
     if kind not in SUMMARY_SCHEMAS:
         raise ValueError(f"kind must be one of {sorted(SUMMARY_SCHEMAS)}, not {kind!r}")
-    summary = read_csv(spark, folder, SUMMARY_SCHEMAS[kind])
+    counts_bills = kind == "city" and "n_bills" in read_csv(spark, path).columns
+    summary = read_csv(spark, path, schemas.CITY_TOTALS if counts_bills else SUMMARY_SCHEMAS[kind])
     # A summary has no null key, so a key that reads as null was written as ''.
     return summary.fillna("", subset=summary.columns[0])
 

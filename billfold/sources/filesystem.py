@@ -37,13 +37,29 @@ def escape_glob(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match `pattern`, sorted."""
-    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+    if not (found := _matches(spark, folder, pattern)):
+        return []
+    # One call for all paths, since a call to the JVM for each would dwarf the listing itself.
+    paths, separator = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found), "//\n"
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString(separator)
+    return sorted(joined.split(separator))
 
 
 def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, or a folder with something that Spark does not take for hidden."""
+    return is_file(spark, path) or count(spark, path, "[!_.]*") > 0
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under `path`."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.createNewFile(location)

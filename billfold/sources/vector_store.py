@@ -1,24 +1,63 @@
-"""The stored index: one row per document with its text and embedding."""
+"""The stored index: one row per document with its text and embedding, all from one model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold import schemas
+from billfold.functions.vectors import model_of, require_same_model, with_model
 from billfold.operators.increments import unseen
 from billfold.sources import filesystem
+from billfold.sources.buckets import BucketedTable
 from billfold.sources.tables import table_path
-from billfold.sources.versioned import VersionedTable
 
 
-def vector_store(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, schemas.STORED_VECTORS, key=["doc_id"])
+class VectorStore(BucketedTable):
+    """Names its model on what it reads, and takes vectors of another only as a whole new index."""
+
+    def model(self) -> str | None:
+        filled = self._filled_version()
+        return filled and _model_in_files(self.spark, filled)
+
+    def read(self, partitions="true") -> DataFrame:
+        return with_model(super().read(partitions), self.model())
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        super().append(self._of_own_model(rows), label)
+
+    def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, label: str = "") -> None:
+        super().upsert(self._of_own_model(rows), deletes, label)
+
+    def _commit(self, numbers: str, kind: str, rows: DataFrame, label: str) -> None:
+        # Layers that are folded together were read by the declared schema, which names no model.
+        is_fold = "-" in numbers
+        super()._commit(numbers, kind, with_model(rows, self.model()) if is_fold else rows, label)
+
+    def _filled_version(self) -> str | None:
+        paths = (version.path for version in reversed(self.versions()))
+        return next((path for path in paths if filesystem.holds_data(self.spark, path)), None)
+
+    def _of_own_model(self, rows: DataFrame) -> DataFrame:
+        if self._filled_version():
+            require_same_model(model_of(rows), self.model())
+        return rows
+
+
+def vector_store(spark: SparkSession, path: str) -> VectorStore:
+    """The store at `path`, which need not exist yet. A plain Parquet table there is refused."""
+    if _is_plain_table(spark, path):
+        raise ValueError(
+            f"{path} is a plain Parquet table, which cannot be changed safely; "
+            "copy it to a new store with create_if_absent"
+        )
+    return _store(spark, path)
 
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
-    """The documents at `path`: a store, or plain Parquet. A missing index is empty."""
-    if filesystem.is_file(spark, path) or filesystem.count(spark, path, "*.parquet"):
-        return spark.read.schema(schemas.STORED_VECTORS).parquet(filesystem.escape_glob(path))
-    return vector_store(spark, path).read()
+    """The documents at `path`: a store, or Parquet in any layout. A missing index is empty."""
+    if not _is_plain_table(spark, path):
+        return _store(spark, path).read()
+    plain = spark.read.schema(schemas.STORED_VECTORS).parquet(filesystem.escape_glob(path))
+    return with_model(plain.select(*schemas.STORED_VECTORS.names), _model_in_files(spark, path))
 
 
 def read_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +65,15 @@ def read_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_vectors(spark, table_path(data_dir, "index_vectors"))
 
 
+def edition(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the documents at `path` do. No document is read for it."""
+    if not _is_plain_table(spark, path):
+        return str([version.path for version in _store(spark, path).versions()[-1:]])
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(filesystem.escape_glob(path))
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def as_stored(vectors: DataFrame) -> DataFrame:
     """Documents in the columns of the store; offer_id and embedded_at are null unless given."""
     absent = [field for field in schemas.STORED_VECTORS if field.name not in vectors.columns]
@@ -40,16 +88,24 @@ def create_if_absent(vectors: DataFrame, path: str) -> None:
         store.replace(as_stored(vectors))
 
 
-def unknown_documents(documents: DataFrame, path: str) -> DataFrame:
-    """The documents whose id is not stored yet."""
-    return unseen(documents, vector_store(documents.sparkSession, path).read(), "doc_id")
-
-
 def append_vectors(vectors: DataFrame, path: str) -> None:
     """Add documents with distinct ids, skipping known ones and creating the store if needed."""
-    vector_store(vectors.sparkSession, path).append(as_stored(unknown_documents(vectors, path)))
+    store = vector_store(vectors.sparkSession, path)
+    store.append(as_stored(unseen(vectors, store.read_near(vectors), "doc_id")))
 
 
 def count_vectors(vectors: DataFrame) -> DataFrame:
     """One row: the number of documents, as n_indexed."""
     return vectors.agg(F.count("*").alias("n_indexed"))
+
+
+def _store(spark: SparkSession, path: str) -> VectorStore:
+    return VectorStore(spark, path, schemas.STORED_VECTORS, ["doc_id"], bucket_by="doc_id")
+
+
+def _is_plain_table(spark: SparkSession, path: str) -> bool:
+    return filesystem.holds_data(spark, path) and not _store(spark, path).attempts()
+
+
+def _model_in_files(spark: SparkSession, path: str) -> str | None:
+    return model_of(spark.read.parquet(filesystem.escape_glob(path)))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,15 +20,18 @@ from billfold import schemas
 from billfold.sources import filesystem
 
 FULL, ADDED, CHANGED = "full", "added", "changed"
-# Each layer of changes makes reading a little dearer, so this many are folded into one table.
+# Each layer makes reading a little dearer, so beyond this many the newest are folded into one.
 COMPACT_AFTER = 16
 
-_FINISHED_WRITE = re.compile(r"(.*/v(\d+)\.(\w+)\.([\w-]*)\.\w+)/_SUCCESS")
+_FOLDER = re.compile(r".*/v(\d+)(?:-(\d+))?\.(\w+)\.([\w-]*)\.\w+")
 
 
 class Version(NamedTuple):
+    """A write, which stands for all writes from number `since` to its own."""
+
     path: str
     number: int
+    since: int
     kind: str
     label: str
 
@@ -47,68 +50,77 @@ class VersionedTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    def attempts(self) -> list[Version]:
+        """All writes, finished or not, oldest first, from one listing of the folder."""
+        found = filter(None, map(_FOLDER.fullmatch, filesystem.glob(self.spark, self.path, "v*")))
+        return [
+            Version(m[0], int(m[1]), 0 if m[3] == FULL else int(m[2] or m[1]), m[3], m[4])
+            for m in found
+        ]
+
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        markers = filesystem.glob(self.spark, self.path, "v*/_SUCCESS")
-        matches = filter(None, map(_FINISHED_WRITE.fullmatch, markers))
-        return [Version(match[1], int(match[2]), match[3], match[4]) for match in matches]
+        """The finished writes that make up the current rows, oldest first."""
+        live = []
+        for version in reversed(self.attempts()):
+            if (not live or version.number < live[0].since) and self._is_finished(version):
+                live.insert(0, version)
+        return live
 
     def exists(self) -> bool:
         return bool(self.versions())
 
     def has(self, label: str) -> bool:
-        return any(version.label == label for version in self.versions())
+        return any(self._is_finished(write) for write in self.attempts() if write.label == label)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that only earlier readers still need. Removing them is up to the owner."""
-        versions = self.versions()
-        return [version.path for version in versions[: -len(_live(versions))]]
-
-    def read(self) -> DataFrame:
-        """The current rows. A table that was never written is empty."""
-        live = _live(self.versions())
-        settled = next((i for i, version in enumerate(live) if version.kind == CHANGED), len(live))
-        rows, layers = self._scan(live[:settled], self.schema).drop("_file"), live[settled:]
-        if not layers:
-            return rows
-        changes = self._scan(layers, schemas.schema(self.schema, _deleted=schemas.BOOLEAN))
-        untouched = rows.join(changes, list(self.key), "left_anti")
-        if len(layers) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where("_age = 1")
-        current = changes.where("_deleted IS NULL").select(*self.schema.names)
-        return current.unionByName(untouched)
+        live = self.versions()
+        return [v.path for v in self.attempts() if live and v not in live and v < live[-1]]
+
+    def read(self, partitions: Column | str = "true") -> DataFrame:
+        """The current rows, or those of some `partitions`, which their keys must never leave."""
+        rows = self._combine(self.versions(), partitions)
+        return rows.where("_deleted IS NULL").select(*self.schema.names)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         self._write(FULL, self._conform(rows), label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows, whose keys must be new, without rewriting any that are stored."""
+        """Add rows, whose keys must be new."""
         self._write(ADDED, self._conform(rows), label)
 
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, label: str = "") -> None:
-        """Insert or replace `rows` and drop the keys in `deletes`, writing only those."""
+        """Insert or replace `rows` and drop the rows in `deletes`, writing only those."""
         changes = self._conform(rows)
         if deletes is not None:
-            tombstones = deletes.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+            gone = deletes.select(*{*self.key, *self.partition_by}, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
         self._write(CHANGED, changes, label)
-        if len(_live(self.versions())) > COMPACT_AFTER:
-            self.compact()
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one version, which keeps the label of the last write."""
-        for last in self.versions()[-1:]:
-            self._commit(last.number + 1, FULL, self.read(), last.label)
+    def _is_finished(self, version: Version) -> bool:
+        return filesystem.exists(self.spark, filesystem.join(version.path, "_SUCCESS"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         schemas.require_schema(rows, self.schema)
         return rows.select(*self.schema.names)
 
-    def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
+    def _combine(self, versions: list[Version], partitions: Column | str = "true") -> DataFrame:
+        """The last row of each key in `versions`, with `_deleted` set on those that are gone."""
+        settled = next((i or 1 for i, v in enumerate(versions) if v.kind == CHANGED), len(versions))
+        rows, layers = self._scan(versions[:settled]).where(partitions), versions[settled:]
+        if layers:
+            changes = self._scan(layers).where(partitions)
+            rows = rows.join(changes, list(self.key), "left_anti")
+            if len(layers) > 1:
+                age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_file")))
+                changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = changes.unionByName(rows)
+        return rows.drop("_file")
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
         """The rows of `versions`, each with the path of its `_file`. Paths sort by version."""
+        schema = schemas.schema(self.schema, _deleted=schemas.BOOLEAN)
         if not versions:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
@@ -122,12 +134,24 @@ class VersionedTable:
     def _write(self, kind: str, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
-        versions = self.versions()
-        if not (label and any(version.label == label for version in versions)):
-            self._commit(versions[-1].number + 1 if versions else 1, kind, rows, label)
-
-    def _commit(self, number: int, kind: str, rows: DataFrame, label: str) -> None:
-        name = f"v{number:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        if not (label and self.has(label)):
+            earlier = self.versions()
+            self._commit(f"{earlier[-1].number + 1 if earlier else 1:09d}", kind, rows, label)
+            if kind != FULL and len(earlier) >= COMPACT_AFTER:
+                self._fold(self.versions())
+
+    def _fold(self, live: list[Version]) -> None:
+        """Rewrite the newest layers as one, and leave alone any that is much larger than they."""
+        sizes, start = [filesystem.size(self.spark, layer.path) for layer in live], len(live) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        rows, last = self._combine(live[start:]) if start else self.read(), live[-1]
+        kind = CHANGED if any(version.kind == CHANGED for version in live[start:]) else ADDED
+        numbers = f"{last.number + 1:09d}-{live[start].since}"
+        self._commit(numbers, kind if start else FULL, rows, last.label)
+
+    def _commit(self, numbers: str, kind: str, rows: DataFrame, label: str) -> None:
+        name = f"v{numbers}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         writer = rows.write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(filesystem.join(self.path, name))
@@ -138,9 +162,3 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
-
-
-def _live(versions: list[Version]) -> list[Version]:
-    """The last full version and all after it."""
-    start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-    return versions[start:]

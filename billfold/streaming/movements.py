@@ -1,7 +1,7 @@
 """Upgrades and downgrades from a stream of invoices that arrive in any order.
 
 Histories are kept in a table, not in per-customer state, which a bulk account would outgrow.
-Every batch scans that narrow table, so prefer a few large batches to many small ones.
+A batch reads only the buckets of that narrow table that hold its customers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from billfold import schemas
 from billfold.operators import lifecycle
 from billfold.operators.movements import filter_movement
 from billfold.operators.skew import lookup_join
+from billfold.sources.buckets import BucketedTable
 from billfold.sources.filesystem import join
 from billfold.sources.versioned import VersionedTable
 from billfold.streaming import running
@@ -33,13 +34,14 @@ def start_plan_movements(
 ) -> StreamingQuery:
     """Insert moves as they happen, and change or withdraw those that a late invoice falls into."""
     spark = invoices.sparkSession
-    history = VersionedTable(spark, join(output, "plan_history"), PLAN_HISTORY, ["invoice_id"])
+    path = join(output, "plan_history")
+    history = BucketedTable(spark, path, PLAN_HISTORY, ["invoice_id"], bucket_by="customer_id")
     moves = plan_moves_table(spark, output)
 
     def apply(batch: DataFrame, label: str) -> None:
         if history.has(label):
             return
-        with cached(batch), cached(_changed_steps(batch, history.read())) as changed:
+        with cached(batch), cached(_changed_steps(batch, history.read_near(batch))) as changed:
             withdrawn = changed.where("before IS NOT NULL AND coalesce(plan_change, 0) = 0")
             # The history goes last: until it is written, a replay finds the same changes.
             moves.upsert(filter_movement(changed), deletes=withdrawn, label=label)

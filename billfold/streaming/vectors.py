@@ -25,7 +25,8 @@ def start_vector_upserts(
     def apply(batch: DataFrame, _: str) -> None:
         quarantine_offers(batch, join(output, "rejected_offers"))
         offered = one_offer_per_document(batch, newest=True)
-        ages = stored_for(offered, table.read().select("doc_id", age.alias("stored_age")), "doc_id")
+        nearby = table.read_near(batch.dropna(subset="doc_id"))
+        ages = stored_for(offered, nearby.select("doc_id", age.alias("stored_age")), "doc_id")
         is_newer = F.coalesce(age > F.col("stored_age"), F.lit(True))
         table.upsert(offered.join(ages, "doc_id", "left").where(is_newer))
 

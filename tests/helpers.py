@@ -25,6 +25,7 @@ from billfold.sources.versioned import VersionedTable
 TINY_TASKS = {
     settings.TASK_ROWS: "20",
     settings.BROADCAST_QUERIES: "2",
+    settings.BUCKETS: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -146,6 +147,12 @@ def write_csv_folder(folder: Path, data_dir: str) -> str:
     return str(folder)
 
 
+def ruin_files(folder: Path, partition: str) -> None:
+    """Deliberately corrupt the Parquet files of a partition, so that reading any of them fails."""
+    for file in folder.rglob(f"{partition}/*.parquet"):
+        file.write_bytes(b"ruined")
+
+
 def usable_vectors(table: list[dict], key: str) -> dict:
     """The embeddings of 64 finite numbers, in order of their key."""
     arrays = {row[key]: np.array(row["embedding"] or [], float) for row in table}
@@ -161,6 +168,9 @@ def counting(function, log: Path):
             file.write(repr(argument) + "\n")
         return function(argument)
 
+    for trait in ("name", "dimensions"):
+        if hasattr(function, trait):
+            setattr(counted, trait, getattr(function, trait))
     return counted
 
 

@@ -98,11 +98,15 @@ def test_answers_with_invented_figures_are_withheld(spark):
     replies = {
         "CUST7 paid 1,200 in 2024, at most 10.5.": [],
         "Nothing is known.": [],
-        "CUST8 paid 1200.00.": ["8"],
+        "CUST8 paid 1200.00.": ["CUST8"],
+        "CUST7 paid 7": ["7"],
+        "CUST7 paid -1200, and at least 120.00.": ["-1200", "120"],
+        "cust7 paid at least -120 in 2024-2024.": [],
         "CUST7 paid 12, or 10.05.": ["12", "10.05"],
         None: None,
     }
-    answers = [("CUST7 paid 1200.00, with a max bill of 10.50.", "In 2024?", r, r) for r in replies]
+    context = "CUST7 paid 1200.00, with a max bill of 10.50 and min bill of -120.00."
+    answers = [(context, "In 2024?", reply, reply) for reply in replies]
     schema = "context string, question string, answer string, reply string"
     for row in withhold_ungrounded(spark.createDataFrame(answers, schema)).collect():
         assert row.unsupported == replies[row.reply]

@@ -199,7 +199,7 @@ def test_the_index_numbers_cities_then_customers(spark, request, tmp_path, tiny_
 
 def test_a_refresh_embeds_only_what_changed(spark, tmp_path):
     path = str(tmp_path / "index")
-    index.replace_index(frame(spark, "invoices", [invoice(1), invoice(2, "CUST2")]), path)
+    index.build_index(frame(spark, "invoices", [invoice(1), invoice(2, "CUST2")]), path)
     invoices = frame(spark, "invoices", [invoice(1), invoice(3, "CUST3", city=None)])
     with stopped_at("index"):
         index.refresh_index(invoices, path)
