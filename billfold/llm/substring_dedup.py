@@ -72,7 +72,7 @@ def remove_repeated_passages(
 
     wanted = shared.groupBy("doc_id").agg(F.collect_list("at").alias("wanted"))
     spans = (
-        docs.join(wanted, "doc_id")
+        _in_fixed_order(docs.join(wanted, "doc_id"))
         .mapInArrow(send_runs, MESSAGES)
         .repartitionById(n_buckets, "bucket")
         .mapInArrow(partial(_merge_bucket, layout), SPANS)
@@ -85,9 +85,15 @@ def remove_repeated_passages(
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def _in_fixed_order(docs: DataFrame) -> DataFrame:
+    """What a task sends depends on which rows meet in it, and a rerun must send just the same."""
+    return docs.sortWithinPartitions("doc_id")
+
+
 def _shared_anchors(docs: DataFrame, layout: SuffixLayout) -> DataFrame:
     """The anchors that occur more than once. Rows with a positive `n` have their family's size."""
-    census = docs.mapInArrow(partial(_census, layout), "family long, n int, doc_id long, at int")
+    columns = "family long, n int, doc_id long, at int"
+    census = _in_fixed_order(docs).mapInArrow(partial(_census, layout), columns)
     sized = census.withColumn("size", F.sum("n").over(Window.partitionBy("family")))
     return sized.where((F.col("n") == 0) | (F.col("size") > 1))
 
