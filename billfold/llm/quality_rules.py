@@ -78,11 +78,7 @@ def learn_rules(
     rules: list[Rule] = []
     while len(rules) < max_rules:
         uncovered = examples.where(first_matching_rule(rules).isNull())
-        grown = list(_grow(uncovered, features, max_conditions))
-        if not grown:
-            break
-        rule, coverage = max(grown, key=lambda step: step[1].worth())
-        if not coverage.is_convincing(min_support):
+        if not (rule := _prune(dict(_grow(uncovered, features, max_conditions)), min_support)):
             break
         rules.append(rule)
     return rules
@@ -126,9 +122,11 @@ class _Coverage:
             if not pruning:
                 self.histograms[features[feature]][bin_][label] += n
 
-    def worth(self) -> tuple[float, float]:
-        """The assured precision on the pruning fold; that on the growing fold breaks ties."""
-        return _assured_precision(self.pruning), _assured_precision(self.growing)
+    def precision(self, standard_errors: int = 0) -> float:
+        """The smoothed share of label 0 in the pruning fold, plus some standard errors."""
+        n = self.pruning.total() + 2
+        share = (self.pruning[0] + 1) / n
+        return share + standard_errors * math.sqrt(share * (1 - share) / n)
 
     def is_convincing(self, min_support: int) -> bool:
         both = self.growing + self.pruning
@@ -163,11 +161,11 @@ def _grow(
         yield rule, coverage
 
 
-def _assured_precision(labels: Counter) -> float:
-    """The share of label 0 less two standard errors, so that a narrow rule must earn its place."""
-    n = labels.total() + 4
-    share = (labels[0] + 2) / n
-    return share - 2 * math.sqrt(share * (1 - share) / n)
+def _prune(grown: dict[Rule, _Coverage], min_support: int) -> Rule:
+    """The shortest convincing rule that no longer one clearly beats; empty if none convinces."""
+    fit = {rule: seen for rule, seen in grown.items() if seen.is_convincing(min_support)}
+    assured = max((seen.precision(-2) for seen in fit.values()), default=0)
+    return next((rule for rule, seen in fit.items() if seen.precision(+2) >= assured), ())
 
 
 def _all_hold(rule: Rule) -> Column:
