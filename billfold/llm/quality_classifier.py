@@ -90,7 +90,8 @@ def train_quality_model(
     sample = tallies.where(F.col("slice").isNull()).repartition(1).sortWithinPartitions("draw")
     fit = partial(_fit_sample, ratios, cost, max_sample_features)
     fitted = sample.mapInArrow(fit, "weights array<double>, bias double").first()
-    return QualityModel(ratios, np.array(fitted["weights"]), fitted["bias"])
+    weights, bias = fitted or (np.zeros(N_FEATURES), 0.0)
+    return QualityModel(ratios, np.array(weights), bias)
 
 
 def quality_score(text: str | Column, model: QualityModel) -> Column:
