@@ -10,6 +10,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ PRIOR_RELIABILITY, PRIOR_SHARE, PRIOR_WEIGHT = 0.85, 0.3, 20
 RELIABILITY_RANGE = (0.6, 0.99)
 # A span on which all abstain stays unmasked, and a rare kind can still win by its votes.
 SHARE_RANGE = (0.1, 0.4)
+UNSEEN_WEIGHT = 0.1
 MIN_CHANCE = 0.5
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -129,10 +131,12 @@ def fit_span_model(counts: dict[tuple[int, ...], int]) -> SpanModel:
     n = np.array(list(counts.values()), float)
     reliabilities, shares = estimate_reliabilities(seen[:, _KIND], seen[:, _VOTES], n)
 
-    # Each vote alone, for each kind, teaches what the label model believes of patterns yet unseen.
-    single_votes = np.vstack([sign * np.eye(len(LABELERS), dtype=np.int64) for sign in (-1, 0, 1)])
-    unseen = [(kind, 1, 1, *votes) for kind in range(len(KINDS)) for votes in single_votes]
-    patterns, n = np.vstack([seen, unseen]), np.append(n, np.ones(len(unseen)))
+    # A little weight on all patterns of up to two votes teaches what the label model believes of
+    # those that this corpus lacks.
+    ballots = [v for v in product((-1, 0, 1), repeat=len(LABELERS)) if np.count_nonzero(v) <= 2]
+    traits = product(range(len(KINDS)), range(len(LENGTH_STEPS) + 1), (0, 1))
+    unseen = [(*trait, *votes) for trait in traits for votes in ballots]
+    patterns, n = np.vstack([seen, unseen]), np.append(n, np.full(len(unseen), UNSEEN_WEIGHT))
     beliefs = _beliefs(patterns[:, _KIND], patterns[:, _VOTES], reliabilities, shares)
     weights = fit_logistic(_features(patterns), beliefs, n, ridge=0.01)
     names = [labeler.__name__ for labeler in LABELERS]

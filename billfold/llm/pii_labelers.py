@@ -133,10 +133,12 @@ def announced(mention: Mention) -> int:
 
 
 def setting(mention: Mention) -> int:
-    """For the value of a telling field, and against a part of a longer token or of a path."""
+    """For the value of a telling field. Against that of another, or a part of a token or path."""
     if re.search(rf"(?<![a-z])({CUES[mention.kind]})[\"']? ?[:=] ?[\"']?$", mention.before):
         return 1
-    return -1 if re.search(r"[\w/]\Z", mention.before) or re.match(r"[\w/]", mention.after) else 0
+    is_other_value = re.search(rf"(?<![a-z])({COUNTER_CUES})\W{{1,4}}$", mention.before)
+    is_part = re.search(r"[\w/]\Z", mention.before) or re.match(r"[\w/]", mention.after)
+    return -1 if is_other_value or is_part else 0
 
 
 REGEX_LABELERS = (usual_form, valid_content)

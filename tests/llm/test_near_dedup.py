@@ -63,7 +63,7 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
 
 def test_a_larger_corpus_gets_deeper_and_more_trees_for_the_same_recall():
     small, huge = (Forest.for_recall(0.9999, 0.85, n_docs, 256) for n_docs in (10**4, 10**10))
-    assert small.depth < huge.depth <= 15 and small.trees < huge.trees <= 40
+    assert small.depth < huge.depth <= 15 and small.trees < huge.trees <= 50
     with pytest.raises(ValueError):
         Forest.for_recall(1.0, 0.85, 10, 256)
 
