@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ MAX_REPEAT_PERCENT = 20
 # Thresholds lie between the bins of a logarithmic scale, which bounds the size of a histogram.
 BINS_PER_DOUBLING = 8
 SMALLEST_VALUE = 2**-10
+SAFETY_BINS = 2
 
 
 @dataclass(frozen=True)
@@ -133,20 +134,30 @@ class _Coverage:
         return both[0] >= max(min_support, 2 * both[1]) and self.pruning[0] >= self.pruning[1]
 
     def best_condition(self) -> Condition | None:
-        """The condition with the greatest information gain, if any has one."""
-        gain, condition = max(self._gains(), key=operator.itemgetter(0), default=(0, None))
-        return condition if gain > 0 else None
-
-    def _gains(self) -> Iterator[tuple[float, Condition]]:
-        for feature, histogram in self.histograms.items():
-            below = Counter()
-            for lower, upper in pairwise(sorted(histogram)):
-                below += histogram[lower]
-                midway = float(f"{2 ** ((lower + 1 + upper) / 2 / BINS_PER_DOUBLING):.3g}")
-                for at_least, side in ((False, below), (True, self.growing - below)):
-                    if side[0]:
-                        lift = side[0] * self.growing.total() / (side.total() * self.growing[0])
-                        yield side[0] * math.log2(lift), Condition(feature, at_least, midway)
+        """The threshold with the greatest information gain, on the safest feature that has one.
+
+        A feature is safe if it still gains when good documents just short of the threshold count
+        as rejected. That passes over those which only happen to part the examples at hand.
+        """
+        options = []
+        for feature, at_least in product(self.histograms, (False, True)):
+            gain, threshold = max(self._gains(feature, at_least, margin=0), default=(0, 0))
+            if gain > 0:
+                safe_gain, _ = max(self._gains(feature, at_least, SAFETY_BINS))
+                options.append(((max(safe_gain, 0), gain), Condition(feature, at_least, threshold)))
+        return max(options, key=operator.itemgetter(0), default=(0, None))[1]
+
+    def _gains(self, feature: str, at_least: bool, margin: int) -> Iterator[tuple[float, float]]:
+        """The gain of each threshold, if it also took the good documents of `margin` more bins."""
+        histogram, covered = self.histograms[feature], Counter()
+        for last, following in pairwise(sorted(histogram, reverse=at_least)):
+            covered += histogram[last]
+            beyond = range(last - margin, last) if at_least else range(last + 1, last + 1 + margin)
+            taken = covered.total() + sum(histogram.get(near, Counter())[1] for near in beyond)
+            if covered[0]:
+                lift = covered[0] * self.growing.total() / (taken * self.growing[0])
+                midway = 2 ** ((last + following + 1) / 2 / BINS_PER_DOUBLING)
+                yield covered[0] * math.log2(lift), float(f"{midway:.3g}")
 
 
 def _grow(
@@ -162,10 +173,16 @@ def _grow(
 
 
 def _prune(grown: dict[Rule, _Coverage], min_support: int) -> Rule:
-    """The shortest convincing rule that no longer one clearly beats; empty if none convinces."""
+    """The shortest convincing rule that no longer one clearly beats; empty if none convinces.
+
+    A rule that rejects no good document in either fold beats all that do, because later rules can
+    still catch what it misses, while nothing brings a rejected document back.
+    """
     fit = {rule: seen for rule, seen in grown.items() if seen.is_convincing(min_support)}
+    flawless = [rule for rule, seen in fit.items() if not seen.growing[1] + seen.pruning[1]]
     assured = max((seen.precision(-2) for seen in fit.values()), default=0)
-    return next((rule for rule, seen in fit.items() if seen.precision(+2) >= assured), ())
+    unbeaten = [rule for rule, seen in fit.items() if seen.precision(+2) >= assured]
+    return next(iter(flawless + unbeaten), ())
 
 
 def _all_hold(rule: Rule) -> Column:

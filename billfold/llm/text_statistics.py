@@ -22,7 +22,6 @@ RATIOS = {
     "outcries_per_word": ("n_outcries", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
@@ -56,7 +55,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_distinct_words": _n_distinct(words),
         "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at + 1))),
         "n_repeat_words": F.coalesce(_covered_words(F.col("repeated")), F.lit(0)),
         "n_lines": F.size("lines"),

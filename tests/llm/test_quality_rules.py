@@ -33,6 +33,8 @@ def test_the_base_statistics_of_the_sample_corpus_match_brute_force(spark, sampl
     verdicts = queries.quality_rule_verdicts(spark, sample_dir)
     assert rows(verdicts, *BASE) == sorted(brute_force(*row) for row in sample_rows(sample_dir))
     assert verdicts.where("base_failed AND kept").count() == 0
+    labelled = verdicts.join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
+    assert labelled.where("quality = 1 AND NOT base_failed AND NOT kept").count() == 0
 
 
 def test_a_fifth_of_repeated_words_passes_and_more_fails(spark):
