@@ -156,7 +156,8 @@ class _Coverage:
             taken = covered.total() + sum(histogram.get(near, Counter())[1] for near in beyond)
             if covered[0]:
                 lift = covered[0] * self.growing.total() / (taken * self.growing[0])
-                midway = 2 ** ((last + following + 1) / 2 / BINS_PER_DOUBLING)
+                gap = min(last, following) + 1, max(last, following)
+                midway = sum(2 ** (edge / BINS_PER_DOUBLING) for edge in gap) / 2
                 yield covered[0] * math.log2(lift), float(f"{midway:.3g}")
 
 
