@@ -10,8 +10,9 @@ own concatenation. So there the edge wins that suits the winner at its start.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from billfold.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 
 # SentencePiece scores an unknown character this much below its worst piece.
 UNKNOWN_PENALTY = 10
+STRETCH = 2**18
 REMEMBERED_PAIRS = 2**18
 LAST_CHARACTER = "\U0010ffff"
 WORD_START = -1
@@ -47,17 +49,31 @@ class Lattice:
         """The ids of each normalized word."""
         # One character lies between words, so that no position both ends one and starts another.
         offsets = offsets_of([len(word) + 1 for word in words])
-        edges = self.edges(" ".join(words) + " ", np.repeat(offsets[1:] - 1, np.diff(offsets)))
         winners: list[int | None] = [None] * offsets[-1]
         for start in offsets[:-1].tolist():
             winners[start] = WORD_START
         relax = self._relax_by_merges if self.model.algorithm == BPE else self._relax_by_scores
-        relax(zip(*(column.tolist() for column in edges), strict=True), winners)
+        relax(chain.from_iterable(self._edges(" ".join(words), offsets)), winners)
         paths = [self._path_to(end - 1, winners) for end in offsets[1:].tolist()]
         return pa.array(paths, pa.list_(pa.int32()))
 
-    def edges(self, text: str, word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and label of every occurrence within a word, by end and then longest first."""
+    def _edges(self, text: str, word_offsets: np.ndarray) -> Iterator[Iterable[tuple]]:
+        """Start, end and label of every occurrence within a word, by end and then longest first.
+
+        They come a stretch of text at a time, so that a very long word needs little memory.
+        """
+        for base in range(0, len(text), STRETCH):
+            lead = max(base - self.depth, 0)
+            starts, ends, labels = self._occurrences(text[lead : base + STRETCH])
+            starts, ends = starts + lead, ends + lead
+            positions = np.arange(lead, min(base + STRETCH, len(text)))
+            word_ends = word_offsets[np.searchsorted(word_offsets, positions, "right")] - 1
+            limits = np.minimum(word_ends, base + STRETCH)[starts - lead]
+            inside = np.flatnonzero((base < ends) & (ends <= limits))
+            order = inside[np.argsort(ends[inside] * len(text) + starts[inside])]
+            yield zip(starts[order].tolist(), ends[order].tolist(), labels[order].tolist())
+
+    def _occurrences(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
         suffixes = sliding_window_view(np.pad(codes, (0, self.depth - 1)), self.depth)
         suffixes = np.ascontiguousarray(suffixes).view(self.lowest.dtype).ravel()
@@ -68,12 +84,8 @@ class Lattice:
         starts = suffix_array[ranges(first, counts)]
         ends, labels = starts + np.repeat(self.lengths, counts), np.repeat(self.ids, counts)
         unknown = np.flatnonzero(np.bincount(starts[ends == starts + 1], minlength=len(codes)) == 0)
-        starts, ends = np.append(starts, unknown), np.append(ends, unknown + 1)
         labels = np.append(labels, len(self.model.pieces) + codes[unknown])
-
-        inside = np.flatnonzero(ends <= word_ends[starts])
-        order = inside[np.argsort(ends[inside] * len(codes) + starts[inside])]
-        return starts[order], ends[order], labels[order]
+        return np.append(starts, unknown), np.append(ends, unknown + 1), labels
 
     def _relax_by_scores(self, edges, winners: list) -> None:
         scores, unknown = self.model.scores, min(self.score_of.values()) - UNKNOWN_PENALTY

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from billfold.llm import queries
+from billfold.llm import piece_lattice, queries
 from billfold.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from billfold.llm.pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from tests.helpers import rows
@@ -70,6 +70,13 @@ def test_hand_made_models_of_both_kinds_segment_as_in_the_library(algorithm, sco
     assert PieceEncoder(model).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_words_longer_than_a_stretch_are_segmented_whole(content, library, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "STRETCH", 50)
+    texts = ["internationalization" * 20, " " * 333 + "x", "a" * 201]
+    ids = PieceEncoder(content).encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode(text) for text in texts]
+
+
 def test_a_model_with_user_defined_pieces_is_refused():
     with pytest.raises(ValueError, match="plain"):
         PieceModel.parse(hand_made_model(BPE, {"<sep>": 0}, piece_type=4))
