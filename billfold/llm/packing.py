@@ -54,6 +54,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces are not 1 to {capacity} tokens long")
     slots = _slots(pieces.sparkSession, plan_sequences(counts, capacity))
 
+    # Each pattern uses up a length or splits an earlier one, so the capacity bounds the slots.
     ranked, rank = _ranked_by_length(pieces), F.col("rank")
     in_slot = (rank >= slots["first_rank"]) & (rank < slots["end_rank"])
     placed = ranked.join(F.broadcast(slots), (ranked["length"] == slots["length"]) & in_slot)

@@ -5,13 +5,18 @@
    what is left, front-coded, to buckets that hold whole families.
 3. Each bucket merges its runs by loser trees (see `string_merge`), and reads the remaining repeats
    off the common prefixes that the merge yields.
+4. Dealing a run to very many buckets would leave no runs worth the name. So beyond `fan_out`
+   buckets the exchange has several levels, each of which merges and deals out more finely.
 
 A family too large for a bucket is broken up: its windows are sent as suffixes of their own, by a
 hash of the whole window. A run holds each of them once, however often its documents repeat it.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,7 @@ from billfold.llm.arrays import (
     by_text_size,
     flat_bytes,
     flat_lists,
+    mix,
     offsets_of,
     owners,
     regrouped,
@@ -40,19 +46,25 @@ CENSUS_ROWS = 2**20
 # Bounds the broadcast list of broken-up families to 32 MB: each holds over this share of all.
 MAX_HOT_FAMILIES = 2**22
 
-SPANS = "doc_id long, start long, end long"
 # A message to a bucket is a run of suffixes or a span that is already known to be repeated.
-MESSAGES = f"bucket int, run binary, {SPANS}"
+MESSAGES = "bucket int, run binary, doc_id long, start long, end long"
+
+
+class Level(NamedTuple):
+    """An exchange that parts the routing keys into `groups`, each shared by `mergers` buckets."""
+
+    groups: int
+    mergers: int
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 100, run_rows: int = 2**17
+    docs: DataFrame, min_bytes: int = 100, run_rows: int = 2**17, fan_out: int = 1024
 ) -> DataFrame:
     """Remove every byte covered by a string of `min_bytes` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or before it in the same one. Matches may
-    overlap but never cross documents. `run_rows` is about how many suffixes a task holds at once;
-    it does not change the result.
+    overlap but never cross documents. `run_rows` is about how many suffixes a task holds at once,
+    and `fan_out` into how many parts it may cut them. Neither changes the result.
 
     Returns `doc_id`, `n_bytes`, `spans` (the maximal removed byte ranges), `kept` (the remaining
     bytes) and `text` (those as a string, with U+FFFD where a cut splits a character). Null texts
@@ -65,26 +77,33 @@ def remove_repeated_passages(
     shared = materialize(_shared_anchors(docs, layout))
     hot_families, n_suffixes = _hot_families(shared, layout, run_rows)
     hot = docs.sparkSession.sparkContext.broadcast(hot_families)
-    n_buckets = max(shuffle_partitions(docs), n_suffixes // run_rows + 1)
+    n_tasks = shuffle_partitions(docs)
+    levels = _levels(max(n_tasks, n_suffixes // run_rows + 1), fan_out)
 
     def send_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _send_runs(_wanted_rows(batches, layout), layout, hot.value, n_buckets, run_rows)
+        return _send_runs(_wanted_rows(batches, layout), layout, hot.value, levels[0], run_rows)
 
     wanted = shared.groupBy("doc_id").agg(F.collect_list("at").alias("wanted"))
-    spans = (
-        _in_fixed_order(docs.join(wanted, "doc_id"))
-        .mapInArrow(send_runs, MESSAGES)
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(partial(_merge_bucket, layout), SPANS)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
+    messages = _in_fixed_order(docs.join(wanted, "doc_id")).mapInArrow(send_runs, MESSAGES)
+    for onward in [*levels[1:], None]:
+        delivered = messages.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
+        messages = delivered.mapInArrow(partial(_merge_buckets, layout, onward), MESSAGES)
+    spans = messages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = docs.join(spans, "doc_id", "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def _levels(n_buckets: int, fan_out: int) -> list[Level]:
+    """The fewest levels that reach `n_buckets` groups. Each level's groups split the last one's."""
+    if fan_out < 2:
+        raise ValueError("A run must be dealt to at least two buckets")
+    depth = next(depth for depth in count(1) if fan_out**depth >= n_buckets)
+    width = math.ceil(n_buckets ** (1 / depth))
+    return [Level(width**level, width ** (depth - level)) for level in range(1, depth + 1)]
+
+
 def _in_fixed_order(docs: DataFrame) -> DataFrame:
     """What a task sends depends on which rows meet in it, and a rerun must send just the same."""
     return docs.sortWithinPartitions("doc_id")
@@ -149,20 +168,20 @@ def _wanted_rows(batches: Iterable[pa.RecordBatch], layout: SuffixLayout) -> Ite
 
 
 def _send_runs(
-    suffixes: Iterable[np.ndarray], layout: SuffixLayout, hot: np.ndarray, n_buckets: int, size: int
+    suffixes: Iterable[np.ndarray], layout: SuffixLayout, hot: np.ndarray, level: Level, size: int
 ) -> Iterator[pa.RecordBatch]:
     step = max(size // (layout.reach + 1), 1)
     for rows in regrouped(suffixes, size):
         spans, rows = _settle(rows, layout)
         family = layout.families(rows)
         is_hot = np.searchsorted(hot, family, "right") > np.searchsorted(hot, family)
-        yield from _messages(spans, rows[~is_hot], family[~is_hot], n_buckets)
+        yield from (_span_messages(spans), _run_messages(rows[~is_hot], layout, level))
 
         crowded = rows[is_hot]
         parts = (crowded[at : at + step] for at in range(0, len(crowded), step))
         for windows in regrouped(map(layout.one_row_per_window, parts), size):
             spans, windows = _settle(windows, layout)
-            yield from _messages(spans, windows, hash_rows(windows[:, : layout.window]), n_buckets)
+            yield from (_span_messages(spans), _run_messages(windows, layout, level))
 
 
 def _settle(rows: np.ndarray, layout: SuffixLayout) -> tuple[Spans, np.ndarray]:
@@ -173,29 +192,50 @@ def _settle(rows: np.ndarray, layout: SuffixLayout) -> tuple[Spans, np.ndarray]:
     return spans, rows[~spent]
 
 
-def _messages(spans: Spans, rows: np.ndarray, keys: np.ndarray, n_buckets: int):
-    """Deal out the spans evenly, and the sorted rows as one run for each bucket of `keys`."""
+def _merge_buckets(
+    layout: SuffixLayout, onward: Level | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass the spans on, and merge the runs of one bucket after another."""
 
-    def message(buckets, runs, *span_columns) -> pa.RecordBatch:
-        columns = [buckets.astype(np.int32), runs, *span_columns]
-        return pa.record_batch(columns, ["bucket", "run", "doc_id", "start", "end"])
+    def merged(runs: list[bytes]) -> Iterator[pa.RecordBatch]:
+        if runs:
+            rows, lcp = merge_runs(*front_decode(runs, layout.record.itemsize))
+            spans, spent = layout.repeats(rows, lcp)
+            yield _span_messages(spans)
+            if onward:
+                yield _run_messages(rows[~spent], layout, onward)
 
-    yield message(spans.doc % n_buckets, pa.nulls(len(spans.doc), pa.binary()), *spans)
-    order = np.argsort(keys % n_buckets, kind="stable")
-    buckets = keys[order] % n_buckets
-    first = run_starts(buckets)
+    current, runs = None, []
+    for batch in batches:
+        yield batch.filter(batch["run"].is_null())
+        for message in batch.select(["bucket", "run"]).drop_null().to_pylist():
+            if message["bucket"] != current:
+                yield from merged(runs)
+                current, runs = message["bucket"], []
+            runs.append(message["run"])
+    yield from merged(runs)
+
+
+def _span_messages(spans: Spans) -> pa.RecordBatch:
+    """Any bucket will do for a span, so they are spread evenly."""
+    anywhere = mix(spans.doc.view(np.uint64)) >> 33
+    return _messages(anywhere, pa.nulls(len(anywhere), pa.binary()), *spans)
+
+
+def _run_messages(rows: np.ndarray, layout: SuffixLayout, level: Level) -> pa.RecordBatch:
+    """Deal sorted rows out as one front-coded run for each group of routing keys."""
+    group = layout.routing_keys(rows) % level.groups
+    merger = hash_rows(rows[:1]).sum() % level.mergers
+    order = np.argsort(group, kind="stable")
+    first = run_starts(group[order])
     runs = pa.array([front_code(rows[part]) for part in np.split(order, first)[1:]], pa.binary())
-    yield message(buckets[first], runs, *[pa.nulls(len(runs), pa.int64())] * 3)
+    no_spans = [pa.nulls(len(runs), pa.int64())] * 3
+    return _messages(merger * level.groups + group[order[first]], runs, *no_spans)
 
 
-def _merge_bucket(layout: SuffixLayout, batches: Iterable[pa.RecordBatch]):
-    runs = []
-    for batch in batches:
-        runs += batch["run"].drop_null().to_pylist()
-        yield batch.select(["doc_id", "start", "end"]).drop_null()
-    if runs:
-        spans, _ = layout.repeats(*merge_runs(*front_decode(runs, layout.record.itemsize)))
-        yield pa.record_batch(list(spans), ["doc_id", "start", "end"])
+def _messages(buckets: np.ndarray, *columns) -> pa.RecordBatch:
+    names = ["bucket", "run", "doc_id", "start", "end"]
+    return pa.record_batch([buckets.astype(np.int32), *columns], names)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,6 +63,7 @@ class SuffixLayout:
                 ("at", "<i4"),
                 ("near", "<i2"),
                 ("far", "<i2"),
+                ("is_window", "?"),
             ]
         )
 
@@ -99,6 +100,12 @@ class SuffixLayout:
     def families(self, rows: np.ndarray) -> np.ndarray:
         return hash_rows(rows[:, : self.anchor])
 
+    def routing_keys(self, rows: np.ndarray) -> np.ndarray:
+        """A hash on which all suffixes agree that can have a window in common."""
+        keys, is_window = self.families(rows), self._as_records(rows)["is_window"]
+        keys[is_window] = hash_rows(rows[is_window, : self.window])
+        return keys
+
     def rows(self, data: np.ndarray, anchors: Anchors, doc: np.ndarray, at: np.ndarray):
         """The rows of some anchors, which are at `at` in the documents `doc`.
 
@@ -122,6 +129,7 @@ class SuffixLayout:
         records = np.zeros(len(source), self.record)
         records["suffix"] = sliding_window_view(around, self.window, 1)[source, self.reach - back]
         records["doc"], records["at"] = anchored["doc"][source], anchored["at"][source] - back
+        records["is_window"] = True
         return self._as_rows(records)
 
     def repeats(self, rows: np.ndarray, lcp: np.ndarray) -> tuple[Spans, np.ndarray]:

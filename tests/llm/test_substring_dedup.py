@@ -85,8 +85,10 @@ def test_the_shortest_repeat_counts_and_none_crosses_documents(spark):
     assert {doc_id: spans for doc_id, (spans, _) in found.items() if spans} == {3: [(1, 101)]}
 
 
-@pytest.mark.parametrize(("window", "run_rows"), [(100, 2**17), (100, 200), (16, 200)])
-def test_tangled_passages_and_broken_up_families_give_exact_results(spark, window, run_rows):
+@pytest.mark.parametrize(
+    ("window", "run_rows", "fan_out"), [(100, 2**17, 2), (100, 200, 1024), (16, 200, 3)]
+)
+def test_broken_up_families_and_several_levels_change_nothing(spark, window, run_rows, fan_out):
     chance, source = random.Random(window), prose(5, window // 2)
 
     def scrap() -> str:
@@ -94,7 +96,7 @@ def test_tangled_passages_and_broken_up_families_give_exact_results(spark, windo
         return source[start : start + chance.randrange(2 * window)] + chance.choice(["", "x", "é"])
 
     corpus = [(doc_id, scrap() + scrap() + scrap()) for doc_id in chance.sample(range(999), 110)]
-    found = remove_repeated_passages(documents(spark, corpus), window, run_rows)
+    found = remove_repeated_passages(documents(spark, corpus), window, run_rows, fan_out)
     assert outcome(found) == brute_force(standing(corpus), window)
 
 
