@@ -18,19 +18,14 @@ class VectorStore(BucketedTable):
         filled = self._filled_version()
         return filled and _model_in_files(self.spark, filled)
 
-    def read(self, partitions="true") -> DataFrame:
-        return with_model(super().read(partitions), self.model())
-
     def append(self, rows: DataFrame, label: str = "") -> None:
         super().append(self._of_own_model(rows), label)
 
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, label: str = "") -> None:
         super().upsert(self._of_own_model(rows), deletes, label)
 
-    def _commit(self, numbers: str, kind: str, rows: DataFrame, label: str) -> None:
-        # Layers that are folded together were read by the declared schema, which names no model.
-        is_fold = "-" in numbers
-        super()._commit(numbers, kind, with_model(rows, self.model()) if is_fold else rows, label)
+    def _combine(self, *arguments) -> DataFrame:
+        return with_model(super()._combine(*arguments), self.model())
 
     def _filled_version(self) -> str | None:
         paths = (version.path for version in reversed(self.versions()))
