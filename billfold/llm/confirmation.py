@@ -3,27 +3,29 @@
 Groups from different trees mostly overlap, so they are first gathered into cells around a central
 document, the hub, and each text travels about once. A cell is dealt into blocks of bounded size.
 Each block is compared exhaustively together with the hub, and only a spanning forest of its links
-is kept. Two documents that both reach the hub need no comparing. The strays that do not reach it
-visit all other blocks of their cell, so no link that would change a component is lost.
+is kept. Two documents that both reach the hub need no comparing. The others meet all their
+possible partners afterwards (see `strays`), so no link that would change a component is lost.
 """
 
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.llm.components import local_components
 from billfold.llm.groups import with_group_totals, with_texts
+from billfold.llm.strays import cheapest_meetings, seating, whole_cells
 from billfold.llm.words import shingle_sets
 from billfold.workspace import materialize
 
 # A document takes one seat in a block for every so many shingles.
 SHINGLES_PER_SEAT = 1024
 HUB_STEPS = 2
+# With at most this many blocks, visiting them all is cheaper than finding out which are needed.
+FEW_BLOCKS = 8
 MATRIX_CELLS = 2**22
 
 
@@ -31,16 +33,24 @@ def confirmed_links(
     groups: DataFrame, docs: DataFrame, shingle_words: int, threshold: float, block_size: int
 ) -> DataFrame:
     """Links (`doc_id`, `other`) that connect every pair of a group that reaches the threshold."""
-    compare = partial(_compare_blocks, docs, shingle_words, threshold)
-    members = materialize(_in_blocks(materialize(_cells(groups)), "block", block_size))
-    hubs = members.select("cell", "block", F.col("cell").alias("doc_id")).distinct()
-    seated = members.select(*hubs.columns).union(hubs).withColumn("party", F.lit(0))
-    links = materialize(compare(seated))
+    least = Fraction(threshold).limit_denominator(10**6)
 
-    divided = members.where(F.col("n_blocks") > 1)
-    if not divided.isEmpty():
-        strays = divided.join(links.where(~F.col("reaches_hub")), ["cell", "doc_id"], "left_semi")
-        links = links.union(compare(_visits(divided, materialize(strays), block_size)))
+    def compare(seated: DataFrame) -> DataFrame:
+        return _compare_blocks(with_texts(materialize(seated), docs), shingle_words, least)
+
+    members = materialize(_in_blocks(materialize(_cells(groups)), block_size))
+    links = materialize(compare(_with_hubs(members)))
+    most_blocks = members.agg(F.max("n_blocks")).first()[0] or 0
+    if most_blocks > 1:
+        reached = links.select("cell", "doc_id", (~F.col("reaches_hub")).alias("is_stray"))
+        divided = members.where(F.col("n_blocks") > 1).join(reached, ["cell", "doc_id"])
+        is_large = F.col("n_blocks") > FEW_BLOCKS
+        meetings = whole_cells(divided.where(~is_large))
+        if most_blocks > FEW_BLOCKS:
+            blocks = with_texts(materialize(_with_hubs(members.where(is_large))), docs)
+            described = divided.join(_deviations(blocks, shingle_words, least), ["cell", "doc_id"])
+            meetings = meetings.union(cheapest_meetings(materialize(described)))
+        links = links.union(compare(seating(materialize(meetings), block_size)))
     return links.select("doc_id", "other")
 
 
@@ -57,32 +67,39 @@ def _cells(groups: DataFrame) -> DataFrame:
     return cells.where(F.col("doc_id") != F.col("cell")).distinct()
 
 
-def _in_blocks(members: DataFrame, name: str, block_size: int) -> DataFrame:
-    """Deal each cell's members into `n_blocks` parts, numbered in the column `name`."""
+def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Deal each cell's members into `n_blocks` blocks."""
     sized = with_group_totals(members, ["cell"], "doc_id", all_seats=(F.sum, "seats"))
-    n_blocks = F.ceil(F.col("all_seats") / block_size)
-    return sized.withColumns({"n_blocks": n_blocks, name: F.pmod(F.xxhash64("doc_id"), n_blocks)})
+    counted = sized.withColumn("n_blocks", F.ceil(F.col("all_seats") / block_size))
+    return counted.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
 
 
-def _visits(members: DataFrame, strays: DataFrame, block_size: int) -> DataFrame:
-    """Seat each party of a cell's strays with each block of that cell."""
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """Seat each block with its cell's hub."""
+    hubs = members.select("cell", "block", F.col("cell").alias("doc_id")).distinct()
+    return members.select(*hubs.columns).union(hubs).withColumn("party", F.lit(0))
 
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    strays = strays.select("cell", "doc_id", "seats", F.col("n_blocks").alias("n_hosts"))
-    visitors = materialize(_in_blocks(strays, "party", block_size))
-    parties = materialize(visitors.select("cell", F.col("n_blocks").alias("n_parties")).distinct())
-    hosts = members.join(parties, "cell").withColumn("party", each_of("n_parties"))
-    columns = ["cell", "block", "doc_id", "party"]
-    return visitors.withColumn("block", each_of("n_hosts")).select(columns).union(hosts[columns])
+def _deviations(blocks: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+    """What each document adds to the hub, and how large a partner can be that shares none of it."""
 
+    def describe(block: pa.Table) -> pa.Table:
+        sets = shingle_sets(block["text"].combine_chunks(), shingle_words)
+        hub = sets[block["doc_id"].index(block["cell"][0]).as_py()]
+        added = [np.setdiff1d(one, hub, assume_unique=True).view(np.int64) for one in sets]
+        size = np.array([len(one) for one in sets])
+        in_hub = size - [len(one) for one in added]
+        partner_size = in_hub * least.denominator // least.numerator + in_hub - size
+        columns = [block["cell"], block["doc_id"], size, partner_size, pa.array(added)]
+        return pa.table(columns, ["cell", "doc_id", "size", "partner_size", "added"])
 
-def _compare_blocks(
-    docs: DataFrame, shingle_words: int, threshold: float, seated: DataFrame
-) -> DataFrame:
+    return blocks.groupBy("cell", "block").applyInArrow(
+        describe, "cell long, doc_id long, size long, partner_size long, added array<long>"
+    )
+
+
+def _compare_blocks(blocks: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """Link each seated document to the smallest id that it reaches within its block."""
-    least = Fraction(threshold).limit_denominator(10**6)
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
@@ -94,10 +111,8 @@ def _compare_blocks(
         columns = [block["cell"], doc_ids, doc_ids[leader], reaches_hub]
         return pa.table(columns, ["cell", "doc_id", "other", "reaches_hub"])
 
-    return (
-        with_texts(materialize(seated), docs)
-        .groupBy("cell", "block", "party")
-        .applyInArrow(compare, "cell long, doc_id long, other long, reaches_hub boolean")
+    return blocks.groupBy("cell", "block", "party").applyInArrow(
+        compare, "cell long, doc_id long, other long, reaches_hub boolean"
     )
 
 

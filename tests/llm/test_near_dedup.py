@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from billfold.llm import queries
+from billfold.llm import confirmation, queries, strays
 from billfold.llm.chosen_path import Forest
 from billfold.llm.components import connected_components
 from billfold.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -56,6 +56,24 @@ def test_a_crowd_that_spans_many_blocks_loses_no_link(spark):
     assert rows(found) == brute_force(standing(corpus), 85)
 
 
+def test_the_strays_of_a_large_crowd_meet_only_possible_partners(spark, monkeypatch):
+    original = counted(0, 0, 150)
+    texts = [original, *(edited(original, 1 + seed % 3, seed) for seed in range(300))]
+    # These reach the others only through a shared edit, and only through a shorter text.
+    texts += [edited(text, 2, 1000 + n) for n, text in enumerate(texts[:30])]
+    texts += [counted(0, 0, stop) for stop in (135, 125)]
+    corpus, n_seated = list(enumerate(reversed(texts))), []
+
+    def counted_seating(meetings, block_size):
+        n_seated.append(strays.seating(meetings, block_size).count())
+        return strays.seating(meetings, block_size)
+
+    monkeypatch.setattr(confirmation, "seating", counted_seating)
+    found = near_duplicates(documents(spark, corpus), 0.85, block_size=8)
+    assert rows(found) == brute_force(standing(corpus), 85)
+    assert 0 < sum(n_seated) < 2 * len(corpus)
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert rows(near_duplicates(odd_docs)) == brute_force(standing(ODD_ROWS), 80)
     assert drop_near_duplicates(no_docs).count() == 0
