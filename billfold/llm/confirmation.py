@@ -47,8 +47,8 @@ def confirmed_links(
         is_large = F.col("n_blocks") > FEW_BLOCKS
         meetings = whole_cells(divided.where(~is_large))
         if most_blocks > FEW_BLOCKS:
-            blocks = with_texts(materialize(_with_hubs(members.where(is_large))), docs)
-            described = divided.join(_deviations(blocks, shingle_words, least), ["cell", "doc_id"])
+            deviations = _deviations(members.where(is_large), docs, shingle_words, least)
+            described = divided.join(deviations, ["cell", "doc_id"])
             meetings = meetings.union(cheapest_meetings(materialize(described)))
         links = links.union(compare(seating(materialize(meetings), block_size)))
     return links.select("doc_id", "other")
@@ -80,20 +80,34 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     return members.select(*hubs.columns).union(hubs).withColumn("party", F.lit(0))
 
 
-def _deviations(blocks: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
-    """What each document adds to the hub, and how large a partner can be that shares none of it."""
+def _deviations(members: DataFrame, docs: DataFrame, n_words: int, least: Fraction) -> DataFrame:
+    """What each member adds to its cell's core, and how large a partner without that can be.
 
-    def describe(block: pa.Table) -> pa.Table:
-        sets = shingle_sets(block["text"].combine_chunks(), shingle_words)
-        hub = sets[block["doc_id"].index(block["cell"][0]).as_py()]
-        added = [np.setdiff1d(one, hub, assume_unique=True).view(np.int64) for one in sets]
+    The core is what most documents of the first block hold. Any set would give the same links.
+    """
+
+    def sets_of(block: pa.Table) -> list[np.ndarray]:
+        return [one.view(np.int64) for one in shingle_sets(block["text"].combine_chunks(), n_words)]
+
+    def majority(block: pa.Table) -> pa.Table:
+        shingles, holders = np.unique(np.concatenate(sets_of(block)), return_counts=True)
+        return pa.table({"cell": block["cell"][:1], "core": [shingles[2 * holders > len(block)]]})
+
+    def describe(block: pa.Table, of_cell: pa.Table) -> pa.Table:
+        sets, core = sets_of(block), of_cell["core"].combine_chunks().flatten().to_numpy()
+        added = [np.setdiff1d(one, core, assume_unique=True) for one in sets]
         size = np.array([len(one) for one in sets])
-        in_hub = size - [len(one) for one in added]
-        partner_size = in_hub * least.denominator // least.numerator + in_hub - size
+        in_core = size - [len(one) for one in added]
+        partner_size = in_core * least.denominator // least.numerator + in_core - size
         columns = [block["cell"], block["doc_id"], size, partner_size, pa.array(added)]
         return pa.table(columns, ["cell", "doc_id", "size", "partner_size", "added"])
 
-    return blocks.groupBy("cell", "block").applyInArrow(
+    keys = ["cell", "block"]
+    first_blocks = with_texts(members.where(F.col("block") == 0), docs).groupBy("cell")
+    cores = first_blocks.applyInArrow(majority, "cell long, core array<long>")
+    cores = materialize(members.select(keys).distinct().join(cores, "cell", "left"))
+    blocks = with_texts(members, docs).groupBy(keys).cogroup(cores.groupBy(keys))
+    return blocks.applyInArrow(
         describe, "cell long, doc_id long, size long, partner_size long, added array<long>"
     )
 

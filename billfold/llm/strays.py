@@ -3,9 +3,9 @@
 A meeting is rows of (`cell`, `doc_id`, `seats`, `hosts`, `visits`): each document that visits is
 compared with each that hosts. The whole cell is always a sufficient meeting, but a quadratic one.
 
-A large cell can do with much less. Two documents either share a shingle that the hub lacks, and
-then they meet among that shingle's holders. Or all they share is in the hub, and then a stray's
-partner can have at most `partner_size` shingles, which is fewer than the hub has.
+A large cell can do with much less. Two documents either share a shingle outside the cell's common
+core, and then they meet among that shingle's holders. Or all they share is in the core, and then a
+stray's partner can have at most `partner_size` shingles, which few members are short enough for.
 """
 
 from pyspark.sql import Column, DataFrame
