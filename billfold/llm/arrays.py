@@ -90,6 +90,8 @@ def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[
     for batch in batches:
         for rows in portions(batch["text"], max_bytes):
             yield batch[rows]
+            # Arrow's allocator would otherwise keep the freed memory, even in an idle worker.
+            pa.default_memory_pool().release_unused()
 
 
 def regrouped(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:

@@ -17,7 +17,7 @@ from billfold.llm.arrays import binary_column, by_text_size, flat_bytes, offsets
 from billfold.workers import ship_code
 
 TEXT_BYTES = 2**22
-NEW_WORD_BYTES = 2**17
+NEW_WORD_BYTES = 2**16
 CACHE_BYTES = 2**26
 
 # The last byte but one of every white space character beyond ASCII is among these in UTF-8.
