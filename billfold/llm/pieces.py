@@ -21,19 +21,23 @@ from billfold.llm.tokenizing import TEXT_BYTES, WordCache, per_worker
 DECODED_ROWS = 256
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, decode_again: bool = False) -> DataFrame:
     """`doc_id` and the `ids` of each row's whole text, by a unigram or BPE model.
 
-    Rows are encoded one by one, so repeated rows and rows without an id all come back. Null and
-    empty texts have no ids, other columns are ignored, and an empty table gives no rows.
+    `decode_again` adds the `text` that the ids spell, as `decode_pieces` would but in the same
+    worker. Rows are encoded one by one, so repeated rows and rows without an id all come back. Null
+    and empty texts have no ids, other columns are ignored, and an empty table gives no rows.
     """
     encoder = per_worker(docs.sparkSession, PieceEncoder, model_file)
+    decoder = per_worker(docs.sparkSession, PieceDecoder, model_file) if decode_again else None
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, TEXT_BYTES):
-            yield batch.select(["doc_id"]).append_column("ids", encoder().encode(batch["text"]))
+            rows = batch.select(["doc_id"]).append_column("ids", encoder().encode(batch["text"]))
+            yield from _with_text(rows, decoder()) if decoder else [rows]
 
-    return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>")
+    columns = "doc_id long, ids array<int>" + (", text string" if decode_again else "")
+    return id_and_text(docs).mapInArrow(encode, columns)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -46,9 +50,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), DECODED_ROWS):
-                rows = batch[start : start + DECODED_ROWS]
-                yield rows.append_column("text", decoder().decode(rows["ids"]))
+            yield from _with_text(batch, decoder())
 
     encoded = encoded.drop("text")
     return encoded.mapInArrow(decode, f"{encoded.schema.toDDL()}, text string")
@@ -97,6 +99,12 @@ class PieceDecoder:
         return pa.array(texts, pa.string())
 
 
+def _with_text(batch: pa.RecordBatch, decoder: PieceDecoder) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(batch), DECODED_ROWS):
+        rows = batch[start : start + DECODED_ROWS]
+        yield rows.append_column("text", decoder.decode(rows["ids"]))
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

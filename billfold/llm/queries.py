@@ -11,7 +11,7 @@ from billfold.llm.exact_dedup import content_digest, exact_duplicates
 from billfold.llm.near_dedup import near_duplicates
 from billfold.llm.packing import cut_pieces, pack_pieces
 from billfold.llm.page_archive import archive_pages, list_archived_pages
-from billfold.llm.pieces import decode_pieces, encode_pieces
+from billfold.llm.pieces import encode_pieces
 from billfold.llm.pii import find_personal_data, format_spans
 from billfold.llm.pii_candidates import BASE_KINDS
 from billfold.llm.quality_classifier import QualityModel, score_quality, train_quality_model
@@ -80,7 +80,7 @@ def piece_round_trip(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and a digest of the text that they decode to."""
     model = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
-    return decode_pieces(encode_pieces(_documents(spark, data_dir), model), model).select(
+    return encode_pieces(_documents(spark, data_dir), model, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
