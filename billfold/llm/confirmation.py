@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from billfold.llm.components import local_components
 from billfold.llm.groups import with_group_totals, with_texts
-from billfold.llm.strays import cheapest_meetings, seating, whole_cells
+from billfold.llm.strays import cheapest_meetings, seating, whole_cells, with_roles
 from billfold.llm.words import shingle_sets
 from billfold.workspace import materialize
 
@@ -39,19 +39,22 @@ def confirmed_links(
         return _compare_blocks(with_texts(materialize(seated), docs), shingle_words, least)
 
     members = materialize(_in_blocks(materialize(_cells(groups)), block_size))
-    links = materialize(compare(_with_hubs(members)))
+    compared = materialize(compare(_with_hubs(members)))
+    links = compared.select("doc_id", "other")
     most_blocks = members.agg(F.max("n_blocks")).first()[0] or 0
-    if most_blocks > 1:
-        reached = links.select("cell", "doc_id", (~F.col("reaches_hub")).alias("is_stray"))
-        divided = members.where(F.col("n_blocks") > 1).join(reached, ["cell", "doc_id"])
-        is_large = F.col("n_blocks") > FEW_BLOCKS
-        meetings = whole_cells(divided.where(~is_large))
-        if most_blocks > FEW_BLOCKS:
-            deviations = _deviations(members.where(is_large), docs, shingle_words, least)
-            described = divided.join(deviations, ["cell", "doc_id"])
-            meetings = meetings.union(cheapest_meetings(materialize(described)))
-        links = links.union(compare(seating(materialize(meetings), block_size)))
-    return links.select("doc_id", "other")
+    if most_blocks <= 1:
+        return links
+
+    label = F.when(F.col("reaches_hub"), F.col("cell")).otherwise(F.col("other"))
+    labels = compared.select("cell", "doc_id", label.alias("label"))
+    divided = materialize(members.where(F.col("n_blocks") > 1).join(labels, ["cell", "doc_id"]))
+    is_large = F.col("n_blocks") > FEW_BLOCKS
+    meetings = whole_cells(divided.where(~is_large))
+    if most_blocks > FEW_BLOCKS:
+        described = materialize(with_roles(divided.where(is_large), docs, shingle_words, least))
+        links = links.union(described.where("label != crowd").select("label", "crowd"))
+        meetings = meetings.union(cheapest_meetings(described))
+    return links.union(compare(seating(materialize(meetings), block_size)).select(links.columns))
 
 
 def _cells(groups: DataFrame) -> DataFrame:
@@ -80,38 +83,6 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     return members.select(*hubs.columns).union(hubs).withColumn("party", F.lit(0))
 
 
-def _deviations(members: DataFrame, docs: DataFrame, n_words: int, least: Fraction) -> DataFrame:
-    """What each member adds to its cell's core, and how large a partner without that can be.
-
-    The core is what most documents of the first block hold. Any set would give the same links.
-    """
-
-    def sets_of(block: pa.Table) -> list[np.ndarray]:
-        return [one.view(np.int64) for one in shingle_sets(block["text"].combine_chunks(), n_words)]
-
-    def majority(block: pa.Table) -> pa.Table:
-        shingles, holders = np.unique(np.concatenate(sets_of(block)), return_counts=True)
-        return pa.table({"cell": block["cell"][:1], "core": [shingles[2 * holders > len(block)]]})
-
-    def describe(block: pa.Table, of_cell: pa.Table) -> pa.Table:
-        sets, core = sets_of(block), of_cell["core"].combine_chunks().flatten().to_numpy()
-        added = [np.setdiff1d(one, core, assume_unique=True) for one in sets]
-        size = np.array([len(one) for one in sets])
-        in_core = size - [len(one) for one in added]
-        partner_size = in_core * least.denominator // least.numerator + in_core - size
-        columns = [block["cell"], block["doc_id"], size, partner_size, pa.array(added)]
-        return pa.table(columns, ["cell", "doc_id", "size", "partner_size", "added"])
-
-    keys = ["cell", "block"]
-    first_blocks = with_texts(members.where(F.col("block") == 0), docs).groupBy("cell")
-    cores = first_blocks.applyInArrow(majority, "cell long, core array<long>")
-    cores = materialize(members.select(keys).distinct().join(cores, "cell", "left"))
-    blocks = with_texts(members, docs).groupBy(keys).cogroup(cores.groupBy(keys))
-    return blocks.applyInArrow(
-        describe, "cell long, doc_id long, size long, partner_size long, added array<long>"
-    )
-
-
 def _compare_blocks(blocks: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """Link each seated document to the smallest id that it reaches within its block."""
 

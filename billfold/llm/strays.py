@@ -2,16 +2,19 @@
 
 A meeting is rows of (`cell`, `doc_id`, `seats`, `hosts`, `visits`): each document that visits is
 compared with each that hosts. The whole cell is always a sufficient meeting, but a quadratic one.
-
-A large cell can do with much less. Two documents either share a shingle outside the cell's common
-core, and then they meet among that shingle's holders. Or all they share is in the core, and then a
-stray's partner can have at most `partner_size` shingles, which few members are short enough for.
+A large cell can do with the much smaller meetings that its `cores` give.
 """
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.llm.groups import with_group_totals
+from billfold.llm.cores import Block, Core
+from billfold.llm.groups import with_group_totals, with_texts
+from billfold.llm.words import shingle_sets
 from billfold.workspace import materialize
 
 MEETING = ("cell", "doc_id", "seats", "hosts", "visits")
@@ -20,19 +23,66 @@ TRAVEL_COST = 256
 
 
 def whole_cells(members: DataFrame) -> DataFrame:
-    """One meeting for each cell, in which those members visit that have `is_stray`."""
-    return members.withColumns({"hosts": F.lit(True), "visits": F.col("is_stray")}).select(*MEETING)
+    """One meeting for each cell, in which those members visit whose `label` is not its hub."""
+    is_stray = F.col("label") != F.col("cell")
+    return members.withColumns({"hosts": F.lit(True), "visits": is_stray}).select(*MEETING)
 
 
-def cheapest_meetings(members: DataFrame) -> DataFrame:
-    """For each cell, meetings by added shingle and by size, or the whole cell if that is cheaper.
+def with_roles(members: DataFrame, docs: DataFrame, n_words: int, least: Fraction) -> DataFrame:
+    """The stored `members` with their `roles`, and the `crowd` that they reach, if any.
 
-    The stored `members` also have their `size`, their `partner_size` and the shingles `added`.
+    The cores of a cell are found in its first block, and then sent to all its blocks.
     """
+
+    def block_of(rows: pa.Table) -> Block:
+        sets = [one.view(np.int64) for one in shingle_sets(rows["text"].combine_chunks(), n_words)]
+        return Block(sets, rows["label"].to_numpy(), least)
+
+    def find_cores(rows: pa.Table) -> pa.Table:
+        block, cell = block_of(rows), rows["cell"][0].as_py()
+        found = enumerate(block.find_cores(block.labels != cell))
+        return pa.Table.from_pylist([{"cell": cell, "number": n, **c._asdict()} for n, c in found])
+
+    def describe(rows: pa.Table, of_cell: pa.Table) -> pa.Table:
+        found = of_cell.sort_by("number").select(Core._fields)
+        no_core = Core(np.zeros(0, np.int64), np.zeros(0, np.int64), rows["cell"][0].as_py())
+        cores = list(map(Core, *(column.to_numpy() for column in found.columns))) or [no_core]
+        block = block_of(rows)
+        crowds = block.crowds(cores)
+        row, *fields = block.roles(cores, crowds)
+        offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
+        roles = pa.StructArray.from_arrays(fields, ["key", "hosts", "visits"])
+        is_stray = ~np.isin(crowds, [core.crowd for core in cores])
+        return (
+            rows.select(["cell", "doc_id", "seats", "label"])
+            .append_column("crowd", pa.array(crowds, mask=is_stray))
+            .append_column("roles", pa.ListArray.from_arrays(offsets, roles))
+        )
+
+    keys = ["cell", "block"]
+    first_blocks = with_texts(members.where(F.col("block") == 0), docs).groupBy("cell")
+    of_cells = first_blocks.applyInArrow(
+        find_cores, "cell long, number long, shingles array<long>, hub array<long>, crowd long"
+    )
+    of_blocks = materialize(members.select(keys).distinct().join(of_cells, "cell"))
+    blocks = with_texts(members, docs).groupBy(keys).cogroup(of_blocks.groupBy(keys))
+    return blocks.applyInArrow(
+        describe,
+        "cell long, doc_id long, seats long, label long, crowd long,"
+        " roles array<struct<key:long,hosts:boolean,visits:boolean>>",
+    )
+
+
+def cheapest_meetings(members: DataFrame) -> DataFrame:
+    """For each cell, the meetings of its stored members' `roles`, or the whole cell if cheaper."""
     narrow = _narrow_meetings(members).withColumn("is_narrow", F.lit(True))
     whole = whole_cells(members).withColumns({"meeting": F.col("cell"), "is_narrow": F.lit(False)})
-    whole = with_group_totals(whole, ["cell"], "doc_id", n_visitors=(F.sum, _one_if("visits")))
-    options = materialize(narrow.unionByName(whole))
+    options = with_group_totals(
+        materialize(narrow.unionByName(whole)),
+        ["cell", "meeting"],
+        "doc_id",
+        n_visitors=(F.sum, F.col("visits").cast("long")),
+    )
 
     cost = F.when(F.col("hosts"), F.col("n_visitors")).otherwise(0) + TRAVEL_COST
     saved = F.when(F.col("is_narrow"), -cost).otherwise(cost)
@@ -64,35 +114,22 @@ def seating(meetings: DataFrame, block_size: int) -> DataFrame:
 
 
 def _narrow_meetings(members: DataFrame) -> DataFrame:
-    stray, partner_size = F.col("is_stray"), F.col("partner_size")
-    bounded = with_group_totals(
-        members,
-        ["cell"],
-        "doc_id",
-        smallest=(F.min, "size"),
-        largest_partner=(F.max, F.when(stray, partner_size)),
-    )
-
-    def role(shingle: Column, hosts: Column, visits: Column) -> Column:
-        return F.struct(shingle.alias("shingle"), hosts.alias("hosts"), visits.alias("visits"))
-
-    is_small = F.coalesce(F.col("size") <= F.col("largest_partner"), F.lit(False))
-    by_size = role(F.lit(0).cast("long"), is_small, stray & (partner_size >= F.col("smallest")))
-    by_shingle = F.transform("added", lambda shingle: role(shingle, F.lit(True), stray))
-    roles = bounded.select("cell", "doc_id", "seats", F.inline(F.array_append(by_shingle, by_size)))
-
+    hosting_crowd = F.when(F.col("hosts"), F.col("crowd"))
     # The shingles of one edit have the same holders, and so get the same meeting.
     met = with_group_totals(
-        materialize(roles.where("hosts OR visits")),
-        ["cell", "shingle"],
+        members.select("cell", "doc_id", "seats", "crowd", F.inline("roles")),
+        ["cell", "key"],
         "doc_id",
         meeting=(F.bit_xor, F.xxhash64("doc_id", "hosts", "visits")),
-        n_present=(F.sum, F.lit(1)),
-        n_visitors=(F.sum, _one_if("visits")),
+        first_id=(F.min, "doc_id"),
+        last_id=(F.max, "doc_id"),
+        first_crowd=(F.min, hosting_crowd),
+        last_crowd=(F.max, hosting_crowd),
+        has_host=(F.max, "hosts"),
+        has_visitor=(F.max, "visits"),
     )
-    useful = met.where("n_present > 1 AND n_visitors > 0")
-    return useful.select(*MEETING, "meeting", "n_visitors").distinct()
-
-
-def _one_if(flag: str) -> Column:
-    return F.col(flag).cast("long")
+    hosted = met.where("has_host AND first_id < last_id")
+    useful = hosted.where("has_visitor OR first_crowd < last_crowd")
+    # Where several crowds hold a shingle, all but the first visit.
+    visits = F.col("visits") | F.coalesce(F.col("crowd") > F.col("first_crowd"), F.lit(False))
+    return useful.withColumn("visits", visits).select(*MEETING, "meeting").distinct()

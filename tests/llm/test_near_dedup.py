@@ -1,12 +1,15 @@
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from fractions import Fraction
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from billfold.llm import confirmation, queries, strays
 from billfold.llm.chosen_path import Forest
 from billfold.llm.components import connected_components
+from billfold.llm.cores import Block
 from billfold.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.helpers import rows
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sample_rows, standing, words_of
@@ -56,24 +59,64 @@ def test_a_crowd_that_spans_many_blocks_loses_no_link(spark):
     assert rows(found) == brute_force(standing(corpus), 85)
 
 
-def test_the_strays_of_a_large_crowd_meet_only_possible_partners(spark, monkeypatch):
-    original = counted(0, 0, 150)
-    texts = [original, *(edited(original, 1 + seed % 3, seed) for seed in range(300))]
-    # These reach the others only through a shared edit, and only through a shorter text.
-    texts += [edited(text, 2, 1000 + n) for n, text in enumerate(texts[:30])]
-    texts += [counted(0, 0, stop) for stop in (135, 125)]
-    corpus, n_seated = list(enumerate(reversed(texts))), []
+@pytest.fixture
+def n_seated(monkeypatch) -> list[int]:
+    """How many texts travel to meetings after the first comparison."""
+    counts = []
 
     def counted_seating(meetings, block_size):
-        n_seated.append(strays.seating(meetings, block_size).count())
+        counts.append(strays.seating(meetings, block_size).count())
         return strays.seating(meetings, block_size)
 
     monkeypatch.setattr(confirmation, "seating", counted_seating)
+    return counts
+
+
+def test_the_strays_of_a_large_crowd_meet_only_possible_partners(spark, n_seated):
+    original = counted(0, 0, 150)
+    texts = [original, *(edited(original, 1 + seed % 3, seed) for seed in range(300))]
+    # These reach the others only through a shared edit, and only through a shorter text.
+    texts += [edited(text, 2, 1000 + n) for n, text in enumerate(texts[:30])]
+    texts += [counted(0, 0, stop) for stop in (135, 125)]
+    corpus = list(enumerate(reversed(texts)))
     found = near_duplicates(documents(spark, corpus), 0.85, block_size=8)
     assert rows(found) == brute_force(standing(corpus), 85)
     assert 0 < sum(n_seated) < 2 * len(corpus)
 
 
+def test_crowds_just_short_of_the_threshold_are_not_compared_pair_by_pair(spark, n_seated):
+    originals = [counted(0, shift, shift + 150) for shift in (0, 14, 28)]
+    texts = [edited(originals[n % 3], 6 if n % 10 == 9 else 1, n) for n in range(600)]
+    # Only a shared ending links the first two crowds, and nothing links the third.
+    texts += [f"{text} {counted(1, 0, n)}" for text in originals[:2] for n in (0, 25, 55, 80)]
+    corpus = list(enumerate(texts))
+    found = rows(near_duplicates(documents(spark, corpus), 0.85, block_size=32))
+    assert found == brute_force(standing(corpus), 85)
+    assert [component_id for _, _, component_id, _ in found[:6]] == [0, 0, 2, 0, 0, 2]
+    assert 0 < sum(n_seated) < len(corpus)
+
+
+def test_any_two_linked_sets_are_in_one_crowd_or_meet():
+    chance = np.random.default_rng(0)
+    for _ in range(150):
+        least = Fraction(int(chance.integers(50, 96)), 100)
+        originals = (chance.random(60) < 0.5) ^ (chance.random((3, 60)) < 0.1)
+        noise = chance.random((30, 60)) < chance.uniform(0, 0.1)
+        sets = [np.flatnonzero(held) + 10**6 for held in originals[np.arange(30) % 3] ^ noise]
+        cores = Block(sets[:9], np.arange(9), least).find_cores(np.ones(9, bool))
+        block = Block(sets, np.arange(30), least)
+        crowds, known = block.crowds(cores), {core.crowd for core in cores}
+        row, key, *flags = block.roles(cores, crowds)
+        hosts, visits = ([set(key[flag & (row == n)]) for n in range(30)] for flag in flags)
+        plain = [set(one.tolist()) for one in sets]
+        for a, b in combinations(range(30), 2):
+            if len(plain[a] & plain[b]) < least * len(plain[a] | plain[b]):
+                assert crowds[b] != a and crowds[a] != b
+            elif crowds[a] != crowds[b]:
+                crowds_meet = {crowds[a], crowds[b]} <= known and hosts[a] & hosts[b] & plain[a]
+                assert crowds_meet or hosts[a] & visits[b] or hosts[b] & visits[a]
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert rows(near_duplicates(odd_docs)) == brute_force(standing(ODD_ROWS), 80)
     assert drop_near_duplicates(no_docs).count() == 0
