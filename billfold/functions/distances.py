@@ -76,6 +76,23 @@ def nearest_row(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return nearest(left, right, 1)[0][:, 0]
 
 
+def nearest_in_regions(
+    left: np.ndarray, right: np.ndarray, regions: np.ndarray, n_searched: int
+) -> np.ndarray:
+    """Like `nearest_row`, but among the rows of the `n_searched` regions whose means are nearest.
+
+    `regions` numbers the region of each row of `right`, from 0 and without gaps.
+    """
+    sizes = np.bincount(regions)
+    searched, _ = nearest(left, group_sums(right, regions, len(sizes)) / sizes[:, None], n_searched)
+    rows, distances = np.zeros_like(searched), np.zeros(searched.shape)
+    for region in np.unique(searched):
+        asking, members = np.nonzero(searched == region), np.flatnonzero(regions == region)
+        best, gaps = nearest(left[asking[0]], right[members], 1)
+        rows[asking], distances[asking] = members[best[:, 0]], gaps[:, 0]
+    return np.where(distances == distances.min(axis=1, keepdims=True), rows, len(right)).min(axis=1)
+
+
 def group_sums(vectors: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum of the vectors in each group."""
     return np.stack([np.bincount(groups, axis, n_groups) for axis in vectors.T], axis=1)

@@ -8,6 +8,7 @@ gets more than its share however unevenly vectors are spread.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from billfold import schemas, settings, workers
 from billfold.functions.distances import (
+    group_sums,
     matrix,
     nearest,
+    nearest_in_regions,
     nearest_row,
     rough_distances,
     rounding_margins,
@@ -32,6 +35,9 @@ from billfold.workspace import materialize
 MAX_CELLS = 65_536
 # A cell is split when it is clearly more than this many times the usual size.
 OVERFULL = 3
+# Centres form regions of about this many, and a document is compared with those of a few regions.
+REGION_CENTRES = 256
+REGIONS_SEARCHED = 16
 
 # Compares a block of queries with a block of documents.
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
@@ -48,10 +54,10 @@ class CellIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, documents: DataFrame, n_cells: int | None = None) -> "CellIndex":
+    def build(cls, documents: DataFrame, n_cells: int | None = None, exact=True) -> "CellIndex":
         """File the documents in the cells that `place_centres` chooses."""
         centres = place_centres(documents, n_cells)
-        filed = materialize(file_documents(documents, centres))
+        filed = materialize(file_documents(documents, centres, exact))
         return cls(filed, centres, cell_sizes(filed, len(centres)))
 
     def compare(
@@ -176,15 +182,28 @@ def place_centres(
     seeds = sample[:n_cells]
     if len(sample) > n_cells:
         seeds = clustering.settle(sample, seeds, max_steps=5)
-    return _split_overfull(clustering.lloyd_pass(documents, seeds).means, sample)
+    refined = clustering.lloyd_pass(documents, seeds, choose=by_regions(seeds))
+    return _split_overfull(refined.means, sample)
 
 
-def file_documents(documents: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the `cell` whose centre is nearest."""
-    assigned = clustering.assign_cells(documents, clustering.Clustering(centres, centres))
+def file_documents(documents: DataFrame, centres: np.ndarray, exact: bool = False) -> DataFrame:
+    """Add a `cell` chosen `by_regions`, or if `exact` the nearest, as `cells_in_reach` needs."""
+    choose = nearest_row if exact or not len(centres) else by_regions(centres)
+    assigned = clustering.assign_cells(documents, clustering.Clustering(centres, centres), choose)
     return assigned.drop("distance")
 
 
+def by_regions(centres: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Choose among `centres` in two levels, at a cost that hardly grows with their number."""
+    n_regions = math.ceil(len(centres) / REGION_CENTRES)
+    # Starting from the means of an even deal gives more even regions than from single centres.
+    dealt = np.arange(len(centres)) % n_regions
+    start = group_sums(centres, dealt, n_regions) / np.bincount(dealt)[:, None]
+    middles = clustering.settle(centres, start)
+    _, regions = np.unique(nearest_row(centres, middles), return_inverse=True)
+    return partial(nearest_in_regions, regions=regions, n_searched=REGIONS_SEARCHED)
+
+
 def _split_overfull(centres: np.ndarray, sample: np.ndarray, attempts: int = 3) -> np.ndarray:
     """Replace the centre of each overfull cell by several of its vectors.
 

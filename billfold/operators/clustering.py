@@ -89,7 +89,9 @@ def train_kmeans(
     return Clustering(centres, current.means)
 
 
-def lloyd_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> Pass:
+def lloyd_pass(
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None, choose=nearest_row
+) -> Pass:
     """Give every point to its nearest centre, and count those that `earlier` put elsewhere.
 
     Tasks add up their own points, so the shuffle holds at most one row per cell and task.
@@ -101,7 +103,7 @@ def lloyd_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | Non
         now, before = shared.value
         sums = np.zeros(shape)
         for vectors in map(matrix, filter(len, batches)):
-            cells = nearest_row(vectors, now)
+            cells = choose(vectors, now)
             moved = cells != (cells if before is None else nearest_row(vectors, before))
             sums += group_sums(np.c_[np.ones(len(cells)), moved, vectors], cells, len(now))
         used = np.flatnonzero(sums[:, 0])
@@ -118,7 +120,7 @@ def lloyd_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | Non
     return Pass(means, sizes[:, 0], moved.sum() / sizes.sum())
 
 
-def assign_cells(points: DataFrame, clustering: Clustering) -> DataFrame:
+def assign_cells(points: DataFrame, clustering: Clustering, choose=nearest_row) -> DataFrame:
     """Add each point's `cell`, and its squared `distance` to that cell's mean."""
     shared = points.sparkSession.sparkContext.broadcast(tuple(clustering))
 
@@ -126,7 +128,7 @@ def assign_cells(points: DataFrame, clustering: Clustering) -> DataFrame:
         centres, means = shared.value
         for batch in filter(len, batches):
             vectors = matrix(batch)
-            cells = nearest_row(vectors, centres)
+            cells = choose(vectors, centres)
             # Rounding hides the last bits of the means, which depend on the order of addition.
             distances = exact_distances(vectors, means, np.arange(len(cells)), cells).round(9)
             with_cell = batch.append_column("cell", pa.array(cells, pa.int32()))

@@ -84,7 +84,7 @@ def nearest_documents_approx(
     The documents are divided into `cells` cells for `search_cells`.
     """
     _, documents = usable_rows(questions, vectors, carry, dimensions)
-    index = CellIndex.build(without_surplus_copies(documents, k), cells)
+    index = CellIndex.build(without_surplus_copies(documents, k), cells, exact=False)
     return search_cells(questions, index, k, carry, dimensions, probes, recall)
 
 

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from billfold.functions import distances as arithmetic
 from billfold.jobs.index import open_cells
 from billfold.models.hosted import HostedEmbedder
 from billfold.operators import context, search
-from billfold.operators.cells import CellIndex
+from billfold.operators.cells import CellIndex, by_regions
 from billfold.operators.inference import embed_text
 from billfold.plans import retrieval
 from billfold.sources.tables import read_table
@@ -150,6 +151,35 @@ def test_equal_vectors_share_a_cell(spark, awkward_dir):
     assert len(placed) == len({vector for vector, _ in placed})
 
 
+def test_a_choice_in_two_levels_finds_the_nearest_centre_among_a_few(monkeypatch):
+    chance = np.random.default_rng(0)
+    topics = chance.normal(size=(200, 64))
+    points = topics[chance.integers(200, size=33_000)] + chance.normal(size=(33_000, 64))
+    vectors, centres = np.split(points, [1000])
+    expected, choose = arithmetic.nearest_row(vectors, centres), by_regions(centres)
+    n_compared, nearest = [], arithmetic.nearest
+
+    def counted(left, right, k):
+        n_compared.append(len(left) * len(right))
+        return nearest(left, right, k)
+
+    monkeypatch.setattr(arithmetic, "nearest", counted)
+    assert (choose(vectors, centres) == expected).mean() >= 0.99
+    assert sum(n_compared) < len(vectors) * len(centres) / 5
+
+
+def test_few_regions_keep_the_recall_and_leave_exact_search_exact(
+    spark, sample_dir, tiny_tasks, monkeypatch
+):
+    monkeypatch.setattr("billfold.operators.cells.REGION_CENTRES", 3)
+    monkeypatch.setattr("billfold.operators.cells.REGIONS_SEARCHED", 1)
+    saved, vectors = read_table(spark, sample_dir, "saved_questions"), read_index(spark, sample_dir)
+    expected = expected_rows(sample_dir, "nearest_documents")
+    assert_same(search.nearest_documents(saved, vectors), expected)
+    found = rows(search.nearest_documents_approx(saved, vectors), "question_id", "doc_id")
+    assert len(set(found) & set(rows(expected, "question_id", "doc_id"))) >= 0.95 * len(expected)
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_embeddings_are_unit_vectors_of_the_text_alone(spark, request, data):
     data_dir = request.getfixturevalue(data)
