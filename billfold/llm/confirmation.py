@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from billfold import schemas
 from billfold.llm.components import local_components
 from billfold.llm.groups import with_group_totals, with_texts
 from billfold.llm.strays import cheapest_meetings, seating, whole_cells, with_roles
@@ -36,25 +37,26 @@ def confirmed_links(
     least = Fraction(threshold).limit_denominator(10**6)
 
     def compare(seated: DataFrame) -> DataFrame:
-        return _compare_blocks(with_texts(materialize(seated), docs), shingle_words, least)
+        return _compare_blocks(with_texts(seated, docs), shingle_words, least)
 
     members = materialize(_in_blocks(materialize(_cells(groups)), block_size))
     compared = materialize(compare(_with_hubs(members)))
-    links = compared.select("doc_id", "other")
+    is_divided = F.col("n_blocks") > 1
+    label = F.when(is_divided & F.col("reaches_hub"), F.col("cell")).otherwise(F.col("other"))
+    links = compared.select("doc_id", label.alias("other"))
     most_blocks = members.agg(F.max("n_blocks")).first()[0] or 0
     if most_blocks <= 1:
         return links
 
-    label = F.when(F.col("reaches_hub"), F.col("cell")).otherwise(F.col("other"))
-    labels = compared.select("cell", "doc_id", label.alias("label"))
-    divided = materialize(members.where(F.col("n_blocks") > 1).join(labels, ["cell", "doc_id"]))
+    divided = compared.where(is_divided).where("doc_id != cell").withColumn("label", label)
     is_large = F.col("n_blocks") > FEW_BLOCKS
     meetings = whole_cells(divided.where(~is_large))
     if most_blocks > FEW_BLOCKS:
         described = materialize(with_roles(divided.where(is_large), docs, shingle_words, least))
         links = links.union(described.where("label != crowd").select("label", "crowd"))
         meetings = meetings.union(cheapest_meetings(described))
-    return links.union(compare(seating(materialize(meetings), block_size)).select(links.columns))
+    seated = materialize(seating(materialize(meetings), block_size))
+    return links.union(compare(seated).select(links.columns))
 
 
 def _cells(groups: DataFrame) -> DataFrame:
@@ -72,14 +74,19 @@ def _cells(groups: DataFrame) -> DataFrame:
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Deal each cell's members into `n_blocks` blocks."""
-    sized = with_group_totals(members, ["cell"], "doc_id", all_seats=(F.sum, "seats"))
+    sized = with_group_totals(
+        members, ["cell"], "doc_id", all_seats=(F.sum, "seats"), first_id=(F.min, "doc_id")
+    )
     counted = sized.withColumn("n_blocks", F.ceil(F.col("all_seats") / block_size))
     return counted.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:
     """Seat each block with its cell's hub."""
-    hubs = members.select("cell", "block", F.col("cell").alias("doc_id")).distinct()
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    hubs = members.where("doc_id = first_id").select(
+        "cell", F.col("cell").alias("doc_id"), "seats", "n_blocks", every_block
+    )
     return members.select(*hubs.columns).union(hubs).withColumn("party", F.lit(0))
 
 
@@ -93,12 +100,12 @@ def _compare_blocks(blocks: DataFrame, shingle_words: int, least: Fraction) -> D
         either = common.diagonal() + common.diagonal()[:, None] - common
         leader = local_components(common * least.denominator >= either * least.numerator)
         reaches_hub = np.isin(leader, leader[doc_ids == block["cell"].to_numpy()])
-        columns = [block["cell"], doc_ids, doc_ids[leader], reaches_hub]
-        return pa.table(columns, ["cell", "doc_id", "other", "reaches_hub"])
+        linked = block.drop_columns("text").append_column("other", pa.array(doc_ids[leader]))
+        return linked.append_column("reaches_hub", pa.array(reaches_hub))
 
-    return blocks.groupBy("cell", "block", "party").applyInArrow(
-        compare, "cell long, doc_id long, other long, reaches_hub boolean"
-    )
+    seats = blocks.drop("text").schema
+    schema = schemas.schema(seats, other=schemas.LONG, reaches_hub=schemas.BOOLEAN)
+    return blocks.groupBy("cell", "block", "party").applyInArrow(compare, schema.toNullable())
 
 
 def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:

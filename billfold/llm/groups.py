@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.workspace import materialize
 
+# The most parts of one group. It bounds the set of salts that a subtotal carries.
+MAX_SALTS = 4096
 BITS_PER_ID = 16
 # Bounds the broadcast bitmap to 16 MB. A full one filters less, but never wrongly.
 MAX_BITMAP_WORDS = 2**21
@@ -21,19 +23,18 @@ def with_group_totals(
 ) -> DataFrame:
     """Put its group's totals on every row, as a window would, but with no group in one task.
 
-    Each total is `name=(combine, value)`, where `combine` is `F.sum`, `F.min` or `F.max`. Groups
-    are salted by the column `spread`, and only one subtotal per salt meets the others. Keys must
-    not be null. `rows` is read twice, so it should be stored.
+    Each total is `name=(combine, value)`, where `combine` is an aggregate such as `F.sum`. Only one
+    subtotal per task meets the others. The rows are salted by the column `spread`, and the totals
+    go to just the salts that their group has. Keys must not be null. `rows` is read twice, so it
+    should be stored.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows))))
-    subtotals = salted.groupBy(*keys, "salt").agg(
-        *(combine(value).alias(name) for name, (combine, value) in totals.items())
+    n_salts = min(shuffle_partitions(rows), MAX_SALTS)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(n_salts)).cast("int"))
+    combined = salted.groupBy(*keys).agg(
+        F.collect_set("salt").alias("salt"),
+        *(combine(value).alias(name) for name, (combine, value) in totals.items()),
     )
-    group = Window.partitionBy(*keys)
-    combined = subtotals.withColumns(
-        {name: combine(name).over(group) for name, (combine, _) in totals.items()}
-    )
-    return salted.join(combined, [*keys, "salt"]).drop("salt")
+    return salted.join(combined.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
 def in_company(rows: DataFrame, *keys: str) -> DataFrame:

@@ -77,17 +77,14 @@ def cheapest_meetings(members: DataFrame) -> DataFrame:
     """For each cell, the meetings of its stored members' `roles`, or the whole cell if cheaper."""
     narrow = _narrow_meetings(members).withColumn("is_narrow", F.lit(True))
     whole = whole_cells(members).withColumns({"meeting": F.col("cell"), "is_narrow": F.lit(False)})
-    options = with_group_totals(
-        materialize(narrow.unionByName(whole)),
-        ["cell", "meeting"],
-        "doc_id",
-        n_visitors=(F.sum, F.col("visits").cast("long")),
-    )
+    options = materialize(narrow.unionByName(whole))
 
-    cost = F.when(F.col("hosts"), F.col("n_visitors")).otherwise(0) + TRAVEL_COST
+    cost = F.count_if("hosts") * F.count_if("visits").cast("double") + TRAVEL_COST * F.count("*")
     saved = F.when(F.col("is_narrow"), -cost).otherwise(cost)
-    costed = with_group_totals(options, ["cell"], "doc_id", saving=(F.sum, saved))
-    chosen = costed.where(F.col("is_narrow") == (F.col("saving") > 0))
+    costs = options.groupBy("cell", "meeting", "is_narrow").agg(saved.alias("saved"))
+    both = options.unionByName(costs, allowMissingColumns=True)
+    costed = with_group_totals(both, ["cell"], "doc_id", saving=(F.sum, "saved"))
+    chosen = costed.where("doc_id IS NOT NULL AND is_narrow = (saving > 0)")
     return chosen.withColumn("cell", F.col("meeting")).select(*MEETING)
 
 
@@ -101,16 +98,14 @@ def seating(meetings: DataFrame, block_size: int) -> DataFrame:
         party_seats=(F.sum, F.when(F.col("visits"), F.col("seats"))),
     )
 
-    def seated(role: str, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.ceil(F.col(f"{side}_seats") / block_size) for side in (own, other))
-        return sized.where(role).select(
-            "cell",
-            "doc_id",
-            F.pmod(F.xxhash64("doc_id"), n_own).alias(own),
-            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
-        )
-
-    return seated("hosts", "block", "party").unionByName(seated("visits", "party", "block"))
+    sides = F.array(F.when(F.col("hosts"), "block"), F.when(F.col("visits"), "party"))
+    seated = sized.withColumn("own", F.explode(F.array_compact(sides)))
+    for side in ("block", "party"):
+        n = F.ceil(F.col(f"{side}_seats") / block_size)
+        one, every = F.array(F.pmod(F.xxhash64("doc_id"), n)), F.sequence(F.lit(0), n - 1)
+        places = F.when(F.col("own") == side, one).otherwise(every)
+        seated = seated.withColumn(side, F.explode(places))
+    return seated.select("cell", "doc_id", "block", "party")
 
 
 def _narrow_meetings(members: DataFrame) -> DataFrame:
