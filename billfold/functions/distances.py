@@ -1,6 +1,6 @@
 """Distance arithmetic on the blocks of vectors that Spark hands to a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +71,41 @@ def nearest(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np
     return rows, distances
 
 
+def nearest_in_parts(
+    left: np.ndarray, parts: Iterable[tuple[np.ndarray, np.ndarray]], k: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Like `nearest`, where each part is some rows of `left` and the vectors that they search.
+
+    Yields a part's number with rows of `left`, rows of that part and their exact distances. A row
+    of `left` has more than `k` of these only if parts tie for its last place.
+    """
+    best, found = np.full((len(left), k), np.inf), []
+    for part, (asking, right) in enumerate(parts):
+        vectors, last = left[asking], min(k, len(right)) - 1
+        margins = rounding_margins(vectors, right)
+        reach = best[asking, -1] + margins
+        strips = np.arange(0, len(right), max(len(right) // (3 * k), 1))
+        for run, rough in rough_distances(vectors, right):
+            # The k-th least of the strips' minima bounds the k-th distance, and is cheaper to find.
+            minima = np.sort(np.minimum.reduceat(rough, strips, axis=1), axis=1)
+            limits = np.minimum(reach[run], minima[:, last] + 2 * margins[run])
+            hopeful = np.flatnonzero(minima[:, 0] <= limits)
+            close = np.flatnonzero(rough[hopeful] <= limits[hopeful, None])
+            owners, candidates = np.divmod(close, len(right))
+            askers = asking[run][hopeful]
+            exact = exact_distances(left, right, askers[owners], candidates)
+            ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
+            kept = np.lexsort((exact, owners))[ranks < k]
+            found.append((part, askers[owners[kept]], candidates[kept], exact[kept]))
+
+            rivals = np.full((len(askers), k), np.inf)
+            rivals[owners[kept], ranks[ranks < k]] = exact[kept]
+            best[askers] = np.sort(np.hstack([best[askers], rivals]), axis=1)[:, :k]
+    for part, askers, rows, distances in found:
+        stays = distances <= best[askers, -1]
+        yield part, askers[stays], rows[stays], distances[stays]
+
+
 def nearest_row(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each row of `left`, the number of the nearest row of `right`."""
     return nearest(left, right, 1)[0][:, 0]

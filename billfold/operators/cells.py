@@ -1,24 +1,27 @@
 """An inverted file (Jégou et al., 2011) as a Spark join.
 
 Documents are filed under their nearest centre. A query is sent to a few cells and compared only
-with the documents there. Crowded cells are split into blocks on both sides, so that no task
-gets more than its share however unevenly vectors are spread.
+with the documents there. Cells are packed into shards of equal size, and a query travels once to
+a shard, however many of its cells it visits. Crowded cells span several shards, and a busy shard
+has several tasks, so that no task gets more than its share however unevenly vectors are spread.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from billfold import schemas, settings, workers
 from billfold.functions.distances import (
+    MATRIX_SIZE,
     group_sums,
     matrix,
     nearest,
@@ -38,11 +41,18 @@ OVERFULL = 3
 # Centres form regions of about this many, and a document is compared with those of a few regions.
 REGION_CENTRES = 256
 REGIONS_SEARCHED = 16
+# Rows are copied for the tasks that need them, so their number follows the cores, not the data.
+TASKS_PER_CORE = 2
+# In units of `settings.task_rows`: the fewest vectors that are worth a task, and the most
+# documents that one holds in memory.
+LEAST_SHARE, LARGEST_SHARD = 1 / 16, 8
 
-# Compares a block of queries with a block of documents.
-Comparison = Callable[[pa.Table, pa.Table], pa.Table]
-# Given queries, the centres and the cell sizes: for each visit, the query's row and the cell.
-Visits = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# For each visited cell, the rows of the queries that visit it and its documents in order of doc_id.
+Meetings = list[tuple[np.ndarray, pa.Table]]
+# Compares a block of queries with the documents that they meet.
+CellComparison = Callable[[pa.Table, Meetings], pa.Table]
+# Given queries, the centres and the cell sizes: for each query and cell, whether it is visited.
+Visits = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -61,66 +71,120 @@ class CellIndex:
         return cls(filed, centres, cell_sizes(filed, len(centres)))
 
     def compare(
-        self, queries: DataFrame, visits: Visits, comparison: Comparison, schema: StructType
+        self, queries: DataFrame, visits: Visits, comparison: CellComparison, schema: StructType
     ) -> DataFrame:
         """Run `comparison` between the queries and all documents of the cells that they visit."""
         spark = queries.sparkSession
         if not self.sizes.any():
             return spark.createDataFrame([], schema)
-        visitors = (
-            materialize(self._with_cells(queries, visits))
-            .withColumn("cell", F.explode("cells"))
-            .drop("cells")
-        )
-        n_visitors = cell_sizes(visitors, len(self.centres))
-        visited = ", ".join(map(str, np.flatnonzero(n_visitors))) or "NULL"
+        workers.ship_code()
+        shared = spark.sparkContext.broadcast((self.centres, self.sizes))
+        n_tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        least, most = (n * settings.task_rows(spark) for n in (LEAST_SHARE, LARGEST_SHARD))
+        # A square grid of tasks needs the fewest copies (Okcan and Riedewald, 2011).
+        shard_size = math.ceil(np.clip(self.sizes.sum() / math.isqrt(n_tasks), least, most))
+
+        # The cells are laid end to end, and that line of documents is cut into shards.
+        ends = self.sizes.cumsum()
+        starts, cuts = ends - self.sizes, np.arange(0, ends[-1], shard_size)
+        spans = np.searchsorted(ends, cuts, "right"), np.searchsorted(starts, cuts + shard_size)
+        routed = materialize(_with_shards(queries, visits, shared, list(map(slice, *spans))))
+        visitors = routed.withColumn("_shard", F.explode("_shards"))
+        n_visitors = cell_sizes(visitors.select(F.col("_shard").alias("cell")), len(cuts))
+        if not n_visitors.any():
+            return spark.createDataFrame([], schema)
+        named = cell_sizes(routed.select(F.explode("_cells").alias("cell")), len(self.centres))
+        visited = ", ".join(map(str, np.flatnonzero(named)))
+        place = _at(starts, "cell") + F.pmod(F.xxhash64("doc_id"), _at(self.sizes, "cell"))
         documents = self.documents.where(f"cell IN ({visited})")
+        documents = documents.withColumn("_shard", (place / shard_size).cast("int"))
 
-        def n_blocks(n_rows: np.ndarray) -> Column:
-            by_cell = np.ceil(n_rows / settings.task_rows(spark)).astype(int)
-            return constant(by_cell.tolist(), "array<int>")[F.col("cell")]
-
-        def own_block(n_rows: np.ndarray, id_column: str) -> Column:
-            return F.pmod(F.hash(id_column), n_blocks(n_rows))
-
-        def every_block(n_rows: np.ndarray) -> Column:
-            return F.explode(F.sequence(F.lit(0), n_blocks(n_rows) - 1))
-
-        block = ["cell", "query_block", "document_block"]
-        query_blocks = (
-            visitors.withColumn("query_block", own_block(n_visitors, "question_id"))
-            .withColumn("document_block", every_block(self.sizes))
-            .groupBy(*block)
+        tasks = np.rint(n_visitors / max(n_visitors.sum() / n_tasks, least)).astype(int).clip(1)
+        first, n_own = _at(tasks.cumsum() - tasks, "_shard"), _at(tasks, "_shard")
+        held = documents.select(
+            F.explode(F.sequence(first, first + n_own - 1)).alias("task"),
+            F.struct(*self.documents.columns).alias("document"),
         )
-        document_blocks = (
-            documents.withColumn("query_block", every_block(n_visitors))
-            .withColumn("document_block", own_block(self.sizes, "doc_id"))
-            .groupBy(*block)
+        passing = visitors.select(
+            (first + F.pmod(F.xxhash64("question_id"), n_own)).alias("task"),
+            F.struct(*queries.columns).alias("query"),
+        )
+        return (
+            held.unionByName(passing, allowMissingColumns=True)
+            .repartitionById(int(tasks.sum()), F.col("task").cast("int"))
+            .sortWithinPartitions(*map(F.asc_nulls_last, ["document.cell", "document.doc_id"]))
+            .mapInArrow(partial(_compare_in_shard, visits, shared, comparison), schema)
         )
-        arrow_schema = to_arrow_schema(schema)
-
-        def compare_blocks(query_block: pa.Table, document_block: pa.Table) -> pa.Table:
-            if not len(query_block) or not len(document_block):
-                return arrow_schema.empty_table()
-            return comparison(query_block, document_block)
-
-        workers.ship_code()
-        return query_blocks.cogroup(document_blocks).applyInArrow(compare_blocks, schema)
 
-    def _with_cells(self, queries: DataFrame, visits: Visits) -> DataFrame:
-        shared = queries.sparkSession.sparkContext.broadcast((self.centres, self.sizes))
 
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            centres, sizes = shared.value
-            filled = np.flatnonzero(sizes).astype(np.int32)
-            for batch in filter(len, batches):
-                rows, cells = visits(batch, centres[filled], sizes[filled])
-                offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-                yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, filled[cells]))
+def _at(values: np.ndarray, position: str) -> Column:
+    return constant(values.tolist(), "array<bigint>")[F.col(position)]
+
+
+def _visited(queries: pa.RecordBatch, visits: Visits, shared: Broadcast) -> Iterator[np.ndarray]:
+    """The visits of successive runs of queries. Empty cells get none."""
+    centres, sizes = shared.value
+    filled, step = sizes > 0, max(1, MATRIX_SIZE // len(sizes))
+    centres, sizes = centres[filled], sizes[filled]
+    for start in range(0, len(queries), step):
+        run = queries.slice(start, step)
+        visited = np.zeros((len(run), len(filled)), bool)
+        visited[:, filled] = visits(run, centres, sizes)
+        yield visited
+
+
+def _with_shards(
+    queries: DataFrame, visits: Visits, shared: Broadcast, shard_cells: list[slice]
+) -> DataFrame:
+    """Add the `_shards` that each query visits, and the `_cells` that it is the first to visit."""
+
+    def lists(chosen: np.ndarray) -> pa.Array:
+        offsets = np.r_[0, chosen.sum(axis=1).cumsum()].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1].astype(np.int32))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unseen = np.ones(len(shared.value[0]), bool)
+        for batch in filter(len, batches):
+            shards, cells = [], []
+            for visited in _visited(batch, visits, shared):
+                reached = [visited[:, span].any(axis=1) for span in shard_cells]
+                new, is_first = np.flatnonzero(unseen & visited.any(axis=0)), np.zeros_like(visited)
+                is_first[visited[:, new].argmax(axis=0), new], unseen[new] = True, False
+                shards.append(lists(np.column_stack(reached)))
+                cells.append(lists(is_first))
+            with_shards = batch.append_column("_shards", pa.concat_arrays(shards))
+            yield with_shards.append_column("_cells", pa.concat_arrays(cells))
+
+    numbers = ArrayType(schemas.INT)
+    schema = schemas.schema(queries.schema, _shards=numbers, _cells=numbers)
+    return queries.mapInArrow(choose, schema)
+
+
+def _compare_in_shard(
+    visits: Visits, shared: Broadcast, comparison: CellComparison, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold the documents, which come first, and let the queries pass a batch at a time."""
+
+    def side(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(batch[name].drop_null())
+
+    held = []
+    for last in batches:
+        held.append(side(last, "document"))
+        if last["document"].null_count:
+            break
+    else:
+        return
+    documents = pa.Table.from_batches(held)
+    cells, *bounds = np.unique(documents["cell"].to_numpy(), return_index=True, return_counts=True)
+    blocks = list(map(documents.slice, *bounds))
 
-        workers.ship_code()
-        schema = schemas.schema(queries.schema, cells=ArrayType(schemas.INT))
-        return queries.mapInArrow(choose, schema)
+    for queries in filter(len, (side(batch, "query") for batch in chain([last], batches))):
+        # Visits are worked out again, as lists of them would soon outweigh the vectors.
+        visited = np.vstack([run[:, cells] for run in _visited(queries, visits, shared)])
+        meetings = [(np.flatnonzero(by), block) for by, block in zip(visited.T, blocks) if by.any()]
+        if meetings:
+            yield from comparison(pa.table(queries), meetings).to_batches()
 
 
 def cell_sizes(rows: DataFrame, n_cells: int) -> np.ndarray:
@@ -134,34 +198,36 @@ def cell_sizes(rows: DataFrame, n_cells: int) -> np.ndarray:
 def nearest_cells(probes: int, min_documents: int) -> Visits:
     """Visit the `probes` nearest cells, and further ones until they hold `min_documents`."""
 
-    def visits(queries: pa.RecordBatch, centres: np.ndarray, sizes: np.ndarray):
-        cells, _ = nearest(matrix(queries), centres, max(probes, min_documents))
+    def visits(queries: pa.RecordBatch, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        vectors, last = matrix(queries), min(probes, len(centres)) - 1
+        [(_, rough)] = rough_distances(vectors, centres)
+        limits = np.partition(rough, last, axis=1)[:, last] + 2 * rounding_margins(vectors, centres)
+        visited = rough <= limits[:, None]
+
+        # Only near ties and too few documents call for the exact order of the cells.
+        unsure = np.flatnonzero((visited.sum(axis=1) > probes) | (visited @ sizes < min_documents))
+        cells, _ = nearest(vectors[unsure], centres, max(probes, min_documents))
         held_before = sizes[cells].cumsum(axis=1) - sizes[cells]
         wanted = (np.arange(cells.shape[1]) < probes) | (held_before < min_documents)
-        return np.nonzero(wanted)[0], cells[wanted]
+        visited[unsure] = False
+        visited[unsure[:, None], cells] = wanted
+        return visited
 
     return visits
 
 
-def cells_in_reach(
-    queries: pa.RecordBatch, centres: np.ndarray, _: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def cells_in_reach(queries: pa.RecordBatch, centres: np.ndarray, _: np.ndarray) -> np.ndarray:
     """Visit every cell that could hold a document within the squared distance `reach`.
 
     A cell lies beyond the plane halfway between its centre and the query's nearest centre. If
     that plane is out of reach, so is every document in the cell.
     """
     vectors, radii = matrix(queries), np.sqrt(queries["reach"].to_numpy())
-    margins = 4 * rounding_margins(vectors, centres)
-    rows, cells = [], []
-    for run, distances in rough_distances(vectors, centres):
-        [(_, apart)] = rough_distances(centres[distances.argmin(axis=1)], centres)
-        excess = distances - distances.min(axis=1, keepdims=True) - margins[run, None]
-        reachable = excess <= 2 * radii[run, None] * np.sqrt(apart + margins[run, None])
-        run_rows, run_cells = np.nonzero(reachable)
-        rows.append(run_rows + run.start)
-        cells.append(run_cells)
-    return np.concatenate(rows), np.concatenate(cells)
+    margins = 4 * rounding_margins(vectors, centres)[:, None]
+    [(_, distances)] = rough_distances(vectors, centres)
+    [(_, apart)] = rough_distances(centres[distances.argmin(axis=1)], centres)
+    excess = distances - distances.min(axis=1, keepdims=True) - margins
+    return excess <= 2 * radii[:, None] * np.sqrt(apart + margins)
 
 
 def place_centres(

@@ -20,11 +20,12 @@ from billfold.functions.distances import (
     exact_distances,
     matrix,
     nearest,
+    nearest_in_parts,
     rough_distances,
     rounding_margins,
 )
 from billfold.functions.vectors import DIMENSIONS, is_usable, model_of, require_same_model
-from billfold.operators.cells import CellIndex, Comparison, cells_in_reach, nearest_cells
+from billfold.operators.cells import CellIndex, Meetings, Visits, cells_in_reach, nearest_cells
 from billfold.operators.skew import lot
 from billfold.workspace import materialize
 
@@ -35,6 +36,8 @@ TRIAL_QUESTIONS = 256
 
 # A way to search: a function of (questions, vectors, k, carry, dimensions) that returns the hits.
 Search = Callable[..., DataFrame]
+# Compares a block of queries with a block of documents.
+Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +64,12 @@ def nearest_documents(
 
     index = CellIndex.build(without_surplus_copies(documents, k))
     reach = (
-        ranked(index.compare(queries, nearest_cells(1, k), comparison, schema), k)
+        _hits_in_cells(queries, index, nearest_cells(1, k), k, schema)
         .groupBy("question_id")
         .agg(F.max("distance").alias("reach"))
     )
     bounded = queries.join(reach, "question_id")
-    return ranked(index.compare(bounded, cells_in_reach, comparison, schema), k)
+    return _hits_in_cells(bounded, index, cells_in_reach, k, schema)
 
 
 def nearest_documents_approx(
@@ -106,8 +109,8 @@ def search_cells(
     queries, _ = usable_rows(questions, index.documents, carry, dimensions)
     documents = index.documents.select("doc_id", *carry, "embedding")
     probes = probes or probes_for_recall(queries, index, k, recall, trial_questions) or 1
-    candidates = index.compare(queries, nearest_cells(probes, k), *_top_k(queries, documents, k))
-    return ranked(candidates, k)
+    _, schema = _top_k(queries, documents, k)
+    return _hits_in_cells(queries, index, nearest_cells(probes, k), k, schema)
 
 
 def similar_documents(vectors: DataFrame, k: int = TOP_K, **options) -> DataFrame:
@@ -132,7 +135,8 @@ def rank_of_wanted(
     if few is not None:
         counts = _compare_with_all(few, documents, _count_ahead, schema, _summed)
     else:
-        counts = CellIndex.build(documents).compare(queries, cells_in_reach, _count_ahead, schema)
+        index = CellIndex.build(documents)
+        counts = index.compare(queries, cells_in_reach, _count_ahead_in_cells, schema)
     return counts.groupBy("question_id").agg((F.sum("n_ahead") + 1).alias("wanted_rank"))
 
 
@@ -214,6 +218,33 @@ def _top_k(queries: DataFrame, documents: DataFrame, k: int) -> tuple[Comparison
     return comparison, schemas.schema(described, asker, distance=schemas.DOUBLE).toNullable()
 
 
+def _hits_in_cells(
+    queries: DataFrame, index: CellIndex, visits: Visits, k: int, schema: StructType
+) -> DataFrame:
+    """The ranked hits in the visited cells. Only a query's `k` best leave each shard."""
+    columns = schema.names[:-2]
+
+    def comparison(query_block: pa.Table, meetings: Meetings) -> pa.Table:
+        n_hits = min(k, sum(len(block) for _, block in meetings))
+        parts, found = ((asking, matrix(block)) for asking, block in meetings), []
+        for part, askers, rows, distances in nearest_in_parts(matrix(query_block), parts, n_hits):
+            described = meetings[part][1].select(columns).take(rows)
+            found.append(pa.table([*described.columns, askers, distances], schema.names))
+        hits = _best_of(k, pa.concat_tables(found))
+        question_ids = query_block["question_id"].take(hits["question_id"])
+        return hits.set_column(len(columns), "question_id", question_ids)
+
+    # A task has no surplus hits to cut, so they are shuffled without being sorted first.
+    return ranked(index.compare(queries, visits, comparison, schema).repartition("question_id"), k)
+
+
+def _count_ahead_in_cells(queries: pa.Table, meetings: Meetings) -> pa.Table:
+    n_ahead = np.zeros(len(queries), np.int64)
+    for asking, documents in meetings:
+        n_ahead[asking] += _count_ahead(queries.take(asking), documents)["n_ahead"].to_numpy()
+    return pa.table({"question_id": queries["question_id"], "n_ahead": n_ahead})
+
+
 def _count_ahead(queries: pa.Table, documents: pa.Table) -> pa.Table:
     left, right, reach = matrix(queries), matrix(documents), queries["reach"].to_numpy()
     margins, n_ahead = rounding_margins(left, right), np.zeros(len(left), np.int64)

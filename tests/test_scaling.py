@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -10,12 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from billfold import settings, workspace
-from billfold.operators import lifecycle, ordering
+from billfold.operators import lifecycle, ordering, search
 from billfold.operators.accounts import connected_components
+from billfold.operators.cells import CellIndex
 from billfold.operators.skew import lookup_join
 from billfold.plans import assistant, billing, documents, retrieval
 from billfold.sources.tables import read_invoices
-from tests.helpers import assert_same, configured, rows
+from tests.helpers import assert_same, configured, frame, rows
 
 KEYS = st.sampled_from([None, None, "", "hot", "hot", "hot", "hot2", "a", "b", "é", "🙂", "\uffff"])
 SMALL = st.none() | st.integers(0, 3)
@@ -25,6 +27,22 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df) -> int:
+    """Run `df`, and count the rows of all its shuffles."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 @hypothesis_settings(max_examples=6, deadline=None, database=None)
 @given(st.lists(st.tuples(KEYS, SMALL, SMALL), min_size=120), st.integers(1, 4))
 def test_sliced_windows_equal_plain_ones(spark, values, partitions):
@@ -79,6 +97,40 @@ def test_no_join_task_gets_a_whole_hot_key(spark, lopsided):
     assert_same(joined, lopsided.join(totals, "key", "left"))
 
 
+def as_tables(spark, asked: np.ndarray, stored: np.ndarray):
+    questions = [{"question_id": i, "embedding": v} for i, v in enumerate(asked.tolist())]
+    vectors = [{"doc_id": f"{i:04}", "embedding": v} for i, v in enumerate(stored.tolist())]
+    return frame(spark, "saved_questions", questions), frame(spark, "index_vectors", vectors)
+
+
+def test_visiting_more_cells_shuffles_hardly_more_rows(spark):
+    questions, vectors = as_tables(spark, *np.random.default_rng(0).normal(size=(2, 1000, 64)))
+    index = CellIndex.build(vectors, 100)
+    with configured(spark, {settings.TASK_ROWS: "4000"}):
+        few, many = (search.search_cells(questions, index, probes=n) for n in (10, 80))
+        assert 0 < shuffled_rows(many) < 1.2 * shuffled_rows(few)
+
+
+@pytest.mark.parametrize(("probes", "k"), [(1, 40), (7, 5)])
+def test_shards_give_exactly_the_hits_of_the_visited_cells(spark, tiny_tasks, probes, k):
+    # Whole numbers make many documents and many centres equally near.
+    chance = np.random.default_rng(0)
+    asked, stored = chance.integers(3, size=(2, 600, 6)).astype(float)
+    centres, cells = stored[:30], np.r_[np.full(300, 4), chance.integers(29, size=300)]
+    questions, vectors = as_tables(spark, asked, stored)
+    filed = vectors.withColumn("cell", F.lit(cells.tolist())[F.col("doc_id").cast("int")])
+    sizes, expected = np.bincount(cells, minlength=30), []
+    for i, vector in enumerate(asked):
+        order = np.argsort(((centres - vector) ** 2).sum(axis=1), kind="stable")
+        order = order[sizes[order] > 0]
+        visited = order[: max(probes, np.searchsorted(sizes[order].cumsum(), k) + 1)]
+        met = np.flatnonzero(np.isin(cells, visited))
+        hits = sorted(zip(((stored[met] - vector) ** 2).sum(axis=1), met))[:k]
+        expected += [(i, rank, f"{d:04}", distance) for rank, (distance, d) in enumerate(hits, 1)]
+    index = CellIndex(filed, centres, sizes)
+    assert rows(search.search_cells(questions, index, k, dimensions=6, probes=probes)) == expected
+
+
 def test_long_chains_and_wide_stars_become_components(spark):
     # Multiplying modulo a prime visits the numbers 1 to 210 in a scattered order.
     chain = [step * 89 % 211 for step in range(1, 211)]
