@@ -94,7 +94,8 @@ def candidate_groups(sketches: DataFrame, forest: Forest) -> DataFrame:
     is_large = F.col("group_size") > forest.node_size
     levels = [materialize(in_company(roots, "node").join(carried, "doc_id"))]
     while len(levels) < forest.depth and not (large := levels[-1].where(is_large)).isEmpty():
-        children = large.withColumn("node", F.explode(_children(forest.threshold)))
+        child = F.explode(_children(forest.threshold)).alias("node")
+        children = materialize(large.select(child, *carried.columns))
         levels.append(materialize(in_company(children, "node")))
 
     small = reduce(DataFrame.unionByName, levels).where(~is_large)

@@ -1,5 +1,8 @@
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import functions as F
 
+from billfold.llm import chosen_path
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
 
@@ -12,3 +15,20 @@ def odd_docs(spark):
 @pytest.fixture
 def no_docs(spark):
     return documents(spark, [])
+
+
+@pytest.fixture
+def branchings(spark, monkeypatch):
+    """Accumulates a (doc_id, node) each time that its children in the trees are worked out."""
+    seen = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    children_for = chosen_path._children
+
+    @F.udf("array<long>")
+    def noted(doc_id, node, children):
+        seen.add([(doc_id, node)])
+        return children
+
+    monkeypatch.setattr(
+        chosen_path, "_children", lambda threshold: noted("doc_id", "node", children_for(threshold))
+    )
+    return seen

@@ -59,6 +59,21 @@ def test_a_crowd_that_spans_many_blocks_loses_no_link(spark):
     assert rows(found) == brute_force(standing(corpus), 85)
 
 
+def near_copies(n: int) -> list[tuple[int, str]]:
+    return [(seed, edited(counted(0, 0, 150), 1, seed)) for seed in range(n)]
+
+
+def test_a_crowd_branches_once_and_in_proportion_to_its_size(spark, branchings):
+    totals = []
+    for corpus in (near_copies(100), near_copies(400)):
+        branchings.value = []
+        found = near_duplicates(documents(spark, corpus), 0.85, node_size=32)
+        assert rows(found) == brute_force(standing(corpus), 85)
+        assert set(Counter(branchings.value).values()) == {1}
+        totals.append(len(branchings.value))
+    assert totals[1] < 4.5 * totals[0]
+
+
 @pytest.fixture
 def n_seated(monkeypatch) -> list[int]:
     """How many texts travel to meetings after the first comparison."""
