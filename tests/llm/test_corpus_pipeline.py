@@ -8,8 +8,8 @@ import corpus_pipeline
 from billfold.llm.documents import read_corpus_table
 from billfold.workspace import materialize
 from tests.helpers import rows, table_rows
-from tests.llm.corpora import library_ids, words_of
-from tests.llm.test_near_dedup import brute_force
+from tests.llm.corpora import documents, library_ids, words_of
+from tests.llm.test_near_dedup import brute_force, near_copies
 from tests.llm.test_packing import sequence_sizes
 from tests.llm.test_pii import base_spans
 
@@ -42,6 +42,12 @@ def test_one_of_each_group_of_copies_stays(outputs):
     assert list(texts(outputs["near_dedup"])) == firsts and len(firsts) < len(exact) < len(before)
 
 
+def test_a_crowd_of_near_copies_branches_once_and_leaves_one(spark, sample_dir, branchings):
+    kept = corpus_pipeline.remove_near_copies(spark, documents(spark, near_copies(400)), sample_dir)
+    assert list(texts(kept)) == [0]
+    assert len(branchings.value) == len(set(branchings.value)) > 0
+
+
 def test_personal_data_is_masked_and_other_texts_are_untouched(outputs):
     before, after = texts(outputs["near_dedup"]), texts(outputs["pii"])
     private = {d for d, text in before.items() if base_spans(text) or re.search("token = ", text)}
