@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 from billfold import schemas
 from billfold.functions.tiers import DOWNGRADE, UPGRADE
 from billfold.jobs.ingest import load_records
-from billfold.operators.lifecycle import billing_events
+from billfold.operators import lifecycle
 from billfold.operators.summaries import city_summary, customer_revenue
 from billfold.sources.buckets import BucketedTable
 from billfold.sources.csv_files import read_invoices_csv
@@ -40,7 +40,11 @@ class BillingTables(NamedTuple):
         )
 
     def store_events(self, invoices: DataFrame) -> None:
-        self.events.replace(billing_events(invoices))
+        # The pass that finds the last month also counts the rows for the sample of bulk accounts.
+        periods = lifecycle.billing_periods(invoices)
+        end, n_rows = lifecycle.observation_end(periods, F.sum("n_invoices")).first()
+        history = lifecycle.invoice_history(lifecycle.with_period(invoices), n_rows)
+        self.events.replace(lifecycle.billing_events(invoices, end=end, history=history))
 
     def store_summaries(self) -> None:
         events = self.events.read()

@@ -77,25 +77,36 @@ def merge_late_invoices(batch: DataFrame, events: BucketedTable) -> None:
     fresh = materialize(lifecycle.with_period(unseen(batch, stored, "invoice_id")).select(*given))
     touched = fresh.select("customer_id").distinct()
     everything = stored.select(*given).union(fresh)
-    # Any event of a dated customer tells against which month all of them were measured.
-    measured_until = F.max(F.col("last_seen_time") + F.col("months_since_last_seen"))
-    old_end = stored.agg(measured_until).first()[0] or lifecycle.last_month(events.read())
+    old_end = _measured_until(stored) or lifecycle.last_month(events.read())
     end = max(filter(None, [old_end, lifecycle.last_month(fresh)]), default=None)
 
+    # One sample of all that will be read finds the bulk accounts for the sort and for the joins.
+    in_reach = stored if end == old_end else events.read()
+    history = lifecycle.invoice_history(in_reach.select(*given).union(fresh))
+    salts = history.salts_by_hash(batch.sparkSession)
+
     def of_touched_customers(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, touched, ["customer_id"], spread_by="invoice_id", how=how)
+        return lookup_join(
+            rows, touched, ["customer_id"], spread_by="invoice_id", how=how, salts_by_hash=salts
+        )
 
     from_history = F.struct("prev_plan", "last_seen_time")
     earlier = of_touched_customers(stored, "left_semi").select(*given, from_history.alias("before"))
     histories = earlier.unionByName(fresh, allowMissingColumns=True)
-    restated = lifecycle.enrich(histories, end, history=lifecycle.invoice_history(everything))
+    restated = lifecycle.enrich(histories, end, history=history, source=everything)
     if end == old_end:
         events.upsert(restated.where(~from_history.eqNullSafe(F.col("before"))))
     else:
-        others = lifecycle.with_recency(of_touched_customers(events.read(), "left_anti"), end)
+        others = lifecycle.with_recency(of_touched_customers(in_reach, "left_anti"), end)
         events.replace(restated.drop("before").unionByName(lifecycle.label_churn(others)))
 
 
+def _measured_until(events: DataFrame) -> int | None:
+    """The month against which all events were measured. Any event of a dated customer tells it."""
+    event = events.select("last_seen_time", "months_since_last_seen").dropna().first()
+    return event.last_seen_time + event.months_since_last_seen if event else None
+
+
 def restated_events(before: DataFrame, after: DataFrame) -> DataFrame:
     """The events of `before` whose previous plan, movement or churn label differs in `after`."""
     watched = ("prev_plan", "movement_type", "is_churned")

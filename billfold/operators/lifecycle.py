@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold import schemas
@@ -44,8 +44,8 @@ def with_period_order(df: DataFrame) -> DataFrame:
 
 
 def billing_periods(invoices: DataFrame) -> DataFrame:
-    """The periods that occur, parsed once per spelling instead of once per invoice."""
-    return with_period(invoices.select("billing_month").distinct())
+    """The periods that occur with their n_invoices, parsed once per spelling, not per invoice."""
+    return with_period(invoices.groupBy("billing_month").agg(F.count("*").alias("n_invoices")))
 
 
 def sort_chronologically(df: DataFrame) -> DataFrame:
@@ -54,27 +54,30 @@ def sort_chronologically(df: DataFrame) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(column) for column in columns])
 
 
-def invoice_history(df: DataFrame) -> History:
+def invoice_history(df: DataFrame, n_rows: int | None = None) -> History:
     """How to divide the customers' invoices over tasks. It also serves for any part of `df`."""
-    return History.of(with_period_order(df), "customer_id", INVOICE_ORDER)
+    return History.of(with_period_order(df), "customer_id", INVOICE_ORDER, n_rows=n_rows)
 
 
 def with_previous_plan(
     df: DataFrame,
     tiers: Sequence[str] = TIERS,
     history: History | None = None,
+    source: DataFrame | None = None,
     **others: HistoryValue,
 ) -> DataFrame:
     """Add plan_rank, and the plan and rank of the customer's preceding invoice, however old.
 
     `others` are further values to read from the same pass over each customer's history.
-    Invoices without a customer have no history.
+    Invoices without a customer have no history. Bulk accounts are read twice, so if `df` is dear
+    to compute, name the `source` that holds its customers' whole histories.
     """
     history = history or invoice_history(df)
+    source = None if source is None else with_period_order(source)
     values = {"prev_plan": previous("plan"), **others}
     has_customer = F.col("customer_id").isNotNull()
     return (
-        history.with_values(with_period_order(df), **values)
+        history.with_values(with_period_order(df), source, **values)
         .withColumns({name: F.when(has_customer, F.col(name)) for name in values})
         .withColumn("plan_rank", plan_rank("plan", tiers))
         .withColumn("prev_plan_rank", plan_rank("prev_plan", tiers))
@@ -97,9 +100,12 @@ def last_activity(events: DataFrame) -> DataFrame:
     return known.groupBy("customer_id").agg(F.max("time_index").alias("last_seen_time"))
 
 
-def observation_end(events: DataFrame) -> DataFrame:
-    """One row: the latest time index of all rows, with or without a customer."""
-    return events.agg(F.max("time_index").alias("end_time"))
+def observation_end(events: DataFrame, *others: Column) -> DataFrame:
+    """One row: the latest time index of all rows, with or without a customer.
+
+    `others` are further aggregates to take from the same pass.
+    """
+    return events.agg(F.max("time_index").alias("end_time"), *others)
 
 
 def last_month(events: DataFrame) -> int | None:
@@ -146,10 +152,11 @@ def enrich(
     tiers: Sequence[str] = TIERS,
     gap: int = CHURN_GAP,
     history: History | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of billing events to whole customer histories with split periods."""
     return (
-        with_previous_plan(dated, tiers, history, last_seen_time=greatest("time_index"))
+        with_previous_plan(dated, tiers, history, source, last_seen_time=greatest("time_index"))
         .transform(with_plan_movement)
         .transform(with_transition)
         .transform(with_recency, end)
@@ -158,12 +165,18 @@ def enrich(
 
 
 def billing_events(
-    invoices: DataFrame, tiers: Sequence[str] = TIERS, gap: int = CHURN_GAP
+    invoices: DataFrame,
+    tiers: Sequence[str] = TIERS,
+    gap: int = CHURN_GAP,
+    end: int | None = None,
+    history: History | None = None,
 ) -> DataFrame:
     """Every invoice with its period, plan movement and churn label, in one shuffle.
 
     The churn label describes the customer at the end of the data and is repeated on their older
     invoices. It looks ahead, so do not use it as a point-in-time feature.
+    The invoices' last month `end` and their `history` are found here unless they are given.
     """
-    events = enrich(with_period(invoices), observation_end(billing_periods(invoices)), tiers, gap)
+    until = end or observation_end(billing_periods(invoices))
+    events = enrich(with_period(invoices), until, tiers, gap, history)
     return events.select("invoice_id", *schemas.EVENT_FIELDS.names)

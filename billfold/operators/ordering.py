@@ -6,12 +6,13 @@ summary row per slice carries what is needed across the cuts.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -35,10 +36,10 @@ class Cuts:
     points: list[dict]
 
     @classmethod
-    def of(cls, df: DataFrame, order: Sequence[str]) -> "Cuts":
+    def of(cls, df: DataFrame, order: Sequence[str], n_rows: int | None = None) -> "Cuts":
         """Cuts for the rows of `df`, which the last column of `order` must tell apart."""
         columns = df.select(*order)
-        sample = sample_shares(columns, order[-1])
+        sample = sample_shares(columns, order[-1], n_rows=n_rows)
         if sample is None:
             return cls(columns.schema, [])
         in_order = F.sort_array(F.collect_list(F.struct(*order)))
@@ -123,12 +124,20 @@ class History:
     long_keys: tuple
 
     @classmethod
-    def of(cls, df: DataFrame, key: str, order: Sequence[str], ranged: bool = False) -> "History":
+    def of(
+        cls,
+        df: DataFrame,
+        key: str,
+        order: Sequence[str],
+        ranged: bool = False,
+        n_rows: int | None = None,
+    ) -> "History":
         """Cut the keys of `df` that fill at least one whole slice; the others stay in one piece.
 
         With `ranged` the cuts also run between the short keys, as `with_position` needs.
+        A known `n_rows` spares counting `df`.
         """
-        sampled = Cuts.of(df, [key, *order])
+        sampled = Cuts.of(df, [key, *order], n_rows)
         points, long_keys = [], []
         for value, group in groupby(sampled.points, lambda point: point[key]):
             # A point without the other columns lies before all rows of its key.
@@ -140,6 +149,14 @@ class History:
                 points.append(start)
         return cls(key, order, Cuts(sampled.order, points), tuple(long_keys))
 
+    def salts_by_hash(self, spark: SparkSession) -> dict[int, int]:
+        """For a `lookup_join` on the key: as many salts for each long key as it has slices."""
+        if not self.long_keys:
+            return {}
+        points = spark.tvf.inline(constant(self.cuts.points, ArrayType(self.cuts.order)))
+        slices = points.where(self._is_long).select(F.xxhash64(self.key)).collect()
+        return dict(Counter(key_hash for (key_hash,) in slices).most_common())
+
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add the slice column. Successive calls of `with_values` then share one shuffle."""
         # For a short key any number will do, and its hash makes rows cheap to compare.

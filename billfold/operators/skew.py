@@ -22,15 +22,16 @@ def lot(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
 
-def sample_shares(df: DataFrame, *row_id: str) -> DataFrame | None:
+def sample_shares(df: DataFrame, *row_id: str, n_rows: int | None = None) -> DataFrame | None:
     """About SAMPLES_PER_SHARE rows for each task's share of `df`; None if it needs no dividing.
 
     There are never more than MAX_SHARES shares, which bounds the sample and all that is
     collected or broadcast from it. Rows are drawn by their `row_id` columns, so Spark computes
-    the other columns for the drawn rows only.
+    the other columns for the drawn rows only. `df` is counted first, unless `n_rows` is given.
     """
     spark = df.sparkSession
-    rows, least = df.count(), settings.task_rows(spark)
+    rows = df.count() if n_rows is None else n_rows
+    least = settings.task_rows(spark)
     if rows <= 2 * least:
         return None
     even = rows / (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -39,16 +40,23 @@ def sample_shares(df: DataFrame, *row_id: str) -> DataFrame | None:
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    salts_by_hash: dict[int, int] | None = None,
 ) -> DataFrame:
     """Join `facts` to a `table` with one row per key, salting the keys that are hot in `facts`.
 
     The facts of a hot key are spread by their `spread_by` column over as many tasks as they
     need, and only that key's row of `table` is repeated. `facts` is read once more to find
-    those keys, so materialize it first if it is dear to compute.
+    those keys, so materialize it first if it is dear to compute, or pass the `salts_by_hash` of
+    a `History` that has found them already.
     """
     keys = list(keys)
-    salts_by_hash = _salts_of_hot_keys(facts, keys, spread_by)
+    if salts_by_hash is None:
+        salts_by_hash = _salts_of_hot_keys(facts, keys, spread_by)
     if not salts_by_hash:
         return facts.join(table, keys, how)
 

@@ -3,10 +3,12 @@
 import ast
 import json
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -130,6 +132,40 @@ def configured(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+class Work(NamedTuple):
+    """The rows that a job's tasks handled."""
+
+    scanned: int
+    shuffled: int
+    most_in_a_task: int
+
+
+def work_of(spark, folder: Path, job) -> Work:
+    """Run `job` with an event log in `folder`, and add up what its tasks did."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    conf = context.getConf()
+    conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / name).read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Work(
+        scanned=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        most_in_a_task=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+    )
+
+
 def write_file_tree(folder: Path, data_dir: str) -> str:
     """Write the rows of invoice_files as real files."""
     for file in table_rows(data_dir, "invoice_files"):

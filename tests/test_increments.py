@@ -10,11 +10,20 @@ from billfold.jobs.analytics import BillingTables
 from billfold.operators.lifecycle import billing_events
 from billfold.plans import streams
 from billfold.sources import versioned
-from billfold.sources.tables import stream_table
+from billfold.sources.tables import read_invoices, stream_table
 from billfold.sources.vector_store import vector_store
 from billfold.streaming.movements import start_plan_movements
 from billfold.streaming.vectors import start_vector_upserts
-from tests.helpers import assert_same, configured, frame, invoice, rows, ruin_files
+from tests.helpers import (
+    assert_same,
+    configured,
+    frame,
+    invoice,
+    rows,
+    ruin_files,
+    work_of,
+    write_tables,
+)
 from tests.test_streams import Feed
 
 MONTHS = ("January 2024", "March 2024", "May 2024")
@@ -24,6 +33,11 @@ LOADED = [
     for n, period in enumerate(MONTHS)
 ]
 LATE = invoice(999, "CUST1", "March 2024", "Silver")
+# Half of these belong to one bulk account.
+LOPSIDED = [
+    invoice(n, "BULK" if n % 2 else f"CUST{n % 200}", MONTHS[n % 3], "Gold" if n % 7 else "Silver")
+    for n in range(1000, 2200)
+]
 
 
 @pytest.fixture(autouse=True)
@@ -73,6 +87,24 @@ def test_a_late_invoice_touches_only_its_bucket_of_events(spark, tmp_path):
     assert_same(events.read(), billing_events(frame(spark, "invoices", [*LOADED, LATE])))
 
 
+def test_storing_events_needs_no_pass_just_to_count_the_invoices(spark, tmp_path, tiny_tasks):
+    invoices = read_invoices(spark, write_tables(tmp_path, invoices=LOPSIDED))
+    tables = BillingTables.at(spark, str(tmp_path))
+    work = work_of(spark, tmp_path, lambda: tables.store_events(invoices))
+    assert work.scanned <= 4 * len(LOPSIDED)
+    assert_same(tables.events.read(), billing_events(invoices))
+
+
+@pytest.mark.parametrize(("period", "passes"), [("April 2024", 4.5), ("December 2024", 7)])
+def test_a_merge_looks_for_bulk_accounts_once(spark, tmp_path, tiny_tasks, period, passes):
+    tables, late = BillingTables.at(spark, str(tmp_path)), [invoice(1, "BULK", period, "Platinum")]
+    tables.store_events(frame(spark, "invoices", LOPSIDED))
+    batch = frame(spark, "invoices", late)
+    work = work_of(spark, tmp_path, lambda: corrections.merge_late_invoices(batch, tables.events))
+    assert work.scanned <= passes * len(LOPSIDED)
+    assert_same(tables.events.read(), billing_events(frame(spark, "invoices", LOPSIDED + late)))
+
+
 def test_a_streamed_invoice_touches_only_its_bucket_of_history(spark, empty_dir, tmp_path):
     feed = Feed(tmp_path, "invoices", empty_dir)
 

@@ -185,6 +185,24 @@ def test_a_late_invoice_rewrites_only_itself_and_its_successor(spark, tmp_path):
     assert_same(events.read(), billing_events(frame(spark, "invoices", loaded + late + new_month)))
 
 
+def test_a_merge_takes_nulls_and_repeated_ids_as_they_come(spark, tmp_path):
+    tables = BillingTables.at(spark, str(tmp_path))
+    undated = [invoice(1, period=None, plan="Silver"), invoice(2, None, "May 2024")]
+    tables.store_events(frame(spark, "invoices", undated))
+    twice = [invoice(3, period="January 2024"), invoice(3, period="January 2024")]
+    stored_id = [invoice(1, period="December 2030")]
+    for batch in ([], stored_id, [*twice, invoice(4, None, "July 2024", None)], twice):
+        corrections.merge_late_invoices(frame(spark, "invoices", batch), tables.events)
+    columns = ("invoice_id", "prev_plan", "months_since_last_seen", "is_churned")
+    assert rows(tables.events.read(), *columns) == [
+        (1, "Gold", 6, True),
+        (2, None, None, None),
+        (3, None, 6, True),
+        (3, "Gold", 6, True),
+        (4, None, None, None),
+    ]
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_the_index_numbers_cities_then_customers(spark, request, tmp_path, tiny_tasks, data):
     data_dir = request.getfixturevalue(data)

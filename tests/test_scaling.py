@@ -97,6 +97,17 @@ def test_no_join_task_gets_a_whole_hot_key(spark, lopsided):
     assert_same(joined, lopsided.join(totals, "key", "left"))
 
 
+def test_the_salts_of_a_history_balance_a_join_as_well(spark, lopsided):
+    totals = lopsided.groupBy("key").count()
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, shuffled | {"spark.sql.shuffle.partitions": "32"}):
+        salts = ordering.History.of(lopsided, "key", ["id"]).salts_by_hash(spark)
+        joined = lookup_join(lopsided, totals, ["key"], spread_by="id", salts_by_hash=salts)
+        task_sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert max(size for _, size in task_sizes) < 12_000
+    assert_same(joined, lopsided.join(totals, "key", "left"))
+
+
 def as_tables(spark, asked: np.ndarray, stored: np.ndarray):
     questions = [{"question_id": i, "embedding": v} for i, v in enumerate(asked.tolist())]
     vectors = [{"doc_id": f"{i:04}", "embedding": v} for i, v in enumerate(stored.tolist())]
