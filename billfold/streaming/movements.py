@@ -43,8 +43,10 @@ def start_plan_movements(
             return
         with cached(batch), cached(_changed_steps(batch, history.read_near(batch))) as changed:
             withdrawn = changed.where("before IS NOT NULL AND coalesce(plan_change, 0) = 0")
+            # The count fills the cache, which both halves of the upsert would otherwise compute.
+            deletes = withdrawn if history.exists() and withdrawn.count() else None
             # The history goes last: until it is written, a replay finds the same changes.
-            moves.upsert(filter_movement(changed), deletes=withdrawn, label=label)
+            moves.upsert(filter_movement(changed), deletes=deletes, label=label)
             history.upsert(changed, label=label)
 
     known = lifecycle.split_billing_period(invoices.where(F.col("customer_id").isNotNull()))
@@ -58,15 +60,22 @@ def _changed_steps(batch: DataFrame, stored: DataFrame) -> DataFrame:
     A customer's history is sorted again only from the earliest month in the batch onwards, after
     the one invoice that leads up to it.
     """
+    everything = stored.drop("prev_plan").unionByName(batch)
+    history = lifecycle.invoice_history(everything)
+    salts = history.salts_by_hash(batch.sparkSession)
+
     predecessor = F.struct("prev_plan")
     new = lifecycle.with_period_order(batch)
     old = lifecycle.with_period_order(stored).withColumn("before", predecessor).drop("prev_plan")
     starts = new.groupBy("customer_id").agg(F.min("period_order").alias("start"))
-    touched = lookup_join(old, starts, ["customer_id"], spread_by="invoice_id", how="inner")
+    touched = lookup_join(
+        old, starts, ["customer_id"], spread_by="invoice_id", how="inner", salts_by_hash=salts
+    )
+    # Both uses of `touched` take the same columns, so they share one scan and shuffle of `stored`.
     leading_up = (
         touched.where("period_order < start")
         .groupBy("customer_id")
-        .agg(F.max_by(F.struct(*batch.columns), F.struct(*lifecycle.INVOICE_ORDER)).alias("last"))
+        .agg(F.max_by(F.struct(*old.columns), F.struct(*lifecycle.INVOICE_ORDER)).alias("last"))
         .select("last.*", F.lit(True).alias("only_leads_up"))
     )
     recent = (
@@ -74,9 +83,8 @@ def _changed_steps(batch: DataFrame, stored: DataFrame) -> DataFrame:
         .unionByName(new, allowMissingColumns=True)
         .unionByName(leading_up, allowMissingColumns=True)
     )
-    history = lifecycle.invoice_history(stored.drop("prev_plan").unionByName(batch))
     return (
-        lifecycle.with_previous_plan(recent, history=history)
+        lifecycle.with_previous_plan(recent, history=history, source=everything)
         .where(F.col("only_leads_up").isNull() & ~predecessor.eqNullSafe(F.col("before")))
         .transform(lifecycle.with_plan_movement)
     )

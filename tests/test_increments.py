@@ -17,6 +17,7 @@ from billfold.streaming.vectors import start_vector_upserts
 from tests.helpers import (
     assert_same,
     configured,
+    expected_rows,
     frame,
     invoice,
     rows,
@@ -120,6 +121,20 @@ def test_a_streamed_invoice_touches_only_its_bucket_of_history(spark, empty_dir,
     assert rows(moves, "invoice_id", "plan_change") == [(12, 1), (999, -1)]
 
 
+def test_a_streamed_batch_joins_the_history_once(spark, empty_dir, tmp_path, tiny_tasks):
+    feed = Feed(tmp_path, "invoices", empty_dir)
+
+    def take_in(batch: list[dict]):
+        feed.deliver(batch)
+        return streams.stream_plan_movements(spark, feed.data_dir, feed.output)
+
+    take_in(LOPSIDED)
+    late = [invoice(1, "BULK", "March 2024", "Platinum"), invoice(2, "BULK", "April 2024", None)]
+    assert work_of(spark, tmp_path, lambda: take_in(late)).scanned <= 3 * len(LOPSIDED)
+    everything = write_tables(tmp_path / "everything", invoices=LOPSIDED + late)
+    assert_same(take_in([]), expected_rows(everything, "stream_plan_movements"))
+
+
 def test_a_streamed_vector_touches_only_its_bucket_of_the_index(spark, empty_dir, tmp_path):
     feed, path = Feed(tmp_path, "incoming_vectors", empty_dir), tmp_path / "index"
 

@@ -128,6 +128,34 @@ def test_a_late_invoice_changes_or_withdraws_a_move(spark, empty_dir, tmp_path):
         assert rows(moves, "invoice_id", "plan_change") == expected
 
 
+def test_moves_are_corrected_across_the_slices_of_a_long_history(
+    spark, awkward_dir, tmp_path, tiny_tasks
+):
+    feed, everything = Feed(tmp_path, "invoices", awkward_dir), table_rows(awkward_dir, "invoices")
+    late = [row for row in everything if "2024" in (row["billing_month"] or "")][::2]
+    feed.deliver([row for row in everything if row not in late])
+    streams.stream_plan_movements(spark, feed.data_dir, feed.output)
+    feed.deliver(late)
+    moves = streams.stream_plan_movements(spark, feed.data_dir, feed.output)
+    assert_same(moves, expected_rows(awkward_dir, "stream_plan_movements"))
+
+
+def test_moves_outlast_empty_batches_nulls_and_repeated_ids(spark, empty_dir, tmp_path):
+    feed = Feed(tmp_path, "invoices", empty_dir)
+    first, undated = invoice(1, period="January 2024", plan="Silver"), invoice(2, period=None)
+    no_customer = [invoice(3, None, plan="Silver"), invoice(4, None)]
+    arrivals = [
+        ([], []),
+        ([first, first, undated, undated], [(2, 1)]),
+        (no_customer, [(2, 1)]),
+        ([first], [(2, 1)]),
+    ]
+    for batch, expected in arrivals:
+        feed.deliver(batch)
+        moves = streams.stream_plan_movements(spark, feed.data_dir, feed.output)
+        assert rows(moves, "invoice_id", "plan_change") == expected
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_resent_invoices_are_dropped_across_batches_and_restarts(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
