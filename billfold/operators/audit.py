Shuffle invoices once in repeated_billing

Symptom: repeated_billing wrote and read 196 MB of shuffle for 0.04 GB of invoices.
Evidence: It grouped by content (148 MB) and then by customer and month (48 MB). Most invoices are alone in their month, so 1,937,009 and 1,666,438 rows were shuffled for 48,551 results.
Fix: Shuffle by customer and month only, and drop lone invoices and mark copies in that sort. Customers with a month too large for one task are still spread by content first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 335 -> 301 s, shuffle 2.01 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.51 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 271 MB; at 6 GB of input CPU 1319 -> 1023 s, shuffle 12.20 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 5.54 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 326 -> 319 s, shuffle 1.92 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.91 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 269 MB.

@@ -11,8 +11,14 @@ from billfold.functions.tiers import TIERS
 from billfold.operators.lifecycle import INVOICE_ORDER, split_billing_period, with_period_order
 from billfold.operators.months import customer_months, customer_timeline, dated
 from billfold.operators.ordering import EVERYWHERE, UP_TO_HERE, History, running_sum, with_position
+from billfold.operators.skew import crowded_keys
 
 CENT = Decimal("0.01")
+CUSTOMER_MONTH = ("customer_id", "time_index")
+# Invoices of one customer and month are copies if they agree in all other fields.
+CONTENT = [
+    name for name in schemas.INVOICE_FIELDS.names if name not in ("customer_id", "billing_month")
+]
 
 
 def with_verdict(invoices: DataFrame) -> DataFrame:
@@ -34,28 +40,53 @@ def with_verdict(invoices: DataFrame) -> DataFrame:
 
 
 def repeated_billing(invoices: DataFrame) -> DataFrame:
-    """Customer-months with several invoices, and how much exact copies add to their total."""
-    content = [name for name in schemas.INVOICE_FIELDS.names if name != "billing_month"]
+    """Customer-months with several invoices, and how much exact copies add to their total.
+
+    One shuffle by customer and month finds the copies and adds them up. Customers with a month too
+    large for one task are spread by their invoices' content first. A sample finds them; the result
+    is the same whatever it holds.
+    """
+    known = dated(invoices, "customer_id").select("invoice_id", *CUSTOMER_MONTH, *CONTENT)
+    crowded = crowded_keys(known, CUSTOMER_MONTH, "invoice_id")
+    is_bulk = F.col("customer_id").isin({month.customer_id for month in crowded})
+    billed_once = F.sum(F.when(F.col("is_first"), F.col("bill_due")))
     return (
-        dated(invoices, "customer_id")
-        .groupBy("time_index", *content)
-        .agg(
-            F.count("*").alias("n_copies"),
-            F.sum("bill_due").alias("all_copies"),
-            F.min("invoice_id").alias("invoice_id"),
-        )
-        .groupBy("customer_id", "time_index")
+        _sort_out_copies(known.where(~is_bulk))
+        .unionByName(_group_copies(known.where(is_bulk)))
+        .groupBy(*CUSTOMER_MONTH)
         .agg(
             F.sum("n_copies").alias("n_invoices"),
-            F.count("*").alias("n_distinct"),
+            F.count_if("is_first").alias("n_distinct"),
             money.total("all_copies").alias("billed"),
-            money.or_zero(F.sum("all_copies") - F.sum("bill_due")).alias("billed_again"),
+            money.or_zero(F.sum("all_copies") - billed_once).alias("billed_again"),
             F.min("invoice_id").alias("first_invoice_id"),
         )
         .where("n_invoices > 1")
     )
 
 
+def _group_copies(invoices: DataFrame) -> DataFrame:
+    """One row for each set of equal invoices, with their number and their total."""
+    return invoices.groupBy(*CUSTOMER_MONTH, *CONTENT).agg(
+        F.count("*").alias("n_copies"),
+        F.sum("bill_due").alias("all_copies"),
+        F.min("invoice_id").alias("invoice_id"),
+        F.lit(True).alias("is_first"),
+    )
+
+
+def _sort_out_copies(invoices: DataFrame) -> DataFrame:
+    """One row for each invoice that is not alone in its month. Of equal ones, only one is_first."""
+    month = Window.partitionBy(*CUSTOMER_MONTH).orderBy(*CONTENT)
+    return (
+        invoices.withColumn("in_month", F.count("*").over(month.rowsBetween(*EVERYWHERE)))
+        .where("in_month > 1")
+        .withColumn("is_first", F.row_number().over(month) == F.rank().over(month))
+        .withColumns({"n_copies": F.lit(1), "all_copies": F.col("bill_due")})
+        .drop("in_month")
+    )
+
+
 def bill_spikes(
     invoices: DataFrame, factor: int = 3, lookback: int = 6, min_months: int = 3
 ) -> DataFrame:

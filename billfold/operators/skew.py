@@ -6,7 +6,7 @@ which rows there are: the result is the same whatever the sample holds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from billfold import settings
@@ -39,6 +39,13 @@ def sample_shares(df: DataFrame, *row_id: str, n_rows: int | None = None) -> Dat
     return df.where(lot(*row_id) < SAMPLES_PER_SHARE / share_rows)
 
 
+def crowded_keys(df: DataFrame, keys: Sequence[str], row_id: str) -> list[Row]:
+    """The keys that hold more rows than are worth one task: the MAX_SHARES largest at most."""
+    sample = df.where(lot(row_id) < SAMPLES_PER_SHARE / settings.task_rows(df.sparkSession))
+    crowded = sample.groupBy(*keys).count().where(F.col("count") > SAMPLES_PER_SHARE)
+    return crowded.orderBy(F.desc("count")).take(MAX_SHARES)
+
+
 def lookup_join(
     facts: DataFrame,
     table: DataFrame,

@@ -7,8 +7,9 @@ from itertools import count
 import pytest
 from pytest import approx
 
+from billfold import settings
 from billfold.plans import assistant, billing, documents, retrieval
-from tests.helpers import invoice, rows, write_tables
+from tests.helpers import configured, invoice, rows, write_tables
 
 # The time index of December 2023, so that T + 1 is January 2024.
 T = 2024 * 12
@@ -138,6 +139,19 @@ def test_invoices_are_copies_if_their_nulls_agree_but_not_if_a_cent_differs(repo
     ]
 
 
+@pytest.mark.parametrize("task_rows", ["20", "100000"])
+def test_copies_count_alike_in_bulk_and_with_nulls_and_repeated_ids(spark, report, task_rows):
+    bulk = [bill("bulk", 1, due, city=None) for due in (100, None, -5) * 20] + [bill("bulk", 2)]
+    blank, same_id = [bill("blank", 1, None, None) for _ in range(2)], [bill("", 1)] * 3
+    unkeyed = [bill(None, 1), bill(None, 1), invoice(-1, period=None), invoice(-2, period=None)]
+    with configured(spark, {settings.TASK_ROWS: task_rows}):
+        assert report(billing.repeated_billing, bulk + blank + same_id + unkeyed) == [
+            ("", T + 1, 3, 1, 300, 200, same_id[0]["invoice_id"]),
+            ("blank", T + 1, 2, 1, 0, 0, blank[0]["invoice_id"]),
+            ("bulk", T + 1, 60, 3, 1900, 1805, bulk[0]["invoice_id"]),
+        ]
+
+
 def test_the_bridge_takes_a_bill_without_an_amount_for_contraction_not_loss(report):
     invoices = [bill("A", 1), bill("A", 2, 130), bill("A", 3, None)]
     invoices += [bill("B", 1, 40), bill("B", 3, 7), bill("C", 3, 5), bill(None, 4)]

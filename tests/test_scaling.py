@@ -1,5 +1,6 @@
 """Hot keys are split, and splitting never changes a result."""
 
+from decimal import Decimal
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,13 +12,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from billfold import settings, workspace
-from billfold.operators import lifecycle, ordering, search
+from billfold.operators import audit, lifecycle, ordering, search
 from billfold.operators.accounts import connected_components
 from billfold.operators.cells import CellIndex
 from billfold.operators.skew import lookup_join
 from billfold.plans import assistant, billing, documents, retrieval
 from billfold.sources.tables import read_invoices
-from tests.helpers import assert_same, configured, frame, rows
+from tests.helpers import assert_same, configured, frame, invoice, rows, work_of
 
 KEYS = st.sampled_from([None, None, "", "hot", "hot", "hot", "hot2", "a", "b", "é", "🙂", "\uffff"])
 SMALL = st.none() | st.integers(0, 3)
@@ -108,6 +109,21 @@ def test_the_salts_of_a_history_balance_a_join_as_well(spark, lopsided):
     assert_same(joined, lopsided.join(totals, "key", "left"))
 
 
+def test_repeated_billing_shuffles_each_invoice_once(spark, tmp_path):
+    invoices = frame(spark, "invoices", [invoice(n, f"CUST{n % 900}") for n in range(1000)])
+    work = work_of(spark, tmp_path, lambda: audit.repeated_billing(invoices).collect())
+    assert 0 < work.shuffled < 1100
+
+
+@pytest.mark.parametrize("n_amounts", [1, 2000])
+def test_no_task_gets_a_whole_crowded_month_of_bills(spark, tmp_path, tiny_tasks, n_amounts):
+    bills = [invoice(n, bill_due=Decimal(n % n_amounts)) for n in range(2000)]
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        report = audit.repeated_billing(frame(spark, "invoices", bills))
+        assert work_of(spark, tmp_path, report.collect).most_in_a_task < 500
+    assert rows(report, "n_invoices", "n_distinct") == [(2000, n_amounts)]
+
+
 def as_tables(spark, asked: np.ndarray, stored: np.ndarray):
     questions = [{"question_id": i, "embedding": v} for i, v in enumerate(asked.tolist())]
     vectors = [{"doc_id": f"{i:04}", "embedding": v} for i, v in enumerate(stored.tolist())]
